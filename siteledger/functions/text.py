@@ -44,3 +44,9 @@ def tokens(text: ColumnOrName) -> Column:
 def character_grams(text: ColumnOrName, size: int) -> Column:
     """The distinct substrings of `size` code points."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1))
+
+
+def without_one_run(text: ColumnOrName, size: int) -> Column:
+    """Every text that is left when `size` consecutive code points are deleted."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+    return F.transform(starts, lambda start: F.overlay(text, F.lit(""), start, size))

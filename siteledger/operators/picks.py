@@ -9,15 +9,20 @@ from siteledger.functions import ColumnOrName
 
 
 def top_per_key(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    count: int,
+    rank: str,
+    keep_ties: bool = False,
 ) -> DataFrame:
-    """The first `count` rows of each key in `order`, numbered from 1 in the column `rank`.
+    """The first `count` rows of each key in `order`, numbered from 1 in `rank`. Kept ties share a number.
 
-    Spark plans this as a partial and a final window group limit. Every map task passes on at most `count`
+    Spark plans this as a partial and a final window group limit. Every map task passes on only its own first
     rows per key, so a key with a third of all rows reaches the shuffle no larger than any other. Unlike
     `min_by` over a struct, it also lets unused columns be pruned from the scan.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    position = (F.dense_rank() if keep_ties else F.row_number()).over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn(rank, position).where(F.col(rank) <= count)
 
 

@@ -1,0 +1,74 @@
+"""Signatures that two addresses are sure to share if their similarity reaches a given score.
+
+They let a join skip the pairs that cannot match, without changing any result. A pair scores above 80 only if:
+
+* the texts share a word; or
+* they are of similar length; or
+* the shorter text, or its sorted words, lies in the longer with few mismatches. A mismatch spoils at most two
+  of its non-overlapping three-letter pieces, so among one more than twice that many pieces, one is intact.
+"""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from siteledger.functions.text import tokens
+from siteledger.operators.similarity import FAR_SLIDING_BEYOND, SLIDING_FROM, SLIDING_WEIGHT
+
+# Up to this score, the plain ratio of texts of quite different length can reach it, and nothing can be skipped.
+INDEXED_ABOVE = 200 / (1 + SLIDING_FROM)
+
+# Lengths are joined on in classes, each this much longer than the one before.
+_CLASS_GROWTH = 1.25
+
+_ANY_PIECE = ""
+_ANY_TEXT = "any text"
+
+
+def match_signatures(a: str, b: str, min_score: int) -> tuple[Column, Column]:
+    """An array for each of two `scored_text` columns, for a `min_score` that exceeds `INDEXED_ABOVE`."""
+    # Both the ratio and the score may have been rounded up by a half.
+    mismatch_share = 1 - ((min_score - 0.5) * 100 / SLIDING_WEIGHT - 0.5) / 100
+    like_lengths = _classes_between(F.length(a) / SLIDING_FROM, F.length(a) * SLIDING_FROM)
+    of_a = [tokens(a), like_lengths, _sought_in_longer(a, mismatch_share), _offered_to_shorter(a)]
+    of_b = [tokens(b), F.array(_class_of(F.length(b))), _offered_to_shorter(b), _sought_in_longer(b, mismatch_share)]
+    return _hashed(of_a), _hashed(of_b)
+
+
+def _sought_in_longer(text: str, mismatch_share: float) -> Column:
+    size = F.length(text)
+    pieces = F.regexp_extract_all(text, F.lit("[^ ]{3}"), 0)
+    enough = (F.floor(size * mismatch_share + 1e-9) * 2 + 1).cast("int")
+    chosen = F.when(F.size(pieces) >= enough, F.slice(pieces, 1, enough)).otherwise(F.lit([_ANY_PIECE]))
+    classes = _classes_between(size * SLIDING_FROM, size * FAR_SLIDING_BEYOND)
+    return F.array_append(F.flatten(F.transform(classes, lambda longer: _in_class(chosen, longer))), _ANY_TEXT)
+
+
+def _offered_to_shorter(text: str) -> Column:
+    pieces = F.array_append(F.regexp_extract_all(text, F.lit("(?=([^ ]{3}))."), 1), _ANY_PIECE)
+    offered = _in_class(pieces, _class_of(F.length(text)))
+    # Without its repeated words and spaces, such a text may turn out to be the shorter of the two.
+    shrinks = F.length(F.array_join(F.array_distinct(tokens(text)), " ")) * SLIDING_FROM < F.length(text)
+    return F.when(shrinks, F.lit([_ANY_TEXT])).otherwise(offered)
+
+
+def _class_of(length: Column) -> Column:
+    return F.floor(F.log1p(length) / math.log(_CLASS_GROWTH))
+
+
+def _classes_between(shortest: Column, longest: Column) -> Column:
+    return F.sequence(_class_of(shortest), _class_of(longest))
+
+
+def _in_class(pieces: Column, length_class: Column) -> Column:
+    return F.transform(pieces, lambda piece: F.concat_ws(":", length_class, piece))
+
+
+def _hashed(kinds: list[Column]) -> Column:
+    """One array in which values of different kinds stay apart."""
+
+    def hashed(kind: int, values: Column) -> Column:
+        return F.transform(values, lambda value: F.xxhash64(F.lit(kind), value))
+
+    return F.array_distinct(F.concat(*(hashed(kind, values) for kind, values in enumerate(kinds))))

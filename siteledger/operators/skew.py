@@ -5,11 +5,11 @@ input bytes, not by the pairs that a key will produce. These joins count the key
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.session import run_together, shuffle_partitions
@@ -19,6 +19,7 @@ from siteledger.session import run_together, shuffle_partitions
 MAX_HOT_KEYS = 10_000
 
 ROWS_PER_SLICE = 50_000
+ROWS_PER_TILE_SIDE = 200
 MAX_SLICES = 4_096
 
 _SLICES = ("_left_slice", "_right_slice")
@@ -37,17 +38,27 @@ def lookup_join(
     how: str = "left",
     spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `lookup` that has one row, or a few, per key.
-
-    A lookup within the broadcast limit is broadcast. Otherwise the rows of each hot key are dealt over
-    slices by `spread_by` (all columns by default), and the key's lookup rows are copied to every slice.
-    `how` is inner, left, left_semi or left_anti.
-    """
+    """Join `rows` to a `lookup` with one row, or a few, per key: by broadcast if it fits, otherwise salted."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how, spread_by)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Join `rows` to a `lookup` of any size. `how` is inner, left, left_semi or left_anti.
+
+    The rows of each hot key are dealt over slices by `spread_by`, all columns by default, and the key's
+    lookup rows are copied to every slice.
+    """
     hot = {} if rows.isStreaming else _slices_of_hot_keys(rows, on, ROWS_PER_SLICE)
     rows, lookup, keys = _salt(rows, lookup, on, hot, {}, spread_by)
-    return rows.join(lookup, keys, how).drop(*_SLICES)
+    return rows.join(lookup.hint("merge"), keys, how).drop(*_SLICES)
 
 
 def split_into_tiles(
@@ -58,16 +69,47 @@ def split_into_tiles(
     Returns both sides and the columns that identify a tile. Two rows of one key meet in exactly one tile.
     Both inputs are read twice, so materialize them if they are costly.
     """
-    counts = (partial(_slices_of_hot_keys, side, on, rows_per_side) for side in (left, right))
-    return _salt(left, right, on, *run_together(left.sparkSession, *counts))
+    return _salt(left, right, on, *_slices_of_both(left, right, on, rows_per_side))
+
+
+def rows_of_crowded_keys(frame: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The rows of the keys that overfill a tile of `tiled_join`, or None if no key does."""
+    crowded = _slices_of_hot_keys(frame, on, ROWS_PER_TILE_SIDE)
+    return frame.where(_is_listed(on, crowded)) if crowded else None
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_side: int = 500) -> DataFrame:
-    """A many-to-many inner join whose output is spread evenly over the tasks, however crowded a key is."""
-    left, right, keys = split_into_tiles(left, right, on, rows_per_side)
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    signatures: Callable[[], tuple[Column, Column]] | None = None,
+) -> DataFrame:
+    """A many-to-many inner join whose output is spread evenly over the tasks, however crowded a key is.
+
+    `signatures` gives an array for each side, such that they overlap for every pair that the caller needs. With it,
+    a key that is crowded on both sides yields only those pairs, once per common signature.
+    """
+    left_slices, right_slices = _slices_of_both(left, right, on, ROWS_PER_TILE_SIDE)
+    if not (signatures and left_slices.keys() & right_slices.keys()):
+        return _join_tiles(*_salt(left, right, on, left_slices, right_slices))
+
+    is_crowded = _is_listed(on, left_slices) & _is_listed(on, right_slices)
+    calm = _salt(left.where(~is_crowded), right.where(~is_crowded), on, left_slices, right_slices)
+    signed = (
+        materialize(side.where(is_crowded).withColumn("_signature", F.explode(own)))
+        for side, own in zip((left, right), signatures())
+    )
+    return _join_tiles(*calm).unionByName(tiled_join(*signed, [*on, "_signature"]).drop("_signature"))
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, tile: list[str]) -> DataFrame:
     tasks = shuffle_partitions(left)
-    right = right.repartition(tasks, *keys).hint("merge")
-    return left.repartition(tasks, *keys).join(right, keys).drop(*_SLICES)
+    return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile).drop(*_SLICES)
+
+
+def _slices_of_both(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_slice: int) -> list[dict[int, int]]:
+    counts = (partial(_slices_of_hot_keys, side, on, rows_per_slice) for side in (left, right))
+    return run_together(left.sparkSession, *counts)
 
 
 def _slices_of_hot_keys(frame: DataFrame, on: Sequence[str], rows_per_slice: int) -> dict[int, int]:
@@ -77,6 +119,11 @@ def _slices_of_hot_keys(frame: DataFrame, on: Sequence[str], rows_per_slice: int
     return {key: min(math.ceil(rows / rows_per_slice), MAX_SLICES) for key, rows in hottest}
 
 
+def _is_listed(on: Sequence[str], hot: dict[int, int]) -> Column:
+    """Whether a row's key is hot. A full list may have left some out, so then every key counts."""
+    return F.xxhash64(*on).isin(*hot) if len(hot) < MAX_HOT_KEYS else F.lit(True)
+
+
 def _salt(
     left: DataFrame,
     right: DataFrame,

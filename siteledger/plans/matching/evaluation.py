@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from siteledger.functions.addresses import standard_address
 from siteledger.functions.geo import WORLD, distance_m
 from siteledger.functions.numbers import percentage
+from siteledger.functions.text import tokens
 from siteledger.operators.similarity import scored_text, with_similarity
+from siteledger.operators.skew import lookup_join
 from siteledger.plans.geocoding.gazetteer import gazetteer_geocoder
 from siteledger.plans.matching.cascade import match_addresses, match_cascade
 from siteledger.plans.matching.lookup import load_probes
@@ -17,6 +19,9 @@ from siteledger.sources.tables import read_table
 SAME_BUILDING_METRES = 25
 SAME_AREA_METRES = 250
 
+# A word is frequent if at least this percentage of a sector's lines have it.
+FREQUENT_PERCENT = 1
+
 
 def score_address_pairs(pairs: DataFrame) -> DataFrame:
     """Add the `score` that matching would give to the raw texts `address_a` and `address_b`."""
@@ -63,6 +68,15 @@ def accuracy_of_matches(matched: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
+def frequent_tokens(geocodes: DataFrame, percent: float = FREQUENT_PERCENT) -> DataFrame:
+    """The words that at least `percent` of a sector's lines contain. The counts are exact."""
+    words = F.explode(F.array_distinct(tokens(standard_address("full_address")))).alias("token")
+    counts = geocodes.select("sector", words).groupBy("sector", "token").agg(F.count("*").alias("token_rows"))
+    totals = materialize(geocodes.groupBy("sector").agg(F.count("*").alias("sector_rows")))
+    shares = lookup_join(counts, totals, ["sector"], "inner", spread_by=["token"])
+    return shares.where(F.col("token_rows") * 100 >= F.col("sector_rows") * percent)
+
+
 def address_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similarity of each address pair, from 0 to 100."""
     return score_address_pairs(read_table(spark, data_dir, "address_pairs")).select("pair_id", "score")
@@ -95,3 +109,8 @@ def match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = match_addresses(load_probes(spark, data_dir), read_table(spark, data_dir, "stored_geocodes"))
     located = materialize(matched.where(WORLD.contains()))
     return accuracy_of_matches(located, read_table(spark, data_dir, "gazetteer"))
+
+
+def frequent_address_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Address words so common that sharing one says nothing, although it is enough to pass the threshold."""
+    return frequent_tokens(read_table(spark, data_dir, "stored_geocodes"))
