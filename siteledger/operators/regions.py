@@ -1,58 +1,81 @@
-"""Divide points into compact regions, separately for each of a few groups."""
+"""Divide points into compact regions by k-means, for several groups in the same passes over the data."""
 
 from collections.abc import Sequence
-from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from siteledger.functions.geo import Bounds
 from siteledger.operators.skew import lookup_join
-from siteledger.session import materialize, run_together
+from siteledger.session import materialize
 
 # The plane on which distances are measured, in kilometres per degree at the latitude of the country.
 KM_PER_DEGREE = {"latitude": 111.2, "longitude": 68.4}
 
+# The first centres are chosen on a grid with this many cells per side, which saves most of the passes.
+SEEDING_CELLS = 24
+
 # Centres are settled once moving them to their regions' means would gain less than this share.
-SETTLED_GAIN = 0.005
+SETTLED_GAIN = 0.002
 
 _POINT = list(KM_PER_DEGREE)
 
 Centres = list[dict[str, float]]
 
 
-def with_region(points: DataFrame, group: str, groups: Sequence[str], regions: int, seed: int = 1) -> DataFrame:
+def with_region(points: DataFrame, group: str, groups: Sequence[str], regions: int, bounds: Bounds) -> DataFrame:
     """Add `region_no` and the region's `centre` to the points of `groups`; every point joins its nearest centre.
 
     A group gets `regions` non-empty regions, or one per distinct point if it has fewer. MLlib's k-means
-    proposes the centres. It may leave a region empty or stop early, so further Lloyd steps follow until
-    neither is the case. Only the centres and one summary row per region are ever collected.
+    promises neither, and fits one group at a time. Each pass here is one aggregation, and only a row per grid
+    cell or per region is ever collected.
     """
-    weighted = materialize(points.groupBy(group, *_POINT).count())
-    sizes = dict(weighted.where(F.col(group).isin(*groups)).groupBy(group).count().collect())
-    wanted = {name: min(regions, size) for name, size in sizes.items()}
-    proposals = (partial(_propose, weighted.where(F.col(group) == name), regions, seed) for name in wanted)
-    centres = dict(zip(wanted, run_together(points.sparkSession, *proposals)))
+    weighted = materialize(points.where(F.col(group).isin(*groups)).groupBy(group, *_POINT).count())
+    row = F.width_bucket("latitude", F.lit(bounds.south), F.lit(bounds.north), SEEDING_CELLS)
+    column = F.width_bucket("longitude", F.lit(bounds.west), F.lit(bounds.east), SEEDING_CELLS)
+    grid = weighted.groupBy(group, row, column)
+    cells = _by_group(grid.agg(_mean(), F.sum("count").alias("weight"), F.count("*").alias("points")), group)
+    wanted = {name: min(regions, sum(cell.points for cell in own)) for name, own in cells.items()}
+    centres = {name: _first_centres(own, regions) for name, own in cells.items()}
 
     unsettled = dict(centres)
     while unsettled:
-        summaries = _summarize(_assign(weighted, group, unsettled), group).collect()
-        moved = {name: _improve([row for row in summaries if row[group] == name], centres[name], wanted[name]) for name in unsettled}
-        unsettled = {name: better for name, better in moved.items() if better}
+        summaries = _by_group(_summarize(_assign(weighted, group, unsettled), group), group)
+        unsettled = {name: better for name, own in summaries.items() if (better := _improve(own, wanted[name]))}
         centres |= unsettled
     return _assign(points, group, centres).select(*points.columns, "region_no", "centre")
 
 
-def _propose(weighted: DataFrame, regions: int, seed: int) -> Centres:
-    plane = array_to_vector(F.array(*(F.col(axis) * km for axis, km in KM_PER_DEGREE.items())))
-    k_means = KMeans(k=max(regions, 2), weightCol="count", maxIter=10, seed=seed)
-    model = k_means.fit(weighted.select(plane.alias("features"), "count"))
-    return [
-        {axis: float(value) / km for (axis, km), value in zip(KM_PER_DEGREE.items(), centre)}
-        for centre in model.clusterCenters()[:regions]
-    ]
+def _by_group(summaries: DataFrame, group: str) -> dict[str, list[Row]]:
+    rows = sorted(summaries.collect())
+    return {name: [row for row in rows if row[group] == name] for name in {row[group] for row in rows}}
+
+
+def _first_centres(cells: list[Row], regions: int) -> Centres:
+    """Ward's method: keep merging the two cells whose union adds the least to the squared distances."""
+    means, weights = np.array([cell.mean for cell in cells]), np.array([float(cell.weight) for cell in cells])
+    scale = np.array(list(KM_PER_DEGREE.values()))
+
+    def costs_of_merging(cell: int) -> np.ndarray:
+        square_km = (((means - means[cell]) * scale) ** 2).sum(axis=1)
+        costs = square_km * weights * weights[cell] / (weights + weights[cell])
+        return np.where((weights == 0) | (np.arange(len(cells)) == cell), np.inf, costs)
+
+    costs = np.array([costs_of_merging(cell) for cell in range(len(cells))])
+    for _ in range(len(cells) - regions):
+        kept, merged = pair = list(divmod(costs.argmin(), len(cells)))
+        means[kept] = np.average(means[pair], axis=0, weights=weights[pair])
+        weights[pair] = weights[pair].sum(), 0
+        costs[merged] = costs[:, merged] = np.inf
+        costs[kept] = costs[:, kept] = costs_of_merging(kept)
+    return [dict(zip(_POINT, mean)) for mean in means[weights > 0].tolist()]
+
+
+def _mean() -> Column:
+    weight = F.col("count")
+    return F.struct(*((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in _POINT)).alias("mean")
 
 
 def _square_km(a: Column, b: Column) -> Column:
@@ -76,23 +99,20 @@ def _assign(points: DataFrame, group: str, centres: dict[str, Centres]) -> DataF
 
 def _summarize(assigned: DataFrame, group: str) -> DataFrame:
     """Per region: its `mean`, its `cost`, the `gain` of moving its centre to the mean, and its `farthest` point."""
-    weight = F.col("count")
-    mean = F.struct(*((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in _POINT))
-    return assigned.groupBy(group, "region_no", "centre").agg(
-        mean.alias("mean"),
-        F.sum(weight * F.col("square_km")).alias("cost"),
-        (F.sum(weight) * _square_km(mean, F.col("centre"))).alias("gain"),
+    regions = assigned.groupBy(group, "region_no", "centre").agg(
+        _mean(),
+        F.sum("count").alias("weight"),
+        F.sum(F.col("count") * F.col("square_km")).alias("cost"),
         F.when(F.count("*") > 1, F.max_by(F.struct(*_POINT), "square_km")).alias("farthest"),
     )
+    return regions.withColumn("gain", F.col("weight") * _square_km(F.col("mean"), F.col("centre")))
 
 
-def _improve(regions: list[Row], centres: Centres, wanted: int) -> Centres | None:
-    """Better centres for one group, or None if they are settled."""
+def _improve(regions: list[Row], wanted: int) -> Centres | None:
+    """Better centres for one group, or None if they are settled. Missing regions are split off the costliest."""
     if len(regions) < wanted:
         divisible = sorted((region for region in regions if region.farthest), key=lambda region: -region.cost)
         added = [region.farthest for region in divisible[: wanted - len(regions)]]
         return [point.asDict() for point in [*(region.centre for region in regions), *added]]
     gain, cost = sum(region.gain for region in regions), sum(region.cost for region in regions)
-    if len(centres) > wanted or gain > max(SETTLED_GAIN * cost, 1e-9):
-        return [region.mean.asDict() for region in regions]
-    return None
+    return [region.mean.asDict() for region in regions] if gain > max(SETTLED_GAIN * cost, 1e-9) else None

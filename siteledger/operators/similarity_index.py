@@ -29,7 +29,7 @@ _ANY_TEXT = "any text"
 def match_signatures(a: str, b: str, min_score: int) -> tuple[Column, Column]:
     """An array for each of two `scored_text` columns, for a `min_score` that exceeds `INDEXED_ABOVE`."""
     # Both the ratio and the score may have been rounded up by a half.
-    mismatch_share = 1 - ((min_score - 0.5) * 100 / SLIDING_WEIGHT - 0.5) / 100
+    mismatch_share = max(0.0, 1 - ((min_score - 0.5) * 100 / SLIDING_WEIGHT - 0.5) / 100)
     like_lengths = _classes_between(F.length(a) / SLIDING_FROM, F.length(a) * SLIDING_FROM)
     of_a = [tokens(a), like_lengths, _sought_in_longer(a, mismatch_share), _offered_to_shorter(a)]
     of_b = [tokens(b), F.array(_class_of(F.length(b))), _offered_to_shorter(b), _sought_in_longer(b, mismatch_share)]
@@ -38,7 +38,7 @@ def match_signatures(a: str, b: str, min_score: int) -> tuple[Column, Column]:
 
 def _sought_in_longer(text: str, mismatch_share: float) -> Column:
     size = F.length(text)
-    pieces = F.regexp_extract_all(text, F.lit("[^ ]{3}"), 0)
+    pieces = F.array_distinct(F.regexp_extract_all(text, F.lit("[^ ]{3}"), 0))
     enough = (F.floor(size * mismatch_share + 1e-9) * 2 + 1).cast("int")
     chosen = F.when(F.size(pieces) >= enough, F.slice(pieces, 1, enough)).otherwise(F.lit([_ANY_PIECE]))
     classes = _classes_between(size * SLIDING_FROM, size * FAR_SLIDING_BEYOND)

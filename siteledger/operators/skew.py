@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.session import run_together, shuffle_partitions
+from siteledger.session import materialize, run_together, shuffle_partitions
 
 # Bounds the list of salted keys, which is collected and broadcast. A key that misses the list is joined
 # unsalted, and holds less than one row in this many.

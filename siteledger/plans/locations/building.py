@@ -151,7 +151,7 @@ def write_recency_order(locations: DataFrame, output: str) -> DataFrame:
     """Number each sector's locations from newest to oldest, and store them so that file order is that order."""
     dates = ["dt_in_bedrijf", "dt_uit_bedrijf"]
     ranked = number_rows(locations.select("source_row", SECTOR, *dates), [SECTOR], recency_order(), "recency_rank")
-    stored = write_table(ranked.orderBy(SECTOR, "recency_rank"), output, SECTOR)
+    stored = write_table(ranked.orderBy(SECTOR, "recency_rank"), f"{output}/table", SECTOR)
     return stored.select("source_row", SECTOR, "recency_rank", *dates)
 
 

@@ -35,13 +35,13 @@ def with_broken_rules(records: DataFrame, type_codes: DataFrame) -> DataFrame:
 
 
 def run_validation(spark: SparkSession, register: str, output: str, type_codes: str | None = None) -> DataFrame:
-    """Split a raw register into `verdict=sound` and `verdict=quarantine` under `output`.
+    """Split a raw register into `records/verdict=sound` and `records/verdict=quarantine` under `output`.
 
     One pass writes both, so each record lands in exactly one. Returns the quarantined records.
     """
     judged = with_broken_rules(read_register(spark, register), read_type_codes(spark, type_codes))
     verdict = F.when(F.size("broken_rules") > 0, "quarantine").otherwise("sound")
-    stored = write_table(judged.withColumn("verdict", verdict), output, "verdict")
+    stored = write_table(judged.withColumn("verdict", verdict), f"{output}/records", "verdict")
     return stored.where(F.col("verdict") == "quarantine").drop("verdict")
 
 

@@ -57,7 +57,7 @@ def campuses(sites: DataFrame, within_m: float = CAMPUS_METRES) -> DataFrame:
 
 def regions_of(sites: DataFrame, regions: int = REGIONS_PER_SECTOR) -> DataFrame:
     """Each site with the number and the centre of its sector's nearest planning region."""
-    return with_region(sites, SECTOR, GEOCODED_SECTORS, regions).select(
+    return with_region(sites, SECTOR, GEOCODED_SECTORS, regions, COUNTRY_BOUNDS).select(
         "source_row",
         SECTOR,
         "region_no",

@@ -1,10 +1,14 @@
 """Helpers that the tests share: small tables, DuckDB over a data folder, and comparison of results."""
 
+import csv
+import io
 import math
 import os
+import random
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -14,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from siteledger.plans.sql import sql_of
+from siteledger.sources.outputs import JobResult
 from siteledger.sources.schemas import TABLES
 from siteledger.taxonomy import TYPE_CODE_COLUMNS, TYPE_CODES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def supplied(scale: str) -> str:
@@ -65,6 +71,58 @@ def frame_of(spark: SparkSession, **columns: Sequence) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
+def misspell(text: str, dice: random.Random, edits: int) -> str:
+    """The text with some letters inserted, deleted or replaced."""
+    for _ in range(edits):
+        place, (removed, added) = dice.randint(0, len(text)), dice.choice([(0, "x"), (1, ""), (1, "y")])
+        text = text[:place] + added + text[place + removed :]
+    return text
+
+
+def csv_text(columns: Sequence[str], rows: Iterable[Mapping], line_end: str = "\r\n") -> str:
+    """Some columns of the rows as CSV with header."""
+    text = io.StringIO()
+    writer = csv.DictWriter(text, columns, extrasaction="ignore", lineterminator=line_end)
+    writer.writeheader()
+    writer.writerows(rows)
+    return text.getvalue()
+
+
+def rows_of(data_dir: str, table: str) -> list[dict]:
+    """The rows of an input table."""
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def csv_rows(folder: Path) -> list[dict]:
+    """The rows of a folder's CSV files, taken in name order."""
+    texts = (file.read_bytes().decode() for file in sorted(folder.glob("*.csv")))
+    return [row for text in texts for row in csv.DictReader(io.StringIO(text, newline=""))]
+
+
+def parquet_rows(folder: Path) -> list[dict]:
+    """The rows of the Parquet files under a folder, taken in name order."""
+    return [row for file in sorted(folder.rglob("*.parquet")) for row in pq.ParquetFile(file).read().to_pylist()]
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def figures_of(report: JobResult | DataFrame) -> dict[tuple, float | None]:
+    """A report's figures by sector, measure and item."""
+    lines = tuples(report.report if isinstance(report, JobResult) else report)
+    return {tuple(key): None if figure is None else float(figure) for *key, figure in lines}
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+@cache
 def duckdb_result(data_dir: str, name: str) -> pa.Table:
     """What the SQL statement of this name returns for a data folder."""
     with duckdb.connect() as database:
@@ -100,7 +158,7 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [key(value) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | Iterable[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table | Iterable[tuple]) -> None:
     """Both hold the same rows in any order, and a table also the same columns. Floats may differ by 1e-9."""
     found = as_table(actual)
     if isinstance(expected, pa.Table):
@@ -116,14 +174,16 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | Iterable[tuple]) ->
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
 
 
 def _same(a, b) -> bool:
