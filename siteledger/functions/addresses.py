@@ -16,6 +16,10 @@ STANDARD_FORM = (
     (r"[^\p{L}\p{N}_ ]", ""),
 )
 
+# Most addresses have only ASCII letters, digits, commas and single spaces. For those, these literal replacements
+# give the same result several times faster.
+_PLAIN_FORM = (("straat", "str"), ("str", "straat"), ("nummer", "nr"), (",", ""))
+
 
 def compose_address(street: ColumnOrName, number: ColumnOrName, suffix: ColumnOrName) -> Column:
     """The stripped parts joined by spaces. A missing part keeps its slot: 'Kerkweg 1 ' has no suffix."""
@@ -58,10 +62,13 @@ def standard_address(address: ColumnOrName) -> Column:
 
     Deleting punctuation can leave two spaces in a row, so apply it only once.
     """
-    text = F.lower(or_empty(address))
+    text = by_patterns = by_replacing = F.lower(or_empty(address))
     for pattern, replacement in STANDARD_FORM:
-        text = F.regexp_replace(text, pattern, replacement)
-    return F.trim(text)
+        by_patterns = F.regexp_replace(by_patterns, pattern, replacement)
+    for old, new in _PLAIN_FORM:
+        by_replacing = F.replace(by_replacing, F.lit(old), F.lit(new))
+    is_plain = text.rlike(r"^[a-z0-9, ]*+\z") & ~text.contains("  ")
+    return F.trim(F.when(is_plain, by_replacing).otherwise(by_patterns))
 
 
 def postcode_in(standard: ColumnOrName) -> Column:

@@ -1,39 +1,66 @@
-"""Distances between arrays of points, for the searches that run inside one grid cell."""
+"""Geometry on arrays of points, for the searches that run inside one grid cell.
+
+They compare chords, the straight lines through the earth. Chords order like great-circle distances, and a whole
+matrix of them takes one matrix product.
+"""
+
+import math
 
 import numpy as np
 import pyarrow as pa
 
 from siteledger.functions.geo import EARTH_RADIUS_M
 
-# More than the rounding error of a distance, so that pruning never decides a close case.
+# More than the rounding error of a chord, so that pruning never decides a close case.
 SLACK_M = 1e-6
 
 
-def coordinates(table: pa.Table) -> np.ndarray:
-    """A row of latitudes and a row of longitudes."""
-    return np.array([table["latitude"].to_numpy(), table["longitude"].to_numpy()])
+def positions(points: pa.Table) -> np.ndarray:
+    """Rows of x, y and z with a column per point, in metres from the centre of the earth."""
+    north, east = np.radians(_degrees(points))
+    return EARTH_RADIUS_M * np.array([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+
 
+def chord_of(metres: float) -> float:
+    """The chord under a great-circle distance."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(metres / EARTH_RADIUS_M, math.pi) / 2)
 
-def metres_between(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Haversine distances with a row per point of `a` and a column per point of `b`."""
-    north, east = np.sin(np.radians(b[:, None, :] - a[:, :, None]) / 2) ** 2
-    half_chord = np.sqrt(north + np.cos(np.radians(a[0]))[:, None] * np.cos(np.radians(b[0])) * east)
+
+def metres_between(a: pa.Table, b: pa.Table) -> np.ndarray:
+    """The haversine distance from each point of `a` to the point in the same row of `b`."""
+    start, end = _degrees(a), _degrees(b)
+    north, east = np.sin(np.radians(end - start) / 2) ** 2
+    half_chord = np.sqrt(north + np.cos(np.radians(start[0])) * np.cos(np.radians(end[0])) * east)
     return np.arcsin(np.minimum(half_chord, 1.0)) * (2 * EARTH_RADIUS_M)
 
 
+def squared_chords(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A matrix with a row per position of `a` and a column per position of `b`."""
+    a, b = a - a[:, :1], b - a[:, :1]
+    left = np.vstack([a, _squares(a), np.ones_like(a[0])])
+    return left.T @ np.vstack([-2 * b, np.ones_like(b[0]), _squares(b)])
+
+
 def seen_from_centre(points: np.ndarray, sites: np.ndarray) -> tuple[float, np.ndarray]:
     """How far `points` spread from their centre, and how far each site is from it."""
-    centre = (points.min(axis=1, keepdims=True) + points.max(axis=1, keepdims=True)) / 2
-    return metres_between(centre, points).max(), metres_between(centre, sites)[0]
+    centre = (points.min(axis=1) + points.max(axis=1))[:, None] / 2
+    return math.sqrt(_squares(points - centre).max()), np.sqrt(_squares(sites - centre))
 
 
-def longer_side(points: np.ndarray) -> np.ndarray:
-    """The latitudes or the longitudes, whichever span more metres."""
-    height, width = np.ptp(points, axis=1)
-    return points[0] if height >= width * np.cos(np.radians(points[0, 0])) else points[1]
+def longest_side(points: np.ndarray) -> np.ndarray:
+    """The coordinate in which the points differ most."""
+    return points[np.ptp(points, axis=1).argmax()]
 
 
 def halves(members: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
     """The members with the lower values and those with the higher."""
     middle = len(members) // 2
     return np.split(members[np.argpartition(values, middle)], [middle])
+
+
+def _degrees(points: pa.Table) -> np.ndarray:
+    return np.array([points["latitude"].to_numpy(), points["longitude"].to_numpy()])
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->j", vectors, vectors)

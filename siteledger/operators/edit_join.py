@@ -57,7 +57,8 @@ def _segments(text: str) -> Column:
 
         def segment(choice: Column) -> Column:
             part, shift = F.floor(choice / shifts), choice % shifts - EDITS
-            return F.concat_ws(":", shorter, part, F.substr(text, F.greatest(part * width + shift, F.lit(0)) + 1, width))
+            start = F.greatest(part * width + shift, F.lit(0)) + 1
+            return F.concat_ws(":", shorter, part, F.substr(text, start, width))
 
         return F.transform(F.sequence(F.lit(0), F.lit(parts * shifts - 1)), segment)
 

@@ -24,7 +24,7 @@ ROWS_PER_CELL = 250_000
 
 _CUTS_PER_SIDE = 4
 _FINEST_LEVEL = 15
-_PAIRS_PER_LEAF = 8_192
+_PAIRS_PER_LEAF = 50_000
 _CELL = ["_row", "_column"]
 
 
@@ -112,34 +112,36 @@ def _square_distance(a: str, b: str) -> Column:
 def _search_cell(cell: pa.Table, within_m: float) -> pa.Table:
     is_site = cell["_site"].is_valid()
     points, sites = cell.filter(pc.invert(is_site)), cell.filter(is_site).sort_by("_site")
-    point_at, site_at = sphere.coordinates(points), sphere.coordinates(sites)
-    groups = sites["_group"].combine_chunks().dictionary_encode()
-    site_groups = groups.indices.to_numpy()
-
-    nearest = np.zeros((len(groups.dictionary), len(points)), dtype=np.int64)
-    metres = np.full(nearest.shape, np.nan)
-    for group in range(len(nearest) if len(points) else 0):
-        for members, candidates in _leaves(point_at, site_at, np.flatnonzero(site_groups == group), within_m):
-            distances = sphere.metres_between(point_at[:, members], site_at[:, candidates])
-            nearest[group, members] = candidates[distances.argmin(axis=1)]
-            metres[group, members] = distances.min(axis=1)
-
-    near = metres <= within_m
-    point, site = points.take(near.nonzero()[1]), sites.take(nearest[near])
-    columns = [point["latitude"], point["longitude"], site["_group"], site["_site"], pa.array(metres[near])]
+    point_at, site_at = sphere.positions(points), sphere.positions(sites)
+    groups = sites["_group"].combine_chunks().dictionary_encode().indices.to_numpy()
+
+    contenders = [np.zeros((2, 0), dtype=np.int64)]
+    for group in np.unique(groups) if len(points) else ():
+        contenders += _contenders(point_at, site_at, np.flatnonzero(groups == group), sphere.chord_of(within_m))
+    point, site = np.concatenate(contenders, axis=1)
+
+    metres = sphere.metres_between(points.take(point), sites.take(site))
+    question = groups[site].astype(np.int64) * len(points) + point
+    ranked = np.lexsort((site, metres, question))
+    best = ranked[(np.diff(question[ranked], prepend=-1) != 0) & (metres[ranked] <= within_m)]
+    asked, found = points.take(point[best]), sites.take(site[best])
+    columns = [asked["latitude"], asked["longitude"], found["_group"], found["_site"], pa.array(metres[best])]
     return pa.table(columns, names=["latitude", "longitude", "_group", "_site", "distance_m"])
 
 
-def _leaves(
-    points: np.ndarray, sites: np.ndarray, candidates: np.ndarray, within_m: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Halve the points until each part is left with few candidates, which keep their order."""
+def _contenders(points: np.ndarray, sites: np.ndarray, candidates: np.ndarray, reach: float) -> Iterator[np.ndarray]:
+    """Yield points with the sites that are nearest to them up to rounding, halving until few sites are left."""
     pending = [(np.arange(points.shape[1]), candidates)]
     while pending:
         members, candidates = pending.pop()
-        spread, metres = sphere.seen_from_centre(points[:, members], sites[:, candidates])
-        candidates = candidates[metres - spread <= min(metres.min() + spread, within_m) + sphere.SLACK_M]
+        here = points.take(members, axis=1)
+        spread, chords = sphere.seen_from_centre(here, sites.take(candidates, axis=1))
+        candidates = candidates[chords - spread <= min(chords.min() + spread, reach) + sphere.SLACK_M]
         if len(members) > 1 and len(members) * len(candidates) > _PAIRS_PER_LEAF:
-            pending += [(half, candidates) for half in sphere.halves(members, sphere.longer_side(points[:, members]))]
+            pending += [(half, candidates) for half in sphere.halves(members, sphere.longest_side(here))]
         elif len(candidates):
-            yield members, candidates
+            squares = sphere.squared_chords(here, sites.take(candidates, axis=1))
+            rounding = sphere.SLACK_M * (chords.min() + spread)
+            is_nearest = squares <= squares.min(axis=1, initial=reach**2, keepdims=True) + rounding
+            rows, columns = np.divmod(np.flatnonzero(is_nearest), len(candidates))
+            yield np.array([members[rows], candidates[columns]])

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ ROWS_PER_TILE = 100_000
 
 # Cells are this many radii wide, so that few sites lie near a border and have to be copied across it.
 _CELL_RADII = 32
-_PAIRS_PER_LEAF = 16_384
+_PAIRS_PER_LEAF = 50_000
 _NEVER = 2**31 - 1
 _POINT = ["latitude", "longitude"]
 
@@ -67,7 +68,8 @@ def with_open_sites_nearby(
     questions = asked.select(*keys, *_POINT, "_day").distinct()
     answers = (
         sites.dropna(subset=[start])
-        .groupBy(*keys, *_POINT, F.unix_date(start).alias("_from"), F.coalesce(F.unix_date(end), F.lit(_NEVER)).alias("_until"))
+        .withColumns({"_from": F.unix_date(start), "_until": F.coalesce(F.unix_date(end), F.lit(_NEVER))})
+        .groupBy(*keys, *_POINT, "_from", "_until")
         .count()
     )
     for axis, reach in zip(_POINT, bounds.degrees_covering(within_m)):
@@ -76,13 +78,13 @@ def with_open_sites_nearby(
         questions = questions.withColumn(f"_{axis}_cell", F.floor(position))
         answers = answers.withColumn(f"_{axis}_cell", F.explode(touched))
 
-    questions, answers, tile = split_into_tiles(questions, answers, [*keys, "_latitude_cell", "_longitude_cell"], rows_per_tile)
+    cell = [*keys, "_latitude_cell", "_longitude_cell"]
+    questions, answers, tile = split_into_tiles(questions, answers, cell, rows_per_tile)
     question = [*keys, *_POINT, "_day"]
 
     def count(rows: pa.Table) -> pa.Table:
-        asked_here = rows.filter(rows["_day"].is_valid()).select(question)
-        found, nearest = _count_in_tile(asked_here, rows.filter(rows["_day"].is_null()), within_m)
-        return asked_here.append_column("sites", [found]).append_column("nearest_m", pa.array(nearest, mask=found == 0))
+        is_question = rows["_day"].is_valid()
+        return _count_in_tile(rows.filter(is_question).select(question), rows.filter(pc.invert(is_question)), within_m)
 
     tiles = questions.unionByName(answers, allowMissingColumns=True)
     schema = tiles.select(*question).schema.add("sites", "long").add("nearest_m", "double")
@@ -91,33 +93,45 @@ def with_open_sites_nearby(
     return lookup_join(asked, totals, question, "inner").select(*points.columns, "sites", "nearest_m")
 
 
-def _count_in_tile(points: pa.Table, sites: pa.Table, within_m: float) -> tuple[np.ndarray, np.ndarray]:
-    point_at, site_at, days = sphere.coordinates(points), sphere.coordinates(sites), points["_day"].to_numpy()
+def _count_in_tile(points: pa.Table, sites: pa.Table, within_m: float) -> pa.Table:
+    """The points with `sites` and `nearest_m`."""
+    found, nearest = _open_within(points, sites, sphere.chord_of(within_m))
+    metres = sphere.metres_between(points, sites.take(pa.array(nearest, mask=found == 0)))
+    return points.append_column("sites", [found]).append_column("nearest_m", pa.array(metres, mask=found == 0))
+
+
+def _open_within(points: pa.Table, sites: pa.Table, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per point, the number of open sites in reach and the nearest one. Points are halved by place or by day."""
+    point_at, site_at, days = sphere.positions(points), sphere.positions(sites), points["_day"].to_numpy()
     opens, closes, weights = (sites[name].to_numpy() for name in ("_from", "_until", "count"))
-    found, nearest = np.zeros(len(points), dtype=np.int64), np.full(len(points), np.inf)
+    found, nearest = np.zeros((2, len(points)), dtype=np.int64)
 
-    pending = [(np.arange(len(points)), np.arange(len(sites)))] if len(points) else []
+    pending = [(np.arange(len(points)), np.arange(len(sites)))]
     while pending:
         members, others = pending.pop()
-        here, day = point_at[:, members], days[members, None]
+        if not (len(members) and len(others)):
+            continue
+        here, there = point_at.take(members, axis=1), site_at.take(others, axis=1)
+        day, opening, closing = days[members, None], opens[others], closes[others]
         if len(members) == 1 or len(members) * len(others) <= _PAIRS_PER_LEAF:
-            metres = sphere.metres_between(here, site_at[:, others])
-            counts = (metres <= within_m) & (opens[others] <= day) & (day < closes[others])
+            squares = sphere.squared_chords(here, there)
+            counts = (squares <= reach**2) & (opening <= day) & (day < closing)
             found[members] += counts @ weights[others]
-            nearest[members] = metres.min(axis=1, where=counts, initial=np.inf)
+            nearest[members] = others[np.where(counts, squares, np.inf).argmin(axis=1)]
             continue
 
-        spread, metres = sphere.seen_from_centre(here, site_at[:, others])
-        ever = (metres - spread <= within_m + sphere.SLACK_M) & (opens[others] <= day.max()) & (day.min() < closes[others])
-        always_open = (opens[others] <= day.min()) & (day.max() < closes[others])
-        settled = always_open & (metres + spread <= within_m - sphere.SLACK_M)
+        spread, chords = sphere.seen_from_centre(here, there)
+        possible = (chords - spread <= reach + sphere.SLACK_M) & (opening <= day.max()) & (day.min() < closing)
+        always_open = (opening <= day.min()) & (day.max() < closing)
+        # A site is settled if it counts for all these points and can be the nearest to none of them.
+        settled = always_open & (chords + spread <= reach - sphere.SLACK_M)
         if settled.any():
-            closest = np.flatnonzero(settled)[metres[settled].argmin()]
-            settled &= metres >= metres[closest] + 2 * spread
+            closest = np.flatnonzero(settled)[chords[settled].argmin()]
+            settled &= chords >= chords[closest] + 2 * spread
             settled[closest] = False
             found[members] += weights[others[settled]].sum()
-        unsettled = ever & ~settled
+        unsettled = possible & ~settled
         by_day = spread == 0 or (unsettled & ~always_open).sum() > (unsettled & always_open).sum()
-        parts = sphere.halves(members, day[:, 0] if by_day else sphere.longer_side(here))
+        parts = sphere.halves(members, day[:, 0] if by_day else sphere.longest_side(here))
         pending += [(part, others[unsettled]) for part in parts]
     return found, nearest

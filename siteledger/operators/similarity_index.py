@@ -1,6 +1,6 @@
-"""Signatures that two addresses are sure to share if their similarity reaches a given score.
+"""Rule out address pairs that cannot reach a similarity score: as a filter, or as signatures to join on.
 
-They let a join skip the pairs that cannot match, without changing any result. A pair scores above 80 only if:
+Neither changes any result, because a pair scores above 80 only if:
 
 * the texts share a word; or
 * they are of similar length; or
@@ -26,31 +26,50 @@ _ANY_PIECE = ""
 _ANY_TEXT = "any text"
 
 
+def may_reach(a: str, b: str, min_score: int) -> Column:
+    """False only for two `scored_text` values that score below `min_score`, which must exceed `INDEXED_ABOVE`.
+
+    It judges the usual case, an address `a` against a long form `b`, and lets all others pass.
+    """
+    pieces = _telling_pieces(a, min_score)
+    has_piece = F.exists(pieces, lambda piece: F.contains(b, piece))
+    shares_word = F.arrays_overlap(tokens(a), tokens(b))
+    return (F.length(b) < F.length(a) * SLIDING_FROM) | F.contains(b, a) | has_piece | shares_word | _shrinks(b)
+
+
 def match_signatures(a: str, b: str, min_score: int) -> tuple[Column, Column]:
-    """An array for each of two `scored_text` columns, for a `min_score` that exceeds `INDEXED_ABOVE`."""
-    # Both the ratio and the score may have been rounded up by a half.
-    mismatch_share = max(0.0, 1 - ((min_score - 0.5) * 100 / SLIDING_WEIGHT - 0.5) / 100)
+    """An array for each of two `scored_text` columns. They overlap if the pair reaches `min_score`, as above."""
     like_lengths = _classes_between(F.length(a) / SLIDING_FROM, F.length(a) * SLIDING_FROM)
-    of_a = [tokens(a), like_lengths, _sought_in_longer(a, mismatch_share), _offered_to_shorter(a)]
-    of_b = [tokens(b), F.array(_class_of(F.length(b))), _offered_to_shorter(b), _sought_in_longer(b, mismatch_share)]
+    of_a = [tokens(a), like_lengths, _sought_in_longer(a, min_score), _offered_to_shorter(a)]
+    of_b = [tokens(b), F.array(_class_of(F.length(b))), _offered_to_shorter(b), _sought_in_longer(b, min_score)]
     return _hashed(of_a), _hashed(of_b)
 
 
-def _sought_in_longer(text: str, mismatch_share: float) -> Column:
-    size = F.length(text)
+def _telling_pieces(text: str, min_score: int) -> Column:
+    """Pieces of which a longer text must hold one. A text with too few gives the empty piece, which all hold."""
+    # Both the ratio and the score may have been rounded up by a half.
+    mismatch_share = max(0.0, 1 - ((min_score - 0.5) * 100 / SLIDING_WEIGHT - 0.5) / 100)
+    enough = (F.floor(F.length(text) * mismatch_share + 1e-9) * 2 + 1).cast("int")
     pieces = F.array_distinct(F.regexp_extract_all(text, F.lit("[^ ]{3}"), 0))
-    enough = (F.floor(size * mismatch_share + 1e-9) * 2 + 1).cast("int")
-    chosen = F.when(F.size(pieces) >= enough, F.slice(pieces, 1, enough)).otherwise(F.lit([_ANY_PIECE]))
+    return F.slice(F.array_append(pieces, _ANY_PIECE), 1, enough)
+
+
+def _shrinks(text: str) -> Column:
+    """Whether the text, without its repeated words and spaces, may turn out to be the shorter of a pair."""
+    return F.length(F.array_join(F.array_distinct(tokens(text)), " ")) * SLIDING_FROM < F.length(text)
+
+
+def _sought_in_longer(text: str, min_score: int) -> Column:
+    size, pieces = F.length(text), _telling_pieces(text, min_score)
     classes = _classes_between(size * SLIDING_FROM, size * FAR_SLIDING_BEYOND)
-    return F.array_append(F.flatten(F.transform(classes, lambda longer: _in_class(chosen, longer))), _ANY_TEXT)
+    sought = F.transform(pieces, lambda piece: F.transform(classes, lambda longer: F.concat_ws(":", longer, piece)))
+    return F.array_append(F.flatten(sought), _ANY_TEXT)
 
 
 def _offered_to_shorter(text: str) -> Column:
     pieces = F.array_append(F.regexp_extract_all(text, F.lit("(?=([^ ]{3}))."), 1), _ANY_PIECE)
-    offered = _in_class(pieces, _class_of(F.length(text)))
-    # Without its repeated words and spaces, such a text may turn out to be the shorter of the two.
-    shrinks = F.length(F.array_join(F.array_distinct(tokens(text)), " ")) * SLIDING_FROM < F.length(text)
-    return F.when(shrinks, F.lit([_ANY_TEXT])).otherwise(offered)
+    offered = F.transform(pieces, lambda piece: F.concat_ws(":", _class_of(F.length(text)), piece))
+    return F.when(_shrinks(text), F.lit([_ANY_TEXT])).otherwise(offered)
 
 
 def _class_of(length: Column) -> Column:
@@ -61,10 +80,6 @@ def _classes_between(shortest: Column, longest: Column) -> Column:
     return F.sequence(_class_of(shortest), _class_of(longest))
 
 
-def _in_class(pieces: Column, length_class: Column) -> Column:
-    return F.transform(pieces, lambda piece: F.concat_ws(":", length_class, piece))
-
-
 def _hashed(kinds: list[Column]) -> Column:
     """One array in which values of different kinds stay apart."""
 

@@ -22,13 +22,26 @@ ROWS_PER_SLICE = 50_000
 ROWS_PER_TILE_SIDE = 200
 MAX_SLICES = 4_096
 
+_BYTES_SPLIT_ANYWAY = 2**23
+
 _SLICES = ("_left_slice", "_right_slice")
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark derives from the input files. It assumes that filters and aggregations drop nothing."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the size that Spark derives from the input files is within the session's broadcast limit."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether `frame` is within the session's broadcast limit."""
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread_over_cores(scan: DataFrame, by: str, bytes_per_core: int = 2**19) -> DataFrame:
+    """Repartition a file that is too small to be split but worth several cores. Larger inputs are left alone."""
+    size = estimated_bytes(scan)
+    parts = min(size // bytes_per_core, scan.sparkSession.sparkContext.defaultParallelism)
+    return scan.repartition(parts, by) if parts > 1 and size < _BYTES_SPLIT_ANYWAY else scan
 
 
 def lookup_join(
@@ -58,7 +71,7 @@ def salted_join(
     """
     hot = {} if rows.isStreaming else _slices_of_hot_keys(rows, on, ROWS_PER_SLICE)
     rows, lookup, keys = _salt(rows, lookup, on, hot, {}, spread_by)
-    return rows.join(lookup.hint("merge"), keys, how).drop(*_SLICES)
+    return rows.join(lookup, keys, how).drop(*_SLICES)
 
 
 def split_into_tiles(

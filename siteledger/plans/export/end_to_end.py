@@ -72,7 +72,8 @@ def run_register_to_gis(
 
     The stages write to `register`, `locations`, `geocodes` and `export` under `output`.
     """
-    cleaned, locations, geocodes, export = (f"{output}/{name}" for name in ("register", "locations", "geocodes", "export"))
+    cleaned, locations = f"{output}/register", f"{output}/locations"
+    geocodes, export = f"{output}/geocodes", f"{output}/export"
     stages = [
         Stage(
             cleaned,
@@ -111,7 +112,9 @@ def _row_flow(spark: SparkSession, output: str) -> list[DataFrame]:
     ]
 
 
-def register_to_gis(spark: SparkSession, data_dir: str, as_of: date = AS_OF, threshold: int = MATCH_THRESHOLD) -> DataFrame:
+def register_to_gis(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, threshold: int = MATCH_THRESHOLD
+) -> DataFrame:
     """Map-ready locations made from the raw register and the gazetteer alone, through all four stages."""
     register, gazetteer = table_path(data_dir, "register_records"), table_path(data_dir, "gazetteer")
     output, type_codes = scratch_folder(spark, "register-to-gis"), table_path(data_dir, "type_codes")

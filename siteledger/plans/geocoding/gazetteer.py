@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.addresses import geocode_query, standard_address
+from siteledger.operators.columns import with_computed_once
 from siteledger.operators.picks import first_per_key
 from siteledger.operators.skew import lookup_join
 from siteledger.plans.locations.building import load_locations, read_locations, recency_order, store_locations
@@ -42,8 +43,8 @@ def with_geocode_query(cleaned: DataFrame) -> DataFrame:
 
 def address_points(gazetteer: DataFrame) -> DataFrame:
     """The gazetteer with one point per place: the one with the lowest `address_id`."""
-    places = gazetteer.withColumn("standard_address", standard_address("address"))
-    return first_per_key(places.where(has_place()), PLACE, ["address_id"])
+    places = with_computed_once(gazetteer, {"standard_address": standard_address("address")})
+    return first_per_key(places.where(has_place()), ["postcode", "standard_address"], ["address_id"])
 
 
 def with_gazetteer_point(cleaned: DataFrame, points: DataFrame) -> DataFrame:
@@ -117,4 +118,5 @@ def geocode_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     outcome = F.col("outcome")
     reasons = [F.count_if(outcome == reason).alias(reason) for reason in FAILURE_REASONS]
     succeeded, failed = F.count_if(outcome == "succeeded"), F.count_if(outcome != "succeeded")
-    return load_geocoded(spark, data_dir).groupBy(SECTOR).agg(succeeded.alias("succeeded"), failed.alias("failed"), *reasons)
+    sectors = load_geocoded(spark, data_dir).groupBy(SECTOR)
+    return sectors.agg(succeeded.alias("succeeded"), failed.alias("failed"), *reasons)

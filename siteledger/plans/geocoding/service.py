@@ -50,7 +50,8 @@ def resolve_into_store(
 def with_answers(rows: DataFrame, answers: DataFrame) -> DataFrame:
     """Add the `latitude`, `longitude` and `outcome` of the stored answer to each row's `geocode_query`."""
     outcome = F.when(F.isnotnull("latitude"), "succeeded").otherwise(F.col("last_outcome"))
-    points = answers.select(F.col("full_address").alias("geocode_query"), "latitude", "longitude", outcome.alias("outcome"))
+    query = F.col("full_address").alias("geocode_query")
+    points = answers.select(query, "latitude", "longitude", outcome.alias("outcome"))
     return lookup_join(rows, points, ["geocode_query"])
 
 
@@ -62,7 +63,8 @@ def service_geocoder(
     def geocode(rows: DataFrame) -> DataFrame:
         requests = rows.select(F.col("geocode_query").alias("full_address")).distinct()
         unanswered = ("timeout", "quota", "error")
-        return with_answers(rows, resolve_into_store(requests, store, resolver, policy, max_in_flight, ask_again=unanswered))
+        answers = resolve_into_store(requests, store, resolver, policy, max_in_flight, ask_again=unanswered)
+        return with_answers(rows, answers)
 
     return geocode
 

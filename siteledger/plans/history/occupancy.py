@@ -13,7 +13,8 @@ _PERIOD = ("dt_in_bedrijf", "dt_uit_bedrijf")
 def tenancies(records: DataFrame) -> DataFrame:
     """Each institution at each of its places, with the period of its last line there, if that lasts a day."""
     placed = with_place(with_clean_fields(records.dropna(subset=["nr_administratie"]))).where(has_place())
-    last = placed.groupBy(*PLACE, "nr_administratie").agg(*(F.max_by(name, "source_row").alias(name) for name in _PERIOD))
+    period = [F.max_by(name, "source_row").alias(name) for name in _PERIOD]
+    last = placed.groupBy(*PLACE, "nr_administratie").agg(*period)
     start, end = map(F.col, _PERIOD)
     return last.where(start.isNotNull() & (end.isNull() | (end > start)))
 
@@ -26,4 +27,4 @@ def address_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_occupancy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's unbroken spells of educational use, with peak occupancy and the vacancy before."""
     spells = merge_periods(tenancies(read_table(spark, data_dir, "register_records")), PLACE, *_PERIOD)
-    return spells.withColumnsRenamed({"periods": "tenancies", "peak": "peak_tenancies", "gap_days": "vacant_days_before"})
+    return spells.toDF(*PLACE, "spell_start", "spell_end", "tenancies", "peak_tenancies", "vacant_days_before")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from siteledger.defaults import PERIOD_END, PERIOD_START
 from siteledger.functions.dates import parse_date
 from siteledger.functions.lifecycle import in_operation
+from siteledger.operators.columns import with_computed_once
 from siteledger.operators.picks import first_per_key
 from siteledger.plans.register.cleaning import PLACE, with_clean_fields, with_place
 from siteledger.sources.tables import read_table
@@ -15,8 +16,9 @@ from siteledger.sources.tables import read_table
 
 def snapshot(records: DataFrame, day: date) -> DataFrame:
     """Each institution's version that held on `day`. Where versions overlap, the one that began last counts."""
-    dated = records.dropna(subset=["nr_administratie"]).withColumn("dt_begin_record", parse_date("dt_begin_record"))
-    holding = dated.where((F.col("dt_begin_record") <= day) & (F.coalesce(parse_date("dt_einde_record"), F.lit(day)) >= day))
+    dated = with_computed_once(records, {name: parse_date(name) for name in ("dt_begin_record", "dt_einde_record")})
+    holds = (F.col("dt_begin_record") <= day) & (F.coalesce("dt_einde_record", F.lit(day)) >= day)
+    holding = dated.where(F.isnotnull("nr_administratie") & holds)
     latest = first_per_key(holding, ["nr_administratie"], [F.desc("dt_begin_record"), F.desc("source_row")])
     return with_clean_fields(latest).select(
         "nr_administratie",

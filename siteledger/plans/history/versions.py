@@ -13,6 +13,7 @@ from siteledger.operators.skew import lookup_join
 from siteledger.plans.geocoding.gazetteer import address_points
 from siteledger.plans.register.cleaning import PLACE, has_place, with_clean_fields, with_place
 from siteledger.plans.register.updates import record_versions
+from siteledger.session import materialize
 from siteledger.sources.tables import read_table
 
 
@@ -36,7 +37,7 @@ def moves(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Successive stays whose places are both in the gazetteer, with the distance between them."""
     point = F.struct("address_id", "province", "latitude", "longitude")
     points = address_points(gazetteer).select(*PLACE, point.alias("new"))
-    located = lookup_join(stays(records), points, PLACE, spread_by=["nr_administratie"])
+    located = lookup_join(materialize(stays(records)), points, PLACE, spread_by=["nr_administratie"])
     previous = F.lag("new").over(Window.partitionBy("nr_administratie").orderBy("stay_no"))
     old, new = ("old.latitude", "old.longitude"), ("new.latitude", "new.longitude")
     return (

@@ -12,10 +12,10 @@ from siteledger.defaults import MATCH_THRESHOLD
 from siteledger.functions.addresses import number_part, postcode_in, standard_address, street_part
 from siteledger.functions.numbers import percentage
 from siteledger.plans.learning.training import data_split, publish_predictions, with_probability
-from siteledger.plans.matching.evaluation import score_address_pairs
+from siteledger.plans.matching.evaluation import read_address_pairs, score_address_pairs
 from siteledger.session import materialize, scratch_folder
 from siteledger.sources.outputs import SECTOR, JobResult
-from siteledger.sources.tables import read_table_at, table_path
+from siteledger.sources.tables import table_path
 
 
 def address_parts(address: str) -> Column:
@@ -33,7 +33,8 @@ def address_parts(address: str) -> Column:
 def with_pair_features(pairs: DataFrame) -> DataFrame:
     """Add `features`, which depend only on the two texts and not on their order."""
     a, b = F.col("_a"), F.col("_b")
-    street_likeness = 1 - F.try_divide(F.levenshtein(a.street, b.street), F.greatest(F.length(a.street), F.length(b.street)))
+    longer = F.greatest(F.length(a.street), F.length(b.street))
+    street_likeness = 1 - F.try_divide(F.levenshtein(a.street, b.street), longer)
     same_street, same_number, same_suffix = street_likeness >= 0.7, a.number == b.number, a.suffix == b.suffix
     signals = [
         street_likeness,
@@ -56,7 +57,7 @@ def with_pair_features(pairs: DataFrame) -> DataFrame:
 def run_address_match_training(spark: SparkSession, pairs: str, output: str) -> JobResult:
     """Train on labelled address pairs, judge all pairs, and report the accuracy beside the fixed threshold's."""
     split = data_split("same_place", F.col("pair_id") % 5 == 0)
-    rows = materialize(with_pair_features(read_table_at(spark, pairs, "address_pairs").select("*", split)))
+    rows = materialize(with_pair_features(read_address_pairs(spark, pairs).select("*", split)))
     scored = with_probability(rows, "same_place", "probability", output, penalty=0.01).drop("features")
     return publish_predictions(scored.withColumn("predicted", F.col("probability") >= 0.5), output, _accuracies)
 
@@ -75,5 +76,6 @@ def _accuracies(tested: DataFrame) -> DataFrame:
 
 def learn_address_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each address pair, the learned probability that both texts name the same place."""
-    result = run_address_match_training(spark, table_path(data_dir, "address_pairs"), scratch_folder(spark, "address-match"))
+    pairs = table_path(data_dir, "address_pairs")
+    result = run_address_match_training(spark, pairs, scratch_folder(spark, "address-match"))
     return result.rows.select("pair_id", "data_split", "probability", "predicted")

@@ -11,6 +11,7 @@ from siteledger.functions import ColumnOrName
 from siteledger.functions.dates import parse_date
 from siteledger.functions.lifecycle import DAYS_PER_YEAR
 from siteledger.functions.text import fold
+from siteledger.operators.columns import with_computed_once
 from siteledger.plans.history.snapshots import snapshot
 from siteledger.plans.learning.training import data_split, is_held_out, publish_predictions, with_probability
 from siteledger.plans.linkage.institutions import parent_number
@@ -27,7 +28,7 @@ RISK_STEPS = 10_000
 
 def evidence_on(records: DataFrame, day: date) -> DataFrame:
     """Per institution, what its versions that had begun by `day` say. No end date or record state is read."""
-    begun = records.withColumn("began", parse_date("dt_begin_record")).where(F.col("began") <= day)
+    begun = with_computed_once(records, {"began": parse_date("dt_begin_record")}).where(F.col("began") <= day)
     latest = F.max_by(F.struct("code_soort", "provincie_vest", "dt_in_bedrijf"), F.struct("began", "source_row"))
     known = begun.groupBy("nr_administratie").agg(
         latest.alias("latest"), F.count("*").alias("lines"), F.min("began").alias("first"), F.max("began").alias("last")
@@ -55,7 +56,8 @@ def closure_examples(records: DataFrame, type_codes: DataFrame, first_day: date,
     outcomes = records.groupBy("nr_administratie").agg(ended.alias("closed"))
     evidence = evidence_on(records, first_day)
     hasher = FeatureHasher(inputCols=evidence.columns[1:], outputCol="features", numFeatures=HASHED_FEATURES)
-    examples = hasher.transform(evidence).join(outcomes, "nr_administratie").join(operating, "nr_administratie", "left_semi")
+    population = evidence.join(operating, "nr_administratie", "left_semi")
+    examples = hasher.transform(population).join(outcomes, "nr_administratie")
     return examples.select("nr_administratie", "closed", data_split("closed", is_held_out(parent_number())), "features")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from siteledger.functions import ColumnOrName
 from siteledger.functions.numbers import percentage
 from siteledger.functions.text import join_slots
+from siteledger.operators.skew import spread_over_cores
 from siteledger.plans.learning.training import data_split, fit_and_store, in_split, is_held_out, publish_predictions
 from siteledger.plans.linkage.institutions import parent_number
 from siteledger.plans.programs.cleaning import with_program_fields
@@ -28,10 +29,9 @@ WORD_ENDING = 6
 
 
 def words_of(text: ColumnOrName) -> Column:
-    """The words of a whole text in lower case, and the endings of the long ones."""
-    lower = F.lower(text)
-    words = F.regexp_extract_all(lower, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.concat(words, F.regexp_extract_all(lower, F.lit(rf"\p{{L}}+(\p{{L}}{{{WORD_ENDING}}})"), 1))
+    """The distinct words of a whole text in lower case, and their endings."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]++"), 0))
+    return F.flatten(F.transform(words, lambda word: F.array(word, F.right(word, F.lit(WORD_ENDING)))))
 
 
 def with_predicted_sector(rows: DataFrame, output: str) -> DataFrame:
@@ -45,10 +45,12 @@ def with_predicted_sector(rows: DataFrame, output: str) -> DataFrame:
     def featured(texts: DataFrame) -> DataFrame:
         return hashing.transform(texts.withColumn("words", words_of("text")))
 
-    examples = materialize(rows.where(in_split("train")).select(F.lower("text").alias("text"), "known_sector").distinct())
+    labelled = rows.where(in_split("train")).select(F.lower("text").alias("text"), "known_sector")
+    examples = materialize(labelled.distinct())
     sectors = sorted(sector for (sector,) in examples.select("known_sector").distinct().collect())
     if not sectors:
-        return rows.withColumns({"predicted_sector": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+        unknown = F.lit(None)
+        return rows.withColumns({"predicted_sector": unknown.cast("string"), "confidence": unknown.cast("double")})
 
     label = F.array_position(F.lit(sectors), F.col("known_sector")) - 1.0
     model = fit_and_store(NaiveBayes(smoothing=1.0), featured(examples).withColumn("label", label), output)
@@ -60,16 +62,18 @@ def with_predicted_sector(rows: DataFrame, output: str) -> DataFrame:
     )
 
 
-def run_name_sector_training(spark: SparkSession, register: str, output: str, type_codes: str | None = None) -> JobResult:
+def run_name_sector_training(
+    spark: SparkSession, register: str, output: str, type_codes: str | None = None
+) -> JobResult:
     """Learn sectors from the names of classified register records, and predict one for every named record."""
-    named = read_register(spark, register).dropna(subset=["naam_volledig"])
+    named = spread_over_cores(read_register(spark, register), "source_row").dropna(subset=["naam_volledig"])
     classified = with_type_codes(named, read_type_codes(spark, type_codes), "location_sector")
     return _predict(classified, F.col("naam_volledig"), "location_sector", parent_number(), output)
 
 
 def run_program_sector_training(spark: SparkSession, programs: str, output: str) -> JobResult:
     """Learn sectors from the names and descriptions of mapped programmes, and predict one for every programme."""
-    mapped = with_program_fields(read_programs(spark, programs))
+    mapped = with_program_fields(spread_over_cores(read_programs(spark, programs), "source_row", bytes_per_core=2**17))
     return _predict(mapped, join_slots(" ", "naam", "omschrijving"), SECTOR, "opleidingscode", output)
 
 

@@ -19,9 +19,11 @@ def parent_number() -> Column:
 
 def branch_links(records: DataFrame, type_codes: DataFrame) -> DataFrame:
     """Per parent number, its institution records and its branches, and whether either is missing."""
-    known = with_type_codes(records.dropna(subset=["nr_administratie"]), type_codes, "location_sector", "code_role", how="inner")
+    numbered = records.dropna(subset=["nr_administratie"])
+    known = with_type_codes(numbered, type_codes, "location_sector", "code_role", how="inner")
     is_institution = F.col("code_role") == "institution"
-    roles = known.groupBy("nr_administratie", "code_role", F.when(is_institution, F.col("location_sector")).alias(SECTOR))
+    own_sector = F.when(is_institution, F.col("location_sector")).alias(SECTOR)
+    roles = known.groupBy("nr_administratie", "code_role", own_sector)
     roles = roles.agg(F.count("*").alias("records"), F.max("source_row").alias("last_row"))
     parents = roles.groupBy(parent_number().alias("parent_number")).agg(
         F.max_by(SECTOR, F.when(is_institution, F.col("last_row"))).alias(SECTOR),
@@ -48,7 +50,8 @@ def site_networks(records: DataFrame) -> DataFrame:
     networks as linking every pair, with one link per tenant even at the busiest address.
     """
     number = "nr_administratie"
-    tenants = materialize(with_place(with_clean_fields(records.dropna(subset=[number]))).select(number, *PLACE).distinct())
+    placed = with_place(with_clean_fields(records.dropna(subset=[number])))
+    tenants = materialize(placed.select(number, *PLACE).distinct())
     hosts = tenants.where(has_place()).groupBy(*PLACE).agg(F.min(number).alias("host"))
     hosted = materialize(lookup_join(tenants, hosts, PLACE, spread_by=[number]).select(number, "host"))
     is_host = F.col(number) == F.col("host")

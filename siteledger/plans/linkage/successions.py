@@ -70,17 +70,23 @@ def successions(records: DataFrame, type_codes: DataFrame, as_of: date = AS_OF)
     # An institution and its branches, which open together under one name, are a single newcomer.
     newcomers = (
         _with_clues(events.where(~F.col("is_closing")))
-        .groupBy("strength", "clue", "day")
-        .agg(F.min("nr_administratie").alias("successor"), F.min("parent").alias("family"), F.max("parent").alias("last"))
+        .groupBy("clue", "strength", "day")
+        .agg(
+            F.min("nr_administratie").alias("successor"),
+            F.min("parent").alias("family"),
+            F.max("parent").alias("last"),
+        )
         .where(F.col("family") == F.col("last"))
     )
     gaps = F.explode(F.sequence(F.lit(-HANDOVER_DAYS), F.lit(HANDOVER_DAYS))).alias("gap_days")
     sought = _with_clues(closings).select("nr_administratie", "parent", "strength", "clue", "closed_on", gaps)
     sought = sought.withColumn("day", F.date_add("closed_on", F.col("gap_days")))
-    leads = salted_join(sought, newcomers, ["strength", "clue", "day"], "inner").where(F.col("family") != F.col("parent"))
+    leads = salted_join(sought, newcomers, ["clue", "strength", "day"], "inner")
+    leads = leads.where(F.col("family") != F.col("parent"))
     best = first_per_key(leads, ["nr_administratie"], ["strength", F.abs("gap_days"), "successor"])
 
-    found = best.select("nr_administratie", "successor", F.get(F.lit(list(CLUES)), "strength").alias("evidence"), "gap_days")
+    evidence = F.get(F.lit(list(CLUES)), "strength").alias("evidence")
+    found = best.select("nr_administratie", "successor", evidence, "gap_days")
     fate = F.when(F.isnull("successor"), "closed").otherwise("succeeded").alias("fate")
     return closings.join(found, "nr_administratie", "left").select(
         "nr_administratie", SECTOR, "closed_on", fate, "successor", "evidence", "gap_days"
@@ -99,4 +105,5 @@ def _with_clues(events: DataFrame) -> DataFrame:
 
 def infer_successions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every closed institution, and the number under which it lives on if it does."""
-    return successions(read_table(spark, data_dir, "register_records"), read_table(spark, data_dir, "type_codes"), as_of)
+    records = read_table(spark, data_dir, "register_records")
+    return successions(records, read_table(spark, data_dir, "type_codes"), as_of)

@@ -61,7 +61,8 @@ def location_records(cleaned: DataFrame, type_codes: DataFrame) -> DataFrame:
 
 def latest_per_location(records: DataFrame, ties: Sequence[str] = ("source_row",)) -> DataFrame:
     """The first of each location's `location_records` in `recency_order`."""
-    return first_per_key(records, LOCATION_KEY, recency_order(ties))
+    # Spark sorts fastest when the first key has many values, so the postcode goes first.
+    return first_per_key(records, LOCATION_KEY[::-1], recency_order(ties))
 
 
 def locations_of_raw(records: DataFrame, type_codes: DataFrame, as_of: date = AS_OF) -> DataFrame:

@@ -26,7 +26,7 @@ from siteledger.plans.register.updates import (
 )
 from siteledger.session import materialize, run_together, scratch_folder
 from siteledger.sources.keyed_table import DELETED, KeyedTable
-from siteledger.sources.outputs import JobResult
+from siteledger.sources.outputs import SECTOR, JobResult
 from siteledger.sources.schemas import DATE, LONG, TEXT, schema_of, texts
 from siteledger.sources.tables import read_register, read_table_at, read_type_codes, table_path, write_table
 
@@ -129,7 +129,8 @@ def run_sector_rebuild(
     """Rebuild one sector of a location output from the updated register, leaving the other sectors' files."""
     codes = read_type_codes(spark, type_codes)
     records = updated_records(read_register(spark, register), read_table_at(spark, updates, "register_updates"))
-    return publish_locations(location_records(clean_records(records, codes, as_of), codes), output, [sector])
+    in_sector = location_records(clean_records(records, codes, as_of), codes).where(F.col(SECTOR) == sector)
+    return publish_locations(materialize(in_sector), output, [sector])
 
 
 def refresh_locations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

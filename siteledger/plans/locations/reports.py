@@ -19,6 +19,7 @@ from siteledger.plans.locations.building import (
     load_locations,
 )
 from siteledger.plans.register.lifecycles import with_facility_type
+from siteledger.session import materialize
 from siteledger.sources.outputs import SECTOR
 from siteledger.sources.tables import read_table
 
@@ -45,6 +46,8 @@ def duplicates_by_sector(records: DataFrame) -> DataFrame:
 
 def hidden_by_closed_locations(records: DataFrame) -> DataFrame:
     """The closed locations at whose address another institution has an active record."""
+    used = ["source_row", "nr_administratie", "dt_in_bedrijf", "dt_uit_bedrijf", "is_active"]
+    records = materialize(records.select(*LOCATION_KEY, *used))
     closed = latest_per_location(records).where(~F.col("is_active"))
     closed = closed.select(*LOCATION_KEY, "source_row", F.col("nr_administratie").alias("kept_number"))
     active = (
@@ -73,7 +76,7 @@ def distinct_estimates(records: DataFrame) -> DataFrame:
         F.hll_sketch_agg(number, SKETCH_BITS).alias("institutions"),
     )
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("addresses", "institutions")]
-    scope = F.get(F.lit(["province", "sector", "all"]), F.grouping_id().cast("int")).alias("scope")
+    scope = F.get(F.lit(["province", "sector", "all"]), F.bit_count(F.grouping_id())).alias("scope")
     scopes = sketches.rollup(SECTOR, "province").agg(scope, F.sum("records").alias("records"), *estimates)
     return scopes.fillna("").select("scope", SECTOR, "province", "records", "addresses", "institutions")
 

@@ -8,13 +8,13 @@ from siteledger.functions.geo import WORLD, distance_m
 from siteledger.functions.numbers import percentage
 from siteledger.functions.text import tokens
 from siteledger.operators.similarity import scored_text, with_similarity
-from siteledger.operators.skew import lookup_join
+from siteledger.operators.skew import lookup_join, spread_over_cores
 from siteledger.plans.geocoding.gazetteer import gazetteer_geocoder
 from siteledger.plans.matching.cascade import match_addresses, match_cascade
 from siteledger.plans.matching.lookup import load_probes
 from siteledger.session import materialize
 from siteledger.sources.outputs import SECTOR
-from siteledger.sources.tables import read_table
+from siteledger.sources.tables import read_table, read_table_at, table_path
 
 SAME_BUILDING_METRES = 25
 SAME_AREA_METRES = 250
@@ -23,9 +23,16 @@ SAME_AREA_METRES = 250
 FREQUENT_PERCENT = 1
 
 
+def read_address_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """A table of address pairs, which take much work for their few bytes."""
+    return spread_over_cores(read_table_at(spark, path, "address_pairs"), "pair_id", bytes_per_core=2**16)
+
+
 def score_address_pairs(pairs: DataFrame) -> DataFrame:
     """Add the `score` that matching would give to the raw texts `address_a` and `address_b`."""
-    return with_similarity(pairs, *(scored_text(standard_address(name)) for name in ("address_a", "address_b")))
+    standard = pairs.withColumns({f"standard_{side}": standard_address(f"address_{side}") for side in "ab"})
+    scored = with_similarity(standard, scored_text("standard_a"), scored_text("standard_b"))
+    return scored.select(*pairs.columns, "score")
 
 
 def threshold_curve(scored: DataFrame) -> DataFrame:
@@ -79,12 +86,13 @@ def frequent_tokens(geocodes: DataFrame, percent: float = FREQUENT_PERCENT) -> D
 
 def address_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similarity of each address pair, from 0 to 100."""
-    return score_address_pairs(read_table(spark, data_dir, "address_pairs")).select("pair_id", "score")
+    pairs = read_address_pairs(spark, table_path(data_dir, "address_pairs"))
+    return score_address_pairs(pairs).select("pair_id", "score")
 
 
 def match_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the similarity score against labelled pairs, to judge the match threshold."""
-    labelled = read_table(spark, data_dir, "address_pairs").dropna(subset=["same_place"])
+    labelled = read_address_pairs(spark, table_path(data_dir, "address_pairs")).dropna(subset=["same_place"])
     return threshold_curve(score_address_pairs(labelled))
 
 

@@ -39,7 +39,8 @@ def with_program_fields(programs: DataFrame, as_of: date = AS_OF) -> DataFrame:
     sectors = F.create_map(*(F.lit(part) for entry in PROGRAM_SECTORS.items() for part in entry))
     dates = {name: parse_date(name) for name in PROGRAM_DATES}
     vocational_type = F.when(F.col("education_sector") == "vocational", F.col("soort_opleiding_mbo"))
-    return programs.withColumns({"education_sector": F.try_element_at(sectors, "onderwijssector"), **dates}).withColumns(
+    mapped = programs.withColumns({"education_sector": F.try_element_at(sectors, "onderwijssector"), **dates})
+    return mapped.withColumns(
         {
             "education_type": vocational_type.otherwise(F.col("onderwijstype")),
             "is_active": is_active("einddatum", as_of),

@@ -12,7 +12,8 @@ from siteledger.functions.addresses import clean_postcode, compose_address, stan
 from siteledger.functions.dates import parse_date
 from siteledger.functions.lifecycle import is_active
 from siteledger.functions.text import is_blank, or_empty
-from siteledger.operators.skew import lookup_join
+from siteledger.operators.columns import with_computed_once
+from siteledger.operators.skew import lookup_join, spread_over_cores
 from siteledger.session import scratch_folder
 from siteledger.sources.csv_files import read_csv, write_csv
 from siteledger.sources.outputs import JobResult, Output, count_lines
@@ -64,9 +65,8 @@ def with_clean_fields(records: DataFrame) -> DataFrame:
 
 def with_place(cleaned: DataFrame) -> DataFrame:
     """Add the `PLACE` columns to records with clean fields."""
-    return cleaned.withColumns(
-        {"standard_address": standard_address("full_address"), "postcode": F.col("postcode_vest")}
-    )
+    place = {"standard_address": standard_address("full_address"), "postcode": F.col("postcode_vest")}
+    return with_computed_once(cleaned, place)
 
 
 def has_place() -> Column:
@@ -93,7 +93,7 @@ def clean_records(
 
 def load_cleaned(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The cleaned register of a data folder, as a plan that writes nothing."""
-    records = read_table(spark, data_dir, "register_records")
+    records = spread_over_cores(read_table(spark, data_dir, "register_records"), "source_row")
     return clean_records(records, read_table(spark, data_dir, "type_codes"), as_of)
 
 
@@ -106,7 +106,8 @@ def run_register_cleaning(
     spark: SparkSession, register: str, output: str, as_of: date = AS_OF, type_codes: str | None = None
 ) -> JobResult:
     """Clean and classify a raw register (Parquet or UTF-8 CSV), and store it for the later stages."""
-    cleaned = clean_records(read_register(spark, register), read_type_codes(spark, type_codes), as_of)
+    records = spread_over_cores(read_register(spark, register), "source_row")
+    cleaned = clean_records(records, read_type_codes(spark, type_codes), as_of)
     observed = Observation()
     cleaned = cleaned.observe(observed, F.count_if(F.col("education_sector") == "").alias("unclassified"))
     result = cleaned_output(spark, output).publish(cleaned, _report)

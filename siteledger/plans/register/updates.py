@@ -4,10 +4,11 @@ Updates arrive late and more than once. The one that was issued last decides, an
 neither the order of arrival nor the division into batches changes the result.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions.dates import parse_date
+from siteledger.operators.columns import with_computed_once
 from siteledger.operators.picks import first_per_key
 from siteledger.session import run_together, scratch_folder
 from siteledger.sources.keyed_table import DELETED, KeyedTable
@@ -28,13 +29,16 @@ STORED_REGISTER = schema_of(
 )
 
 
-def _has_version() -> Column:
-    return F.isnotnull("nr_administratie") & F.isnotnull(parse_date("dt_begin_record"))
+def _with_version(rows: DataFrame) -> DataFrame:
+    return with_computed_once(rows, {"record_begin": parse_date("dt_begin_record")})
+
+
+def _without_version(rows: DataFrame) -> DataFrame:
+    return _with_version(rows).where(F.isnull("nr_administratie") | F.isnull("record_begin")).drop("record_begin")
 
 
 def _last_per_version(rows: DataFrame, *order: str) -> DataFrame:
-    versions = rows.where(_has_version()).withColumn("record_begin", parse_date("dt_begin_record"))
-    return first_per_key(versions, VERSION, [F.desc(name) for name in order])
+    return first_per_key(_with_version(rows).dropna(subset=VERSION), VERSION, [F.desc(name) for name in order])
 
 
 def record_versions(records: DataFrame) -> DataFrame:
@@ -87,10 +91,10 @@ def open_register(records: DataFrame, updates: DataFrame, store: str) -> KeyedTa
 
     def create() -> None:
         if not register.exists():
-            write_table(records.where(~_has_version()), f"{store}/quarantine/records")
+            write_table(_without_version(records), f"{store}/quarantine/records")
             register.replace(starting_versions(records))
 
-    run_together(spark, create, lambda: set_aside.merge(updates.where(~_has_version()).distinct()))
+    run_together(spark, create, lambda: set_aside.merge(_without_version(updates).distinct()))
     return register
 
 

@@ -30,7 +30,7 @@ def with_broken_rules(records: DataFrame, type_codes: DataFrame) -> DataFrame:
         "bad_end": (F.col("dt_uit_bedrijf") != NO_END) & F.isnull("_end"),
         "end_before_start": F.col("_end") < F.col("_start"),
     }
-    broken = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in rules.items())))
+    broken = F.array_remove(F.array(*(F.when(is_broken, name).otherwise("") for name, is_broken in rules.items())), "")
     return judged.select(*records.columns, broken.alias("broken_rules"))
 
 

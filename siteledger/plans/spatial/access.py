@@ -23,7 +23,8 @@ _PERIOD = ("dt_in_bedrijf", "dt_uit_bedrijf")
 def nearest_per_sector(addresses: DataFrame, sites: DataFrame) -> DataFrame:
     """For each address point inside the country, the nearest of each sector's `sites`."""
     points = addresses.where(COUNTRY_BOUNDS.contains()).select("address_id", *POINT)
-    nearest = nearest_sites(points, sites.withColumnRenamed("source_row", "facility_row"), SECTOR, "facility_row", COUNTRY_BOUNDS)
+    facilities = sites.withColumnRenamed("source_row", "facility_row")
+    nearest = nearest_sites(points, facilities, SECTOR, "facility_row", COUNTRY_BOUNDS)
     found = lookup_join(points, nearest, POINT, "inner", spread_by=["address_id"])
     return found.select("address_id", SECTOR, "facility_row", "distance_m")
 
@@ -31,7 +32,8 @@ def nearest_per_sector(addresses: DataFrame, sites: DataFrame) -> DataFrame:
 def alternatives_at_closure(sites: DataFrame, first_day: date, last_day: date, within_m: float) -> DataFrame:
     """For each site that closed between two days, the sites of its sector that were open nearby on that day."""
     sites = materialize(sites.select("source_row", SECTOR, *POINT, *_PERIOD))
-    closed = sites.withColumnRenamed("dt_uit_bedrijf", "closed_on").where(F.col("closed_on").between(first_day, last_day))
+    closed = sites.withColumnRenamed("dt_uit_bedrijf", "closed_on")
+    closed = closed.where(F.col("closed_on").between(first_day, last_day))
     # A site is not open on its own closing day, so it never counts as its own alternative.
     counted = with_open_sites_nearby(closed, "closed_on", sites, _PERIOD, [SECTOR], within_m, COUNTRY_BOUNDS)
     return counted.select("source_row", SECTOR, "closed_on", F.col("sites").alias("alternatives"), "nearest_m")

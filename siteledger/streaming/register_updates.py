@@ -23,7 +23,9 @@ from siteledger.streaming.runner import AppendTable, Pace, read_stream, run_stre
 
 CLEAN_UPDATES = schema_of(update_id=LONG, issued_at=TIMESTAMP, **CLEAN_FIELDS)
 DELETIONS = schema_of(update_id=LONG, issued_at=TIMESTAMP, nr_administratie=TEXT, dt_begin_record=TEXT)
-GEOCODED_UPDATES = schema_of(update_id=LONG, education_sector=TEXT, geocode_query=TEXT, latitude=DOUBLE, longitude=DOUBLE)
+GEOCODED_UPDATES = schema_of(
+    update_id=LONG, education_sector=TEXT, geocode_query=TEXT, latitude=DOUBLE, longitude=DOUBLE
+)
 
 _IDENTITY = ("update_id", "issued_at")
 
@@ -100,7 +102,8 @@ def run_update_geocoding_stream(
     points = materialize(address_points(read_table_at(spark, gazetteer, "gazetteer")))
     records = _located(read_stream(spark, updates, "register_updates", pace), read_type_codes(spark, type_codes))
     queries = with_geocode_query(in_geocoded_sectors(records))
-    new = queries.select("update_id", SECTOR, "geocode_query", "full_address", "postcode_vest").dropDuplicates(["update_id"])
+    needed = queries.select("update_id", SECTOR, "geocode_query", "full_address", "postcode_vest")
+    new = needed.dropDuplicates(["update_id"])
     table = AppendTable(spark, f"{output}/geocodes", GEOCODED_UPDATES)
 
     def store(batch: DataFrame, batch_id: int) -> None:

@@ -62,7 +62,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     def record() -> dict:
         is_hot = dice.random() < 1 / 3
         return {
-            "nr_administratie": pick([f"A{dice.randrange(60)}"] * 6 + [f"A{dice.randrange(70)}-01"] * 3 + [pick([None, " "])]),
+            "nr_administratie": pick(
+                [f"A{dice.randrange(60)}"] * 6 + [f"A{dice.randrange(70)}-01"] * 3 + [pick([None, " "])]
+            ),
             "code_functie": pick(["U", "U", "D", "B", "O", "S", "u", "", None]),
             "code_soort": pick(CODES),
             "naam_volledig": pick(NAMES),
@@ -120,13 +122,22 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "register_updates": with_repeats([update(number) for number in range(400)]),
         "program_records": with_repeats([program() for _ in range(200)]),
         "gazetteer": [
-            {"address": pick([short_address()] * 20 + [None]), "postcode": pick(POSTCODES), "province": pick(PROVINCES), **point()}
+            {
+                "address": pick([short_address()] * 20 + [None]),
+                "postcode": pick(POSTCODES),
+                "province": pick(PROVINCES),
+                **point(),
+            }
             for _ in range(3000)
         ],
         "stored_geocodes": [{"sector": pick(sectors), "full_address": any_address(), **point()} for _ in range(500)],
         "geocoder_calls": with_repeats([call(number) for number in range(400)]),
         "address_pairs": [
-            {"address_a": pick([short_address(), any_address()]), "address_b": any_address(), "same_place": pick([True, False, None])}
+            {
+                "address_a": pick([short_address(), any_address()]),
+                "address_b": any_address(),
+                "same_place": pick([True, False, None]),
+            }
             for _ in range(300)
         ],
     }

@@ -80,7 +80,8 @@ def ranked_candidates(location: dict, entries: dict[str, dict[str, dict]]) -> li
     if not probe or probe in own:
         return []
     postcode = location["postcode_cleaned"]
-    scored = [(similarity(probe, text), text, own[text]) for text in own if postcode in text and postcode in text.split()]
+    in_postcode = (text for text in own if postcode in text and postcode in text.split())
+    scored = [(similarity(probe, text), text, own[text]) for text in in_postcode]
     return sorted(scored, key=lambda candidate: (-candidate[0], candidate[2]["lookup_row"]))
 
 
@@ -125,4 +126,5 @@ def components(nodes: Iterable[Hashable], links: Iterable[tuple]) -> list[set]:
 
 def metres(a: tuple[float, float], b: tuple[float, float]) -> float:
     north, east = (math.sin(math.radians(to - start) / 2) ** 2 for start, to in zip(a, b))
-    return 2 * 6_371_000 * math.asin(math.sqrt(north + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * east))
+    parallels = math.cos(math.radians(a[0])) * math.cos(math.radians(b[0]))
+    return 2 * 6_371_000 * math.asin(math.sqrt(north + parallels * east))

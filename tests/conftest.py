@@ -11,7 +11,6 @@ TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
     "spark.driver.memory": "3g",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Tiny inputs never repay the optimizing compiler.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }

@@ -7,7 +7,6 @@ import os
 import random
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
-from datetime import datetime
 from functools import cache
 from pathlib import Path
 

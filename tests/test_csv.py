@@ -15,8 +15,15 @@ HEADER = ",".join(REGISTER_FIELDS).upper()
 REST = "," * (len(REGISTER_FIELDS) - 4)
 
 REGISTER_FILES = {
-    1: f'{HEADER}\n007,U,BAS,"De ""Beuk"", a\\b\r\n学校"{REST}\n\n A ,NA,"null",N/a{REST}\nB,D\nC,U,BAS,x{REST},extra\nD,U,VOS,y{REST}'.encode(),
-    2: (BYTE_ORDER_MARK + csv_text(["Bron", *reversed(REGISTER_FIELDS)], [{"nr_administratie": "E", "Bron": "x"}])).encode(),
+    1: (
+        f"{HEADER}\n"
+        f'007,U,BAS,"De ""Beuk"", a\\b\r\n学校"{REST}\n\n'
+        f' A ,NA,"null",N/a{REST}\n'
+        "B,D\n"
+        f"C,U,BAS,x{REST},extra\n"
+        f"D,U,VOS,y{REST}"
+    ).encode(),
+    2: csv_text([*reversed(REGISTER_FIELDS), "Bron"], [{"nr_administratie": "E", "Bron": "x"}]).encode("utf-8-sig"),
     3: b"",
     4: f"{HEADER}\n".encode(),
     5: f"{HEADER}\nF,U,BAS,Café{REST}\n".encode(WINDOWS_1252),
@@ -58,7 +65,8 @@ def test_register_deliveries_are_read_by_header_and_the_rest_is_quarantined(spar
 
 def test_programme_deliveries_keep_special_characters_and_long_fields(spark, tmp_path):
     records = run_delivery_load(spark, landed(tmp_path, PROGRAM_FILES), "programs", f"{tmp_path}/out")
-    assert tuples(records, "file_id", "opleidingscode", "naam", "omschrijving") == [(8, "0042", "’t Café €", "lang " * 40_000)]
+    expected = [(8, "0042", "’t Café €", "lang " * 40_000)]
+    assert tuples(records, "file_id", "opleidingscode", "naam", "omschrijving") == expected
 
 
 def test_deliveries_are_checked(spark, tmp_path):

@@ -67,7 +67,8 @@ def test_the_cleaned_register_keeps_every_row_and_its_spaces(finished):
 
 def test_location_files_list_the_newest_first_and_skip_empty_sectors(finished):
     rows = csv_rows(finished / "locations/csv/secondary")
-    assert [(row["nr_administratie"], row["education_sector"]) for row in rows] == [("A3", "secondary"), ("A2", "secondary")]
+    assert [row["nr_administratie"] for row in rows] == ["A3", "A2"]
+    assert {row["education_sector"] for row in rows} == {"secondary"}
     assert sorted(path.name for path in (finished / "locations/csv").iterdir()) == ["higher", "primary", "secondary"]
 
 
@@ -88,7 +89,11 @@ def test_map_files_have_coordinates_except_for_primary(finished):
 
 def test_reports(spark, finished):
     expected = {
-        "register": {(None, "unknown_code", "XXX"): 1, ("secondary", "is_active", "false"): 1, ("higher", "missing_postcode_vest", None): 1},
+        "register": {
+            (None, "unknown_code", "XXX"): 1,
+            ("secondary", "is_active", "false"): 1,
+            ("higher", "missing_postcode_vest", None): 1,
+        },
         "locations": {("secondary", "duplicates_removed", None): 1, ("secondary", "temporal_status", "Active"): 1},
         "geocodes": {("secondary", "outcome", "not_found"): 1, ("higher", "outcome", "unusable_address"): 1},
         "export": {("secondary", "coverage_pct", None): 50.0, ("secondary", "mean_years", None): 12.3},
@@ -130,7 +135,8 @@ def test_changed_inputs_or_a_rerun_stage_void_the_later_receipts(spark, tmp_path
 
         ran.clear()
         inputs = {"a": [], "b": [str(source)], "c": []}
-        end_to_end.run_unfinished(spark, [end_to_end.Stage(f"{tmp_path}/{name}", job(name), inputs[name]) for name in inputs])
+        stages = [end_to_end.Stage(f"{tmp_path}/{name}", job(name), inputs[name]) for name in inputs]
+        end_to_end.run_unfinished(spark, stages)
         return "".join(ran)
 
     source.write_text("one")
@@ -148,7 +154,8 @@ def test_a_failing_sector_is_reported_and_the_others_are_exported(spark, finishe
         (tmp_path / "locations/csv" / sector).mkdir(parents=True)
         (tmp_path / "locations/csv" / sector / "all.csv").write_text(csv_text(LOCATIONS.names, rows, "\n"))
     (tmp_path / "geocodes").mkdir()
-    (tmp_path / "geocodes/old_secondary.csv").write_text("full_address,latitude,longitude\nMolenlaan 7,1,1\nmolenlaan 7,51.5,4\n")
+    lines = "full_address,latitude,longitude\nMolenlaan 7,1,1\nmolenlaan 7,51.5,4\n"
+    (tmp_path / "geocodes/old_secondary.csv").write_text(lines)
 
     result = run_export(spark, f"{tmp_path}/locations", f"{tmp_path}/export", f"{tmp_path}/geocodes")
     assert list(result.failures) == ["higher"]

@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 from itertools import accumulate, combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from siteledger.operators import skew
 from siteledger.operators.components import with_component
@@ -26,7 +25,8 @@ def dice():
 @pytest.fixture
 def skewed(spark, dice):
     """A third of the rows has one key, and some have none."""
-    return frame_of(spark, row=range(600), key=[dice.choice([0, 0, None, *dice.sample(range(1, 50), 3)]) for _ in range(600)])
+    keys = [dice.choice([0, 0, None, *dice.sample(range(1, 50), 3)]) for _ in range(600)]
+    return frame_of(spark, row=range(600), key=keys)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -74,7 +74,8 @@ def test_a_restart_asks_for_no_stored_address_again(spark, tmp_path):
             raise InterruptedError
 
     with pytest.raises((PySparkException, Py4JJavaError)):
-        resolve_into_store(requests, store, scripted(), RetryPolicy(wait=stop_after_one_commit), 1, addresses_per_commit=10)
+        stopping = RetryPolicy(wait=stop_after_one_commit)
+        resolve_into_store(requests, store, scripted(), stopping, max_in_flight=1, addresses_per_commit=10)
     kept = {address for (address,) in tuples(spark.read.parquet(f"{store}/*-snapshot"), "full_address")}
     assert 0 < len(kept) < len(addresses)
 
@@ -86,7 +87,8 @@ def test_equal_queries_are_asked_once_and_only_unanswered_ones_again(spark, tmp_
     note, asked = note_taker(tmp_path / "calls")
     rows = frame_of(spark, geocode_query=["ok", "ok", "empty empty empty", "error"])
     geocoder = service_geocoder(f"{tmp_path}/store", scripted(note), NO_WAITING, max_in_flight=2)
-    assert tuples(geocoder(rows), "outcome", "latitude") == [("empty", None), ("error", None), *[("succeeded", 52.0)] * 2]
+    expected = [("empty", None), ("error", None), ("succeeded", 52.0), ("succeeded", 52.0)]
+    assert tuples(geocoder(rows), "outcome", "latitude") == expected
     assert asked() == ["empty empty empty"] * 3 + ["error", "ok"]
     geocoder(rows)
     assert asked() == ["error"]
@@ -122,7 +124,7 @@ def test_hosted_answers_become_outcomes(monkeypatch, answer, expected):
 def test_hosted_calls_keep_their_pace(monkeypatch):
     monkeypatch.setattr(hosted_geocoder, "urlopen", lambda url, timeout: io.BytesIO(b"{}"))
     waits = []
-    geocoder = HostedGeocoder("https://geocoder.invalid/json", "made-up-key", seconds_between_calls=100, wait=waits.append)
+    geocoder = HostedGeocoder("https://geocoder.invalid", "made-up-key", seconds_between_calls=100, wait=waits.append)
     for _ in range(3):
         geocoder({"full_address": "Markt 1"}, 1)
     assert waits == pytest.approx([100, 100], abs=5)

@@ -44,7 +44,12 @@ def test_nearest_sites(spark, as_on_a_cluster, rows_per_cell):
             distance, row = min((metres(point, site), row) for row, site in enumerate(sites) if kinds[row] == kind)
             expected.append((*point, kind, row, distance))
     found = nearest_sites(
-        located(spark, points), located(spark, sites, kind=kinds), "kind", "source_row", COUNTRY_BOUNDS, rows_per_cell=rows_per_cell
+        located(spark, points),
+        located(spark, sites, kind=kinds),
+        group="kind",
+        site_id="source_row",
+        bounds=COUNTRY_BOUNDS,
+        rows_per_cell=rows_per_cell,
     )
     assert_same_rows(found, expected)
 

@@ -75,7 +75,8 @@ def test_a_half_written_merge_does_not_count(spark, table, tmp_path):
 
 def test_updates_may_arrive_in_any_order_and_again(spark, awkward, halves, tmp_path):
     for updates in (*reversed(halves), halves[1]):
-        stored = run_register_upsert(spark, table_path(awkward, "register_records"), updates, f"{tmp_path}/store", batches=1)
+        register = table_path(awkward, "register_records")
+        stored = run_register_upsert(spark, register, updates, f"{tmp_path}/store", batches=1)
     assert_same_rows(stored, duckdb_result(awkward, "upsert_register"))
 
     lines = dicts(duckdb_result(awkward, "parsed_lines"))
@@ -107,10 +108,14 @@ def test_the_next_best_record_takes_over_and_empty_addresses_are_listed(spark, t
     folder = write_tables(
         tmp_path,
         register_records=[record(), record(**newer), *(record(nr_administratie=n, nr_huis_vest=n) for n in "34")],
-        register_updates=[update(**newer, nr_huis_vest="2"), update("delete", nr_administratie="3", naam_straat_vest=None)],
+        register_updates=[
+            update(**newer, nr_huis_vest="2"),
+            update("delete", nr_administratie="3", naam_straat_vest=None),
+        ],
     )
     paths = [table_path(folder, name) for name in ("register_records", "register_updates")]
-    assert tuples(run_location_refresh(spark, *paths, f"{tmp_path}/store"), "full_address", "nr_administratie", "location_change") == [
+    locations = run_location_refresh(spark, *paths, f"{tmp_path}/store")
+    assert tuples(locations, "full_address", "nr_administratie", "location_change") == [
         ("Kerkstraat 1 ", "A1", "replaced"),
         ("Kerkstraat 2 ", "A2", "added"),
         ("Kerkstraat 4 ", "4", "kept"),
@@ -130,7 +135,7 @@ def test_a_rebuilt_sector_may_become_empty_and_the_others_keep_their_files(spark
 
     paths = [table_path(folder, name) for name in ("register_records", "register_updates")]
     run_sector_rebuild(spark, *paths, str(output), "higher")
-    assert tuples(read_locations(spark, str(output)), "education_sector", "full_address") == [("secondary", "Kerkstraat 1 ")]
+    assert tuples(read_locations(spark, str(output)), "nr_administratie", "full_address") == [("A1", "Kerkstraat 1 ")]
     assert csv_rows(output / "csv/higher") == []
     assert secondary.items() <= files_under(output).items()
 
@@ -155,5 +160,6 @@ def test_a_second_top_up_asks_only_for_what_is_still_missing(spark, tmp_path):
     for _ in range(2):
         store = open_geocode_store(read_table(spark, folder, "stored_geocodes"), f"{tmp_path}/store")
         top_up(store, in_geocoded_sectors(load_locations(spark, folder)), geocoder)
-        assert [latitude for _, latitude in tuples(store.read(), "full_address", "latitude")] == [51.0, 52.0, 52.0, None]
+        _, latitudes = zip(*tuples(store.read(), "full_address", "latitude"))
+        assert latitudes == (51.0, 52.0, 52.0, None)
     assert asked == ["234", "4"]
