@@ -42,8 +42,9 @@ def resolve_into_store(
     settled = answers.read().where(~F.col("last_outcome").isin(*ask_again))
     pending = materialize(requests.join(settled, "full_address", "left_anti"))
     portions = math.ceil(pending.count() / addresses_per_commit)
-    for portion in pending.randomSplit([1.0] * portions, seed=0) if portions else ():
-        answers.merge(resolve_addresses(portion, resolver, policy, max_in_flight))
+    for portion in range(portions):
+        in_portion = pending.where(F.pmod(F.xxhash64("full_address"), portions) == portion)
+        answers.merge(resolve_addresses(in_portion, resolver, policy, max_in_flight))
     return answers.read()
 
 
@@ -58,7 +59,7 @@ def with_answers(rows: DataFrame, answers: DataFrame) -> DataFrame:
 def service_geocoder(
     store: str, resolver: Resolver, policy: RetryPolicy = RetryPolicy(), max_in_flight: int = MAX_IN_FLIGHT
 ) -> Geocoder:
-    """A geocoder that asks a service. Addresses that the service never got round to answering are asked again."""
+    """A geocoder that asks a service. Addresses that went unanswered in an earlier run are asked again."""
 
     def geocode(rows: DataFrame) -> DataFrame:
         requests = rows.select(F.col("geocode_query").alias("full_address")).distinct()

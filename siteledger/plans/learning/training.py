@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions import ColumnOrName
+from siteledger.session import materialize
 from siteledger.sources.outputs import JobResult, figure_lines, write_report
 from siteledger.sources.tables import write_table
 
@@ -38,12 +39,13 @@ def fit_and_store(estimator: Estimator, examples: DataFrame, output: str) -> Mod
 def with_probability(rows: DataFrame, label: str, name: str, output: str, penalty: float) -> DataFrame:
     """Add the column `name`: the chance that `label` is true, by logistic regression on the train rows' `features`.
 
-    Without train rows there is no model, and the chance is one half.
+    Equal examples are merged into one weighted row first. Without train rows the chance is one half.
     """
-    examples = rows.where(in_split("train")).select("features", F.col(label).cast("double").alias("label"))
+    labelled = rows.where(in_split("train")).groupBy("features", F.col(label).cast("double").alias("label"))
+    examples = materialize(labelled.count())
     if examples.isEmpty():
         return rows.withColumn(name, F.lit(0.5))
-    regression = LogisticRegression(family="binomial", regParam=penalty, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=penalty, maxIter=30, tol=1e-4)
     scored = fit_and_store(regression, examples, output).transform(rows)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 

@@ -30,12 +30,14 @@ def column_name(header: str) -> str:
     return header.lower().replace(" ", "_")
 
 
-def read_extract(spark: SparkSession, path: str, encoding: str = UTF_8, multi_line: bool = True) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
     """Read a raw extract as text columns named by its header, with each record's place as `source_row`.
 
-    `path` is one file, or a folder of files with the same header that count in name order. Pass
-    `multi_line=False` if no field holds a line break: Spark can then split a large file over many tasks.
+    `path` is one file, or a folder of files with the same header that count in name order. A large file is
+    split over many tasks, unless some field holds a line break.
     """
+    opens_a_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    multi_line = not spark.read.text(path).where(opens_a_quote).isEmpty()
     charset = "ISO-8859-1" if encoding == WINDOWS_1252 else encoding
     raw = spark.read.csv(path, encoding=charset, multiLine=multi_line, enforceSchema=False, **_DIALECT)
     raw = raw.toDF(*map(column_name, raw.columns))

@@ -2,21 +2,25 @@
 
 Spark's CSV source applies one header to all files, replaces undecodable bytes and cannot tell a short record
 from one that ends in empty fields. So the files are scanned as bytes and split into fields inside the tasks.
+A long file is first cut into pieces of whole records, so that it is parsed and loaded by many tasks.
 """
 
+import codecs
 import csv
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from functools import partial
+from itertools import islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from siteledger.sources.csv_files import WINDOWS_1252, column_name, null_if_token
+from siteledger.sources.csv_files import UTF_8, WINDOWS_1252, column_name, null_if_token
 from siteledger.sources.schemas import (
     BINARY,
     INT,
@@ -39,7 +43,7 @@ class Layout:
 
 
 LAYOUTS = {
-    "register": Layout("utf-8-sig", REGISTER_FIELDS),
+    "register": Layout(UTF_8, REGISTER_FIELDS),
     "programs": Layout(WINDOWS_1252, PROGRAM_FIELDS, spaces_in_header=True),
 }
 
@@ -63,7 +67,12 @@ LINES = schema_of(
 
 REJECTIONS = schema_of(file_id=LONG, file_name=TEXT, record_no=LONG, reason=TEXT, fields=ArrayType(TEXT))
 
-_LINES_PER_BATCH = 5_000
+RECORDS_PER_PIECE = 20_000
+
+# A piece is the file's header followed by some of its records, of which the first has the number `first_no`.
+_PIECES = schema_of(file_id=LONG, file_name=TEXT, dataset=TEXT, fault=TEXT, first_no=LONG, text=TEXT)
+
+_ROWS_PER_BATCH = 2_000
 
 
 def as_deliveries(binary_files: DataFrame, dataset: str) -> DataFrame:
@@ -93,19 +102,9 @@ def empty_deliveries(scan: DataFrame, dataset: str) -> DataFrame:
 
 def parse_deliveries(deliveries: DataFrame, with_fields: bool = True) -> DataFrame:
     """Split deliveries into `LINES`. Without `with_fields`, the records' values are not sent back to Spark."""
-    schema = to_arrow_schema(LINES)
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = (
-            (file_id, file_name, dataset, *line)
-            for batch in batches
-            for file_id, file_name, dataset, content in zip(*batch.to_pydict().values())
-            for line in _lines_of(content, LAYOUTS[dataset], with_fields)
-        )
-        while chunk := list(islice(lines, _LINES_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=schema)
-
-    return deliveries.select("file_id", "file_name", "dataset", "file_bytes").mapInArrow(parse, LINES)
+    pieces = _expand(deliveries.select("file_id", "file_name", "dataset", "file_bytes"), _pieces_of, _PIECES)
+    spread = pieces.hint("rebalance", "file_id", "first_no")
+    return _expand(spread, partial(_lines_of, with_fields=with_fields), LINES)
 
 
 def accepted_records(lines: DataFrame, dataset: str) -> DataFrame:
@@ -128,28 +127,63 @@ def _file_id(path: Column) -> Column:
     return F.coalesce(number, F.xxhash64(F.substring_index(path, "/", -1)))
 
 
-def _lines_of(content: bytes, layout: Layout, with_fields: bool) -> Iterator[tuple]:
-    if not content:
-        yield "empty", 0, None, None
-        return
+def _expand(frame: DataFrame, expand: Callable[..., Iterator[tuple]], schema: StructType) -> DataFrame:
+    """Replace each row of a file by the rows that `expand` makes of its layout and its further columns."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def expand_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            (file_id, file_name, dataset, *made)
+            for batch in batches
+            for file_id, file_name, dataset, *further in zip(*batch.to_pydict().values())
+            for made in expand(LAYOUTS[dataset], *further)
+        )
+        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+
+    return frame.mapInArrow(expand_all, schema)
+
+
+def _pieces_of(layout: Layout, content: bytes) -> Iterator[tuple]:
+    fault = None if content else "empty"
+    if layout.encoding == UTF_8:
+        content = content.removeprefix(codecs.BOM_UTF8)
+    ends = _record_ends(content)
+    cuts = [0, *ends[RECORDS_PER_PIECE::RECORDS_PER_PIECE], len(content)]
     try:
-        text = content.decode(layout.encoding)
+        texts = [
+            (content[: ends[0] if start else 0] + content[start:end]).decode(layout.encoding)
+            for start, end in pairwise(cuts)
+        ]
     except UnicodeDecodeError:
-        yield "undecodable", 0, None, None
-        return
+        fault, texts = "undecodable", [""]
+    for number, text in enumerate(texts):
+        yield fault, 1 + number * RECORDS_PER_PIECE, text
+
+
+def _record_ends(content: bytes) -> np.ndarray:
+    """The offset after each line feed that is outside quotes and ends the header or a record."""
+    codes = np.frombuffer(content, dtype=np.uint8)
+    feeds = np.flatnonzero((codes == ord("\n")) & ~np.logical_xor.accumulate(codes == ord('"')))
+    line_lengths = np.diff(feeds, prepend=-1) - 1 - (codes[feeds - 1] == ord("\r"))
+    return feeds[line_lengths > 0] + 1
+
 
+def _lines_of(layout: Layout, fault: str | None, first_no: int, text: str, with_fields: bool) -> Iterator[tuple]:
     csv.field_size_limit(max(len(text), csv.field_size_limit()))
     records = filter(None, csv.reader(io.StringIO(text, newline="")))
     header = list(map(column_name if layout.spaces_in_header else str.lower, next(records, [])))
-    if missing := sorted(set(layout.columns) - set(header)):
-        yield "missing_columns", 0, None, missing
+    missing = None if fault else sorted(set(layout.columns) - set(header))
+    status = fault or ("missing_columns" if missing else "ok")
+    if first_no == 1:
+        yield status, 0, None, missing or None
+    if status != "ok":
         return
 
-    yield "ok", 0, None, None
     places = [header.index(name) for name in layout.columns]
-    for record_no, fields in enumerate(records, start=1):
+    for record_no, fields in enumerate(records, start=first_no):
         surplus = len(fields) - len(header)
         if with_fields and surplus <= 0:
             padded = fields + [None] * -surplus
             fields = [padded[place] for place in places]
-        yield "ok", record_no, surplus, fields if with_fields else None
+        yield status, record_no, surplus, fields if with_fields else None

@@ -43,8 +43,9 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame) -> None:
         """Insert or replace one row per key. A row with a true `deleted` column removes its key."""
-        self._write(changes, "changes" if self.exists() else "snapshot")
-        if len(self._current_folders()) > MERGES_PER_SNAPSHOT:
+        earlier = self._current_folders()
+        self._write(changes, "changes" if earlier else "snapshot")
+        if len(earlier) >= MERGES_PER_SNAPSHOT:
             self.replace(self.read_with_deleted())
 
     def read(self) -> DataFrame:

@@ -114,10 +114,10 @@ def figures_of(report: JobResult | DataFrame) -> dict[tuple, float | None]:
     return {tuple(key): None if figure is None else float(figure) for *key, figure in lines}
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The physical plan."""
     with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
+        frame.explain(mode)
     return text.getvalue()
 
 

@@ -3,10 +3,11 @@
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from siteledger.plans.register.loading import check_csv_deliveries, run_delivery_load
+from siteledger.sources import deliveries
 from siteledger.sources.csv_files import WINDOWS_1252, read_csv, read_extract, write_csv
 from siteledger.sources.schemas import DATE, PROGRAM_FIELDS, REGISTER_FIELDS, schema_of
 from tests.support import BYTE_ORDER_MARK, assert_same_rows, csv_text, frame_of, settings, tuples, write_tables
@@ -45,7 +46,9 @@ def landed(tmp_path, files: dict[int, bytes]) -> str:
     return str(tmp_path / "in box")
 
 
-def test_register_deliveries_are_read_by_header_and_the_rest_is_quarantined(spark, tmp_path):
+@pytest.mark.parametrize("records_per_piece", [1000, 2])
+def test_register_deliveries_are_read_by_header_or_quarantined(spark, tmp_path, monkeypatch, records_per_piece):
+    monkeypatch.setattr(deliveries, "RECORDS_PER_PIECE", records_per_piece)
     records = run_delivery_load(spark, landed(tmp_path, REGISTER_FILES), "register", f"{tmp_path}/out")
     assert records.columns == ["file_id", "record_no", *REGISTER_FIELDS]
     assert tuples(records, *records.columns[:6]) == [
@@ -97,6 +100,11 @@ def test_an_extract_keeps_text_as_text(spark, tmp_path):
     assert tuples(extract) == [(1, "007", ' x, "y"\nz'), (2, None, "\\")]
 
 
+def test_an_extract_without_line_breaks_loses_its_byte_order_mark(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes('"NR"\r\n007\r\n'.encode("utf-8-sig"))
+    assert tuples(read_extract(spark, str(tmp_path)), "nr") == [("007",)]
+
+
 def test_an_extract_in_windows_1252(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("Naam\n’t Café… €\n".encode(WINDOWS_1252))
     assert tuples(read_extract(spark, str(tmp_path), WINDOWS_1252)) == [(1, "’t Café… €")]
@@ -106,7 +114,7 @@ def test_records_are_numbered_in_file_order_across_files_and_splits(spark, tmp_p
     for name, numbers in {"a": range(1, 50), "b": range(50, 3000), "c": range(3000, 3200)}.items():
         (tmp_path / f"{name}.csv").write_text("\n".join(map(str, ["n", *numbers])))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        numbered = tuples(read_extract(spark, str(tmp_path), multi_line=False))
+        numbered = tuples(read_extract(spark, str(tmp_path)))
     assert numbered == [(number, str(number)) for number in range(1, 3200)]
 
 
