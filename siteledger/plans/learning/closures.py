@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.defaults import PERIOD_END, PERIOD_START
@@ -63,18 +63,20 @@ def closure_examples(records: DataFrame, type_codes: DataFrame, first_day: date,
 
 def ranking_quality(tested: DataFrame) -> DataFrame:
     """In how many percent of the pairs of a closed and an unclosed institution the closed one has the higher risk."""
-    steps = tested.groupBy(F.lit("").alias(SECTOR), F.rint(F.col("risk") * RISK_STEPS).alias("step")).agg(
+    steps = tested.groupBy(F.rint(F.col("risk") * RISK_STEPS).alias("step")).agg(
         F.count_if("closed").alias("closed"), F.count_if(~F.col("closed")).alias("unclosed")
     )
-    outranked = F.sum("unclosed").over(Window.partitionBy(SECTOR).orderBy("step")) - F.col("unclosed") / 2
-    pairs = F.sum("closed").cast("double") * F.sum("unclosed")
-    return (
-        steps.withColumn("pairs_won", F.col("closed") * outranked)
-        .groupBy(SECTOR)
-        .agg(
-            (F.sum("closed") + F.sum("unclosed")).alias("test_institutions"),
-            F.try_divide(F.sum("pairs_won") * 100, pairs).alias("rightly_ranked_pct"),
-        )
+
+    def climb(sums: Column, step: Column) -> Column:
+        won, outranked = sums[0], sums[1]
+        return F.array(won + step.closed * (outranked + step.unclosed / 2), outranked + step.unclosed)
+
+    rising = F.sort_array(F.collect_list(F.struct(*steps.columns)))
+    pairs_won = F.aggregate(rising, F.lit([0.0, 0.0]), climb)[0]
+    return steps.agg(
+        F.lit("").alias(SECTOR),
+        (F.sum("closed") + F.sum("unclosed")).alias("test_institutions"),
+        F.try_divide(pairs_won * 100, F.sum("closed").cast("double") * F.sum("unclosed")).alias("rightly_ranked_pct"),
     )
 
 

@@ -1,65 +1,73 @@
 """Suggest a sector for records and programmes whose code gives none, from the words of those that have one.
 
-Naive Bayes over hashed words trains in one pass and needs no vocabulary, so the model has a fixed size.
+The model is naive Bayes, kept as a table with a row per word and a column per sector that anyone can read.
+Training is one aggregation, and scoring is one join.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions import ColumnOrName
 from siteledger.functions.numbers import percentage
 from siteledger.functions.text import join_slots
-from siteledger.operators.skew import spread_over_cores
-from siteledger.plans.learning.training import data_split, fit_and_store, in_split, is_held_out, publish_predictions
+from siteledger.operators.skew import lookup_join, spread_over_cores
+from siteledger.operators.tallies import crosstab
+from siteledger.plans.learning.training import data_split, in_split, is_held_out, publish_predictions
 from siteledger.plans.linkage.institutions import parent_number
 from siteledger.plans.programs.cleaning import with_program_fields
 from siteledger.plans.register.cleaning import with_type_codes
 from siteledger.session import materialize, scratch_folder
-from siteledger.sources import files
 from siteledger.sources.outputs import SECTOR, JobResult
-from siteledger.sources.tables import read_programs, read_register, read_type_codes, table_path
+from siteledger.sources.tables import read_programs, read_register, read_type_codes, table_path, write_table
+from siteledger.taxonomy import SECTORS
 
-HASHED_WORDS = 2**16
+# Each word starts with this many imagined uses, shared among the sectors by their size. Sharing them equally, as
+# MLlib does, would make every rare word count against the largest sector.
+SMOOTHING = 3
 
-# Compounds end in the word that matters, as in 'Velmenschool' or 'Velmenlyceum'.
-WORD_ENDING = 6
+# Evidence is a logarithm in whole millionths, so that it adds up the same in any order.
+EVIDENCE_UNIT = 1_000_000
+
+# Every text has this word, and its evidence is the sector's prior.
+_EVERY_TEXT = ""
 
 
 def words_of(text: ColumnOrName) -> Column:
-    """The distinct words of a whole text in lower case, and their endings."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]++"), 0))
-    return F.flatten(F.transform(words, lambda word: F.array(word, F.right(word, F.lit(WORD_ENDING)))))
+    """The distinct words of a whole text, in lower case."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]++"), 0)
+    return F.array_append(F.array_distinct(words), _EVERY_TEXT)
 
 
-def with_predicted_sector(rows: DataFrame, output: str) -> DataFrame:
-    """Add `predicted_sector` and `confidence` to rows with a `text`, a `known_sector` and a `data_split`.
+def word_evidence(examples: DataFrame) -> DataFrame:
+    """Each `word` of the examples' `text`, with its evidence for each `known_sector` that occurs.
 
-    A text counts once per sector in training, so that one much-repeated record cannot outvote the rest. The
-    sectors that the model's classes stand for are stored beside it, in `sectors.txt`.
+    A word counts once per `owner`, so that one much-repeated record cannot outvote the rest.
     """
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
+    uses = examples.select(F.explode(words_of("text")).alias("word"), "known_sector", "owner").distinct()
+    counts = materialize(crosstab(uses, ["word"], "known_sector", {sector: sector for sector in SECTORS}))
+    sizes = {sector: size for sector, size in zip(SECTORS, counts.agg(*map(F.sum, SECTORS)).first()) if size}
+
+    def evidence(sector: str) -> Column:
+        imagined = SMOOTHING * sizes[sector] / sum(sizes.values())
+        weight = F.when(F.col("word") == _EVERY_TEXT, F.log(sector)).otherwise(F.log1p(F.col(sector) / imagined))
+        return (weight * EVIDENCE_UNIT).cast("long").alias(sector)
 
-    def featured(texts: DataFrame) -> DataFrame:
-        return hashing.transform(texts.withColumn("words", words_of("text")))
+    return counts.select("word", *map(evidence, sizes))
 
-    labelled = rows.where(in_split("train")).select(F.lower("text").alias("text"), "known_sector")
-    examples = materialize(labelled.distinct())
-    sectors = sorted(sector for (sector,) in examples.select("known_sector").distinct().collect())
+
+def predicted_sectors(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Replace the `text` of distinct rows by the `predicted_sector` and `confidence` that `word_evidence` gives."""
+    sectors, kept = model.columns[1:], [name for name in rows.columns if name != "text"]
     if not sectors:
-        unknown = F.lit(None)
-        return rows.withColumns({"predicted_sector": unknown.cast("string"), "confidence": unknown.cast("double")})
-
-    label = F.array_position(F.lit(sectors), F.col("known_sector")) - 1.0
-    model = fit_and_store(NaiveBayes(smoothing=1.0), featured(examples).withColumn("label", label), output)
-    files.write_text(rows.sparkSession, f"{output}/model/sectors.txt", "\n".join(sectors))
-    return model.transform(featured(rows)).select(
-        *rows.columns,
-        F.get(F.lit(sectors), F.col("prediction").cast("int")).alias("predicted_sector"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    )
+        unknown = {"predicted_sector": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        return rows.select(*kept).withColumns(unknown)
+    words = rows.select(*kept, F.explode(words_of("text")).alias("word"))
+    totals = F.array(*map(F.sum, sectors)).alias("totals")
+    scored = lookup_join(words, model, ["word"], "inner").groupBy(*kept).agg(totals)
+    best = F.array_max("totals")
+    odds = sum(F.exp((F.col("totals")[place] - best) / EVIDENCE_UNIT) for place in range(len(sectors)))
+    winner = F.element_at(F.lit(sectors), F.array_position("totals", best).cast("int"))
+    return scored.select(*kept, winner.alias("predicted_sector"), (1 / odds).alias("confidence"))
 
 
 def run_name_sector_training(
@@ -79,8 +87,10 @@ def run_program_sector_training(spark: SparkSession, programs: str, output: str)
 
 def _predict(rows: DataFrame, text: Column, sector: str, identifier: ColumnOrName, output: str) -> JobResult:
     split = data_split(sector, is_held_out(identifier))
-    texts = rows.select("source_row", F.col(sector).alias("known_sector"), split, text.alias("text"))
-    return publish_predictions(with_predicted_sector(texts, output).drop("text"), output, _accuracy_by_sector)
+    columns = ["source_row", F.col(sector).alias("known_sector"), split, text.alias("text")]
+    owner = F.coalesce(identifier, F.lower(text)).alias("owner")
+    model = write_table(word_evidence(rows.select(*columns, owner).where(in_split("train"))), f"{output}/model")
+    return publish_predictions(predicted_sectors(rows.select(*columns), model), output, _accuracy_by_sector)
 
 
 def _accuracy_by_sector(tested: DataFrame) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,24 +28,19 @@ def in_split(name: str) -> Column:
     return F.col("data_split") == name
 
 
-def fit_and_store(estimator: Estimator, examples: DataFrame, output: str) -> Model:
-    """Train a model and return it as loaded from `model` under `output`, so that what is stored is what scores."""
-    model = estimator.fit(examples)
-    model.write().overwrite().save(f"{output}/model")
-    return type(model).load(f"{output}/model")
-
-
 def with_probability(rows: DataFrame, label: str, name: str, output: str, penalty: float) -> DataFrame:
     """Add the column `name`: the chance that `label` is true, by logistic regression on the train rows' `features`.
 
-    Equal examples are merged into one weighted row first. Without train rows the chance is one half.
+    Equal examples are merged into one weighted row first. The model is stored, and the stored model scores.
+    Without train rows there is none, and the chance is one half.
     """
     labelled = rows.where(in_split("train")).groupBy("features", F.col(label).cast("double").alias("label"))
     examples = materialize(labelled.count())
     if examples.isEmpty():
         return rows.withColumn(name, F.lit(0.5))
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=penalty, maxIter=30, tol=1e-4)
-    scored = fit_and_store(regression, examples, output).transform(rows)
+    regression.fit(examples).write().overwrite().save(f"{output}/model")
+    scored = LogisticRegressionModel.load(f"{output}/model").transform(rows)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.operators.ordering import running_total
+from siteledger.operators.components import with_component
 from siteledger.operators.skew import lookup_join
 from siteledger.session import materialize, scratch_folder
 from siteledger.sources.keyed_table import DELETED, KeyedTable
@@ -54,13 +54,12 @@ def outages_of(refusals: DataFrame) -> DataFrame:
     slots = refusals.groupBy("slot").agg(*_extent())
     before = slots.select((F.col("slot") + 1).alias("slot"), F.col("last_call").alias("call_before"))
     continues = F.unix_micros("first_call") - F.unix_micros("call_before") <= _GAP_MICROS
-    starts = slots.join(before, "slot", "left").select("slot", F.when(continues, 0).otherwise(1).alias("starts"))
-    numbered = running_total(starts, [], ["slot"], "starts", "outage")
+    links = slots.join(before, "slot").where(continues).select("slot", F.col("slot") - 1)
     return (
-        lookup_join(refusals, numbered, ["slot"], "inner", spread_by=["full_address"])
-        .groupBy("outage")
+        with_component(refusals, "slot", links)
+        .groupBy("component")
         .agg(*_extent(), F.sum("calls").alias("calls"), F.count_distinct("full_address").alias("addresses"))
-        .drop("outage")
+        .drop("component")
     )
 
 

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import NaiveBayesModel
 
 from siteledger.plans.learning.address_match import learn_address_match, run_address_match_training
 from siteledger.plans.learning.closures import predict_closure, run_closure_training
@@ -12,6 +11,7 @@ from siteledger.plans.learning.sectors import (
     run_program_sector_training,
 )
 from siteledger.sources.tables import table_path
+from siteledger.taxonomy import SECTORS
 from tests.support import (
     assert_same_rows,
     dicts,
@@ -55,10 +55,10 @@ def test_sectors_are_predicted_from_text(spark, tmp_path, job, table):
     result = job(spark, table_path(supplied("sf0.01"), table), str(tmp_path))
     rows = held_out(result)
     assert len(rows) >= 300
-    assert np.mean([row["predicted_sector"] == row["known_sector"] for row in rows]) >= 0.8
+    assert np.mean([row["predicted_sector"] == row["known_sector"] for row in rows]) >= 0.87
     assert all(0.25 <= row["confidence"] <= 1 for row in rows)
     assert figures_of(result)["higher", "test_rows", None] == sum(row["known_sector"] == "higher" for row in rows)
-    assert NaiveBayesModel.load(f"{tmp_path}/model").numClasses == 4
+    assert spark.read.parquet(f"{tmp_path}/model").columns == ["word", *SECTORS]
 
 
 @pytest.mark.parametrize("number, expected", [("A1", ("secondary", 1.0)), ("A5-01", (None, None))])
