@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from siteledger.plans.export.end_to_end import run_register_to_gis
-from siteledger.plans.export.gis import run_export
+from siteledger.plans.export.gis import run_direct_export, run_export
 from siteledger.plans.geocoding.gazetteer import run_geocoding
 from siteledger.plans.geocoding.service import run_hosted_geocoding
 from siteledger.plans.geocoding.top_up import run_geocode_top_up
@@ -29,6 +29,7 @@ from siteledger.queries import QUERIES
 from siteledger.session import STREAM_SETTINGS, build_session
 from siteledger.sources.csv_files import write_csv
 from siteledger.sources.deliveries import LAYOUTS
+from siteledger.sources.hosted_geocoder import MissingKeyError
 from siteledger.sources.outputs import JobResult
 from siteledger.sources.schemas import MissingColumnsError
 from siteledger.sources.tables import write_table
@@ -66,6 +67,7 @@ JOBS: dict[str, Callable[..., JobResult | DataFrame]] = {
     "geocode": run_geocoding,
     "geocode-hosted": run_hosted_geocoding,
     "export": run_export,
+    "export-direct": run_direct_export,
     "audit": run_audit,
     "validate": run_validation,
     "load-deliveries": run_delivery_load,
@@ -112,7 +114,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     try:
         result = job(build_session(settings=STREAM_SETTINGS if "pace" in options else None), **options)
-    except (MissingColumnsError, FileNotFoundError) as error:
+    except (MissingColumnsError, MissingKeyError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     if isinstance(result, DataFrame):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from siteledger.functions import sphere
 from siteledger.functions.geo import Bounds
 from siteledger.operators.skew import lookup_join
-from siteledger.session import materialize, shuffle_partitions
+from siteledger.session import materialize, materialize_sized, shuffle_partitions
 
 ROWS_PER_CELL = 250_000
 
@@ -66,7 +66,7 @@ def _uncrowded_cells(rows: DataFrame, bounds: Bounds, rows_per_cell: int) -> Ite
         if level == _FINEST_LEVEL or crowded.isEmpty():
             yield rows
             return
-        crowded = materialize(crowded)
+        crowded = materialize_sized(crowded)
         yield lookup_join(rows, crowded, _CELL, "left_anti")
         rows = lookup_join(rows, crowded, _CELL, "left_semi")
 
@@ -88,7 +88,7 @@ def _cut(rows: DataFrame, bounds: Bounds, cells_per_side: int) -> DataFrame:
         sites = sites.withColumn(axis, F.explode(F.sequence(first, first + _CUTS_PER_SIDE - 1)))
     centre = _unit_vector((F.col("_row") + 0.5) * height + bounds.south, (F.col("_column") + 0.5) * width + bounds.west)
     sites = sites.withColumn("_centre", centre).withColumn("_square", _square_distance("_at", "_centre"))
-    closest = sites.groupBy(*_CELL, "_group").agg(F.min(F.struct("_square", "_at")).alias("_best"))
+    closest = materialize_sized(sites.groupBy(*_CELL, "_group").agg(F.min(F.struct("_square", "_at")).alias("_best")))
 
     # A site is kept if the plane halfway between it and the best site passes through the ball around the cell.
     radius = math.radians(math.hypot(height, width * bounds.longest_parallel)) / 2

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.session import materialize, run_together, shuffle_partitions
+from siteledger.session import materialize_together, run_together, shuffle_partitions
 
 # Bounds the list of salted keys, which is collected and broadcast. A key that misses the list is joined
 # unsalted, and holds less than one row in this many.
@@ -108,11 +108,10 @@ def tiled_join(
 
     is_crowded = _is_listed(on, left_slices) & _is_listed(on, right_slices)
     calm = _salt(left.where(~is_crowded), right.where(~is_crowded), on, left_slices, right_slices)
-    signed = (
-        materialize(side.where(is_crowded).withColumn("_signature", F.explode(own)))
-        for side, own in zip((left, right), signatures())
-    )
-    return _join_tiles(*calm).unionByName(tiled_join(*signed, [*on, "_signature"]).drop("_signature"))
+    sides = zip((left, right), signatures())
+    signed = (side.where(is_crowded).withColumn("_signature", F.explode(own)) for side, own in sides)
+    indexed = tiled_join(*materialize_together(*signed), ["_signature", *on]).drop("_signature")
+    return _join_tiles(*calm).unionByName(indexed)
 
 
 def _join_tiles(left: DataFrame, right: DataFrame, tile: list[str]) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions import ColumnOrName, as_column
+from siteledger.operators.ordering import number_rows
 
 
 def value_counts(frame: DataFrame, fields: Mapping[str, ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
@@ -16,9 +17,9 @@ def value_counts(frame: DataFrame, fields: Mapping[str, ColumnOrName], by: Seque
 
 
 def rank_by_frequency(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add `frequency_rank` to the `value_counts` of code lists: most frequent first, then by value."""
-    order = Window.partitionBy(*by, "field").orderBy(F.desc("count"), "value")
-    return counts.withColumn("frequency_rank", F.row_number().over(order))
+    """Add `frequency_rank` to `value_counts`: most frequent first, then by value."""
+    ranked = number_rows(counts, [*by, "field"], [F.desc("count"), "value"], "frequency_rank")
+    return ranked.withColumn("frequency_rank", F.col("frequency_rank").cast("int"))
 
 
 def crosstab(

@@ -70,10 +70,15 @@ def in_geocoded_sectors(locations: DataFrame) -> DataFrame:
     return locations.where(F.col(SECTOR).isin(*GEOCODED_SECTORS))
 
 
+def load_locations_to_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations of a data folder that need coordinates, as a plan that writes nothing."""
+    return in_geocoded_sectors(load_locations(spark, data_dir))
+
+
 def load_geocoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geocoded locations of a data folder, as a plan that writes nothing."""
     geocoder = gazetteer_geocoder(read_table(spark, data_dir, "gazetteer"))
-    return geocoder(in_geocoded_sectors(load_locations(spark, data_dir)))
+    return geocoder(load_locations_to_geocode(spark, data_dir))
 
 
 def geocode_output(spark: SparkSession, folder: str) -> SectorOutput:

@@ -7,7 +7,7 @@ from siteledger.functions.addresses import postcode_in, standard_address
 from siteledger.functions.geo import COUNTRY_BOUNDS, Bounds, distance_m
 from siteledger.operators.ordering import weighted_median
 from siteledger.operators.skew import lookup_join
-from siteledger.session import materialize
+from siteledger.session import materialize, materialize_sized
 from siteledger.sources.tables import read_table
 
 # A point that this many postcodes share is the service's answer for "somewhere in the area".
@@ -26,7 +26,7 @@ def flag_geocodes(geocodes: DataFrame, bounds: Bounds = COUNTRY_BOUNDS) -> DataF
     lines = materialize(geocodes.select("source_row", postcode, *_POINT))
     points = lines.where(bounds.contains() & F.isnotnull("postcode")).groupBy("postcode", *_POINT).count()
     postcodes_per_point = points.groupBy(*_POINT).agg(F.count("*").alias("postcodes"))
-    fallbacks = materialize(postcodes_per_point.where(F.col("postcodes") >= FALLBACK_POSTCODES))
+    fallbacks = materialize_sized(postcodes_per_point.where(F.col("postcodes") >= FALLBACK_POSTCODES))
     centres = _postcode_centres(lookup_join(points, fallbacks, _POINT, "left_anti"))
 
     quality = (

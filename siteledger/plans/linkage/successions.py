@@ -17,7 +17,7 @@ from siteledger.operators.picks import first_per_key
 from siteledger.operators.skew import lookup_join, salted_join
 from siteledger.plans.linkage.institutions import parent_number
 from siteledger.plans.register.cleaning import PLACE, has_place, with_clean_fields, with_place, with_type_codes
-from siteledger.session import materialize
+from siteledger.session import materialize, materialize_sized
 from siteledger.sources.outputs import SECTOR
 from siteledger.sources.tables import read_table
 
@@ -63,7 +63,7 @@ def successions(records: DataFrame, type_codes: DataFrame, as_of: date = AS_OF)
     """Each institution that closed by `as_of`, with its `successor` and the clue that shows it, if any does."""
     events = materialize(openings_and_closings(records, type_codes))
     tenants = events.groupBy("place").agg(F.count_distinct("nr_administratie").alias("tenants"))
-    events = lookup_join(events, tenants.where(F.col("tenants") > MOST_TENANTS), ["place"])
+    events = lookup_join(events, materialize_sized(tenants.where(F.col("tenants") > MOST_TENANTS)), ["place"])
     events = events.withColumn("building", F.when(F.isnull("tenants"), F.col("place")))
     closings = events.where(F.col("is_closing") & (F.col("day") <= as_of)).withColumnRenamed("day", "closed_on")
 

@@ -24,7 +24,7 @@ from siteledger.plans.register.updates import (
     pending_changes,
     starting_versions,
 )
-from siteledger.session import materialize, run_together, scratch_folder
+from siteledger.session import materialize, materialize_sized, run_together, scratch_folder
 from siteledger.sources.keyed_table import DELETED, KeyedTable
 from siteledger.sources.outputs import SECTOR, JobResult
 from siteledger.sources.schemas import DATE, LONG, TEXT, schema_of, texts
@@ -58,7 +58,7 @@ def changed_locations(versions: DataFrame, changes: DataFrame, type_codes: DataF
     """
     replaced = versions.join(changes, list(VERSION), "left_semi")
     moving = replaced.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
-    touched = materialize(_located(moving, type_codes, as_of).select(*LOCATION_KEY).distinct())
+    touched = materialize_sized(_located(moving, type_codes, as_of).select(*LOCATION_KEY).distinct())
     records = _located(apply_changes(versions, changes), type_codes, as_of)
     chosen = latest_per_location(lookup_join(records, touched, LOCATION_KEY, "left_semi", _ORIGIN), _ORIGIN)
     return touched.join(chosen, list(LOCATION_KEY), "left").withColumn(DELETED, F.isnull("nr_administratie"))
@@ -87,7 +87,7 @@ def run_location_refresh(
             locations.replace(first.withColumn("first_row", F.col("source_row")))
 
     def find_changes() -> tuple[DataFrame, DataFrame]:
-        pending = materialize(pending_changes(versions, arrived))
+        pending = materialize_sized(pending_changes(versions, arrived))
         return pending, changed_locations(versions.read(), pending, codes, as_of)
 
     _, (changes, changed) = run_together(spark, store_first_state, find_changes)

@@ -9,10 +9,9 @@ from siteledger.functions.numbers import percentage
 from siteledger.functions.text import tokens
 from siteledger.operators.similarity import scored_text, with_similarity
 from siteledger.operators.skew import lookup_join, spread_over_cores
-from siteledger.plans.geocoding.gazetteer import gazetteer_geocoder
+from siteledger.plans.geocoding.gazetteer import load_geocoded
 from siteledger.plans.matching.cascade import match_addresses, match_cascade
-from siteledger.plans.matching.lookup import load_probes
-from siteledger.session import materialize
+from siteledger.session import materialize, materialize_sized
 from siteledger.sources.outputs import SECTOR
 from siteledger.sources.tables import read_table, read_table_at, table_path
 
@@ -57,10 +56,10 @@ def threshold_curve(scored: DataFrame) -> DataFrame:
     )
 
 
-def accuracy_of_matches(matched: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def accuracy_of_matches(matched: DataFrame, geocoded: DataFrame) -> DataFrame:
     """Matched locations by how far they lie from their official point, per sector and kind of match."""
-    point = ("matched_latitude", "matched_longitude")
-    both = gazetteer_geocoder(gazetteer)(matched.withColumnsRenamed(dict(zip(("latitude", "longitude"), point))))
+    point = ("official_latitude", "official_longitude")
+    both = matched.join(geocoded.select("source_row", "latitude", "longitude").toDF("source_row", *point), "source_row")
     error = F.col("error_m")
     return (
         both.where(WORLD.contains() & WORLD.contains(*point))
@@ -79,7 +78,7 @@ def frequent_tokens(geocodes: DataFrame, percent: float = FREQUENT_PERCENT) -> D
     """The words that at least `percent` of a sector's lines contain. The counts are exact."""
     words = F.explode(F.array_distinct(tokens(standard_address("full_address")))).alias("token")
     counts = geocodes.select("sector", words).groupBy("sector", "token").agg(F.count("*").alias("token_rows"))
-    totals = materialize(geocodes.groupBy("sector").agg(F.count("*").alias("sector_rows")))
+    totals = materialize_sized(geocodes.groupBy("sector").agg(F.count("*").alias("sector_rows")))
     shares = lookup_join(counts, totals, ["sector"], "inner", spread_by=["token"])
     return shares.where(F.col("token_rows") * 100 >= F.col("sector_rows") * percent)
 
@@ -114,9 +113,9 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often matched coordinates are the right ones, judged by the official address points."""
-    matched = match_addresses(load_probes(spark, data_dir), read_table(spark, data_dir, "stored_geocodes"))
-    located = materialize(matched.where(WORLD.contains()))
-    return accuracy_of_matches(located, read_table(spark, data_dir, "gazetteer"))
+    used = ["source_row", SECTOR, "full_address", "postcode_cleaned", "latitude", "longitude"]
+    geocoded = materialize(load_geocoded(spark, data_dir).where(WORLD.contains()).select(*used))
+    return accuracy_of_matches(match_addresses(geocoded, read_table(spark, data_dir, "stored_geocodes")), geocoded)
 
 
 def frequent_address_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

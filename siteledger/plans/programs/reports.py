@@ -23,7 +23,8 @@ def types_by_sector(cleaned: DataFrame) -> DataFrame:
             F.sum(F.when(in_cell, F.col("active")).otherwise(0)).alias("active_programs"),
         )
     )
-    return table.join(counts, "education_sector", "left_semi")
+    # There are at most four sectors to broadcast.
+    return table.join(F.broadcast(counts.select("education_sector").distinct()), "education_sector", "left_semi")
 
 
 def program_sector_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

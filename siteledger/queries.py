@@ -27,6 +27,7 @@ QUERIES = {
         gazetteer.geocode_locations,
         gazetteer.geocode_outcomes,
         gis.export_gis,
+        gis.export_own_geocodes,
         audit.audit_register,
         audit.institution_location_counts,
         end_to_end.register_to_gis,

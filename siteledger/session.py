@@ -74,6 +74,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames at the same time."""
+    shared_folder(frames[0].sparkSession)
+    return run_together(frames[0].sparkSession, *(frame.checkpoint for frame in frames))
+
+
+def materialize_sized(frame: DataFrame) -> DataFrame:
+    """Materialize `frame` as Parquet, which tells Spark its true size and so whether it may be broadcast."""
+    folder = scratch_folder(frame.sparkSession, "lookup")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The session's partition count, for steps that are heavy on few bytes and must not be coalesced."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

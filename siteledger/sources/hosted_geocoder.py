@@ -34,11 +34,15 @@ OUTCOME_OF_HTTP_STATUS = {
 }
 
 
+class MissingKeyError(ValueError):
+    """The environment holds no key for the service."""
+
+
 def key_from_environment() -> str:
     """The user's API key, which is kept off the command line."""
     if key := os.environ.get(KEY_VARIABLE):
         return key
-    raise ValueError(f"Set {KEY_VARIABLE} to your key for the geocoding service.")
+    raise MissingKeyError(f"Set {KEY_VARIABLE} to your key for the geocoding service.")
 
 
 @dataclass

@@ -2,7 +2,7 @@
 
     table/    Parquet, which the next job reads
     csv/      the same rows for people and GIS tools
-    report/   the job's summary figures, as CSV
+    report/   the summary figures of the last run, as CSV
 
 Outputs that are kept per sector have `table/sector=<name>/` and `csv/<name>/`, and one sector can be
 replaced without touching the files of the others.
@@ -109,7 +109,7 @@ class Output:
         finished = files.finished_folders(self.spark, self.folder)
         if "table" in finished:
             return self.spark.read.schema(self.schema).parquet(f"{self.folder}/table")
-        if "csv" in finished:
+        if "csv" in finished and not files.exists(self.spark, f"{self.folder}/table"):
             return read_csv(self.spark, f"{self.folder}/csv", self.schema)
         raise FileNotFoundError(f"{self.folder} holds no finished output")
 
@@ -132,6 +132,8 @@ class SectorOutput:
 
     def read(self, sectors: Sequence[str]) -> DataFrame:
         """The stored rows of those `sectors` that exist, from the CSV files if the folder has no table."""
+        if not files.exists(self.spark, self.folder):
+            raise FileNotFoundError(f"{self.folder} does not exist")
         has_table = files.exists(self.spark, f"{self.folder}/table")
         paths = map(self.table_path if has_table else self.csv_path, sectors)
         paths = [path for path in paths if files.exists(self.spark, path)]
@@ -180,7 +182,7 @@ class SectorOutput:
             except _JOB_ERRORS as error:
                 failures[sector] = str(error)
 
-        stored = self.read(list(counts))
+        stored = self.read(list(counts)) if counts else empty_table(self.spark, self.schema)
         lines, *_ = run_together(
             self.spark,
             lambda: write_report(self.folder, *report(stored)),

@@ -15,6 +15,9 @@ from siteledger.sources import files
 from siteledger.sources.schemas import TABLES
 from siteledger.sources.tables import empty_table, write_table
 
+# A backlog is taken in batches of this size, which also bounds what the copies of one row can bring to one task.
+_BOUNDED_BATCHES = {"maxBytesPerTrigger": 2 * 2**30}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -25,7 +28,7 @@ class Pace:
 
     def source_options(self) -> dict[str, int]:
         """The options of a file source."""
-        return {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else _BOUNDED_BATCHES
 
 
 def read_stream(spark: SparkSession, path: str, table: str, pace: Pace) -> DataFrame:

@@ -170,6 +170,13 @@ def test_one_sector_is_exported_without_geocodes_on_another_day(spark, finished,
     assert [path.name for path in (tmp_path / "csv").iterdir()] == ["secondary"]
 
 
+def test_a_mistyped_input_folder_leaves_the_output_alone(spark, finished):
+    before = files_under(finished / "export")
+    with pytest.raises(FileNotFoundError):
+        run_export(spark, f"{finished}/locatoins", f"{finished}/export")
+    assert files_under(finished / "export") == before
+
+
 def test_unknown_codes_are_warned_of(spark, inputs, tmp_path, caplog):
     with caplog.at_level(logging.WARNING):
         run_register_cleaning(spark, inputs["register"], str(tmp_path))
