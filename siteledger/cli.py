@@ -45,7 +45,10 @@ from siteledger.taxonomy import SECTORS
 
 log = logging.getLogger(__name__)
 
-_CHOICES = {"sector": SECTORS, "sectors": SECTORS, "dataset": tuple(LAYOUTS), "name": tuple(QUERIES)}
+REPORT_LINES_SHOWN = 5_000
+ROWS_SHOWN = 20
+
+_CHOICES = {"sector": SECTORS, "dataset": tuple(LAYOUTS), "name": tuple(QUERIES)}
 _CONVERTERS = {date: date.fromisoformat, int: int, float: float}
 
 
@@ -99,7 +102,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--show", type=int, default=200, help="rows of the report or result to print")
+        is_report = job is run_audit or inspect.signature(job).return_annotation is JobResult
+        shown = REPORT_LINES_SHOWN if is_report else ROWS_SHOWN
+        command.add_argument("--show", type=int, default=shown, help="rows to print; default: %(default)s")
     return parser
 
 
@@ -118,7 +123,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         log.error("%s", error)
         return 1
     if isinstance(result, DataFrame):
-        result.show(rows_shown, truncate=60)
+        result.orderBy(*result.columns).show(rows_shown, truncate=60)
         return 0
     result.report.show(rows_shown, truncate=False)
     return 1 if result.failures else 0
@@ -131,6 +136,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--files-per-batch", type=int)
     elif parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
+    elif parameter.annotation == Sequence[str]:
+        command.add_argument(flag, nargs="+", choices=parameter.default, default=parameter.default, help="default: all")
     else:
         is_required = parameter.default is parameter.empty
         default = None if is_required else date.today() if parameter.name == "as_of" else parameter.default
@@ -140,6 +147,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             default=default,
             type=_CONVERTERS.get(parameter.annotation, str),
             choices=_CHOICES.get(parameter.name),
-            nargs="+" if parameter.annotation == Sequence[str] else None,
             help=None if default is None else "default: %(default)s",
         )

@@ -10,9 +10,10 @@ from pyspark.errors import PySparkException
 
 from siteledger.operators.retries import Reply, RetryPolicy, resolve_addresses
 from siteledger.plans.geocoding.service import resolve_into_store, run_hosted_geocoding, service_geocoder
+from siteledger.plans.locations.building import store_locations
 from siteledger.sources import hosted_geocoder
 from siteledger.sources.hosted_geocoder import KEY_VARIABLE, HostedGeocoder
-from tests.support import frame_of, tuples
+from tests.support import csv_rows, frame_of, record, tuples, write_tables
 
 NO_WAITING = RetryPolicy(wait=lambda seconds: None)
 
@@ -130,6 +131,18 @@ def test_hosted_calls_keep_their_pace(monkeypatch):
     assert waits == pytest.approx([100, 100], abs=5)
 
 
+def test_hosted_geocoding_stores_each_sector_but_primary(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv(KEY_VARIABLE, "made-up-key")
+    answer = tmp_path / "answer.json"
+    answer.write_text(json.dumps({"status": "OK", "results": [{"geometry": {"location": {"lat": 52, "lng": 5}}}]}))
+    folder = write_tables(tmp_path, register_records=[record(code_soort=code) for code in ("BAS", "VOS", "UNIV")])
+
+    # A file serves as the service; after the '#', the query does not change which file is read.
+    result = run_hosted_geocoding(spark, store_locations(spark, folder), f"{answer.as_uri()}#", f"{tmp_path}/out")
+    assert tuples(result.complete_rows(), "education_sector", "latitude") == [("higher", 52.0), ("secondary", 52.0)]
+    assert [row["longitude"] for row in csv_rows(tmp_path / "out/csv/higher")] == ["5.0"]
+
+
 def test_hosted_geocoding_needs_a_key(spark, tmp_path, monkeypatch):
     monkeypatch.delenv(KEY_VARIABLE, raising=False)
     with pytest.raises(ValueError, match=KEY_VARIABLE):

@@ -4,9 +4,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from siteledger.operators import skew
 from siteledger.plans.sql import has_sql
 from siteledger.queries import QUERIES
-from tests.support import assert_same_rows, dicts, duckdb_result, supplied
+from tests.support import NO_BROADCAST, assert_same_rows, dicts, duckdb_result, supplied
 
 STATED = [name for name in QUERIES if has_sql(name)]
 
@@ -18,13 +19,21 @@ def folders(awkward):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The selected queries, run side by side because each spends most of its time planning on one core."""
+    """The selected queries, run side by side because each spends most of its time planning on one core.
+
+    On the awkward tables nothing is broadcast and hot keys are salted, as it would be on large ones.
+    """
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
 
+    sessions = {"supplied": spark, "awkward": spark.newSession()}
+    for name, value in NO_BROADCAST.items():
+        sessions["awkward"].conf.set(name, value)
+
     def run(name: str, data: str):
-        return QUERIES[name](spark, folders[data]).toArrow()
+        return QUERIES[name](sessions[data], folders[data]).toArrow()
 
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
+        patch.setattr(skew, "ROWS_PER_SLICE", 20)
         return {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
 
 
