@@ -5,7 +5,8 @@ import io
 import math
 import os
 import random
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from pathlib import Path
@@ -121,6 +122,17 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def side_by_side(spark: SparkSession, runs: Iterable[tuple[Callable, str]]) -> Callable[[Callable, str], pa.Table]:
+    """Run queries on data folders at the same time, and return a function that looks up the rows of each run."""
+
+    def run(query: Callable, data_dir: str) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        results = {case: pool.submit(run, *case) for case in runs}
+    return lambda query, data_dir: results[query, data_dir].result()
+
+
 @cache
 def duckdb_result(data_dir: str, name: str) -> pa.Table:
     """What the SQL statement of this name returns for a data folder."""
