@@ -41,6 +41,7 @@ def _contract(links: DataFrame) -> Iterator[DataFrame]:
     """Yield, for each pass, every `node` of its graph with the `parent` that stands for it in the next."""
     for seed in count():
         owner = F.least(F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b"))
+        # With adaptive execution, the hint splits the partition of a hub and merges partitions that are small.
         dealt = links.withColumn("_owner", owner).repartition("_owner").hint("rebalance", "_owner")
         # Sorting makes a task's result the same when the task has to be run again.
         ordered = dealt.sortWithinPartitions("_owner", "a", "b").select("a", "b").toDF("node", "root")

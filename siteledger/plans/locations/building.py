@@ -15,7 +15,13 @@ from siteledger.functions.dates import parse_mixed_date
 from siteledger.functions.lifecycle import is_active, temporal_status
 from siteledger.operators.ordering import number_rows
 from siteledger.operators.picks import first_per_key
-from siteledger.plans.register.cleaning import CLEAN_FIELDS, cleaned_output, load_cleaned, with_type_codes
+from siteledger.plans.register.cleaning import (
+    CLEAN_FIELDS,
+    cleaned_output,
+    load_cleaned,
+    read_and_clean,
+    with_type_codes,
+)
 from siteledger.session import scratch_folder
 from siteledger.sources.outputs import SECTOR, JobResult, SectorOutput, count_lines, figure_lines
 from siteledger.sources.schemas import ADDRESS_PARTS, LONG, schema_of, texts
@@ -136,8 +142,8 @@ def run_location_building(
 def build_locations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The most recent record per sector, address and postcode."""
     cleaned, output = scratch_folder(spark, "register"), scratch_folder(spark, "locations")
-    cleaned_output(spark, cleaned).store(load_cleaned(spark, data_dir, as_of))
-    type_codes = table_path(data_dir, "type_codes")
+    register, type_codes = table_path(data_dir, "register_records"), table_path(data_dir, "type_codes")
+    cleaned_output(spark, cleaned).store(read_and_clean(spark, register, as_of, type_codes))
     return run_location_building(spark, cleaned, output, type_codes=type_codes).complete_rows()
 
 

@@ -37,6 +37,7 @@ def score_address_pairs(pairs: DataFrame) -> DataFrame:
 def threshold_curve(scored: DataFrame) -> DataFrame:
     """Precision and recall at every threshold from 0 to 100, for pairs with a `score` and a `same_place` label."""
     histogram = scored.groupBy("score").agg(F.count_if("same_place"), F.count_if(~F.col("same_place")))
+    # Without any pairs there is still a row per threshold.
     nothing = scored.sparkSession.sql("SELECT 0, 0L, 0L")
     accepted = F.col("score") >= F.col("threshold")
     true, false, missed = map(F.col, ("true_matches", "false_matches", "missed_matches"))

@@ -1,7 +1,5 @@
 """Audit the raw register: how its codes are used, and whether institutions have locations."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,14 +26,11 @@ def audit_records(records: DataFrame, type_codes: DataFrame) -> DataFrame:
     * institutions, locations: records by the role of their code.
     * without_locations: institution numbers that occur on no location record.
     """
-    parts = (
-        _record_counts(records, type_codes),
-        _institutions_without_locations(records, type_codes),
-    )
-    return reduce(DataFrame.unionByName, parts)
+    return _record_counts(records, type_codes).unionByName(_institutions_without_locations(records, type_codes))
 
 
 def _line(report: ColumnOrName, applies: Column, **parts: ColumnOrName) -> Column:
+    """The `AUDIT_KEY` of a report line, or null where the line does not apply."""
     values = [as_column(parts.get(name, F.lit(""))).alias(name) for name in AUDIT_KEY[1:]]
     return F.when(applies, F.struct(as_column(report).alias("report"), *values))
 

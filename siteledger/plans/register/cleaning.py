@@ -97,6 +97,12 @@ def load_cleaned(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
     return clean_records(records, read_table(spark, data_dir, "type_codes"), as_of)
 
 
+def read_and_clean(spark: SparkSession, register: str, as_of: date, type_codes: str | None) -> DataFrame:
+    """The cleaned form of the raw register at a path, partitioned for writing all of it."""
+    records = spread_over_cores(read_register(spark, register), "source_row")
+    return clean_records(records, read_type_codes(spark, type_codes), as_of)
+
+
 def cleaned_output(spark: SparkSession, folder: str) -> Output:
     """The output folder of `run_register_cleaning`."""
     return Output(spark, folder, CLEAN_REGISTER)
@@ -106,9 +112,7 @@ def run_register_cleaning(
     spark: SparkSession, register: str, output: str, as_of: date = AS_OF, type_codes: str | None = None
 ) -> JobResult:
     """Clean and classify a raw register (Parquet or UTF-8 CSV), and store it for the later stages."""
-    records = spread_over_cores(read_register(spark, register), "source_row")
-    cleaned = clean_records(records, read_type_codes(spark, type_codes), as_of)
-    observed = Observation()
+    cleaned, observed = read_and_clean(spark, register, as_of, type_codes), Observation()
     cleaned = cleaned.observe(observed, F.count_if(F.col("education_sector") == "").alias("unclassified"))
     result = cleaned_output(spark, output).publish(cleaned, _report)
     if unclassified := observed.get["unclassified"]:
@@ -137,5 +141,6 @@ def clean_register(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
 def reread_clean_register(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The cleaned register as another process gets it through CSV: unchanged, but with null for empty text."""
     folder = scratch_folder(spark, "register-csv")
-    write_csv(load_cleaned(spark, data_dir, as_of), folder)
+    register, type_codes = table_path(data_dir, "register_records"), table_path(data_dir, "type_codes")
+    write_csv(read_and_clean(spark, register, as_of, type_codes), folder)
     return read_csv(spark, folder, CLEAN_REGISTER)

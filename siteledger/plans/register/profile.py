@@ -20,6 +20,7 @@ from siteledger.taxonomy import FUNCTIONS
 def activity_by_sector(cleaned: DataFrame) -> DataFrame:
     """All, active and historical rows per sector, and in a 'total' that also counts rows without a sector."""
     counts = cleaned.groupBy("education_sector").agg(F.count("*"), F.count_if("is_active"))
+    # An empty table still gets its total.
     nothing = cleaned.sparkSession.sql("SELECT string(NULL), 0L, 0L")
     groups = F.explode(F.array("education_sector", F.lit("total"))).alias("education_sector")
     return (

@@ -103,7 +103,7 @@ def empty_deliveries(scan: DataFrame, dataset: str) -> DataFrame:
 def parse_deliveries(deliveries: DataFrame, with_fields: bool = True) -> DataFrame:
     """Split deliveries into `LINES`. Without `with_fields`, the records' values are not sent back to Spark."""
     pieces = _expand(deliveries.select("file_id", "file_name", "dataset", "file_bytes"), _pieces_of, _PIECES)
-    spread = pieces.hint("rebalance", "file_id", "first_no")
+    spread = pieces.repartition("file_id", "first_no")
     return _expand(spread, partial(_lines_of, with_fields=with_fields), LINES)
 
 
