@@ -22,7 +22,10 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
 def running_total(
     frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], amount: ColumnOrName, name: str
 ) -> DataFrame:
-    """Add the column `name`: the sum of `amount` over the group's rows up to and including this one."""
+    """Add the column `name`: the sum of `amount` over the group's rows up to and including this one.
+
+    Without `keys`, Spark warns of an unpartitioned window. That window holds only one row per partition.
+    """
     # The range bounds come from a sample, so the slices are stored before two branches rely on them.
     sliced = materialize(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

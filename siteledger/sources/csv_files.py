@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from siteledger.operators.ordering import running_total
 from siteledger.operators.skew import lookup_join
+from siteledger.session import materialize_sized
 
 UTF_8 = "utf-8"
 WINDOWS_1252 = "cp1252"
@@ -63,7 +64,7 @@ def _with_source_row(records: DataFrame) -> DataFrame:
         }
     )
     splits = placed.groupBy(*split).agg(F.count("*").alias("_records"), F.max("_id").alias("_last_id"))
-    splits = running_total(splits, [], split, "_records", "_last_row")
+    splits = materialize_sized(running_total(splits, [], split, "_records", "_last_row"))
     source_row = F.col("_last_row") - (F.col("_last_id") - F.col("_id"))
     fields = [f"`{name}`" for name in records.columns if name not in ("_metadata", "source_row")]
     return lookup_join(placed, splits, split, "inner", ["_id"]).select(source_row.alias("source_row"), *fields)

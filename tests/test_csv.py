@@ -10,7 +10,7 @@ from siteledger.plans.register.loading import check_csv_deliveries, run_delivery
 from siteledger.sources import deliveries
 from siteledger.sources.csv_files import WINDOWS_1252, read_csv, read_extract, write_csv
 from siteledger.sources.schemas import DATE, PROGRAM_FIELDS, REGISTER_FIELDS, schema_of
-from tests.support import BYTE_ORDER_MARK, assert_same_rows, csv_text, frame_of, settings, tuples, write_tables
+from tests.support import BYTE_ORDER_MARK, assert_same_rows, csv_text, frame_of, plan_of, settings, tuples, write_tables
 
 HEADER = ",".join(REGISTER_FIELDS).upper()
 REST = "," * (len(REGISTER_FIELDS) - 4)
@@ -114,7 +114,9 @@ def test_records_are_numbered_in_file_order_across_files_and_splits(spark, tmp_p
     for name, numbers in {"a": range(1, 50), "b": range(50, 3000), "c": range(3000, 3200)}.items():
         (tmp_path / f"{name}.csv").write_text("\n".join(map(str, ["n", *numbers])))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        numbered = tuples(read_extract(spark, str(tmp_path)))
+        extract = read_extract(spark, str(tmp_path))
+        assert "hashpartitioning" not in plan_of(extract)
+        numbered = tuples(extract)
     assert numbered == [(number, str(number)) for number in range(1, 3200)]
 
 
