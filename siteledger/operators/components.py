@@ -24,7 +24,7 @@ BATCHES_PER_MERGE = 100
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """Add `component`: the same value, one of their nodes, for all rows whose `node` is connected.
+    """Add `component`: the lowest node that a row's `node` is connected with.
 
     `links` has two columns of non-null nodes. A node without links is a component of its own.
     """
@@ -61,11 +61,12 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     while chunk := list(islice(batches, BATCHES_PER_MERGE)):
         a, b = pa.Table.from_batches(chunk).columns
         nodes = pa.chunked_array(a.chunks + b.chunks).unique().sort()
-        roots = _lowest_connected(*(pc.index_in(end, nodes).to_numpy() for end in (a, b)), len(nodes))
+        roots = lowest_connected(*(pc.index_in(end, nodes).to_numpy() for end in (a, b)), len(nodes))
         yield pa.record_batch([nodes, nodes.take(roots)], names=["node", "root"])
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0 to `nodes` - 1, the lowest node that the links from `a` to `b` connect it with."""
     root = np.arange(nodes)
     while not np.array_equal(root_a := root[a], root_b := root[b]):
         np.minimum.at(root, np.maximum(root_a, root_b), np.minimum(root_a, root_b))

@@ -4,7 +4,7 @@ A window puts a whole group in one task. Here the rows are range-partitioned ins
 its own slice of a group, and the totals of the earlier slices are added afterwards. Keys must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,24 +22,34 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
 def running_total(
     frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], amount: ColumnOrName, name: str
 ) -> DataFrame:
-    """Add the column `name`: the sum of `amount` over the group's rows up to and including this one.
+    """Add the column `name`: the sum of `amount` over the group's rows up to and including this one."""
+    return running_totals(frame, keys, order, {name: amount})
+
+
+def running_totals(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], amounts: Mapping[str, ColumnOrName]
+) -> DataFrame:
+    """Add a running total for each of `amounts`, under its name, with one sort for all of them.
 
     Without `keys`, Spark warns of an unpartitioned window. That window holds only one row per partition.
     """
     # The range bounds come from a sample, so the slices are stored before two branches rely on them.
     sliced = materialize(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_totals = F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in amounts))
     # Only the first group of a partition can have begun earlier: at most one row per partition is broadcast.
     carried = (
         sliced.groupBy(*keys, "_slice")
-        .agg(F.sum(amount).alias("_amount"))
-        .select(*keys, "_slice", F.sum("_amount").over(earlier_slices).alias("_carried"))
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(*keys, "_slice", F.when(F.count("*").over(earlier_slices) > 0, earlier_totals).alias("_carried"))
         .where(F.isnotnull("_carried"))
     )
     so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.coalesce("_carried", F.lit(0)) + F.sum(amount).over(so_far)
-    joined = sliced.join(F.broadcast(carried), [*keys, "_slice"], "left")
-    return joined.select(*frame.columns, total.alias(name))
+    totals = (
+        (F.coalesce(F.col("_carried")[name], F.lit(0)) + F.sum(amount).over(so_far)).alias(name)
+        for name, amount in amounts.items()
+    )
+    return sliced.join(F.broadcast(carried), [*keys, "_slice"], "left").select(*frame.columns, *totals)
 
 
 def weighted_median(frame: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:

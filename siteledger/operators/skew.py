@@ -74,6 +74,25 @@ def salted_join(
     return rows.join(lookup, keys, how).drop(*_SLICES)
 
 
+def join_back(
+    rows: DataFrame,
+    groups: DataFrame,
+    on: Sequence[str],
+    count: str,
+    how: str = "inner",
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Join `rows` to stored `groups` that were aggregated from them, and whose column `count` says of how many rows.
+
+    Those counts show the hot keys, so the rows are read only once.
+    """
+    if fits_broadcast(groups):
+        return rows.join(F.broadcast(groups), list(on), how)
+    hot = _slices_by_count(groups.select(F.xxhash64(*on), F.col(count).alias("count")), ROWS_PER_SLICE)
+    rows, groups, keys = _salt(rows, groups, on, hot, {}, spread_by)
+    return rows.join(groups, keys, how).drop(*_SLICES)
+
+
 def split_into_tiles(
     left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_side: int
 ) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -126,8 +145,11 @@ def _slices_of_both(left: DataFrame, right: DataFrame, on: Sequence[str], rows_p
 
 def _slices_of_hot_keys(frame: DataFrame, on: Sequence[str], rows_per_slice: int) -> dict[int, int]:
     """How many slices each hot key needs, by hash of the key. Keys that share a hash are salted alike."""
-    counts = frame.groupBy(F.xxhash64(*on)).count().where(F.col("count") > rows_per_slice)
-    hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return _slices_by_count(frame.groupBy(F.xxhash64(*on)).count(), rows_per_slice)
+
+
+def _slices_by_count(counts: DataFrame, rows_per_slice: int) -> dict[int, int]:
+    hottest = counts.where(F.col("count") > rows_per_slice).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     return {key: min(math.ceil(rows / rows_per_slice), MAX_SLICES) for key, rows in hottest}
 
 
