@@ -10,15 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from siteledger.llm.linear import sigmoid
+
 # Before any evidence, a heuristic counts as right on four and wrong on one of ten documents of either class.
 PRIOR_RIGHT, PRIOR_WRONG, PRIOR_DOCUMENTS = 4, 1, 10
 
 
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    """The probability with these log odds, which may be infinite."""
-    return (1 + np.tanh(log_odds / 2)) / 2
-
-
 @dataclass(frozen=True)
 class LabelModel:
     """The share of good documents, and each heuristic's rates of `right` and of `wrong` votes.

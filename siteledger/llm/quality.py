@@ -6,34 +6,34 @@ scorer also judges the documents on which the heuristics are silent or split. It
 """
 
 import json
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from siteledger.functions import ColumnOrName
 from siteledger.llm.batches import as_bytes, batch_function, per_worker, run_offsets, whole_text
 from siteledger.llm.heuristics import HEURISTICS, Heuristic, Profile, word_shapes
-from siteledger.llm.label_model import LabelModel, fit_label_model, sigmoid
+from siteledger.llm.label_model import LabelModel, fit_label_model
+from siteledger.llm.linear import fit_logistic, sigmoid
 from siteledger.llm.words import multipliers, sequence_hashes, word_hashes
 from siteledger.session import materialize
 from siteledger.sources import files
 
-FEATURE_BITS = 16
+FEATURE_BITS = 18
+EXAMPLES_PER_TASK = 2_500
+
+# Frequencies are taken as if a text had this many more words, so that a few words are only weak evidence.
+UNSEEN_WORDS = 20
 
 _PAIR_WEIGHTS = multipliers(2, "word pairs")
-_FAMILY_SALTS = multipliers(3, "feature families")
-_NEGLIGIBLE_WEIGHT = 1e-3
-_EXAMPLE = StructType().add("features", VectorUDT()).add("label", "double").add("weight", "double")
-_SPARSE = 0
+_FAMILY_SALTS = multipliers(4, "feature families")
+_EXAMPLE = pa.struct({"features": pa.list_(pa.int32()), "values": pa.list_(pa.float32()), "label": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -41,25 +41,24 @@ class QualityModel:
     """A linear scorer over `hashed_features`, and the label model that taught it."""
 
     weights: np.ndarray
-    intercept: float
     label_model: LabelModel
 
     def score(self, text: ColumnOrName) -> Column:
         """The probability that the whole text is good; 0 if it is null or has no words."""
-        weights, intercept = per_worker(self.weights, np.asarray), self.intercept
+        weights = per_worker(self.weights, np.asarray)
 
-        def margin(text: bytes) -> float:
+        def log_odds(text: bytes) -> float:
             features, values = hashed_features(text)
-            return weights()[features] @ values + intercept if len(features) else -np.inf
+            return weights()[features] @ values if len(features) else -np.inf
 
         def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(np.fromiter(map(margin, as_bytes(texts)), float)))
+            return pa.array(sigmoid(np.fromiter(map(log_odds, as_bytes(texts)), float)))
 
         return batch_function(scores, "double")(whole_text(text))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to one JSON file."""
-        fields = {"weights": self.weights, "intercept": self.intercept, **vars(self.label_model)}
+        fields = {"weights": self.weights, **vars(self.label_model)}
         files.write_text(spark, path, json.dumps(fields, default=np.ndarray.tolist))
 
     @classmethod
@@ -69,14 +68,11 @@ class QualityModel:
             raise FileNotFoundError(path)
         fields = json.loads(saved)
         label_model = LabelModel(fields["good_share"], np.array(fields["right"]), np.array(fields["wrong"]))
-        return cls(np.array(fields["weights"]), fields["intercept"], label_model)
+        return cls(np.array(fields["weights"]), label_model)
 
 
 def train_quality_model(
-    documents: DataFrame,
-    heuristics: Sequence[Heuristic] = HEURISTICS,
-    sample_size: int = 20_000,
-    regularization: float = 1e-4,
+    documents: DataFrame, heuristics: Sequence[Heuristic] = HEURISTICS, sample_size: int = 20_000
 ) -> QualityModel:
     """Learn a model from the `text` of the documents.
 
@@ -92,16 +88,14 @@ def train_quality_model(
     voted = np.array([number for _, number in tallies])
     label_model = fit_label_model(patterns, voted)
 
-    is_drawn = F.pmod(F.xxhash64("text"), max(int(voted.sum()), 1)) < sample_size
-    # The sample is bounded, so one task per core serves the many short passes of the fit best.
-    sample = texts.where(is_drawn).distinct().coalesce(texts.sparkSession.sparkContext.defaultParallelism)
-    label = partial(_soft_examples, heuristics=heuristics, label_model=label_model)
-    examples = materialize(sample.mapInArrow(label, _EXAMPLE))
-    if examples.isEmpty():
-        return QualityModel(np.zeros(2**FEATURE_BITS), 0.0, label_model)
-    learner = LogisticRegression(weightCol="weight", regParam=regularization, standardization=False, maxIter=20)
-    fitted = learner.fit(examples)
-    return QualityModel(fitted.coefficients.toArray(), fitted.intercept, label_model)
+    population = max(int(voted.sum()), 1)
+    sample = texts.where(F.pmod(F.xxhash64("text"), population) < sample_size).distinct()
+    tasks = math.ceil(min(sample_size, population) / EXAMPLES_PER_TASK)
+    shuffled = sample.repartitionById(tasks, F.hash("text")).sortWithinPartitions(F.xxhash64("text"))
+    describe = partial(_examples, heuristics=heuristics, label_model=label_model)
+    example = batch_function(describe, "features array<int>, values array<float>, label double")
+    examples = materialize(shuffled.select(example("text").alias("example"))).select("example.*").dropna()
+    return QualityModel(fit_logistic(examples, 2**FEATURE_BITS), label_model)
 
 
 def with_quality(documents: DataFrame, model: QualityModel | None = None, threshold: float = 0.5) -> DataFrame:
@@ -120,18 +114,19 @@ def drop_low_quality(documents: DataFrame, model: QualityModel | None = None, th
 
 
 def hashed_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending numbers of a text's features, and the square roots of their frequencies per word.
+    """The ascending numbers of a text's features, and the square roots of their frequencies; none if it has no words.
 
-    The features are the words in lower case, their shapes, and roughly how often each pair of words occurs.
+    The features are the words in lower case, their shapes, roughly how often each pair of words occurs, and a constant.
     """
     words = word_hashes(text.lower())
     times = np.diff(run_offsets(np.sort(sequence_hashes(words, _PAIR_WEIGHTS))))
     repetitions = np.repeat(np.frexp(times)[1], times).astype(np.uint64)
-    families = zip((words, word_hashes(word_shapes(text)), repetitions), _FAMILY_SALTS)
+    constant = np.ones(len(words) and len(words) + UNSEEN_WORDS, np.uint64)
+    families = zip((words, word_hashes(word_shapes(text)), repetitions, constant), _FAMILY_SALTS)
     hashes = np.concatenate([family * salt for family, salt in families])
     features = np.sort((hashes >> 64 - FEATURE_BITS).astype(np.int32))
     offsets = run_offsets(features)
-    return features[offsets[:-1]], np.sqrt(np.diff(offsets) / len(words))
+    return features[offsets[:-1]], np.sqrt(np.diff(offsets) / len(constant))
 
 
 def _votes(text: bytes, heuristics: Sequence[Heuristic]) -> list[int]:
@@ -143,20 +138,9 @@ def _votes_of_each(texts: pa.Array, heuristics: Sequence[Heuristic]) -> pa.Array
     return pa.array([_votes(text, heuristics) for text in as_bytes(texts)], pa.list_(pa.int8()))
 
 
-def _soft_examples(
-    batches: Iterator[pa.RecordBatch], heuristics: Sequence[Heuristic], label_model: LabelModel
-) -> Iterator[pa.RecordBatch]:
-    """Each text with words as a good and as a bad example, weighted by the posterior."""
-    for batch in batches:
-        examples = []
-        for text in as_bytes(batch["text"]):
-            if votes := _votes(text, heuristics):
-                features, values = hashed_features(text)
-                vector = {"type": _SPARSE, "size": 2**FEATURE_BITS, "indices": features, "values": values}
-                good = float(label_model.posterior(np.array(votes)))
-                examples += [
-                    {"features": vector, "label": label, "weight": weight}
-                    for label, weight in ((1.0, good), (0.0, 1 - good))
-                    if weight > _NEGLIGIBLE_WEIGHT
-                ]
-        yield pa.RecordBatch.from_pylist(examples, to_arrow_schema(_EXAMPLE))
+def _examples(texts: pa.Array, heuristics: Sequence[Heuristic], label_model: LabelModel) -> pa.Array:
+    def example(text: bytes) -> tuple:
+        votes, (features, values) = _votes(text, heuristics), hashed_features(text)
+        return features, values.astype(np.float32), label_model.posterior(np.array(votes)) if votes else None
+
+    return pa.array(map(example, as_bytes(texts)), _EXAMPLE)
