@@ -34,6 +34,11 @@ def parse_mixed_date(text: ColumnOrName, valid: tuple[date, date] = VALID_DAYS)
     return F.when(day.between(*valid), day)
 
 
+def parse_iso_date(text: ColumnOrName) -> Column:
+    """Year-month-day text with two-digit months and days as a date; null if it has another form or names no day."""
+    return F.regexp_extract(text, rf"\A{_YEAR_FIRST}", 0).try_cast("date")
+
+
 def decade(day: ColumnOrName) -> Column:
     """The year rounded down to a multiple of ten."""
     return (F.floor(F.year(day) / 10) * 10).cast("int")

@@ -1,18 +1,33 @@
 """Check and load delivered CSV files of register or programme records."""
 
+import logging
+from datetime import date
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.operators.skew import lookup_join
-from siteledger.session import materialize, run_together
-from siteledger.sources.deliveries import (
-    LAYOUTS,
-    accepted_records,
-    parse_deliveries,
-    read_delivery_folder,
-    rejections,
-)
-from siteledger.sources.tables import read_table, write_table
+from siteledger.defaults import AS_OF
+from siteledger.operators.skew import join_back
+from siteledger.plans.programs.cleaning import CLEAN_PROGRAMS, with_program_fields
+from siteledger.plans.register.cleaning import clean_records
+from siteledger.session import materialize_sized, run_together
+from siteledger.sources.deliveries import LAYOUTS, archived_deliveries, read_deliveries
+from siteledger.sources.extracts import FAULTS_SHOWN, describe_fault
+from siteledger.sources.keyed_table import DELETED, KeyedTable
+from siteledger.sources.outputs import SECTOR
+from siteledger.sources.tables import read_table, read_type_codes, write_table
+
+log = logging.getLogger(__name__)
+
+RECORD = ["file_id", "record_no"]
+
+# What the overview of a load shows of a cleaned record of each dataset.
+OVERVIEW = ("identifier", "full_name", SECTOR, "start_date", "end_date", "is_active")
+_SHOWN = {
+    "register": ("nr_administratie", "naam_volledig", SECTOR, "dt_in_bedrijf", "dt_uit_bedrijf", "is_active"),
+    "programs": ("opleidingscode", "naam", SECTOR, "begindatum", "einddatum", "is_active"),
+}
 
 
 def run_delivery_load(spark: SparkSession, inbox: str, dataset: str, output: str) -> DataFrame:
@@ -20,33 +35,71 @@ def run_delivery_load(spark: SparkSession, inbox: str, dataset: str, output: str
 
     Columns are found by each file's own header. Returns the stored records, with their place in their file.
     """
-    lines = materialize(parse_deliveries(read_delivery_folder(spark, inbox, dataset)))
+    parsed = read_deliveries(spark, inbox, LAYOUTS[dataset])
     records, _ = run_together(
         spark,
-        lambda: write_table(accepted_records(lines, dataset), f"{output}/records"),
-        lambda: write_table(rejections(lines), f"{output}/quarantine"),
+        lambda: write_table(parsed.accepted_records(), f"{output}/records"),
+        lambda: write_table(parsed.rejections(), f"{output}/quarantine"),
     )
     return records
 
 
-def check_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One verdict per delivery: its status, its malformed records and the earlier delivery that it repeats."""
-    deliveries = deliveries.where(F.col("dataset").isin(*LAYOUTS))
-    surplus = F.col("surplus")
-    verdicts = (
-        parse_deliveries(deliveries, with_fields=False)
-        .groupBy("file_id", "dataset", "file_status", F.array_join("fields", ",").alias("missing_columns"))
-        .agg(
-            F.count(surplus).alias("records"),
-            F.count_if(surplus < 0).alias("short_records"),
-            F.count_if(surplus > 0).alias("long_records"),
-        )
+def run_extract_load(
+    spark: SparkSession, inbox: str, dataset: str, output: str, as_of: date = AS_OF, type_codes: str | None = None
+) -> DataFrame:
+    """Load and clean each register or programs extract in a folder, wholly or not at all.
+
+    The cleaned records of a sound extract replace those that `records` had for it. A malformed one changes nothing
+    there, and is listed in `faults` with the reason and the position. Returns an overview of this load: a row for
+    each cleaned record and one for each malformed extract.
+    """
+    parsed = read_deliveries(spark, inbox, LAYOUTS[dataset])
+    faults = write_table(parsed.faults(), f"{output}/faults")
+    for fault in faults.take(FAULTS_SHOWN):
+        log.warning("Not loaded: %s; %s/faults lists all", describe_fault(fault, parsed.layout.encoding), output)
+
+    sound = parsed.without(faults)
+    if dataset == "register":
+        cleaned = clean_records(sound.accepted_records(), read_type_codes(spark, type_codes), as_of, RECORD)
+    else:
+        cleaned = with_program_fields(sound.accepted_records(), as_of).select(*RECORD, *CLEAN_PROGRAMS.names[1:])
+    table = KeyedTable(spark, f"{output}/records", cleaned.schema, RECORD)
+    gone = table.read().join(sound.files, "file_id").where("record_no > records").select(*RECORD)
+    changes = cleaned.unionByName(gone.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
+    loaded = table.merge(changes.fillna({DELETED: False}))
+
+    overview = loaded.select(*RECORD, *_SHOWN[dataset], F.lit("cleaned")).toDF(*RECORD, *OVERVIEW, "reason")
+    return overview.unionByName(faults, allowMissingColumns=True).select(
+        *RECORD, F.lit(dataset).alias("dataset"), F.col("reason").alias("outcome"), "byte_offset", *OVERVIEW
     )
+
+
+def check_deliveries(archive: DataFrame) -> DataFrame:
+    """One verdict per delivery: its status, its malformed records and the earlier delivery that it repeats."""
     content = ["dataset", "digest"]
-    digests = deliveries.select("file_id", "dataset", F.sha2("file_bytes", 256).alias("digest"))
-    originals = digests.groupBy(*content).agg(F.min("file_id").alias("copy_of"))
-    copies = lookup_join(digests, originals, content, "inner").where(F.col("copy_of") != F.col("file_id"))
-    return verdicts.join(copies.select("file_id", "copy_of"), "file_id", "left")
+    known = archive.where(F.col("dataset").isin(*LAYOUTS))
+    digests, *verdicts = run_together(
+        archive.sparkSession,
+        lambda: materialize_sized(known.select("file_id", "dataset", F.sha2("file_bytes", 256).alias("digest"))),
+        *(partial(_verdicts, archive, dataset) for dataset in LAYOUTS),
+    )
+    originals = digests.groupBy(*content).agg(F.min("file_id").alias("copy_of"), F.count("*").alias("sent"))
+    copies = join_back(digests, materialize_sized(originals), content, "sent").where("copy_of != file_id")
+    return reduce(DataFrame.union, verdicts).join(copies.select("file_id", "copy_of"), "file_id", "left")
+
+
+def _verdicts(archive: DataFrame, dataset: str) -> DataFrame:
+    parsed, status, surplus = archived_deliveries(archive, dataset), F.col("file_status"), F.col("surplus")
+    counts = parsed.readable_records().groupBy("file")
+    counts = counts.agg(F.count_if(surplus < 0).alias("short_records"), F.count_if(surplus > 0).alias("long_records"))
+    return parsed.files.join(counts, "file", "left").select(
+        "file_id",
+        F.lit(dataset).alias("dataset"),
+        status,
+        F.when(status == "missing_columns", F.array_join(F.sort_array("missing"), ",")).alias("missing_columns"),
+        F.when(status == "ok", F.col("records")).otherwise(0).alias("records"),
+        *(F.zeroifnull(name).alias(name) for name in ("short_records", "long_records")),
+    )
 
 
 def check_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The Spark session and what jobs need from it: shared scratch space, checkpoints and concurrent actions."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -34,6 +35,9 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_MACHINE_TEMPORARY = re.compile("file:/+(tmp|var/tmp|dev/shm)(/|$)")
+_ONE_MACHINE = re.compile(r"local|spark://(localhost|127\.0\.0\.1):")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Without `master`, spark-submit decides where it runs."""
@@ -41,13 +45,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> None:
+    """Apply those `settings` for which the session has no value of its own."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder of its own.
+    Only a single-machine session may name a machine's temporary folder, or go without the setting.
     """
     context = spark.sparkContext
     named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if _MACHINE_TEMPORARY.match(named or "") and not _ONE_MACHINE.match(context.master):
+        raise RuntimeError(f"{CHECKPOINT_SETTING} is {named}, which each machine has for itself.")
     if named and urlparse(named).path.rstrip("/") not in (in_use or ""):
         context.setCheckpointDir(named)
     elif not in_use:

@@ -1,73 +1,13 @@
-"""CSV through Spark's own reader and writer: large raw extracts in, typed tables out and back in."""
+"""Typed tables as CSV, through Spark's own writer and reader."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from siteledger.operators.ordering import running_total
-from siteledger.operators.skew import lookup_join
-from siteledger.session import materialize_sized
-
-UTF_8 = "utf-8"
-WINDOWS_1252 = "cp1252"
-
-# Field values that stand for a missing value in raw files.
-NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
-
 # A file with line breaks inside quotes is read back by one task, so written files are kept small.
 ROWS_PER_FILE = 500_000
 
-_DIALECT = {"header": True, "escape": '"'}
-_TYPED = {**_DIALECT, "lineSep": "\n", "dateFormat": "yyyy-MM-dd"}
-
-
-def null_if_token(value: Column) -> Column:
-    """The value, or null if it is one of the `NULL_TOKENS`."""
-    return F.when(~value.isin(*NULL_TOKENS), value)
-
-
-def column_name(header: str) -> str:
-    """The column that a header names: 'Soort opleiding MBO' gives soort_opleiding_mbo."""
-    return header.lower().replace(" ", "_")
-
-
-def read_extract(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
-    """Read a raw extract as text columns named by its header, with each record's place as `source_row`.
-
-    `path` is one file, or a folder of files with the same header that count in name order. A large file is
-    split over many tasks, unless some field holds a line break.
-    """
-    opens_a_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    multi_line = not spark.read.text(path).where(opens_a_quote).isEmpty()
-    charset = "ISO-8859-1" if encoding == WINDOWS_1252 else encoding
-    raw = spark.read.csv(path, encoding=charset, multiLine=multi_line, enforceSchema=False, **_DIALECT)
-    raw = raw.toDF(*map(column_name, raw.columns))
-    decoded = _from_windows_1252 if encoding == WINDOWS_1252 else lambda text: text
-    values = [null_if_token(decoded(F.col(f"`{name}`"))).alias(name) for name in raw.columns]
-    return _with_source_row(raw.select(*values, "_metadata"))
-
-
-def _from_windows_1252(latin_1: Column) -> Column:
-    """Spark has no Windows-1252 decoder; the encoding differs from Latin-1 only in bytes 0x80 to 0x9F."""
-    differing = bytes(range(0x80, 0xA0))
-    return F.translate(latin_1, differing.decode("latin-1"), differing.decode(WINDOWS_1252, "replace"))
-
-
-def _with_source_row(records: DataFrame) -> DataFrame:
-    """Number the records in file order from a count per file split, without shuffling the records."""
-    split = ["_file", "_offset"]
-    placed = records.withColumns(
-        {
-            "_file": F.col("_metadata.file_path"),
-            "_offset": F.col("_metadata.file_block_start"),
-            "_id": F.monotonically_increasing_id(),
-        }
-    )
-    splits = placed.groupBy(*split).agg(F.count("*").alias("_records"), F.max("_id").alias("_last_id"))
-    splits = materialize_sized(running_total(splits, [], split, "_records", "_last_row"))
-    source_row = F.col("_last_row") - (F.col("_last_id") - F.col("_id"))
-    fields = [f"`{name}`" for name in records.columns if name not in ("_metadata", "source_row")]
-    return lookup_join(placed, splits, split, "inner", ["_id"]).select(source_row.alias("source_row"), *fields)
+# By default a NUL would escape the escape character, and be lost before a quote.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "dateFormat": "yyyy-MM-dd"}
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -78,11 +18,11 @@ def write_csv(frame: DataFrame, path: str) -> None:
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        **_TYPED,
+        **_DIALECT,
     )
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Read what `write_csv` wrote. Another header, or a value that does not fit its type, fails the read."""
     reader = spark.read.option("enableDateTimeParsingFallback", False)
-    return reader.csv(path, schema, multiLine=True, mode="FAILFAST", enforceSchema=False, **_TYPED)
+    return reader.csv(path, schema, multiLine=True, mode="FAILFAST", enforceSchema=False, **_DIALECT)

@@ -1,45 +1,45 @@
-"""Delivered CSV files: many small files, each with its own column order and its own faults.
-
-Spark's CSV source applies one header to all files, replaces undecodable bytes and cannot tell a short record
-from one that ends in empty fields. So the files are scanned as bytes and split into fields inside the tasks.
-A long file is first cut into pieces of whole records, so that it is parsed and loaded by many tasks.
-"""
-
-import codecs
-import csv
-import io
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import islice, pairwise
-
-import numpy as np
-import pyarrow as pa
+"""Delivered CSV files, each with its own column order and its own faults: a verdict per file, and records by name."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
-
-from siteledger.sources.csv_files import UTF_8, WINDOWS_1252, column_name, null_if_token
-from siteledger.sources.schemas import (
-    BINARY,
-    INT,
-    LONG,
-    PROGRAM_FIELDS,
-    REGISTER_FIELDS,
-    TEXT,
-    TIMESTAMP,
-    schema_of,
+from pyspark.sql.types import ArrayType
+
+from siteledger.operators.skew import join_back
+from siteledger.session import materialize_sized
+from siteledger.sources.csv_records import (
+    UTF_8,
+    WINDOWS_1252,
+    file_key,
+    lines_of_contents,
+    scanned_lines,
+    split_records,
 )
+from siteledger.sources.files import listed_paths
+from siteledger.sources.schemas import LONG, PROGRAM_FIELDS, REGISTER_FIELDS, TEXT, schema_of
+
+# Field values that stand for a missing value in raw files.
+NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
+
+# A delivery's number ends its file name, as in register_20250113_42.csv.
+FILE_NUMBER = r"(?:^|[^0-9])((?:(?<=_)-)?[0-9]+)\.[^./]+$"
+
+REJECTIONS = schema_of(file_id=LONG, file_name=TEXT, record_no=LONG, reason=TEXT, fields=ArrayType(TEXT))
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How the files of one dataset are encoded, and which columns they must have."""
+    """How the files of one dataset are encoded, and which columns they must have.
+
+    A header names a column in any case, and with `spaces_in_header` also with spaces for its underscores.
+    """
 
     encoding: str
-    columns: tuple[str, ...]
+    columns: Sequence[str]
     spaces_in_header: bool = False
+    null_tokens: Sequence[str] = NULL_TOKENS
 
 
 LAYOUTS = {
@@ -47,143 +47,107 @@ LAYOUTS = {
     "programs": Layout(WINDOWS_1252, PROGRAM_FIELDS, spaces_in_header=True),
 }
 
-# A delivery's number ends its file name, as in register_20250113_42.csv.
-FILE_NUMBER = r"(?:^|[^0-9])((?:(?<=_)-)?[0-9]+)\.[^./]+$"
 
-BINARY_FILE = schema_of(path=TEXT, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
-
-# A file gives one line with `record_no` 0 that carries its verdict (and the missing columns as `fields`),
-# then a line per record. `surplus` is the record's number of fields minus the header's. The `fields` of an
-# over-long record are as they were found; those of any other record are in the layout's order.
-LINES = schema_of(
-    file_id=LONG,
-    file_name=TEXT,
-    dataset=TEXT,
-    file_status=TEXT,
-    record_no=LONG,
-    surplus=INT,
-    fields=ArrayType(TEXT),
-)
-
-REJECTIONS = schema_of(file_id=LONG, file_name=TEXT, record_no=LONG, reason=TEXT, fields=ArrayType(TEXT))
-
-RECORDS_PER_PIECE = 20_000
-
-# A piece is the file's header followed by some of its records, of which the first has the number `first_no`.
-_PIECES = schema_of(file_id=LONG, file_name=TEXT, dataset=TEXT, fault=TEXT, first_no=LONG, text=TEXT)
-
-_ROWS_PER_BATCH = 2_000
-
-
-def as_deliveries(binary_files: DataFrame, dataset: str) -> DataFrame:
-    """Give the rows of Spark's binary file source the columns of the delivery archive."""
-    return binary_files.select(
-        _file_id(F.col("path")).alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.lit(dataset).alias("dataset"),
-        F.col("content").alias("file_bytes"),
+@dataclass(frozen=True)
+class Deliveries:
+    """Parsed `files` and their `records`, both as in `SplitFiles`.
+
+    A file also has its `file_id`, its `file_name`, the columns that are `missing`, and as `file_status` the first that
+    applies of empty, undecodable, missing_columns, unclosed_quote and ok.
+    """
+
+    layout: Layout
+    files: DataFrame
+    records: DataFrame
+
+    def readable_records(self, *of_file: str | Column) -> DataFrame:
+        """The records of the files that are ok, with some columns `of_file` and their `surplus` of fields."""
+        readable = self.files.where(F.col("file_status") == "ok")
+        readable = readable.select("file", "records", F.size("header").alias("_header_width"), *of_file)
+        joined = join_back(self.records, readable, ["file"], "records", spread_by=["record_no"])
+        return joined.withColumn("surplus", F.col("width") - F.col("_header_width"))
+
+    def accepted_records(self, columns: Sequence[str] | None = None, of_file: str = "file_id") -> DataFrame:
+        """All but the over-long records: `of_file`, `record_no`, and the layout's or other `columns` as text."""
+        columns = self.layout.columns if columns is None else columns
+        places = F.array(*(F.nullifzero(F.array_position("header", name)).cast("int") for name in columns))
+
+        def value(number: int) -> Column:
+            field = F.try_element_at("fields", F.col("_places")[number])
+            return F.when(~field.isin(*self.layout.null_tokens), field).alias(columns[number])
+
+        accepted = self.readable_records(of_file, places.alias("_places")).where("surplus <= 0")
+        return accepted.select(of_file, "record_no", *map(value, range(len(columns))))
+
+    def rejections(self) -> DataFrame:
+        """The `REJECTIONS`: files (`record_no` 0) with any missing columns, and over-long records with their fields."""
+        missing = F.when(F.col("file_status") == "missing_columns", F.sort_array("missing"))
+        unreadable = self._unreadable().select("file_id", "file_name", F.lit(0).cast(LONG), "file_status", missing)
+        too_long = self._too_long().select("file_id", "file_name", "record_no", F.lit("too_many_fields"), "fields")
+        return unreadable.union(too_long).toDF(*REJECTIONS.names)
+
+    def faults(self) -> DataFrame:
+        """Each malformed file's first fault: the `reason`, and the `record_no`, `byte_offset` or what is `missing`."""
+        names = ("file", "file_id", "file_name")
+        unreadable = self._unreadable().select(*names, F.col("file_status").alias("reason"), "byte_offset", "missing")
+        too_long = self._too_long().groupBy(*names).agg(F.min("record_no").alias("record_no"))
+        faults = unreadable.unionByName(too_long.withColumn("reason", F.lit("long_record")), allowMissingColumns=True)
+        return faults.fillna({"record_no": 0})
+
+    def without(self, others: DataFrame) -> "Deliveries":
+        """These deliveries, but for each `file` among `others`."""
+        return replace(self, files=materialize_sized(self.files.join(others, "file", "left_anti")))
+
+    def _unreadable(self) -> DataFrame:
+        return self.files.where(F.col("file_status") != "ok")
+
+    def _too_long(self) -> DataFrame:
+        return self.readable_records("file_id", "file_name").where("surplus > 0")
+
+
+def read_deliveries(spark: SparkSession, path: str, layout: Layout) -> Deliveries:
+    """Parse one file, or all in a folder or that match a pattern."""
+    listing = spark.read.format("binaryFile").load(path)
+    with_bytes = listing.select(file_key("_metadata.file_path").alias("file"), F.lit(True).alias("has_bytes"))
+    listed = named_files(listed_paths(listing)).join(with_bytes, "file", "left")
+    return parse_deliveries(listed, scanned_lines(spark.read.text(path, lineSep="\n")), layout)
+
+
+def archived_deliveries(archive: DataFrame, dataset: str) -> Deliveries:
+    """Parse the files of one dataset in a table of `csv_files`."""
+    own = archive.where(F.col("dataset") == dataset).withColumn("file", F.col("file_id").cast(TEXT))
+    has_bytes = F.octet_length("file_bytes") > 0
+    listed = own.select("file", "file_id", "file_name", has_bytes.alias("has_bytes"))
+    lines = lines_of_contents(own.where(has_bytes).withColumnRenamed("file_bytes", "content"))
+    return parse_deliveries(listed, lines, LAYOUTS[dataset])
+
+
+def named_files(paths: DataFrame) -> DataFrame:
+    """The `file`, `file_name` and `file_id` of each `path`. A name without a number gives its hash as the id."""
+    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    file_id = F.coalesce(F.regexp_extract(name, FILE_NUMBER, 1).try_cast(LONG), F.xxhash64(name))
+    return paths.select(file_key("path").alias("file"), file_id.alias("file_id"), name.alias("file_name"))
+
+
+def parse_deliveries(listed: DataFrame, lines: DataFrame, layout: Layout) -> Deliveries:
+    """Judge `named_files` by their `lines`. One without lines is empty, unless it is listed as one that `has_bytes`."""
+
+    def column_name(header: Column) -> Column:
+        return F.translate(F.lower(header), " ", "_") if layout.spaces_in_header else F.lower(header)
+
+    status = (
+        F.when(F.isnull("records") & ~F.col("has_bytes").eqNullSafe(True), "empty")
+        .when(F.isnotnull("byte_offset"), "undecodable")
+        .when(F.size("missing") > 0, "missing_columns")
+        .when(F.col("is_unclosed"), "unclosed_quote")
+        .otherwise("ok")
     )
-
-
-def read_delivery_folder(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    """Every file in `folder` as one delivery."""
-    scan = spark.read.format("binaryFile").load(folder)
-    return as_deliveries(scan, dataset).unionByName(empty_deliveries(scan, dataset))
-
-
-def empty_deliveries(scan: DataFrame, dataset: str) -> DataFrame:
-    """The files without bytes, which a scan lists but skips."""
-    names = pa.table({"path": pa.array(scan.inputFiles(), pa.string())})
-    name = F.substring_index("path", "/", -1).alias("path")
-    scanned = scan.select(F.col("_metadata.file_path").alias("path")).select(name)
-    skipped = scan.sparkSession.createDataFrame(names).select(name).join(scanned, "path", "left_anti")
-    return as_deliveries(skipped.withColumn("content", F.lit(b"")), dataset)
-
-
-def parse_deliveries(deliveries: DataFrame, with_fields: bool = True) -> DataFrame:
-    """Split deliveries into `LINES`. Without `with_fields`, the records' values are not sent back to Spark."""
-    pieces = _expand(deliveries.select("file_id", "file_name", "dataset", "file_bytes"), _pieces_of, _PIECES)
-    spread = pieces.repartition("file_id", "first_no")
-    return _expand(spread, partial(_lines_of, with_fields=with_fields), LINES)
-
-
-def accepted_records(lines: DataFrame, dataset: str) -> DataFrame:
-    """The records to load: `file_id`, `record_no` and the dataset's columns as untrimmed text."""
-    fields = F.col("fields")
-    values = [null_if_token(fields[place]).alias(name) for place, name in enumerate(LAYOUTS[dataset].columns)]
-    return lines.where(F.col("surplus") <= 0).select("file_id", "record_no", *values)
-
-
-def rejections(lines: DataFrame) -> DataFrame:
-    """The rejected files (`record_no` 0) and the over-long records, each with its `reason`."""
-    reason = F.when(F.col("surplus") > 0, "too_many_fields").otherwise(F.col("file_status"))
-    rejected = lines.select("file_id", "file_name", "record_no", reason.alias("reason"), "fields")
-    return rejected.where(F.col("reason") != "ok")
-
-
-def _file_id(path: Column) -> Column:
-    """The number in the file's name, or else a hash of the name."""
-    number = F.regexp_extract(path, FILE_NUMBER, 1).try_cast("long")
-    return F.coalesce(number, F.xxhash64(F.substring_index(path, "/", -1)))
-
-
-def _expand(frame: DataFrame, expand: Callable[..., Iterator[tuple]], schema: StructType) -> DataFrame:
-    """Replace each row of a file by the rows that `expand` makes of its layout and its further columns."""
-    arrow_schema = to_arrow_schema(schema)
-
-    def expand_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (file_id, file_name, dataset, *made)
-            for batch in batches
-            for file_id, file_name, dataset, *further in zip(*batch.to_pydict().values())
-            for made in expand(LAYOUTS[dataset], *further)
-        )
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
-
-    return frame.mapInArrow(expand_all, schema)
-
-
-def _pieces_of(layout: Layout, content: bytes) -> Iterator[tuple]:
-    fault = None if content else "empty"
-    if layout.encoding == UTF_8:
-        content = content.removeprefix(codecs.BOM_UTF8)
-    ends = _record_ends(content)
-    cuts = [0, *ends[RECORDS_PER_PIECE::RECORDS_PER_PIECE], len(content)]
-    try:
-        texts = [
-            (content[: ends[0] if start else 0] + content[start:end]).decode(layout.encoding)
-            for start, end in pairwise(cuts)
-        ]
-    except UnicodeDecodeError:
-        fault, texts = "undecodable", [""]
-    for number, text in enumerate(texts):
-        yield fault, 1 + number * RECORDS_PER_PIECE, text
-
-
-def _record_ends(content: bytes) -> np.ndarray:
-    """The offset after each line feed that is outside quotes and ends the header or a record."""
-    codes = np.frombuffer(content, dtype=np.uint8)
-    feeds = np.flatnonzero((codes == ord("\n")) & ~np.logical_xor.accumulate(codes == ord('"')))
-    line_lengths = np.diff(feeds, prepend=-1) - 1 - (codes[feeds - 1] == ord("\r"))
-    return feeds[line_lengths > 0] + 1
-
-
-def _lines_of(layout: Layout, fault: str | None, first_no: int, text: str, with_fields: bool) -> Iterator[tuple]:
-    csv.field_size_limit(max(len(text), csv.field_size_limit()))
-    records = filter(None, csv.reader(io.StringIO(text, newline="")))
-    header = list(map(column_name if layout.spaces_in_header else str.lower, next(records, [])))
-    missing = None if fault else sorted(set(layout.columns) - set(header))
-    status = fault or ("missing_columns" if missing else "ok")
-    if first_no == 1:
-        yield status, 0, None, missing or None
-    if status != "ok":
-        return
-
-    places = [header.index(name) for name in layout.columns]
-    for record_no, fields in enumerate(records, start=first_no):
-        surplus = len(fields) - len(header)
-        if with_fields and surplus <= 0:
-            padded = fields + [None] * -surplus
-            fields = [padded[place] for place in places]
-        yield status, record_no, surplus, fields if with_fields else None
+    split = split_records(lines, layout.encoding)
+    judged = (
+        listed.join(split.files, "file", "left")
+        .withColumn("header", F.coalesce(F.transform("header", column_name), F.array()))
+        .withColumn("missing", F.array_except(F.lit(list(layout.columns)).cast(ArrayType(TEXT)), "header"))
+        .withColumn("file_status", status)
+        .fillna({"records": 0})
+    )
+    return Deliveries(layout, materialize_sized(judged), split.records)

@@ -1,6 +1,6 @@
 """Small look-ups on whatever file system a path names, through the session's Hadoop configuration."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -26,12 +26,26 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a file, or a folder with anything in it."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.listStatusIterator(location).hasNext()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a glob pattern."""
     system, location = _locate(spark, pattern)
     return bool(system.globStatus(location))
 
 
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The `path` of every file that a scan lists, also of the empty ones that it skips. The list stays in the JVM."""
+    spark = scan.sparkSession
+    paths = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the folders in `parent` whose write Spark has committed."""
     system, location = _locate(spark, f"{parent}/*/_SUCCESS")
@@ -41,7 +55,13 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
 def last_modified(spark: SparkSession, path: str) -> tuple[int, int]:
     """The modification time of `path` and the bytes under it, which together show whether it was replaced."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getModificationTime(), system.getContentSummary(location).getLength()
+    return system.getFileStatus(location).getModificationTime(), total_bytes(spark, path)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

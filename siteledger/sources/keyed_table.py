@@ -15,13 +15,15 @@ from pyspark.sql.types import StructField, StructType
 
 from siteledger.operators.picks import first_per_key
 from siteledger.sources import files
-from siteledger.sources.schemas import BOOLEAN
+from siteledger.sources.schemas import BOOLEAN, UnknownLayoutError
 from siteledger.sources.tables import empty_table
 
 DELETED = "deleted"
 
-# After this many merges a new snapshot is written, which bounds the work of a read.
-MERGES_PER_SNAPSHOT = 32
+# Every so many merges, a new snapshot is written if the changes have grown to this share of the last one. Snapshots
+# thus grow geometrically, and all of them together cost a small multiple of the changes.
+MERGES_PER_REVIEW = 32
+SHARE_FOR_SNAPSHOT = 0.5
 
 
 @dataclass(frozen=True)
@@ -35,46 +37,61 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(files.finished_folders(self.spark, self.path))
+        return bool(self._current_folders())
+
+    def checked(self) -> "KeyedTable":
+        """This table, provided that its folder holds a finished snapshot with its columns."""
+        folders = self._current_folders()
+        if not folders or self.spark.read.parquet(folders[0]).columns != self._stored_schema().names:
+            raise UnknownLayoutError(f"{self.path} holds no finished table of {', '.join(self.schema.names)}")
+        return self
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self._write(rows, "snapshot")
 
-    def merge(self, changes: DataFrame) -> None:
-        """Insert or replace one row per key. A row with a true `deleted` column removes its key."""
+    def merge(self, changes: DataFrame) -> DataFrame:
+        """Insert or replace one row per key, and return those as stored. A true `deleted` column removes the key."""
         earlier = self._current_folders()
-        self._write(changes, "changes" if earlier else "snapshot")
-        if len(earlier) >= MERGES_PER_SNAPSHOT:
-            self.replace(self.read_with_deleted())
+        written = self._write(changes, "changes" if earlier else "snapshot")
+        if earlier and len(earlier) % MERGES_PER_REVIEW == 0:
+            snapshot_bytes, *change_bytes = (files.total_bytes(self.spark, folder) for folder in (*earlier, written))
+            if sum(change_bytes) >= SHARE_FOR_SNAPSHOT * snapshot_bytes:
+                self.replace(self.read_with_deleted())
+        return self._without_deleted(self._scan(written))
 
     def read(self) -> DataFrame:
         """The table as it is now. Later merges do not change the returned rows."""
-        return self.read_with_deleted().where(~F.col(DELETED)).select(*self.schema.names)
+        return self._without_deleted(self.read_with_deleted())
 
     def read_with_deleted(self) -> DataFrame:
         """The last row written for every key, with the `deleted` column."""
-        stored = StructType([*self.schema, StructField(DELETED, BOOLEAN)])
         folders = self._current_folders()
-        if not folders:
-            return empty_table(self.spark, stored)
-        snapshot = self.spark.read.schema(stored).parquet(folders[0])
-        if len(folders) == 1:
-            return snapshot
-        changes = self.spark.read.schema(stored).parquet(*folders[1:])
+        if len(folders) < 2:
+            return self._scan(*folders) if folders else empty_table(self.spark, self._stored_schema())
+        snapshot, changes = self._scan(folders[0]), self._scan(*folders[1:])
         written_in = changes.withColumn("_file", F.col("_metadata.file_path"))
         latest = first_per_key(written_in, self.keys, [F.desc("_file")]).drop("_file")
         return latest.unionByName(snapshot.join(changes, list(self.keys), "left_anti"))
 
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema, StructField(DELETED, BOOLEAN)])
+
+    def _scan(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema()).parquet(*folders)
+
+    def _without_deleted(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(DELETED)).select(*self.schema.names)
+
     def _current_folders(self) -> list[str]:
         """The last snapshot and the changes after it."""
         names = files.finished_folders(self.spark, self.path)
-        snapshots = [position for position, name in enumerate(names) if name.endswith("snapshot")]
-        return [f"{self.path}/{name}" for name in names[max(snapshots, default=0) :]]
+        snapshots = [position for position, name in enumerate(names) if name.endswith("-snapshot")]
+        return [f"{self.path}/{name}" for name in names[max(snapshots, default=len(names)) :] if name[0].isdigit()]
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        names = files.finished_folders(self.spark, self.path)
-        number = int(names[-1].split("-")[0]) + 1 if names else 1
+    def _write(self, rows: DataFrame, kind: str) -> str:
+        numbers = [int(folder.rpartition("/")[2].partition("-")[0]) for folder in self._current_folders()]
+        folder = f"{self.path}/{max(numbers, default=0) + 1:010d}-{kind}"
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
-        stored = rows.select(*self.schema.names, deleted)
-        stored.write.parquet(f"{self.path}/{number:010d}-{kind}", mode="overwrite")
+        rows.select(*self.schema.names, deleted).write.parquet(folder, mode="overwrite")
+        return folder

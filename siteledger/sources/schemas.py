@@ -29,10 +29,18 @@ TEXT = StringType()
 TIMESTAMP = TimestampType()
 
 
-class MissingColumnsError(ValueError):
+class InputError(ValueError):
+    """An input cannot be used as it is."""
+
+
+class MissingColumnsError(InputError):
     """An input lacks columns that the job needs."""
 
 
+class UnknownLayoutError(InputError):
+    """A folder holds nothing that the job can read, or only what an unfinished job left there."""
+
+
 def schema_of(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""
     return StructType([StructField(name, kind) for name, kind in columns.items()])

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siteledger.sources import files
-from siteledger.sources.csv_files import UTF_8, WINDOWS_1252, read_extract
+from siteledger.sources.csv_records import UTF_8, WINDOWS_1252
+from siteledger.sources.extracts import is_csv, read_extract
 from siteledger.sources.schemas import PROGRAM_FIELDS, REGISTER_FIELDS, TABLES, require_columns
 from siteledger.taxonomy import TYPE_CODE_COLUMNS, TYPE_CODES
 
@@ -45,8 +45,7 @@ def read_programs(spark: SparkSession, path: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, path: str, needed: tuple[str, ...], encoding: str) -> DataFrame:
     """A raw table with `source_row` and the `needed` columns; CSV is recognised by its file extension."""
-    is_csv = path.lower().endswith((".csv", ".csv.gz")) or files.any_match(spark, f"{path}/*.{{csv,csv.gz}}")
-    frame = read_extract(spark, path, encoding) if is_csv else spark.read.parquet(path)
+    frame = read_extract(spark, path, encoding, needed) if is_csv(spark, path) else spark.read.parquet(path)
     require_columns(frame, ("source_row", *needed), path)
     return frame
 

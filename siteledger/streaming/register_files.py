@@ -3,23 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siteledger.defaults import AS_OF
 from siteledger.plans.register.cleaning import CLEAN_FIELDS, clean_records
-from siteledger.session import materialize, run_together
-from siteledger.sources.deliveries import (
-    BINARY_FILE,
-    REJECTIONS,
-    accepted_records,
-    as_deliveries,
-    empty_deliveries,
-    parse_deliveries,
-    rejections,
-)
+from siteledger.session import run_together
+from siteledger.sources.csv_records import scanned_lines
+from siteledger.sources.deliveries import LAYOUTS, REJECTIONS, named_files, parse_deliveries
 from siteledger.sources.keyed_table import KeyedTable
 from siteledger.sources.schemas import LONG, schema_of
 from siteledger.sources.tables import read_type_codes
-from siteledger.streaming.runner import AppendTable, Pace, file_source, run_stream
+from siteledger.streaming.runner import AppendTable, Pace, file_source, files_of_batch, run_stream
 
 DELIVERED_RECORDS = schema_of(file_id=LONG, record_no=LONG, **CLEAN_FIELDS)
 
@@ -44,11 +38,11 @@ def run_register_file_stream(
     codes = read_type_codes(spark, type_codes)
     records, quarantine = AppendTable(spark, f"{output}/records", DELIVERED_RECORDS), quarantine_of(spark, output)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        empty = empty_deliveries(spark.read.format("binaryFile").load(inbox), "register")
-        lines = materialize(parse_deliveries(as_deliveries(batch, "register").unionByName(empty)))
-        cleaned = clean_records(accepted_records(lines, "register"), codes, as_of, ["file_id", "record_no"])
-        run_together(spark, lambda: records.append(cleaned, batch_id), lambda: quarantine.merge(rejections(lines)))
+    def load(lines: DataFrame, batch_id: int) -> None:
+        arrived = named_files(files_of_batch(spark, output, batch_id)).withColumn("has_bytes", F.lit(False))
+        parsed = parse_deliveries(arrived, lines, LAYOUTS["register"])
+        cleaned = clean_records(parsed.accepted_records(), codes, as_of, ["file_id", "record_no"])
+        run_together(spark, lambda: records.append(cleaned, batch_id), lambda: quarantine.merge(parsed.rejections()))
 
-    run_stream(file_source(spark, BINARY_FILE, pace).format("binaryFile").load(inbox), load, output, pace)
+    run_stream(scanned_lines(file_source(spark, pace).text(inbox, lineSep="\n")), load, output, pace)
     return records.read()

@@ -8,9 +8,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from siteledger.session import STREAM_SETTINGS, set_defaults
 from siteledger.sources import files
 from siteledger.sources.schemas import TABLES
 from siteledger.sources.tables import empty_table, write_table
@@ -36,23 +38,30 @@ def read_stream(spark: SparkSession, path: str, table: str, pace: Pace) -> DataF
     if files.is_file(spark, path):
         folder, name = path.rsplit("/", 1)
         path = f"{folder}/{{{name}}}"
-    return file_source(spark, TABLES[table], pace).parquet(path)
+    return file_source(spark, pace).schema(TABLES[table]).parquet(path)
 
 
-def file_source(spark: SparkSession, schema: StructType, pace: Pace) -> DataStreamReader:
+def file_source(spark: SparkSession, pace: Pace) -> DataStreamReader:
     """A reader that takes every file. By default Spark would skip one that is a week older than the newest."""
-    return spark.readStream.schema(schema).options(maxFileAge="36500d", **pace.source_options())
+    return spark.readStream.options(maxFileAge="36500d", **pace.source_options())
 
 
 def run_stream(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], output: str, pace: Pace, mode: str = "append"
 ) -> None:
     """Pass each batch of `rows` to `handle`, keeping the progress and the state in `checkpoint` under `output`."""
+    set_defaults(rows.sparkSession, STREAM_SETTINGS)
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
     writer.foreachBatch(handle).start().awaitTermination()
 
 
+def files_of_batch(spark: SparkSession, output: str, batch_id: int) -> DataFrame:
+    """The `path` of each file in a batch of a stateless file stream. Only the source's log shows the empty ones."""
+    log = f"{output}/checkpoint/sources/0/{{{batch_id},{batch_id}.compact}}"
+    return spark.read.schema("path string, batchId long").json(log).where(F.col("batchId") == batch_id).select("path")
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A Parquet table with a folder per batch, in which a batch counts only once it is completely written."""
@@ -65,9 +74,12 @@ class AppendTable:
         """Store a batch, replacing an earlier attempt at it, and return it as stored."""
         return write_table(rows.select(*self.schema.names), f"{self.path}/batch={batch_id}", *partition_by)
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
+    def read(self, partitions: str | None = None) -> DataFrame:
+        """The rows of all finished batches, or of just their `partitions`, a pattern such as 'day={3,4}'."""
         folders = [f"{self.path}/{name}" for name in files.finished_folders(self.spark, self.path)]
+        if partitions:
+            patterns = (f"{folder}/{partitions}" for folder in folders)
+            folders = [pattern for pattern in patterns if files.any_match(self.spark, pattern)]
         if not folders:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)

@@ -1,16 +1,33 @@
 """CSV in and out. The files are made up for the tests, and several are deliberately corrupt."""
 
+import gzip
+import random
 from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from siteledger.plans.register.loading import check_csv_deliveries, run_delivery_load
-from siteledger.sources import deliveries
-from siteledger.sources.csv_files import WINDOWS_1252, read_csv, read_extract, write_csv
-from siteledger.sources.schemas import DATE, PROGRAM_FIELDS, REGISTER_FIELDS, schema_of
-from tests.support import BYTE_ORDER_MARK, assert_same_rows, csv_text, frame_of, plan_of, settings, tuples, write_tables
+from siteledger.plans.register.loading import check_csv_deliveries, run_delivery_load, run_extract_load
+from siteledger.sources import csv_records
+from siteledger.sources.csv_files import read_csv, write_csv
+from siteledger.sources.csv_records import UTF_8, WINDOWS_1252
+from siteledger.sources.extracts import MalformedExtractError, read_extract
+from siteledger.sources.keyed_table import KeyedTable
+from siteledger.sources.schemas import DATE, LONG, PROGRAM_FIELDS, REGISTER_FIELDS, TEXT, schema_of
+from tests.support import (
+    BYTE_ORDER_MARK,
+    assert_same_rows,
+    csv_text,
+    frame_of,
+    plan_of,
+    record,
+    settings,
+    tuples,
+    write_tables,
+)
+
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
 
 HEADER = ",".join(REGISTER_FIELDS).upper()
 REST = "," * (len(REGISTER_FIELDS) - 4)
@@ -46,9 +63,9 @@ def landed(tmp_path, files: dict[int, bytes]) -> str:
     return str(tmp_path / "in box")
 
 
-@pytest.mark.parametrize("records_per_piece", [1000, 2])
-def test_register_deliveries_are_read_by_header_or_quarantined(spark, tmp_path, monkeypatch, records_per_piece):
-    monkeypatch.setattr(deliveries, "RECORDS_PER_PIECE", records_per_piece)
+@pytest.mark.parametrize("block_bits", [14, 0])
+def test_register_deliveries_are_read_by_header_or_quarantined(spark, tmp_path, monkeypatch, block_bits):
+    monkeypatch.setattr(csv_records, "BLOCK_BITS", block_bits)
     records = run_delivery_load(spark, landed(tmp_path, REGISTER_FILES), "register", f"{tmp_path}/out")
     assert records.columns == ["file_id", "record_no", *REGISTER_FIELDS]
     assert tuples(records, *records.columns[:6]) == [
@@ -113,15 +130,87 @@ def test_an_extract_in_windows_1252(spark, tmp_path):
 def test_records_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path):
     for name, numbers in {"a": range(1, 50), "b": range(50, 3000), "c": range(3000, 3200)}.items():
         (tmp_path / f"{name}.csv").write_text("\n".join(map(str, ["n", *numbers])))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
+    with settings(spark, SMALL_SPLITS):
         extract = read_extract(spark, str(tmp_path))
         assert "hashpartitioning" not in plan_of(extract)
         numbered = tuples(extract)
     assert numbered == [(number, str(number)) for number in range(1, 3200)]
 
 
+def test_no_row_is_lost_when_the_splits_change_between_the_call_and_the_action(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join(map(str, ["n", *range(1, 5_000)])))
+    extract = read_extract(spark, str(tmp_path))
+    with settings(spark, SMALL_SPLITS):
+        assert tuples(extract) == [(number, str(number)) for number in range(1, 5_000)]
+
+
+def test_many_tasks_split_a_file_with_line_breaks_stray_quotes_and_bare_returns(spark, tmp_path, as_on_a_cluster):
+    dice = random.Random(1)
+
+    def field() -> tuple[str, str]:
+        """A value, and how it is written."""
+        if dice.random() < 0.5:
+            return (plain := "".join(["é", *dice.choices('a"\r', k=2), dice.choice('a"')])), plain
+        value = "".join(dice.choices(['"', ",", "\n", "\r\n", "a", "\0"], k=dice.choice([1, 3, 3, 6] * 500 + [9_000])))
+        return value, '"' + value.replace('"', '""') + '"'
+
+    records = [[field(), field()] for _ in range(25_000)]
+    lines = (",".join(written for _, written in fields) + dice.choice(["\n", "\r\n", "\n\r\n"]) for fields in records)
+    (tmp_path / "a.csv").write_bytes("".join(['\n"a\n1",b\n', *lines]).encode())
+    with settings(spark, {**SMALL_SPLITS, "spark.sql.files.maxPartitionBytes": "9000"}):
+        extract = read_extract(spark, str(tmp_path))
+    assert not any(word in plan_of(extract) for word in ("Python", "Arrow"))
+    assert tuples(extract) == [(number, a, b) for number, ((a, _), (b, _)) in enumerate(records, start=1)]
+
+
+def test_each_file_of_an_extract_is_read_by_its_own_header_also_if_it_is_compressed(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"x,y\n1,2\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"z,Y,X\n0,4,3\n"))
+    assert tuples(read_extract(spark, str(tmp_path))) == [(1, "1", "2"), (2, "3", "4")]
+
+
+@pytest.mark.parametrize("encoding", [UTF_8, WINDOWS_1252])
+def test_a_malformed_extract_raises_with_the_place_of_each_fault(spark, tmp_path, encoding):
+    sound = "a,b,c\n" + "1,Café \N{REPLACEMENT CHARACTER},x\r\n" * 400
+    faults = {
+        f"{sound}1,School, de,X\n2,,,".encode(): "has more fields than its header in record 401",
+        f'{sound}1,"open\n'.encode(): "ends inside a quoted field",
+        b"": "is empty",
+        **{
+            start + b"\x81,\n\x81": f"is not {encoding} at byte {len(start)}"
+            for start in (sound[:-2].encode(), sound.encode("utf-8-sig"))
+        },
+    }
+    with settings(spark, SMALL_SPLITS), pytest.raises(MalformedExtractError) as raised:
+        read_extract(spark, landed(tmp_path, dict(enumerate(faults))), encoding)
+    described = [part.rpartition("_")[2] for part in str(raised.value).split("; ")]
+    assert described == [f"{number}.csv {fault}" for number, fault in enumerate(faults.values())]
+
+
+def test_an_extract_is_loaded_wholly_or_leaves_its_earlier_records(spark, tmp_path):
+    def extract(*numbers: str) -> bytes:
+        return csv_text(REGISTER_FIELDS, [record(nr_administratie=number) for number in numbers]).encode()
+
+    def load(name: str, files: dict[int, bytes]):
+        (tmp_path / name).mkdir()
+        return run_extract_load(spark, landed(tmp_path / name, files), "register", f"{tmp_path}/out")
+
+    load("first", {1: extract("A", "B"), 2: extract("C")})
+    overview = load("second", {1: extract("D"), 2: extract("E") + b"," * 20, 3: b"ab\xc3", 4: b"\xef\xbb\xbf"})
+    assert tuples(overview.drop("dataset", "full_name", "end_date", "is_active")) == [
+        (1, 1, "cleaned", None, "D", "secondary", date(1995, 8, 1)),
+        (2, 2, "long_record", None, None, None, None),
+        (3, 0, "undecodable", 2, None, None, None),
+        (4, 0, "missing_columns", None, None, None, None),
+    ]
+    shown = schema_of(file_id=LONG, record_no=LONG, nr_administratie=TEXT)
+    stored = KeyedTable(spark, f"{tmp_path}/out/records", shown, shown.names[:2]).read()
+    assert tuples(stored) == [(1, 1, "D"), (2, 1, "C")]
+
+
 def test_written_text_survives_and_a_second_write_replaces_the_first(spark, tmp_path):
     values = ["  ", " a ", "a\r\nb", "\r", '"', '""', '\\"', "a\\", "NA", "#x", "007", "🏫", BYTE_ORDER_MARK, None]
+    values += ['a\0"b', '"\0', "\0", "\0\0,"]
     table = frame_of(spark, first=values, day=[date(1677, 9, 22)] * len(values), last=values)
     for _ in range(2):
         write_csv(table, str(tmp_path / "out"))
