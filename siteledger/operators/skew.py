@@ -5,7 +5,7 @@ input bytes, not by the pairs that a key will produce. These joins count the key
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -20,7 +20,6 @@ MAX_HOT_KEYS = 10_000
 
 ROWS_PER_SLICE = 50_000
 ROWS_PER_TILE_SIDE = 200
-MAX_SLICES = 4_096
 
 _BYTES_SPLIT_ANYWAY = 2**23
 
@@ -67,7 +66,7 @@ def salted_join(
     """Join `rows` to a `lookup` of any size. `how` is inner, left, left_semi or left_anti.
 
     The rows of each hot key are dealt over slices by `spread_by`, all columns by default, and the key's
-    lookup rows are copied to every slice.
+    lookup rows are copied to every slice. The keys are counted first, so `rows` should be stored or cheap.
     """
     hot = {} if rows.isStreaming else _slices_of_hot_keys(rows, on, ROWS_PER_SLICE)
     rows, lookup, keys = _salt(rows, lookup, on, hot, {}, spread_by)
@@ -110,27 +109,22 @@ def rows_of_crowded_keys(frame: DataFrame, on: Sequence[str]) -> DataFrame | Non
     return frame.where(_is_listed(on, crowded)) if crowded else None
 
 
-def tiled_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    signatures: Callable[[], tuple[Column, Column]] | None = None,
-) -> DataFrame:
-    """A many-to-many inner join whose output is spread evenly over the tasks, however crowded a key is.
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join whose output is spread evenly over the tasks, however crowded a key is."""
+    return _join_tiles(*split_into_tiles(left, right, on, ROWS_PER_TILE_SIDE))
 
-    `signatures` gives an array for each side, such that they overlap for every pair that the caller needs. With it,
-    a key that is crowded on both sides yields only those pairs, once per common signature.
-    """
-    left_slices, right_slices = _slices_of_both(left, right, on, ROWS_PER_TILE_SIDE)
-    if not (signatures and left_slices.keys() & right_slices.keys()):
-        return _join_tiles(*_salt(left, right, on, left_slices, right_slices))
 
-    is_crowded = _is_listed(on, left_slices) & _is_listed(on, right_slices)
-    calm = _salt(left.where(~is_crowded), right.where(~is_crowded), on, left_slices, right_slices)
-    sides = zip((left, right), signatures())
-    signed = (side.where(is_crowded).withColumn("_signature", F.explode(own)) for side, own in sides)
-    indexed = tiled_join(*materialize_together(*signed), ["_signature", *on]).drop("_signature")
-    return _join_tiles(*calm).unionByName(indexed)
+def join_unless_crowded(
+    left: DataFrame, right: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, tuple[DataFrame, DataFrame] | None]:
+    """The `tiled_join` of all keys but those that are crowded on both sides, and both sides' rows of those, if any."""
+    left_slices, right_slices = _slices_of_both(left, right, on, ROWS_PER_TILE_SIDE)
+    crowded = None
+    if left_slices.keys() & right_slices.keys():
+        is_crowded = _is_listed(on, left_slices) & _is_listed(on, right_slices)
+        crowded = left.where(is_crowded), right.where(is_crowded)
+        left, right = left.where(~is_crowded), right.where(~is_crowded)
+    return _join_tiles(*_salt(left, right, on, left_slices, right_slices)), crowded
 
 
 def _join_tiles(left: DataFrame, right: DataFrame, tile: list[str]) -> DataFrame:
@@ -150,7 +144,7 @@ def _slices_of_hot_keys(frame: DataFrame, on: Sequence[str], rows_per_slice: int
 
 def _slices_by_count(counts: DataFrame, rows_per_slice: int) -> dict[int, int]:
     hottest = counts.where(F.col("count") > rows_per_slice).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return {key: min(math.ceil(rows / rows_per_slice), MAX_SLICES) for key, rows in hottest}
+    return {key: math.ceil(rows / rows_per_slice) for key, rows in hottest}
 
 
 def _is_listed(on: Sequence[str], hot: dict[int, int]) -> Column:

@@ -1,12 +1,13 @@
-"""The address score and its index, against exact arithmetic on every pair."""
+"""The address score and its bounds, against exact arithmetic on every pair."""
 
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from siteledger.functions.text import tokens
 from siteledger.operators.similarity import with_similarity
-from siteledger.operators.similarity_index import match_signatures
+from siteledger.operators.similarity_bounds import forms, least_score, letter_bits, may_reach, most_score, outline
 from siteledger.plans.matching.evaluation import address_similarity, match_threshold_curve
 from tests import brute_force
 from tests.support import assert_same_rows, frame_of, misspell, rows_of, supplied, tuples
@@ -57,13 +58,23 @@ def test_scores_equal_brute_force(spark, pairs):
 
 
 @pytest.mark.parametrize("min_score", [81, 85, 90, 100])
-def test_the_index_loses_no_pair_that_reaches_the_score(spark, pairs, min_score):
+def test_the_filter_loses_no_pair_that_reaches_the_score(spark, pairs, min_score):
     a, b = zip(*pairs)
-    skipped = tuples(frame_of(spark, a=a, b=b).where(~F.arrays_overlap(*match_signatures("a", "b", min_score))))
+    skipped = tuples(frame_of(spark, a=a, b=b).where(~may_reach("a", "b", min_score)))
     assert skipped
     assert max(brute_force.similarity(*pair) for pair in skipped) < min_score
 
 
+def test_scores_lie_within_their_bounds(spark, pairs):
+    outlines = [outline(text, F.array_distinct(tokens(text))) for text in "ab"]
+    only_in = [F.bit_count(letter_bits(own).bitwiseAND(F.bitwise_not(letter_bits(other)))) for own, other in ("ab", "ba")]
+    bounds = least_score(*outlines), most_score(*outlines, *only_in), forms("a"), forms("b")
+    a, b = zip(*pairs)
+    for *pair, least, most, forms_a, forms_b in frame_of(spark, a=a, b=b).select("a", "b", *bounds).collect():
+        is_contained = any(needle and needle in haystack for needle in forms_a for haystack in forms_b)
+        assert least <= brute_force.similarity(*pair) <= (100 if is_contained else most), pair
+
+
 def scored_pairs(folder: str) -> list[tuple[dict, int]]:
     def score(pair: dict) -> int:
         return brute_force.similarity(*(brute_force.standard_form(pair[name]) for name in ("address_a", "address_b")))
