@@ -1,4 +1,4 @@
-"""Ranks, running totals and medians over groups that are too large for one task.
+"""Ranks, running totals, neighbours and medians in groups that are too large for one task.
 
 A window puts a whole group in one task. Here the rows are range-partitioned instead, each partition works on
 its own slice of a group, and the totals of the earlier slices are added afterwards. Keys must not be null.
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from siteledger.functions import ColumnOrName
 from siteledger.operators.skew import lookup_join
-from siteledger.session import materialize
+from siteledger.session import materialize, materialize_sized
 
 
 def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -52,6 +52,27 @@ def running_totals(
     return sliced.join(F.broadcast(carried), [*keys, "_slice"], "left").select(*frame.columns, *totals)
 
 
+def neighbours_in_order(
+    rows: DataFrame, points: DataFrame, keys: Sequence[str], value: str, spread_by: Sequence[str], count: int = 1
+) -> DataFrame:
+    """Pair each row with the nearest `count` points of its group at or below its `value`, and as many above it.
+
+    A point's columns come as the struct `neighbour`. Rows and points are sorted together and the points are numbered,
+    so no group is ever paired as a whole. `spread_by` tells apart the rows of one value.
+    """
+    marked = points.select(*keys, value, F.struct("*").alias("neighbour")).unionByName(
+        rows.select(*keys, value, F.struct("*").alias("_row"), F.xxhash64(*spread_by).alias("_spread")),
+        allowMissingColumns=True,
+    )
+    is_point = F.isnotnull("neighbour")
+    order = [value, "_spread", F.xxhash64("neighbour")]
+    ranked = materialize_sized(running_total(marked, keys, order, is_point.cast("int"), "_rank"))
+    around = F.explode(F.sequence(F.col("_rank") - count + 1, F.col("_rank") + count)).alias("_rank")
+    sought, numbered = ranked.where(~is_point).select("_row.*", around), ranked.where(is_point)
+    joined = lookup_join(sought, numbered.select(*keys, "_rank", "neighbour"), [*keys, "_rank"], "inner", spread_by)
+    return joined.drop("_rank")
+
+
 def weighted_median(frame: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
     """The exact `median` and the total `weight` of each group, where a row stands for `weight` equal values.
 

@@ -1,56 +1,50 @@
 """Work out which closed institutions live on under another number, so that mergers are not counted as closures.
 
-A successor opens about when the old institution closes, and takes over something of it: its building, its
-name, or the last word of its name. Each such *clue*, together with the day, is a join key. A clue counts only
-if it points to a single newcomer, so one that many institutions share proves nothing and produces no pairs.
+A successor takes over something of the closed institution: its building, its name, or the last word of its name. It
+may open with that *clue*, or be an existing institution that moves in or is renamed. For each clue, the institutions
+that came by it nearest to the closure are *leads*. No lead is ruled out, but its odds fall with the days in between and
+with the number of rivals that ever had the clue. So a shared office or a common name proves next to nothing.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteledger.defaults import AS_OF
 from siteledger.functions.dates import parse_date
 from siteledger.functions.text import fold
+from siteledger.operators.ordering import neighbours_in_order
 from siteledger.operators.picks import first_per_key
-from siteledger.operators.skew import lookup_join, salted_join
+from siteledger.operators.skew import join_back
 from siteledger.plans.linkage.institutions import parent_number
 from siteledger.plans.register.cleaning import PLACE, has_place, with_clean_fields, with_place, with_type_codes
-from siteledger.session import materialize, materialize_sized
+from siteledger.session import materialize_sized
 from siteledger.sources.outputs import SECTOR
 from siteledger.sources.tables import read_table
 
-# The successor may open this many days before or after the closure.
-HANDOVER_DAYS = 2
-
-# What must be the same, from the strongest clue to the weakest.
+# What must be the same, and the odds of a succession if a sole rival comes by it on the day of the closure. The odds
+# are judged, not fitted: the register does not record successions.
 CLUES = {
-    "place_and_name": ("place", "name"),
-    "town_and_name": ("town", "name"),
-    "place_and_keyword": ("place", "keyword"),
-    "building_and_sector": ("building", SECTOR),
-    "town_and_keyword": ("town", "keyword", SECTOR),
+    "place_and_name": (("place", "name"), 100),
+    "town_and_name": (("town", "name"), 30),
+    "place_and_keyword": (("place", "keyword"), 20),
+    "building_and_sector": (("place", SECTOR), 8),
+    "town_and_keyword": (("town", "keyword", SECTOR), 3),
 }
 
-# A place at which more institutions than this began or ended is an office rather than a school building.
-MOST_TENANTS = 25
+# A gap of about a summer holiday halves the odds.
+HALVING_DAYS = 30
 
 
-def openings_and_closings(records: DataFrame, type_codes: DataFrame) -> DataFrame:
-    """Each institution as its first version has it on the `day` it opened, and its last on the day it closed."""
+def described_versions(records: DataFrame, type_codes: DataFrame) -> DataFrame:
+    """The dates and the traits of each record of a known type. An institution and its branches are one `family`."""
     known = with_type_codes(records.dropna(subset=["nr_administratie"]), type_codes, "location_sector", how="inner")
-    versions = with_clean_fields(known).withColumn("began", parse_date("dt_begin_record"))
-    events = versions.select("*", F.posexplode(F.array("dt_in_bedrijf", "dt_uit_bedrijf")).alias("is_closing", "day"))
-    events = events.dropna(subset=["day"]).withColumn("is_closing", F.col("is_closing") == 1)
-    direction = F.when(F.col("is_closing"), -1).otherwise(1)
-    order = [(F.unix_date("began") * direction).asc_nulls_last(), F.col("source_row") * direction]
     name = F.nullif(fold("naam_volledig"), F.lit(""))
-    return with_place(first_per_key(events, ["nr_administratie", "is_closing"], order)).select(
-        "nr_administratie",
-        parent_number().alias("parent"),
-        "is_closing",
-        "day",
+    return with_place(with_clean_fields(known)).select(
+        *("source_row", "nr_administratie", "dt_in_bedrijf", "dt_uit_bedrijf"),
+        parent_number().alias("family"),
+        parse_date("dt_begin_record").alias("began"),
         F.col("location_sector").alias(SECTOR),
         F.when(has_place(), F.concat_ws(", ", *PLACE)).alias("place"),
         F.nullif(fold("naam_plaats_vest"), F.lit("")).alias("town"),
@@ -59,51 +53,85 @@ def openings_and_closings(records: DataFrame, type_codes: DataFrame) -> DataFram
     )
 
 
-def successions(records: DataFrame, type_codes: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """Each institution that closed by `as_of`, with its `successor` and the clue that shows it, if any does."""
-    events = materialize(openings_and_closings(records, type_codes))
-    tenants = events.groupBy("place").agg(F.count_distinct("nr_administratie").alias("tenants"))
-    events = lookup_join(events, materialize_sized(tenants.where(F.col("tenants") > MOST_TENANTS)), ["place"])
-    events = events.withColumn("building", F.when(F.isnull("tenants"), F.col("place")))
-    closings = events.where(F.col("is_closing") & (F.col("day") <= as_of)).withColumnRenamed("day", "closed_on")
-
-    # An institution and its branches, which open together under one name, are a single newcomer.
-    newcomers = (
-        _with_clues(events.where(~F.col("is_closing")))
-        .groupBy("clue", "strength", "day")
-        .agg(
-            F.min("nr_administratie").alias("successor"),
-            F.min("parent").alias("family"),
-            F.max("parent").alias("last"),
-        )
-        .where(F.col("family") == F.col("last"))
+def successions(
+    records: DataFrame,
+    type_codes: DataFrame,
+    as_of: date = AS_OF,
+    least_confidence: float = 0.5,
+    halving_days: float = HALVING_DAYS,
+) -> DataFrame:
+    """Each institution whose latest version had closed by `as_of`, with its best `lead` if it has any.
+
+    `evidence`, `gap_days` and `rivals` give the grounds for the lead. Its `confidence` is its share of the odds of all
+    leads and of a real closure. From `least_confidence` on it is the `successor`, and the `fate` is 'succeeded' for a
+    newcomer and 'absorbed' for an existing institution, instead of 'closed'.
+    """
+    versions = materialize_sized(described_versions(records, type_codes))
+    latest = first_per_key(versions, ["nr_administratie"], [F.desc_nulls_last("began"), F.desc("source_row")])
+    closings = materialize_sized(latest.where(F.col("dt_uit_bedrijf") <= as_of))
+    sought = _with_clues(closings).select("nr_administratie", "family", "clue", F.col("dt_uit_bedrijf").alias("day"))
+    # Of the two nearest arrivals on either side, at most one is the closed institution's own.
+    met = neighbours_in_order(sought, _arrivals(versions), ["clue"], "day", ["nr_administratie"], count=2)
+
+    lead, gap = F.col("neighbour"), F.datediff("neighbour.day", "day")
+    lives_on = F.coalesce(lead["dt_uit_bedrijf"] > F.col("day"), F.lit(True))
+    odds = lead["odds"] / lead["rivals"] / (1 + (gap / halving_days) ** 2)
+    leads = met.where((lead["family"] != F.col("family")) & lives_on).select(
+        "nr_administratie",
+        lead["nr_administratie"].alias("lead"),
+        *(lead[name].alias(name) for name in ("family", "is_newcomer", "evidence", "rivals")),
+        gap.alias("gap_days"),
+        odds.alias("odds"),
     )
-    gaps = F.explode(F.sequence(F.lit(-HANDOVER_DAYS), F.lit(HANDOVER_DAYS))).alias("gap_days")
-    sought = _with_clues(closings).select("nr_administratie", "parent", "strength", "clue", "closed_on", gaps)
-    sought = sought.withColumn("day", F.date_add("closed_on", F.col("gap_days")))
-    leads = salted_join(sought, newcomers, ["clue", "strength", "day"], "inner")
-    leads = leads.where(F.col("family") != F.col("parent"))
-    best = first_per_key(leads, ["nr_administratie"], ["strength", F.abs("gap_days"), "successor"])
-
-    evidence = F.get(F.lit(list(CLUES)), "strength").alias("evidence")
-    found = best.select("nr_administratie", "successor", evidence, "gap_days")
-    fate = F.when(F.isnull("successor"), "closed").otherwise("succeeded").alias("fate")
-    return closings.join(found, "nr_administratie", "left").select(
-        "nr_administratie", SECTOR, "closed_on", fate, "successor", "evidence", "gap_days"
+    is_sure = F.col("confidence") >= least_confidence
+    fate = F.when(is_sure & F.col("is_newcomer"), "succeeded").when(is_sure, "absorbed").otherwise("closed")
+    return closings.join(_best_leads(leads), "nr_administratie", "left").select(
+        "nr_administratie",
+        SECTOR,
+        F.col("dt_uit_bedrijf").alias("closed_on"),
+        fate.alias("fate"),
+        F.when(is_sure, F.col("lead")).alias("successor"),
+        *("lead", "evidence", "gap_days", "rivals", "confidence"),
     )
 
 
-def _with_clues(events: DataFrame) -> DataFrame:
-    """One row per event and `clue` whose traits are all known; `strength` is the clue's place in `CLUES`."""
+def _arrivals(versions: DataFrame) -> DataFrame:
+    """The `day` on which each family first had each clue: when it opened, or when a later version began."""
+    firsts = versions.groupBy("nr_administratie").agg(F.min("began").alias("first_began"), F.count("*").alias("lines"))
+    dated = join_back(versions, materialize_sized(firsts), ["nr_administratie"], "lines", spread_by=["source_row"])
+    is_first = F.col("began").eqNullSafe(F.col("first_began"))
+    day = F.when(is_first, F.coalesce("dt_in_bedrijf", "began")).otherwise(F.col("began"))
+    is_newcomer = is_first & (F.col("nr_administratie") == F.col("family"))
+    held = _with_clues(dated.withColumns({"day": day, "is_newcomer": is_newcomer}).dropna(subset=["day"]))
+    kept = ("clue", "evidence", "odds", "family", "nr_administratie", "day", "is_newcomer", "dt_uit_bedrijf")
+    order = ["day", "nr_administratie", F.desc("source_row")]
+    arrivals = materialize_sized(first_per_key(held, ["clue", "family"], order).select(*kept))
+
+    holders = arrivals.groupBy("clue").agg(F.greatest(F.count("*") - 1, F.lit(1)).alias("rivals"))
+    return join_back(arrivals, materialize_sized(holders), ["clue"], "rivals", spread_by=["family"])
+
+
+def _best_leads(leads: DataFrame) -> DataFrame:
+    """Each institution's likeliest lead. A family counts once, by its best clue, and there are at most four per clue."""
+    order = [F.desc("odds"), "lead", "evidence"]
+    in_order = Window.partitionBy("nr_administratie").orderBy(*order)
+    all_odds = F.sum("odds").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    families = first_per_key(leads, ["nr_administratie", "family"], order)
+    return first_per_key(families.withColumn("confidence", F.col("odds") / (1 + all_odds)), ["nr_administratie"], order)
+
+
+def _with_clues(versions: DataFrame) -> DataFrame:
+    """One row per version and `clue` whose traits are all known, with the clue's name as `evidence` and its `odds`."""
 
-    def clue(traits: tuple[str, ...]) -> Column:
-        return F.concat(*(F.concat(trait, F.lit("\n")) for trait in traits))
+    def described(evidence: str, traits: tuple[str, ...], odds: float) -> Column:
+        clue = F.concat(*(F.concat(trait, F.lit("\n")) for trait in traits), F.lit(evidence))
+        return F.struct(clue.alias("clue"), F.lit(evidence).alias("evidence"), F.lit(odds).alias("odds"))
 
-    clues = F.posexplode(F.array(*map(clue, CLUES.values()))).alias("strength", "clue")
-    return events.select("*", clues).dropna(subset=["clue"])
+    clues = F.array(*(described(evidence, *rule) for evidence, rule in CLUES.items()))
+    return versions.select("*", F.inline(clues)).dropna(subset=["clue"])
 
 
 def infer_successions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Every closed institution, and the number under which it lives on if it does."""
+    """Every closed institution, the number under which it most likely lives on, and how sure that is."""
     records = read_table(spark, data_dir, "register_records")
     return successions(records, read_table(spark, data_dir, "type_codes"), as_of)
