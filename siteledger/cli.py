@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siteledger.plans.export.end_to_end import run_register_to_gis
 from siteledger.plans.export.gis import run_direct_export, run_export
-from siteledger.plans.geocoding.gazetteer import run_geocoding
-from siteledger.plans.geocoding.service import run_hosted_geocoding
+from siteledger.plans.export.refresh import run_map_refresh
+from siteledger.plans.export.stage_files import run_remaining_stages
+from siteledger.plans.geocoding.estimates import run_coordinate_estimation
+from siteledger.plans.geocoding.gazetteer import Geocoder, run_geocoding, stored_gazetteer_geocoder
+from siteledger.plans.geocoding.service import hosted_service_geocoder, run_hosted_geocoding
 from siteledger.plans.geocoding.top_up import run_geocode_top_up
 from siteledger.plans.learning.address_match import run_address_match_training
 from siteledger.plans.learning.closures import run_closure_training
@@ -21,18 +24,18 @@ from siteledger.plans.locations.refresh import run_location_refresh, run_sector_
 from siteledger.plans.programs.cleaning import run_program_cleaning
 from siteledger.plans.register.audit import run_audit
 from siteledger.plans.register.cleaning import run_register_cleaning
-from siteledger.plans.register.loading import run_delivery_load
+from siteledger.plans.register.loading import run_delivery_load, run_extract_load
 from siteledger.plans.register.updates import run_register_upsert
 from siteledger.plans.register.validation import run_validation
 from siteledger.plans.spatial.areas import run_density_grid
 from siteledger.queries import QUERIES
-from siteledger.session import STREAM_SETTINGS, build_session
+from siteledger.session import build_session, scratch_folder
 from siteledger.sources.csv_files import write_csv
 from siteledger.sources.deliveries import LAYOUTS
 from siteledger.sources.hosted_geocoder import MissingKeyError
 from siteledger.sources.outputs import JobResult
-from siteledger.sources.schemas import MissingColumnsError
-from siteledger.sources.tables import write_table
+from siteledger.sources.schemas import InputError
+from siteledger.sources.tables import read_table_at, write_table
 from siteledger.streaming.geocoder_calls import run_health_stream, run_outage_stream
 from siteledger.streaming.register_files import run_register_file_stream
 from siteledger.streaming.register_updates import (
@@ -64,16 +67,20 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
 
 JOBS: dict[str, Callable[..., JobResult | DataFrame]] = {
     "register-to-gis": run_register_to_gis,
+    "continue-to-gis": run_remaining_stages,
+    "refresh-gis": run_map_refresh,
     "clean-register": run_register_cleaning,
     "clean-programs": run_program_cleaning,
     "build-locations": run_location_building,
     "geocode": run_geocoding,
     "geocode-hosted": run_hosted_geocoding,
+    "estimate-coordinates": run_coordinate_estimation,
     "export": run_export,
     "export-direct": run_direct_export,
     "audit": run_audit,
     "validate": run_validation,
     "load-deliveries": run_delivery_load,
+    "load-extracts": run_extract_load,
     "upsert-register": run_register_upsert,
     "refresh-locations": run_location_refresh,
     "rebuild-sector": run_sector_rebuild,
@@ -118,8 +125,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("py4j").setLevel(logging.WARNING)
 
     try:
-        result = job(build_session(settings=STREAM_SETTINGS if "pace" in options else None), **options)
-    except (MissingColumnsError, MissingKeyError, FileNotFoundError) as error:
+        spark = build_session()
+        if "answers" in options:
+            options["geocoder"] = _geocoder(spark, *map(options.pop, ("gazetteer", "url", "answers")))
+        result = job(spark, **options)
+    except (InputError, MissingKeyError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     if isinstance(result, DataFrame):
@@ -129,11 +139,22 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 1 if result.failures else 0
 
 
+def _geocoder(spark: SparkSession, gazetteer: str | None, url: str | None, answers: str | None) -> Geocoder:
+    if gazetteer:
+        return stored_gazetteer_geocoder(read_table_at(spark, gazetteer, "gazetteer"))
+    return hosted_service_geocoder(url, answers or scratch_folder(spark, "answers"))
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
     if parameter.annotation is Pace:
         command.add_argument("--every", help="keep running and look for new files this often, like '1 minute'")
         command.add_argument("--files-per-batch", type=int)
+    elif parameter.annotation is Geocoder:
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--gazetteer")
+        source.add_argument("--url", help="of a hosted service, whose key is in GEOCODER_API_KEY")
+        command.add_argument("--answers", help="folder that keeps the hosted service's answers between runs")
     elif parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
     elif parameter.annotation == Sequence[str]:

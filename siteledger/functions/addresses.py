@@ -84,3 +84,8 @@ def street_part(standard: ColumnOrName) -> Column:
 def number_part(standard: ColumnOrName) -> Column:
     """What follows the street in a standard address, from the house number on."""
     return F.regexp_extract(standard, r" ([0-9].*)", 1)
+
+
+def house_number(standard: ColumnOrName) -> Column:
+    """The digits that follow the street in a standard address, as a whole number; null if there are none."""
+    return F.regexp_extract(standard, r" ([0-9]+)", 1).try_cast("decimal(38, 0)")

@@ -1,4 +1,4 @@
--- Every address text of the inputs, with its standard form.
+-- Every address, town and province of the inputs, with its standard form.
 -- uses: parsed_lines
 SELECT text,
     lower(text)
@@ -8,7 +8,7 @@ SELECT text,
         .regexp_replace('[^\p{L}\p{N}_ ]', '', 'g')
         .regexp_replace('^ +| +$', '', 'g') AS standard_address
 FROM (
-    SELECT full_address AS text FROM parsed_lines
+    SELECT unnest([full_address, naam_plaats_vest, provincie_vest]) AS text FROM parsed_lines
     UNION SELECT coalesce(full_address, '') FROM stored_geocodes
-    UNION SELECT coalesce(address, '') FROM gazetteer
+    UNION SELECT unnest([coalesce(address, ''), city, province]) FROM gazetteer
 )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.defaults import AS_OF, MATCH_THRESHOLD
-from siteledger.plans.export.gis import export_output, run_export
+from siteledger.plans.export.gis import MAP_ROWS, export_output, run_export
 from siteledger.plans.geocoding.gazetteer import run_geocoding
 from siteledger.plans.locations.building import run_location_building
 from siteledger.plans.register.cleaning import run_register_cleaning
@@ -67,6 +67,7 @@ def run_register_to_gis(
     as_of: date = AS_OF,
     threshold: int = MATCH_THRESHOLD,
     type_codes: str | None = None,
+    sector_wide: bool = False,
 ) -> JobResult:
     """Clean, build locations, geocode and export, resuming at the first stage that is not finished.
 
@@ -85,8 +86,8 @@ def run_register_to_gis(
         Stage(geocodes, lambda: run_geocoding(spark, locations, gazetteer, geocodes), inputs=[gazetteer]),
         Stage(
             export,
-            lambda: run_export(spark, locations, export, geocodes, SECTORS, as_of, threshold, type_codes),
-            settings=[threshold],
+            lambda: run_export(spark, locations, export, geocodes, SECTORS, as_of, threshold, type_codes, sector_wide),
+            settings=[threshold, sector_wide],
         ),
     ]
     run_unfinished(spark, stages)
@@ -118,4 +119,5 @@ def register_to_gis(
     """Map-ready locations made from the raw register and the gazetteer alone, through all four stages."""
     register, gazetteer = table_path(data_dir, "register_records"), table_path(data_dir, "gazetteer")
     output, type_codes = scratch_folder(spark, "register-to-gis"), table_path(data_dir, "type_codes")
-    return run_register_to_gis(spark, register, gazetteer, output, as_of, threshold, type_codes).rows
+    result = run_register_to_gis(spark, register, gazetteer, output, as_of, threshold, type_codes)
+    return result.rows.select(*MAP_ROWS.names)

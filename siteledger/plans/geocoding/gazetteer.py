@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from siteledger.functions.addresses import geocode_query, standard_address
 from siteledger.operators.columns import with_computed_once
 from siteledger.operators.picks import first_per_key
-from siteledger.operators.skew import lookup_join
-from siteledger.plans.locations.building import load_locations, read_locations, recency_order, store_locations
+from siteledger.plans.locations.building import load_locations, recency_order, store_locations
+from siteledger.plans.locations.stored import open_locations
 from siteledger.plans.register.cleaning import PLACE, has_place, with_place
-from siteledger.session import scratch_folder
+from siteledger.session import materialize, scratch_folder
 from siteledger.sources.outputs import SECTOR, JobResult, SectorOutput, count_lines
 from siteledger.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
 from siteledger.sources.tables import read_table, read_table_at, table_path
@@ -47,8 +47,13 @@ def address_points(gazetteer: DataFrame) -> DataFrame:
     return first_per_key(places.where(has_place()), ["postcode", "standard_address"], ["address_id"])
 
 
-def with_gazetteer_point(cleaned: DataFrame, points: DataFrame) -> DataFrame:
-    """Add the `latitude` and `longitude` that `address_points` has for each row's place, and the `outcome`."""
+def with_gazetteer_point(
+    cleaned: DataFrame, points: DataFrame, join: Callable[..., DataFrame] = DataFrame.join
+) -> DataFrame:
+    """Add the `latitude` and `longitude` that `address_points` has for each row's place, and the `outcome`.
+
+    Among locations no place is hot, so a plain join will do. Other records need a `join` such as `lookup_join`.
+    """
     answers = points.select(*PLACE, "address_id", "latitude", "longitude")
     outcome = (
         F.when(F.isnotnull("latitude"), "succeeded")
@@ -56,7 +61,7 @@ def with_gazetteer_point(cleaned: DataFrame, points: DataFrame) -> DataFrame:
         .when(has_place(), "not_found")
         .otherwise("unusable_address")
     )
-    answered = lookup_join(with_place(cleaned), answers, PLACE, spread_by=cleaned.columns[:1])
+    answered = join(with_place(cleaned), answers, list(PLACE), "left")
     return answered.select(*cleaned.columns, "latitude", "longitude", outcome.alias("outcome"))
 
 
@@ -65,6 +70,12 @@ def gazetteer_geocoder(gazetteer: DataFrame) -> Geocoder:
     return lambda rows: with_gazetteer_point(rows, address_points(gazetteer))
 
 
+def stored_gazetteer_geocoder(gazetteer: DataFrame) -> Geocoder:
+    """Like `gazetteer_geocoder`, for use more than once: the gazetteer is prepared now."""
+    points = materialize(address_points(gazetteer).select(*PLACE, "address_id", "latitude", "longitude"))
+    return lambda rows: with_gazetteer_point(rows, points)
+
+
 def in_geocoded_sectors(locations: DataFrame) -> DataFrame:
     """The rows of the sectors that get coordinates."""
     return locations.where(F.col(SECTOR).isin(*GEOCODED_SECTORS))
@@ -95,9 +106,10 @@ def publish_geocodes(
         ordered = geocodes.orderBy(*recency_order())
         return ordered.select(F.col("geocode_query").alias("full_address"), "latitude", "longitude")
 
+    source = open_locations(spark, locations)
     return geocode_output(spark, output).publish(
-        sectors,
-        build=lambda chosen: geocoder(with_geocode_query(read_locations(spark, locations, chosen))),
+        source.available(sectors),
+        build=lambda chosen: geocoder(with_geocode_query(source.read(chosen))),
         as_csv=as_csv,
         report=lambda geocodes: [count_lines(geocodes, {"locations": F.lit(""), "outcome": "outcome"})],
     )

@@ -1,7 +1,7 @@
 """Geocode through a service that charges per call: ask for each address once, and keep every answer."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from siteledger.operators.picks import top_per_key
 from siteledger.operators.retries import RESOLVED, Reply, Resolver, RetryPolicy, resolve_addresses
-from siteledger.operators.skew import lookup_join
 from siteledger.plans.geocoding.gazetteer import Geocoder, publish_geocodes
 from siteledger.session import materialize, scratch_folder
+from siteledger.sources import files
 from siteledger.sources.hosted_geocoder import HostedGeocoder, key_from_environment
 from siteledger.sources.keyed_table import KeyedTable
 from siteledger.sources.outputs import JobResult
@@ -19,6 +19,7 @@ from siteledger.sources.tables import read_table
 from siteledger.taxonomy import GEOCODED_SECTORS
 
 MAX_IN_FLIGHT = 8
+CALLS_PER_SECOND = 40.0
 
 # Answers are stored in portions of this size, which is the most that a stop can cost.
 ADDRESSES_PER_COMMIT = 100_000
@@ -41,19 +42,31 @@ def resolve_into_store(
     answers = KeyedTable(requests.sparkSession, store, RESOLVED, ["full_address"])
     settled = answers.read().where(~F.col("last_outcome").isin(*ask_again))
     pending = materialize(requests.join(settled, "full_address", "left_anti"))
-    portions = math.ceil(pending.count() / addresses_per_commit)
-    for portion in range(portions):
-        in_portion = pending.where(F.pmod(F.xxhash64("full_address"), portions) == portion)
-        answers.merge(resolve_addresses(in_portion, resolver, policy, max_in_flight))
+    for portion in _portions(pending, addresses_per_commit):
+        answers.merge(resolve_addresses(portion, resolver, policy, max_in_flight))
     return answers.read()
 
 
+def _portions(pending: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Deal stored requests into folders of about `size`, so that each portion reads only its own."""
+    spark, portions = pending.sparkSession, math.ceil(pending.count() / size)
+    if portions < 2:
+        yield from [pending] * portions
+        return
+    folder = scratch_folder(spark, "requests")
+    dealt = pending.withColumn("portion", F.pmod(F.xxhash64("full_address"), portions))
+    dealt.repartition("portion").write.parquet(folder, partitionBy="portion")
+    for path in (f"{folder}/portion={portion}" for portion in range(portions)):
+        if files.exists(spark, path):
+            yield spark.read.schema(pending.schema).parquet(path)
+
+
 def with_answers(rows: DataFrame, answers: DataFrame) -> DataFrame:
     """Add the `latitude`, `longitude` and `outcome` of the stored answer to each row's `geocode_query`."""
     outcome = F.when(F.isnotnull("latitude"), "succeeded").otherwise(F.col("last_outcome"))
     query = F.col("full_address").alias("geocode_query")
     points = answers.select(query, "latitude", "longitude", outcome.alias("outcome"))
-    return lookup_join(rows, points, ["geocode_query"])
+    return rows.join(points, "geocode_query", "left")
 
 
 def service_geocoder(
@@ -70,13 +83,21 @@ def service_geocoder(
     return geocode
 
 
+def hosted_service_geocoder(
+    url: str, store: str, calls_per_second: float = CALLS_PER_SECOND, max_in_flight: int = MAX_IN_FLIGHT
+) -> Geocoder:
+    """A `service_geocoder` for a hosted service, with the key in GEOCODER_API_KEY. Its tasks share the rate limit."""
+    resolver = HostedGeocoder(url, key_from_environment(), seconds_between_calls=max_in_flight / calls_per_second)
+    return service_geocoder(store, resolver, max_in_flight=max_in_flight)
+
+
 def run_hosted_geocoding(
     spark: SparkSession,
     locations: str,
     url: str,
     output: str,
     sectors: Sequence[str] = GEOCODED_SECTORS,
-    calls_per_second: float = 40.0,
+    calls_per_second: float = CALLS_PER_SECOND,
     max_in_flight: int = MAX_IN_FLIGHT,
 ) -> JobResult:
     """Geocode stored locations through a hosted service, with the key in GEOCODER_API_KEY.
@@ -84,8 +105,7 @@ def run_hosted_geocoding(
     The tasks share `calls_per_second` between them. Answers are kept in `answers` under `output`, so a rerun
     pays only for addresses that are new or went unanswered.
     """
-    resolver = HostedGeocoder(url, key_from_environment(), seconds_between_calls=max_in_flight / calls_per_second)
-    geocoder = service_geocoder(f"{output}/answers", resolver, max_in_flight=max_in_flight)
+    geocoder = hosted_service_geocoder(url, f"{output}/answers", calls_per_second, max_in_flight)
     return publish_geocodes(spark, locations, geocoder, output, sectors)
 
 

@@ -61,7 +61,7 @@ def predicted_sectors(rows: DataFrame, model: DataFrame) -> DataFrame:
     if not sectors:
         unknown = {"predicted_sector": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         return rows.select(*kept).withColumns(unknown)
-    words = rows.select(*kept, F.explode(words_of("text")).alias("word"))
+    words = materialize(rows.select(*kept, words_of("text").alias("word"))).withColumn("word", F.explode("word"))
     totals = F.array(*map(F.sum, sectors)).alias("totals")
     scored = lookup_join(words, model, ["word"], "inner").groupBy(*kept).agg(totals)
     best = F.array_max("totals")

@@ -20,6 +20,7 @@ from siteledger.plans.register.cleaning import (
     cleaned_output,
     load_cleaned,
     read_and_clean,
+    read_cleaned,
     with_type_codes,
 )
 from siteledger.session import scratch_folder
@@ -50,18 +51,20 @@ def recency_key(tie: str = "source_row") -> Column:
 
 def location_records(cleaned: DataFrame, type_codes: DataFrame) -> DataFrame:
     """The cleaned records with a known code, in the sector and with the extra columns of a location."""
-    return (
-        with_type_codes(cleaned, type_codes, "location_sector", how="inner")
-        .withColumns(
-            {
-                SECTOR: F.col("location_sector"),
-                "postcode_cleaned": postcode_key("postcode_vest"),
-                "location_type": F.col("code_soort"),
-                "function_type": F.col("code_functie"),
-                "temporal_status": temporal_status("is_active"),
-            }
-        )
-        .drop("location_sector")
+    known = with_type_codes(cleaned, type_codes, "location_sector", how="inner")
+    return with_location_fields(known, F.col("location_sector")).drop("location_sector")
+
+
+def with_location_fields(cleaned: DataFrame, sector: Column) -> DataFrame:
+    """Put cleaned records in a `sector`, and add the further columns of `LOCATIONS`."""
+    return cleaned.withColumns(
+        {
+            SECTOR: sector,
+            "postcode_cleaned": postcode_key("postcode_vest"),
+            "location_type": F.col("code_soort"),
+            "function_type": F.col("code_functie"),
+            "temporal_status": temporal_status("is_active"),
+        }
     )
 
 
@@ -95,11 +98,6 @@ def location_output(spark: SparkSession, folder: str) -> SectorOutput:
     return SectorOutput(spark, folder, LOCATIONS)
 
 
-def read_locations(spark: SparkSession, folder: str, sectors: Sequence[str] = SECTORS) -> DataFrame:
-    """The stored locations. CSV has no empty text, so the empty postcodes are restored."""
-    return location_output(spark, folder).read(sectors).fillna("", ["postcode_vest", "postcode_cleaned"])
-
-
 def store_locations(
     spark: SparkSession, data_dir: str, sectors: Sequence[str] = SECTORS, as_of: date = AS_OF
 ) -> str:
@@ -134,8 +132,8 @@ def run_location_building(
     sectors: Sequence[str] = SECTORS,
     type_codes: str | None = None,
 ) -> JobResult:
-    """Reduce a stored cleaned register to one location table per sector."""
-    records = location_records(cleaned_output(spark, cleaned).read(), read_type_codes(spark, type_codes))
+    """Reduce a cleaned register, stored by this library or as plain CSV, to one location table per sector."""
+    records = location_records(read_cleaned(spark, cleaned), read_type_codes(spark, type_codes))
     return publish_locations(records, output, sectors)
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.defaults import AS_OF
@@ -11,10 +11,11 @@ from siteledger.plans.locations.building import (
     LOCATION_KEY,
     latest_per_location,
     load_location_records,
+    location_output,
     location_records,
     publish_locations,
-    read_locations,
 )
+from siteledger.plans.locations.stored import current_locations
 from siteledger.plans.register.cleaning import clean_records
 from siteledger.plans.register.updates import (
     VERSION,
@@ -22,29 +23,19 @@ from siteledger.plans.register.updates import (
     deciding_updates,
     open_register,
     pending_changes,
+    quarantine_updates,
     starting_versions,
+    stored_register,
 )
 from siteledger.session import materialize, materialize_sized, run_together, scratch_folder
 from siteledger.sources.keyed_table import DELETED, KeyedTable
 from siteledger.sources.outputs import SECTOR, JobResult
-from siteledger.sources.schemas import DATE, LONG, TEXT, schema_of, texts
 from siteledger.sources.tables import read_register, read_table_at, read_type_codes, table_path, write_table
+from siteledger.taxonomy import SECTORS
 
 # Among records with equal dates, untouched ones come first, then updated ones.
 _ORIGIN = ("source_row", "update_id")
 
-# `first_row` is the record that stood for the location before any update; null if the location came later.
-CURRENT_LOCATIONS = schema_of(
-    **texts(LOCATION_KEY),
-    source_row=LONG,
-    update_id=LONG,
-    **texts(["nr_administratie", "code_soort", "naam_volledig"]),
-    dt_in_bedrijf=DATE,
-    dt_uit_bedrijf=DATE,
-    temporal_status=TEXT,
-    first_row=LONG,
-)
-
 
 def _located(versions: DataFrame, type_codes: DataFrame, as_of: date) -> DataFrame:
     return location_records(clean_records(versions, type_codes, as_of, _ORIGIN), type_codes)
@@ -64,6 +55,41 @@ def changed_locations(versions: DataFrame, changes: DataFrame, type_codes: DataF
     return touched.join(chosen, list(LOCATION_KEY), "left").withColumn(DELETED, F.isnull("nr_administratie"))
 
 
+def start_location_store(records: DataFrame, store: str, type_codes: DataFrame, as_of: date = AS_OF) -> None:
+    """Store the raw register's versions and locations as they are before any update, unless `store` has them."""
+    versions, locations = open_register(records, store), current_locations(records.sparkSession, store)
+    if not locations.exists():
+        first = latest_per_location(_located(versions.read(), type_codes, as_of), _ORIGIN)
+        locations.replace(first.withColumn("first_row", F.col("source_row")))
+
+
+def merge_updates(updates: DataFrame, store: str, type_codes: DataFrame, as_of: date = AS_OF) -> KeyedTable:
+    """Merge updates into a store that has been started, list what is gone in `removed`, and return its locations."""
+    spark = updates.sparkSession
+    versions, locations = stored_register(spark, store).checked(), current_locations(spark, store).checked()
+    changes, _ = run_together(
+        spark, lambda: materialize_sized(pending_changes(versions, updates)), lambda: quarantine_updates(updates, store)
+    )
+    changed = changed_locations(versions.read(), changes, type_codes, as_of)
+    first_rows = locations.read_with_deleted().select(*LOCATION_KEY, "first_row")
+    locations.merge(changed.join(first_rows, list(LOCATION_KEY), "left"))
+    # The register comes last: until it has the changes, a rerun finds them pending and repeats the above.
+    removed = locations.read_with_deleted().where(location_change() == "removed")
+    run_together(
+        spark,
+        lambda: versions.merge(changes),
+        lambda: write_table(removed.select(*LOCATION_KEY, "first_row"), f"{store}/removed"),
+    )
+    return locations
+
+
+def location_change() -> Column:
+    """How a stored location, read with `deleted`, compares with the first state: kept, added, replaced or removed."""
+    is_new, is_same = F.isnull("first_row"), F.col("first_row") == F.col("source_row")
+    present = F.when(is_new, "added").when(is_same, "kept").otherwise("replaced")
+    return F.when(~F.col(DELETED), present).when(~is_new, "removed")
+
+
 def run_location_refresh(
     spark: SparkSession,
     register: str,
@@ -77,32 +103,13 @@ def run_location_refresh(
     The raw `register` is only read when the store is new. `location_change` and the list in `removed` compare
     with that first state. After a stop, run again with the same updates.
     """
-    codes, arrived = read_type_codes(spark, type_codes), read_table_at(spark, updates, "register_updates")
-    versions = open_register(read_register(spark, register), arrived, store)
-    locations = KeyedTable(spark, f"{store}/locations", CURRENT_LOCATIONS, LOCATION_KEY)
-
-    def store_first_state() -> None:
-        if not locations.exists():
-            first = latest_per_location(_located(versions.read(), codes, as_of), _ORIGIN)
-            locations.replace(first.withColumn("first_row", F.col("source_row")))
-
-    def find_changes() -> tuple[DataFrame, DataFrame]:
-        pending = materialize_sized(pending_changes(versions, arrived))
-        return pending, changed_locations(versions.read(), pending, codes, as_of)
-
-    _, (changes, changed) = run_together(spark, store_first_state, find_changes)
-    first_rows = locations.read_with_deleted().select(*LOCATION_KEY, "first_row")
-    locations.merge(changed.join(first_rows, list(LOCATION_KEY), "left"))
-    # The register comes last: until it has the changes, a rerun finds them pending and repeats the above.
-    removed = locations.read_with_deleted().where(F.col(DELETED) & F.isnotnull("first_row"))
-    run_together(
-        spark,
-        lambda: versions.merge(changes),
-        lambda: write_table(removed.select(*LOCATION_KEY, "first_row"), f"{store}/removed"),
-    )
-
-    change = F.when(F.isnull("first_row"), "added").when(F.col("first_row") == F.col("source_row"), "kept")
-    return locations.read().withColumn("location_change", change.otherwise("replaced")).drop("first_row")
+    codes = read_type_codes(spark, type_codes)
+    if not current_locations(spark, store).exists():
+        start_location_store(read_register(spark, register), store, codes, as_of)
+    locations = merge_updates(read_table_at(spark, updates, "register_updates"), store, codes, as_of)
+    details = ["nr_administratie", "code_soort", "naam_volledig", "dt_in_bedrijf", "dt_uit_bedrijf", "temporal_status"]
+    present = locations.read_with_deleted().where(~F.col(DELETED))
+    return present.select(*LOCATION_KEY, *_ORIGIN, *details, location_change().alias("location_change"))
 
 
 def updated_records(records: DataFrame, updates: DataFrame) -> DataFrame:
@@ -149,4 +156,4 @@ def rebuild_one_sector(
     publish_locations(load_location_records(spark, data_dir, as_of), output).complete_rows()
     run_sector_rebuild(spark, register, updates, output, sector, as_of, type_codes).complete_rows()
     details = ["nr_administratie", "code_soort", "dt_in_bedrijf", "dt_uit_bedrijf", "temporal_status"]
-    return read_locations(spark, output).select(*LOCATION_KEY, *details)
+    return location_output(spark, output).read(SECTORS).select(*LOCATION_KEY, *details)

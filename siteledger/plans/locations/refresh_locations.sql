@@ -1,22 +1,5 @@
--- uses: record_versions, updated_versions
-WITH chosen AS (
-    SELECT DISTINCT ON (is_updated, location_sector, full_address, lower(postcode))
-        is_updated, location_sector AS education_sector, full_address, lower(postcode) AS postcode_cleaned,
-        source_row, update_id, nr_administratie, code_soort, naam_volledig,
-        opened_on AS dt_in_bedrijf, closed_on AS dt_uit_bedrijf,
-        if(is_active, 'Active', 'Historical') AS temporal_status
-    FROM (
-        SELECT false AS is_updated, * FROM record_versions
-        UNION ALL BY NAME SELECT true AS is_updated, * FROM updated_versions
-    )
-    WHERE code_role IS NOT NULL
-    ORDER BY opened_on DESC NULLS LAST, closed_on NULLS LAST, source_row NULLS LAST, update_id
-)
-SELECT latest.* EXCLUDE (is_updated),
-    CASE
-        WHEN earlier.source_row IS NULL THEN 'added'
-        WHEN earlier.source_row = latest.source_row THEN 'kept'
-        ELSE 'replaced'
-    END AS location_change
-FROM (FROM chosen WHERE is_updated) AS latest
-LEFT JOIN (FROM chosen WHERE NOT is_updated) AS earlier USING (education_sector, full_address, postcode_cleaned)
+-- uses: refreshed_records
+SELECT education_sector, full_address, postcode_cleaned, source_row, update_id, nr_administratie, code_soort,
+    naam_volledig, opened_on AS dt_in_bedrijf, closed_on AS dt_uit_bedrijf,
+    if(is_active, 'Active', 'Historical') AS temporal_status, location_change
+FROM refreshed_records

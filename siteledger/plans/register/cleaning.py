@@ -13,9 +13,10 @@ from siteledger.functions.dates import parse_date
 from siteledger.functions.lifecycle import is_active
 from siteledger.functions.text import is_blank, or_empty
 from siteledger.operators.columns import with_computed_once
-from siteledger.operators.skew import lookup_join, spread_over_cores
+from siteledger.operators.skew import spread_over_cores
 from siteledger.session import scratch_folder
 from siteledger.sources.csv_files import read_csv, write_csv
+from siteledger.sources.extracts import is_csv, read_stage_file
 from siteledger.sources.outputs import JobResult, Output, count_lines
 from siteledger.sources.schemas import ADDRESS_PARTS, BOOLEAN, DATE, LONG, TEXT, schema_of
 from siteledger.sources.tables import read_register, read_table, read_type_codes, table_path
@@ -40,6 +41,12 @@ CLEAN_FIELDS = {
 }
 CLEAN_REGISTER = schema_of(source_row=LONG, **CLEAN_FIELDS)
 
+# What a map shows of a record. A cleaned or location file from another program must have these.
+MAPPED_FIELDS = (
+    *("nr_administratie", "code_functie", "code_soort", "naam_volledig", "full_address", "postcode_vest"),
+    *("naam_plaats_vest", "provincie_vest", "dt_in_bedrijf", "dt_uit_bedrijf"),
+)
+
 KEY_FIELDS = ("nr_administratie", "code_soort", "postcode_vest")
 
 # A place is an address regardless of case, punctuation and abbreviation.
@@ -48,7 +55,7 @@ PLACE = ("standard_address", "postcode")
 
 def with_type_codes(records: DataFrame, type_codes: DataFrame, *columns: str, how: str = "left") -> DataFrame:
     """Add `columns` of the code table. Codes compare exactly; an inner join keeps only the known ones."""
-    return lookup_join(records, type_codes.select("code_soort", *columns), ["code_soort"], how)
+    return records.join(type_codes.select("code_soort", *columns), "code_soort", how)
 
 
 def with_clean_fields(records: DataFrame) -> DataFrame:
@@ -108,6 +115,14 @@ def cleaned_output(spark: SparkSession, folder: str) -> Output:
     return Output(spark, folder, CLEAN_REGISTER)
 
 
+def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
+    """The output of `run_register_cleaning`, or a cleaned CSV file of another program, whose bad dates become null."""
+    if is_csv(spark, path):
+        needed = (*MAPPED_FIELDS, "is_active")
+        return read_stage_file(spark, path, CLEAN_FIELDS, needed, lenient=("dt_in_bedrijf", "dt_uit_bedrijf"))
+    return cleaned_output(spark, path).read()
+
+
 def run_register_cleaning(
     spark: SparkSession, register: str, output: str, as_of: date = AS_OF, type_codes: str | None = None
 ) -> JobResult:

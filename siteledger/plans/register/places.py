@@ -7,6 +7,7 @@ from siteledger.functions.addresses import clean_postcode
 from siteledger.functions.text import is_blank
 from siteledger.operators.picks import first_per_key
 from siteledger.operators.skew import lookup_join
+from siteledger.session import materialize_sized
 from siteledger.sources.tables import read_table
 
 FILLED_FIELDS = {"town": "naam_plaats_vest", "province": "provincie_vest"}
@@ -17,11 +18,8 @@ def filled_places(records: DataFrame) -> DataFrame:
 
     All records with the postcode vote, and a tie goes to the first value in code point order.
     """
-    places = records.select(
-        "source_row",
-        clean_postcode("postcode_vest").alias("postcode"),
-        *(F.when(~is_blank(column), F.col(column)).alias(field) for field, column in FILLED_FIELDS.items()),
-    )
+    known = (F.when(~is_blank(column), F.col(column)).alias(field) for field, column in FILLED_FIELDS.items())
+    places = materialize_sized(records.select("source_row", clean_postcode("postcode_vest").alias("postcode"), *known))
     votes = (
         places.groupBy("postcode", *FILLED_FIELDS)
         .count()

@@ -12,7 +12,7 @@ from siteledger.operators.columns import with_computed_once
 from siteledger.operators.picks import first_per_key
 from siteledger.session import run_together, scratch_folder
 from siteledger.sources.keyed_table import DELETED, KeyedTable
-from siteledger.sources.schemas import DATE, LONG, REGISTER_FIELDS, TABLES, TEXT, TIMESTAMP, schema_of, texts
+from siteledger.sources.schemas import DATE, LONG, REGISTER_FIELDS, TEXT, TIMESTAMP, schema_of, texts
 from siteledger.sources.tables import read_register, read_table_at, table_path, write_table
 
 # One version of one institution or branch.
@@ -83,21 +83,26 @@ def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:
     return [updates.where((received >= start) & (received < end)) for start, end in zip(borders, borders[1:])]
 
 
-def open_register(records: DataFrame, updates: DataFrame, store: str) -> KeyedTable:
-    """The register in `store`, made from `records` on first use. Rows without a version are quarantined."""
-    spark = records.sparkSession
-    register = KeyedTable(spark, f"{store}/register", STORED_REGISTER, VERSION)
-    set_aside = KeyedTable(spark, f"{store}/quarantine/updates", TABLES["register_updates"], ["update_id"])
+def stored_register(spark: SparkSession, store: str) -> KeyedTable:
+    """The register's versions in `store`."""
+    return KeyedTable(spark, f"{store}/register", STORED_REGISTER, VERSION)
 
-    def create() -> None:
-        if not register.exists():
-            write_table(_without_version(records), f"{store}/quarantine/records")
-            register.replace(starting_versions(records))
 
-    run_together(spark, create, lambda: set_aside.merge(_without_version(updates).distinct()))
+def open_register(records: DataFrame, store: str) -> KeyedTable:
+    """The register in `store`, made from `records` on first use. Records without a version are quarantined."""
+    register = stored_register(records.sparkSession, store)
+    if not register.exists():
+        write_table(_without_version(records), f"{store}/quarantine/records")
+        register.replace(starting_versions(records))
     return register
 
 
+def quarantine_updates(updates: DataFrame, store: str) -> None:
+    """Set aside the updates that name no version."""
+    set_aside = KeyedTable(updates.sparkSession, f"{store}/quarantine/updates", updates.schema, ["update_id"])
+    set_aside.merge(_without_version(updates).distinct())
+
+
 def run_register_upsert(
     spark: SparkSession, register: str, updates: str, store: str, batches: int = 3
 ) -> DataFrame:
@@ -105,8 +110,8 @@ def run_register_upsert(
 
     The raw `register` is only read when the store is new. Running again with the same updates changes nothing.
     """
-    arrived = read_table_at(spark, updates, "register_updates")
-    table = open_register(read_register(spark, register), arrived, store)
+    records, arrived = read_register(spark, register), read_table_at(spark, updates, "register_updates")
+    table, _ = run_together(spark, lambda: open_register(records, store), lambda: quarantine_updates(arrived, store))
     for batch in arrival_batches(arrived, batches):
         table.merge(pending_changes(table, batch))
     return table.read().drop("issued_at")

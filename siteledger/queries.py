@@ -1,7 +1,8 @@
 """Every query by name. A query takes a session and a data folder, and returns a DataFrame."""
 
 from siteledger.plans.export import end_to_end, gis
-from siteledger.plans.geocoding import gazetteer, quality, service, top_up
+from siteledger.plans.export import refresh as map_refresh
+from siteledger.plans.geocoding import estimates, gazetteer, quality, service, top_up
 from siteledger.plans.history import occupancy, snapshots, versions
 from siteledger.plans.learning import address_match, closures, sectors
 from siteledger.plans.linkage import institutions, spellings, successions
@@ -26,11 +27,13 @@ QUERIES = {
         building.location_recency_order,
         gazetteer.geocode_locations,
         gazetteer.geocode_outcomes,
+        estimates.estimate_missing_coordinates,
         gis.export_gis,
         gis.export_own_geocodes,
         audit.audit_register,
         audit.institution_location_counts,
         end_to_end.register_to_gis,
+        map_refresh.refresh_gis,
         service.geocode_with_retries,
         loading.check_csv_deliveries,
         validation.validate_register,

@@ -5,7 +5,7 @@
     report/   the summary figures of the last run, as CSV
 
 Outputs that are kept per sector have `table/sector=<name>/` and `csv/<name>/`, and one sector can be
-replaced without touching the files of the others.
+replaced without touching the files of the others. A sector counts once `table/_<name>` lists its columns.
 """
 
 import logging
@@ -24,8 +24,9 @@ from siteledger.operators.tallies import value_counts
 from siteledger.session import run_together
 from siteledger.sources import files
 from siteledger.sources.csv_files import read_csv, write_csv
-from siteledger.sources.schemas import TEXT, MissingColumnsError, schema_of
+from siteledger.sources.schemas import TEXT, InputError, UnknownLayoutError, require_columns, schema_of
 from siteledger.sources.tables import empty_table, write_table
+from siteledger.taxonomy import SECTORS
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +35,7 @@ SECTOR = "education_sector"
 _FIGURE = DecimalType(20, 1)
 REPORT = schema_of(education_sector=TEXT, measure=TEXT, item=TEXT, figure=_FIGURE)
 
-_JOB_ERRORS = (PySparkException, Py4JJavaError, MissingColumnsError)
+_JOB_ERRORS = (PySparkException, Py4JJavaError, InputError)
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,9 @@ class Output:
         """The stored rows. A folder that was handed over with only its CSV files is read from those."""
         finished = files.finished_folders(self.spark, self.folder)
         if "table" in finished:
-            return self.spark.read.schema(self.schema).parquet(f"{self.folder}/table")
+            table = self.spark.read.parquet(f"{self.folder}/table")
+            require_columns(table, self.schema.names, self.folder)
+            return table.select(*self.schema.names)
         if "csv" in finished and not files.exists(self.spark, f"{self.folder}/table"):
             return read_csv(self.spark, f"{self.folder}/csv", self.schema)
         raise FileNotFoundError(f"{self.folder} holds no finished output")
@@ -130,12 +133,19 @@ class SectorOutput:
         """Where a sector's CSV files are."""
         return f"{self.folder}/csv/{sector}"
 
+    def stored_sectors(self) -> list[str]:
+        """The sectors that were stored to the end with these columns, or else those that have CSV files."""
+        if not files.exists(self.spark, f"{self.folder}/table"):
+            return [sector for sector in SECTORS if files.any_match(self.spark, f"{self.csv_path(sector)}/*.csv")]
+        listed = {sector: files.read_text(self.spark, self._receipt_path(sector)) or "" for sector in SECTORS}
+        return [sector for sector, columns in listed.items() if set(self.schema.names) <= set(columns.split())]
+
     def read(self, sectors: Sequence[str]) -> DataFrame:
-        """The stored rows of those `sectors` that exist, from the CSV files if the folder has no table."""
-        if not files.exists(self.spark, self.folder):
-            raise FileNotFoundError(f"{self.folder} does not exist")
+        """The rows of those `sectors` that are stored, from the CSV files if the folder has no table."""
+        if not (stored := self.stored_sectors()):
+            raise UnknownLayoutError(f"{self.folder} holds no finished table of {', '.join(self.schema.names)}")
         has_table = files.exists(self.spark, f"{self.folder}/table")
-        paths = map(self.table_path if has_table else self.csv_path, sectors)
+        paths = map(self.table_path if has_table else self.csv_path, filter(stored.__contains__, sectors))
         paths = [path for path in paths if files.exists(self.spark, path)]
         if not paths:
             return empty_table(self.spark, self.schema)
@@ -156,6 +166,7 @@ class SectorOutput:
         for sector, count in counted.get.items():
             if not count and files.exists(self.spark, self.table_path(sector)):
                 write_table(empty_table(self.spark, self.schema), self.table_path(sector))
+            files.write_text(self.spark, self._receipt_path(sector), " ".join(self.schema.names))
         return counted.get
 
     def publish(
@@ -192,11 +203,16 @@ class SectorOutput:
             log.error("Sector %s failed for %s: %s", sector, self.folder, error)
         return JobResult(stored, lines, failures)
 
+    def _receipt_path(self, sector: str) -> str:
+        return f"{self.folder}/table/_{sector}"
+
     def _store_what_builds(
         self, sectors: Sequence[str], build: Callable[[Sequence[str]], DataFrame]
     ) -> tuple[dict[str, int], dict[str, str]]:
         try:
-            return self.store(build(sectors), sectors), {}
+            return self.store(build(sectors), sectors) if sectors else {}, {}
+        except UnknownLayoutError:
+            raise
         except _JOB_ERRORS as error:
             if len(sectors) == 1:
                 return {}, {sectors[0]: str(error)}

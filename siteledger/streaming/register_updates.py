@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.defaults import AS_OF
+from siteledger.operators.skew import lookup_join
 from siteledger.plans.geocoding.gazetteer import (
     address_points,
     in_geocoded_sectors,
@@ -107,7 +108,7 @@ def run_update_geocoding_stream(
     table = AppendTable(spark, f"{output}/geocodes", GEOCODED_UPDATES)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.append(with_gazetteer_point(materialize(batch), points), batch_id, SECTOR)
+        table.append(with_gazetteer_point(materialize(batch), points, lookup_join), batch_id, SECTOR)
 
     run_stream(new, store, output, pace)
     return table.read()

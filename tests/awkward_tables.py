@@ -117,7 +117,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return rows + dice.choices(rows, k=len(rows) // 5)
 
     sectors = ["secondary", "secondary", "vocational", "higher", "primary", "Higher"]
-    return {
+    tables = {
         "register_records": with_repeats([record() for _ in range(1200)]),
         "register_updates": with_repeats([update(number) for number in range(400)]),
         "program_records": with_repeats([program() for _ in range(200)]),
@@ -141,3 +141,6 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for _ in range(300)
         ],
     }
+    for address_point in tables["gazetteer"]:
+        address_point["city"] = pick(TOWNS)
+    return tables

@@ -21,6 +21,7 @@ from siteledger.plans.sql import sql_of
 from siteledger.sources.outputs import JobResult
 from siteledger.sources.schemas import TABLES
 from siteledger.taxonomy import TYPE_CODE_COLUMNS, TYPE_CODES
+from tests.awkward_tables import FIRST_MOMENT
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -28,7 +29,9 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 def supplied(scale: str) -> str:
     """A data folder under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return os.path.join(folder, scale)
 
 
 def record(**fields) -> dict:
@@ -50,6 +53,11 @@ def record(**fields) -> dict:
     }
 
 
+def update(kind: str = "upsert", **fields) -> dict:
+    """An update that carries a `record`."""
+    return {"issued_at": FIRST_MOMENT, "received_at": FIRST_MOMENT, "change_kind": kind, **record(**fields)}
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of an input table as its files hold them. Absent fields are null, and the id counts from 1."""
     schema = pa.schema(map(_without_zone, to_arrow_schema(TABLES[name])))

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 
 from siteledger.plans.geocoding.gazetteer import gazetteer_geocoder, in_geocoded_sectors
 from siteledger.plans.geocoding.top_up import open_geocode_store, top_up
-from siteledger.plans.locations.building import load_location_records, load_locations, publish_locations, read_locations
+from siteledger.plans.locations.building import load_location_records, load_locations, publish_locations
 from siteledger.plans.locations.refresh import run_location_refresh, run_sector_rebuild
+from siteledger.plans.locations.stored import open_locations
 from siteledger.plans.register.updates import run_register_upsert
 from siteledger.sources import keyed_table
 from siteledger.sources.keyed_table import KeyedTable
 from siteledger.sources.schemas import LONG, TEXT, schema_of
 from siteledger.sources.tables import read_table, table_path
-from tests.awkward_tables import FIRST_MOMENT
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -26,14 +26,11 @@ from tests.support import (
     record,
     rows_of,
     tuples,
+    update,
     write_tables,
 )
 
 
-def update(kind: str = "upsert", **fields) -> dict:
-    return {"issued_at": FIRST_MOMENT, "received_at": FIRST_MOMENT, "change_kind": kind, **record(**fields)}
-
-
 @pytest.fixture
 def table(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path), schema_of(key=LONG, value=TEXT), ["key"])
@@ -50,7 +47,7 @@ def halves(awkward, tmp_path) -> list[str]:
 
 
 def test_merges_insert_replace_and_delete_across_snapshots(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MERGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(keyed_table, "MERGES_PER_REVIEW", 2)
     assert not table.exists() and tuples(table.read()) == []
     table.merge(frame_of(spark, key=[1, 2, 3], value=list("abc")))
     before = table.read()
@@ -63,6 +60,14 @@ def test_merges_insert_replace_and_delete_across_snapshots(spark, table, tmp_pat
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
 
+def test_small_merges_do_not_rewrite_a_large_table(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGES_PER_REVIEW", 2)
+    table.replace(frame_of(spark, key=range(20_000), value=list(map(str, range(20_000)))))
+    for key in range(4):
+        table.merge(frame_of(spark, key=[key], value=["changed"]))
+    assert len(list(tmp_path.glob("*-snapshot"))) == 1
+
+
 def test_a_half_written_merge_does_not_count(spark, table, tmp_path):
     table.replace(frame_of(spark, key=[1], value=["a"]))
     (tmp_path / "0000000002-changes").mkdir()
@@ -135,7 +140,8 @@ def test_a_rebuilt_sector_may_become_empty_and_the_others_keep_their_files(spark
 
     paths = [table_path(folder, name) for name in ("register_records", "register_updates")]
     run_sector_rebuild(spark, *paths, str(output), "higher")
-    assert tuples(read_locations(spark, str(output)), "nr_administratie", "full_address") == [("A1", "Kerkstraat 1 ")]
+    locations = open_locations(spark, str(output)).read(["secondary", "higher"])
+    assert tuples(locations, "nr_administratie", "full_address") == [("A1", "Kerkstraat 1 ")]
     assert csv_rows(output / "csv/higher") == []
     assert secondary.items() <= files_under(output).items()
 
@@ -160,6 +166,6 @@ def test_a_second_top_up_asks_only_for_what_is_still_missing(spark, tmp_path):
     for _ in range(2):
         store = open_geocode_store(read_table(spark, folder, "stored_geocodes"), f"{tmp_path}/store")
         top_up(store, in_geocoded_sectors(load_locations(spark, folder)), geocoder)
-        _, latitudes = zip(*tuples(store.read(), "full_address", "latitude"))
-        assert latitudes == (51.0, 52.0, 52.0, None)
+        _, latitudes, origins = zip(*tuples(store.read(), "full_address", "latitude", "origin"))
+        assert (latitudes, origins) == ((51.0, 52.0, 52.0, None), ("stored", "retried", "new", "new"))
     assert asked == ["234", "4"]
