@@ -1,6 +1,7 @@
 """Divide points into compact regions by k-means, for several groups in the same passes over the data."""
 
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ SEEDING_CELLS = 24
 
 # Centres are settled once moving them to their regions' means would gain less than this share.
 SETTLED_GAIN = 0.002
+MOST_PASSES = 200
 
 _POINT = list(KM_PER_DEGREE)
 
@@ -41,7 +43,11 @@ def with_region(points: DataFrame, group: str, groups: Sequence[str], regions: i
     centres = {name: _first_centres(own, regions) for name, own in cells.items()}
 
     unsettled = dict(centres)
-    while unsettled:
+    for passes in count():
+        if not unsettled:
+            break
+        if passes == MOST_PASSES:
+            raise RuntimeError(f"The regions of {', '.join(unsettled)} did not settle in {MOST_PASSES} passes.")
         summaries = _by_group(_summarize(_assign(weighted, group, unsettled), group), group)
         unsettled = {name: better for name, own in summaries.items() if (better := _improve(own, wanted[name]))}
         centres |= unsettled

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.operators.components import with_component
-from siteledger.operators.skew import lookup_join
-from siteledger.session import materialize, scratch_folder
+from siteledger.operators.ordering import running_total
+from siteledger.operators.skew import join_back, lookup_join
+from siteledger.session import materialize_sized, scratch_folder
 from siteledger.sources.keyed_table import DELETED, KeyedTable
 from siteledger.sources.schemas import LONG, TEXT, TIMESTAMP, schema_of
 from siteledger.sources.tables import table_path
@@ -19,9 +19,10 @@ OUTAGE_GAP_SECONDS = 300
 OUTAGES = schema_of(first_call=TIMESTAMP, last_call=TIMESTAMP, calls=LONG, addresses=LONG)
 
 # Refused calls per address and slot of time. A slot is as long as the gap, so it lies within one outage.
-REFUSALS = schema_of(slot=LONG, full_address=TEXT, first_call=TIMESTAMP, last_call=TIMESTAMP, calls=LONG)
+REFUSALS = schema_of(slot=LONG, full_address=TEXT, first_call=TIMESTAMP, last_call=TIMESTAMP, calls=LONG, day=LONG)
 
 _GAP_MICROS = OUTAGE_GAP_SECONDS * 1_000_000
+_SLOTS_PER_DAY = 86_400 // OUTAGE_GAP_SECONDS
 
 
 def hourly_health(calls: DataFrame) -> DataFrame:
@@ -49,33 +50,44 @@ def _extent() -> list[Column]:
     return [F.min("first_call").alias("first_call"), F.max("last_call").alias("last_call")]
 
 
+def _day(slot: Column) -> Column:
+    return F.floor(slot / _SLOTS_PER_DAY).alias("day")
+
+
 def outages_of(refusals: DataFrame) -> DataFrame:
-    """Merge `REFUSALS` into `OUTAGES`. Only the slot directly before another can be close enough to join it."""
-    slots = refusals.groupBy("slot").agg(*_extent())
+    """Merge stored `REFUSALS` into `OUTAGES`. Only the slot directly before another can be close enough to join it."""
+    slots = materialize_sized(refusals.groupBy("slot").agg(*_extent(), F.count("*").alias("rows")))
     before = slots.select((F.col("slot") + 1).alias("slot"), F.col("last_call").alias("call_before"))
-    continues = F.unix_micros("first_call") - F.unix_micros("call_before") <= _GAP_MICROS
-    links = slots.join(before, "slot").where(continues).select("slot", F.col("slot") - 1)
+    starts_outage = F.when(F.unix_micros("first_call") - F.unix_micros("call_before") <= _GAP_MICROS, 0).otherwise(1)
+    numbered = running_total(slots.join(before, "slot", "left"), [], ["slot"], starts_outage, "outage")
     return (
-        with_component(refusals, "slot", links)
-        .groupBy("component")
+        join_back(refusals, materialize_sized(numbered.select("slot", "rows", "outage")), ["slot"], "rows")
+        .groupBy("outage")
         .agg(*_extent(), F.sum("calls").alias("calls"), F.count_distinct("full_address").alias("addresses"))
-        .drop("component")
+        .drop("outage")
     )
 
 
-def changed_outages(outages: DataFrame, refusals: DataFrame, new: DataFrame) -> DataFrame:
+def changed_outages(outages: DataFrame, refusals: AppendTable, new: DataFrame) -> DataFrame:
     """The upserts and deletes that bring `outages` up to date with `refusals`, of which `new` just came in.
 
-    Only the outages in or next to a new slot are worked out again. One that a late call extends backwards,
-    or joins to an earlier one, loses its row.
+    Only the outages in or next to a new slot are worked out again, from the refusals of their own days. One that a
+    late call extends backwards, or joins to an earlier one, loses its row.
     """
     slot = F.col("slot")
+    earliest, latest = new.agg(F.zeroifnull(F.min(slot)), F.zeroifnull(F.max(slot))).first()
+    start, end = (F.timestamp_seconds(F.lit(each * OUTAGE_GAP_SECONDS)) for each in (earliest - 1, latest + 2))
+    outages = outages.where((F.col("last_call") >= start) & (F.col("first_call") < end))
+
     nearby = new.select(F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
     covered = outages.select("first_call", F.explode(F.sequence(_slot("first_call"), _slot("last_call"))).alias("slot"))
     touched = covered.join(nearby, "slot", "left_semi").select("first_call").distinct()
-    affected = covered.join(touched, "first_call", "left_semi").select("slot").union(new.select("slot")).distinct()
-    current = outages_of(materialize(lookup_join(refusals, affected, ["slot"], "left_semi", ["full_address"])))
-    return current.join(touched, "first_call", "full").withColumn(DELETED, F.isnull("calls"))
+    affected = covered.join(touched, "first_call", "left_semi").select("slot").union(new.select("slot"))
+    affected = materialize_sized(affected.distinct())
+
+    days = ",".join(str(row.day) for row in affected.select(_day(slot)).distinct().collect())
+    revised = lookup_join(refusals.read(f"day={{{days}}}"), affected, ["slot"], "left_semi", ["full_address"])
+    return outages_of(revised).join(touched, "first_call", "full").withColumn(DELETED, F.isnull("calls"))
 
 
 def run_health_stream(spark: SparkSession, calls: str, output: str, pace: Pace = Pace()) -> DataFrame:
@@ -99,8 +111,8 @@ def run_outage_stream(spark: SparkSession, calls: str, output: str, pace: Pace =
         new = batch.groupBy(_slot("called_at").alias("slot"), "full_address").agg(
             F.min("called_at").alias("first_call"), F.max("called_at").alias("last_call"), F.count("*").alias("calls")
         )
-        stored = refusals.append(new, batch_id)
-        outages.merge(changed_outages(outages.read(), refusals.read(), stored))
+        stored = refusals.append(new.select("*", _day(F.col("slot"))), batch_id, "day")
+        outages.merge(changed_outages(outages.read(), refusals, stored))
 
     refused = read_stream(spark, calls, "geocoder_calls", pace).where(F.col("outcome") == "quota")
     run_stream(refused.select("call_id", "called_at", "full_address").dropDuplicates(["call_id"]), store, output, pace)

@@ -4,10 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from siteledger.queries import QUERIES
 from siteledger.session import CHECKPOINT_SETTING, shared_folder
-from tests.support import plan_of, supplied, write_tables
+from tests.support import plan_of, rows_of, supplied, write_tables
 
 # The reports that have rows even when there is nothing to count.
 ROWS_WITHOUT_DATA = {
@@ -35,6 +36,24 @@ def test_a_report_on_locations_reads_only_its_columns_and_shuffles_the_records_o
     assert plan.count("hashpartitioning(postcode_cleaned") == 1
 
 
+@pytest.mark.parametrize("name", ["geocode_outcomes", "match_exact", "facility_density_grid", "fill_missing_places"])
+def test_the_register_is_scanned_once_when_no_lookup_fits_a_broadcast(spark, awkward, as_on_a_cluster, monkeypatch, name):
+    scanned, read = spark.sparkContext.accumulator(0), DataFrameReader.parquet
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    def counting_read(reader, *paths):
+        rows = read(reader, *paths)
+        return rows.mapInArrow(count_rows, rows.schema) if "register_records" in paths[0] else rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting_read)
+    QUERIES[name](spark, awkward).collect()
+    assert scanned.value == len(rows_of(awkward, "register_records"))
+
+
 def fake_session(master: str, named: str | None):
     context = SimpleNamespace(master=master, folder=None)
     context.getCheckpointDir = lambda: context.folder
@@ -47,3 +66,10 @@ def test_a_cluster_must_name_its_shared_folder():
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
             shared_folder(fake_session(master, None))
+
+
+def test_only_a_single_machine_may_share_its_temporary_folder():
+    assert shared_folder(fake_session("local-cluster[2,1,1024]", "file:///tmp/scratch"))
+    assert shared_folder(fake_session("yarn", "file:///mnt/shared"))
+    with pytest.raises(RuntimeError, match="each machine"):
+        shared_folder(fake_session("yarn", "file:/tmp/scratch"))

@@ -2,6 +2,7 @@
 
 import random
 from contextlib import contextmanager
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -62,9 +63,28 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, awkward, tmp_path, mo
     assert_same_rows(deliver_and_run(2), duckdb_result(awkward, name))
 
 
-def test_hours_are_utc_in_any_session_and_state_may_live_on_disk(spark, awkward):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata", **STREAM_SETTINGS}):
+def test_a_batch_of_refusals_reads_only_the_days_that_it_touches(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+
+    def deliver_and_run(first_id: int, *moments: datetime, outcome: str = "quota"):
+        calls = [{"call_id": number, "called_at": at, "outcome": outcome} for number, at in enumerate(moments, first_id)]
+        pq.write_table(arrow_table("geocoder_calls", calls), tmp_path / f"inbox/{first_id}.parquet")
+        return geocoder_calls.run_outage_stream(spark, f"{tmp_path}/inbox", f"{tmp_path}/out")
+
+    long_ago, before_midnight, after_midnight = datetime(2024, 1, 1), datetime(2025, 1, 1, 23, 58), datetime(2025, 1, 2)
+    deliver_and_run(10, long_ago, before_midnight)
+    # Deliberately corrupted, so that reading the first day would fail.
+    for file in min(tmp_path.glob("out/refusals/*/day=*")).glob("*.parquet"):
+        file.write_bytes(b"corrupt")
+    deliver_and_run(20, after_midnight)
+    outages = deliver_and_run(30, long_ago, outcome="ok")
+    assert tuples(outages) == [(long_ago, long_ago, 1, 0), (before_midnight, after_midnight, 2, 0)]
+
+
+def test_hours_are_utc_in_any_session_and_state_lives_on_disk(spark, awkward):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
         hours = geocoder_calls.stream_geocoder_health(spark, awkward).toArrow()
+    assert all(spark.conf.get(name) == value for name, value in STREAM_SETTINGS.items())
     assert_same_rows(hours, duckdb_result(awkward, "stream_geocoder_health"))
 
 
