@@ -116,11 +116,14 @@ def drop_low_quality(documents: DataFrame, model: QualityModel | None = None, th
 def hashed_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The ascending numbers of a text's features, and the square roots of their frequencies; none if it has no words.
 
-    The features are the words in lower case, their shapes, roughly how often each pair of words occurs, and a constant.
+    The features are the words in lower case, their shapes, a constant, and for each pair of words that it is unique, or
+    else each power of two that its count reaches. So what is learned about some repetition also holds for more.
     """
     words = word_hashes(text.lower())
     times = np.diff(run_offsets(np.sort(sequence_hashes(words, _PAIR_WEIGHTS))))
-    repetitions = np.repeat(np.frexp(times)[1], times).astype(np.uint64)
+    pairs_by_power = np.bincount(np.frexp(times)[1], times).astype(np.int64)
+    pairs_by_power[2:] = np.cumsum(pairs_by_power[:1:-1])[::-1]
+    repetitions = np.repeat(np.arange(len(pairs_by_power), dtype=np.uint64), pairs_by_power)
     constant = np.ones(len(words) and len(words) + UNSEEN_WORDS, np.uint64)
     families = zip((words, word_hashes(word_shapes(text)), repetitions, constant), _FAMILY_SALTS)
     hashes = np.concatenate([family * salt for family, salt in families])
