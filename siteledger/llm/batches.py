@@ -10,20 +10,18 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.functions import ColumnOrName, as_column
+from siteledger.session import set_defaults
 
 # The text that a worker handles at a time. A single longer text is still handled whole.
 BATCH_BYTES = 2**23
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 Source = TypeVar("Source")
 Built = TypeVar("Built")
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Have Spark send at most `BATCH_BYTES` to a worker at a time, unless the session sets its own limit."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES})
 
 
 def whole_text(text: ColumnOrName) -> Column:

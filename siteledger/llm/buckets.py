@@ -12,10 +12,15 @@ Exact copies become one node, so a group of them costs no more than one row. The
 and a node travels once to each of its distinct leaders, not once per band. A leader's members are cut into blocks
 of bounded size, and each pair of blocks is a tile for some task. A pair of nodes is compared in exactly one tile:
 under the leader of the first band in which they agree. Tiles return link counts and a spanning forest, never pairs.
+
+Tiles bound each task, but the pairs of a crowd of near copies still grow with its square. So a crowd is first given a
+centre. Its nodes within half the linking distance of that are all linked with each other, by the triangle inequality.
+They form a *clique*, whose links are counted without comparing any two of them.
 """
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +28,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siteledger.llm.batches import flat_bytes, limit_arrow_batches, run_offsets
+from siteledger.llm.batches import batch_function, flat_bytes, limit_arrow_batches, run_offsets
 from siteledger.llm.words import multipliers
 from siteledger.operators.components import lowest_connected, with_component
+from siteledger.operators.picks import top_per_key
 from siteledger.operators.skew import join_back
 from siteledger.session import materialize_sized, shuffle_partitions
 
 BLOCK_ROWS = 512
 BLOCK_BYTES = 2**23
 
+# A centre is made from this many nodes. A poor one makes the clique smaller, and changes no result.
+CENTRE_SAMPLE = 15
+
 TILE = ["leader", "low", "high"]
 TALLY = "node long, root long, links long"
 
 _BAND_WEIGHTS = multipliers(256, "bands")
 
 
+class Ball(Protocol):
+    """The contents within half the linking distance of a centre."""
+
+    def centre_of(self, contents: list) -> bytes:
+        """A point in the middle of these contents."""
+
+    def holds(self, centre: bytes, content: Any) -> bool:
+        """Whether the content lies safely inside."""
+
+
 def row_key(id_column: str, *content: str) -> Column:
     """Tells rows apart, even if their `id` is null or repeated, and orders them by id with nulls last."""
     return F.struct(
@@ -53,26 +72,68 @@ def collapse_copies(sketches: DataFrame) -> DataFrame:
     return materialize_sized(distinct.select(node, "digest", "copies", "first.*"))
 
 
-def deal_into_tiles(nodes: DataFrame, bands: int, band_bytes: int) -> DataFrame:
-    """Each node once for every tile that it is in, with the `TILE`, its `block` and the bands `led` by the leader."""
+def bucket_members(nodes: DataFrame, bands: int, band_bytes: int) -> DataFrame:
+    """Each node once for each `leader` of its shared buckets, with the bands `led` by it and if any `is_crowded`."""
     band = F.substring("code", F.col("band") * band_bytes + 1, F.lit(band_bytes))
     entries = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))).select(
         "node", "band", F.xxhash64("band", "scope", band).alias("bucket")
     )
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    shared = join_back(entries, materialize_sized(buckets.where("size > 1")), ["bucket"], "size", spread_by=["node"])
-    memberships = shared.groupBy("leader", "node").agg(F.collect_list("band").alias("led"))
-    members = materialize_sized(memberships.join(nodes.drop("digest", "scope"), "node"))
+    buckets = materialize_sized(buckets.where("size > 1"))
+    shared = join_back(entries, buckets, ["bucket"], "size", spread_by=["node"])
+    is_crowded = (F.max("size") > BLOCK_ROWS).alias("is_crowded")
+    memberships = shared.groupBy("leader", "node").agg(F.collect_list("band").alias("led"), is_crowded)
+    return materialize_sized(memberships.join(nodes.drop("digest", "scope"), "node"))
+
+
+def find_cliques(members: DataFrame, contents: DataFrame, ball: Ball) -> DataFrame | None:
+    """The `node`s that lie in the ball of their crowd, with their `copies` and `clique`; None if there is no crowd.
+
+    `contents` has each member `node` once, with its `content`.
+    """
+    crowded = members.where("is_crowded")
+    if crowded.isEmpty():
+        return None
+    crowds = materialize_sized(crowded.groupBy("node", "copies").agg(F.min("leader").alias("clique")))
+    sample = top_per_key(crowds, ["clique"], [F.xxhash64("node")], CENTRE_SAMPLE, "place").join(contents, "node")
+    centre_of = batch_function(lambda lists: pa.array(map(ball.centre_of, lists.to_pylist()), pa.binary()), "binary")
+    centres = sample.groupBy("clique").agg(centre_of(F.collect_list("content")).alias("centre"))
+    centres = materialize_sized(centres.join(crowds.groupBy("clique").count(), "clique"))
+
+    holds = batch_function(lambda pairs: pa.array([ball.holds(**pair) for pair in pairs.to_pylist()]), "boolean")
+    tried = join_back(crowds.join(contents, "node"), centres, ["clique"], "count", spread_by=["node"])
+    return materialize_sized(tried.where(holds(F.struct("centre", "content"))).select("node", "copies", "clique"))
+
 
+def deal_into_tiles(members: DataFrame, cliques: DataFrame | None) -> DataFrame:
+    """Each member once for every tile that it is in, with the `TILE`, its `block` and its `clique`, if any.
+
+    A leader's largest clique, its core, fills the last blocks, which are not paired with one another.
+    """
+    if cliques is None:
+        members = members.withColumn("clique", F.lit(None).cast("long"))
+    else:
+        members = materialize_sized(members.join(cliques.drop("copies"), "node", "left"))
     share_of_block = F.least(F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_ROWS)), F.lit(1))
-    groups = members.groupBy("leader").agg(F.ceil(F.sum(share_of_block)).alias("blocks"), F.count("*").alias("size"))
-    sized = join_back(members, materialize_sized(groups.where("blocks > 1")), ["leader"], "size", "left", ["node"])
-    blocks = F.coalesce("blocks", F.lit(1))
+    parts = members.groupBy("leader", "clique").agg(F.sum(share_of_block).alias("load"), F.count("*").alias("size"))
+    clique_load = F.when(F.isnotnull("clique"), F.col("load"))
+    groups = parts.groupBy("leader").agg(
+        F.max_by("clique", clique_load).alias("core"),
+        F.ceil(F.zeroifnull(F.max(clique_load))).alias("core_blocks"),
+        F.ceil(F.sum("load") - F.zeroifnull(F.max(clique_load))).alias("other_blocks"),
+        F.sum("size").alias("size"),
+    )
+    groups = materialize_sized(groups.where("core_blocks + other_blocks > 1"))
+    sized = join_back(members, groups, ["leader"], "size", "left", ["node"]).fillna({"core_blocks": 0, "other_blocks": 1})
+
+    in_core, cores, others = F.col("clique") == F.col("core"), F.col("core_blocks"), F.col("other_blocks")
+    block = F.when(in_core, others + F.pmod(F.xxhash64("key"), cores)).otherwise(F.pmod(F.xxhash64("key"), others))
+    partners = F.when(in_core, others).otherwise(others + cores)
     return (
-        sized.withColumn("block", F.pmod(F.xxhash64("key"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("other", "blocks", "size", "bytes")
+        sized.where(others > 0)
+        .select(*members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .drop("partner", "bytes", "is_crowded")
     )
 
 
@@ -108,7 +169,9 @@ def candidate_pairs(tile: pa.RecordBatch, bands: int) -> tuple[np.ndarray, np.nd
     block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     agree = buckets[left, None] == buckets[right]
-    is_ours = agree.any(axis=2) & is_led[left[:, None], agree.argmax(axis=2)]
+    clique = tile["clique"].fill_null(-1).to_numpy()
+    is_undecided = (clique[left, None] != clique[right]) | (clique[right] < 0)
+    is_ours = is_undecided & agree.any(axis=2) & is_led[left[:, None], agree.argmax(axis=2)]
     a, b = np.nonzero(np.triu(is_ours, 1) if low == high else is_ours)
     return left[a], right[b]
 
@@ -122,9 +185,9 @@ def tally_links(tile: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> pa.Record
     return pa.record_batch({"node": nodes[linked], "root": nodes[roots[linked]], "links": links[linked]})
 
 
-def link_classes(sketches: DataFrame, nodes: DataFrame, tallies: DataFrame) -> DataFrame:
+def link_classes(sketches: DataFrame, nodes: DataFrame, tallies: DataFrame, cliques: DataFrame | None) -> DataFrame:
     """For every sketch: its `key`, its `n_links` to other rows, and the `first` key that links connect it with."""
-    tallies = materialize_sized(tallies)
+    tallies = materialize_sized(tallies if cliques is None else tallies.union(_tally_cliques(cliques)))
     degrees = tallies.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     counted = nodes.join(degrees, "node", "left").select("node", "digest", "key", "copies", n_links.alias("n_links"))
@@ -140,3 +203,9 @@ def link_classes(sketches: DataFrame, nodes: DataFrame, tallies: DataFrame) -> D
     return compared.unionByName(rows.where(F.isnull("digest")), allowMissingColumns=True).select(
         "key", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("first", "key").alias("first")
     )
+
+
+def _tally_cliques(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    counted = join_back(cliques, materialize_sized(totals), ["clique"], "rows", spread_by=["node"])
+    return counted.select("node", "root", F.col("rows") - F.col("copies"))

@@ -6,6 +6,7 @@ meet in a table (see `buckets`) are verified by their exact cosine, and the link
 """
 
 import math
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -52,9 +53,11 @@ def embedding_components(
         )
     )
     nodes = buckets.collapse_copies(sketches)
-    tiles = buckets.deal_into_tiles(nodes, tables, math.ceil(bits / 8))
-    tallies = buckets.map_tiles(tiles.drop("key"), partial(_verify, tables=tables, threshold=threshold), buckets.TALLY)
-    return buckets.link_classes(sketches, nodes, tallies).select(
+    members = buckets.bucket_members(nodes, tables, math.ceil(bits / 8))
+    cliques = buckets.find_cliques(members, nodes.select("node", F.col("embedding").alias("content")), _Cone(threshold))
+    tiles = buckets.deal_into_tiles(members, cliques).drop("key")
+    tallies = buckets.map_tiles(tiles, partial(_verify, tables=tables, threshold=threshold), buckets.TALLY)
+    return buckets.link_classes(sketches, nodes, tallies, cliques).select(
         F.col("key.id").alias("vec_id"),
         "n_links",
         F.col("first.id").alias("component_id"),
@@ -62,6 +65,25 @@ def embedding_components(
     )
 
 
+@dataclass(frozen=True)
+class _Cone:
+    """The angle between two vectors is a distance. A centre is the sum of some directions."""
+
+    threshold: float
+
+    def centre_of(self, contents: list[list[float]]) -> bytes:
+        return _directions(contents).sum(axis=0).tobytes()
+
+    def holds(self, centre: bytes, content: list[float]) -> bool:
+        axis, least_cosine = np.frombuffer(centre), math.cos(math.acos(self.threshold) / 2) + 1e-12
+        return bool(_directions([content])[0] @ axis > least_cosine * np.linalg.norm(axis))
+
+
+def _directions(vectors: list[list[float]]) -> np.ndarray:
+    matrix = _rescaled(np.array(vectors))
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _as_matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length in double precision. Null components are NaN, and -0.0 is 0.0."""
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1) + 0.0

@@ -29,7 +29,7 @@ from siteledger.session import materialize_sized
 # A signature keeps the low 16 bits of each minimum. Chance agreements only ever make a pair look more alike.
 _VALUE = np.dtype("<u2")
 _SHINGLES_AT_A_TIME = 1024
-_CARRIED = [*buckets.TILE, "node", "key", "copies"]
+_CARRIED = [*buckets.TILE, "node", "copies"]
 _SKETCH = pa.struct({"digest": pa.binary(), "code": pa.binary()})
 
 
@@ -126,12 +126,33 @@ def _classes(documents: DataFrame, settings: JaccardSettings) -> DataFrame:
     sketches = materialize_sized(sketched.select("key", "bytes", F.lit(0).alias("scope"), "sketch.*"))
     nodes = buckets.collapse_copies(sketches)
 
-    tiles = buckets.deal_into_tiles(nodes, settings.bands, settings.values_per_band * _VALUE.itemsize)
+    members = buckets.bucket_members(nodes, settings.bands, settings.values_per_band * _VALUE.itemsize)
+    candidates = texts.dropDuplicates(["key"]).join(members.select("key", "node").distinct(), "key")
+    contents = materialize_sized(candidates.select("node", F.col("text").cast("binary").alias("content")))
+    cliques = buckets.find_cliques(members, contents, _ShingleBall(settings))
+
+    tiles = buckets.deal_into_tiles(members, cliques)
     with_partners = tiles.select(*_CARRIED, F.lit(None).cast("array<int>").alias("partners")).schema
     survivors = materialize_sized(buckets.map_tiles(tiles, partial(_prune, settings=settings), with_partners))
-    with_texts = survivors.join(texts.dropDuplicates(["key"]), "key").drop("key")
-    tallies = buckets.map_tiles(with_texts, partial(_verify, settings=settings), buckets.TALLY)
-    return buckets.link_classes(sketches, nodes, tallies)
+    tallies = buckets.map_tiles(survivors.join(contents, "node"), partial(_verify, settings=settings), buckets.TALLY)
+    return buckets.link_classes(sketches, nodes, tallies, cliques)
+
+
+@dataclass(frozen=True)
+class _ShingleBall:
+    """One minus the Jaccard similarity is a distance. A centre has the shingles that most of the texts have."""
+
+    settings: JaccardSettings
+
+    def centre_of(self, contents: list[bytes]) -> bytes:
+        every = np.concatenate([shingle_set(text, self.settings) for text in contents])
+        shingles, texts = np.unique(every, return_counts=True)
+        return shingles[2 * texts > len(contents)].tobytes()
+
+    def holds(self, centre: bytes, content: bytes) -> bool:
+        usual, own = np.frombuffer(centre, np.uint64), shingle_set(content, self.settings)
+        shared = len(np.intersect1d(usual, own, assume_unique=True))
+        return shared / (len(usual) + len(own) - shared) > (1 + self.settings.threshold) / 2 + 1e-12
 
 
 def _sketch(texts: pa.Array, settings: JaccardSettings) -> pa.Array:
@@ -159,7 +180,7 @@ def _prune(tile: pa.RecordBatch, settings: JaccardSettings) -> pa.RecordBatch:
 
 
 def _verify(tile: pa.RecordBatch, settings: JaccardSettings) -> pa.RecordBatch:
-    sets = [shingle_set(text, settings) for text in as_bytes(tile["text"])]
+    sets = [shingle_set(text, settings) for text in as_bytes(tile["content"])]
     sizes = np.array([len(shingles) for shingles in sets])
     numbered = pa.array(np.concatenate(sets)).dictionary_encode()
     sets = np.split(numbered.indices.to_numpy(), np.cumsum(sizes)[:-1])

@@ -28,10 +28,11 @@ def expected_components(rows, threshold: float = 0.98) -> list[tuple]:
 
 
 def clouds() -> list[tuple]:
-    """Clouds whose cosines lie around the threshold, a large one among them, exact copies, and a long arc."""
+    """Clouds whose cosines lie around the threshold, a large one with a dense core, exact copies, and an arc."""
     dice = np.random.default_rng(1)
     centres = np.repeat(dice.standard_normal((21, 32)), [150, *[8] * 20], axis=0)
-    points = (centres + 0.14 * dice.standard_normal(centres.shape)).tolist()
+    spreads = np.repeat([0.06, 0.14], [70, len(centres) - 70])[:, None]
+    points = (centres + spreads * dice.standard_normal(centres.shape)).tolist()
     arc = [[math.cos(step / 6), math.sin(step / 6), *[0.0] * 30] for step in range(30)]
     labelled = [(point, int(dice.integers(2))) for point in points + points[:1] * 40] + [(point, 0) for point in arc]
     return [(vec_id, *labelled[place]) for vec_id, place in enumerate(dice.permutation(len(labelled)))]

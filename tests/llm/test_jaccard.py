@@ -45,6 +45,22 @@ def test_crowded_buckets_are_tiled_without_losing_or_repeating_a_link(spark, as_
     assert tuples(found) == expected_classes(families(), 0.9, 3)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    dice, tile_rows = random.Random(4), []
+    template = prose(dice, 150)
+    texts = [*(reworded(template, dice, 1) for _ in range(10_000)), f"{template} {prose(dice, 20)}", prose(dice, 150)]
+
+    def counted_tiles(*arguments, deal=buckets.deal_into_tiles):
+        tiles = deal(*arguments)
+        tile_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(buckets, "deal_into_tiles", counted_tiles)
+    classes = jaccard_classes(documents_of(spark, enumerate(texts)))
+    assert tuples(classes.groupBy("class_id", "n_links").count()) == [(0, 10_000, 10_001), (10_001, 0, 1)]
+    assert tile_rows[0] < 5 * len(texts)
+
+
 def test_the_query_equals_brute_force(spark):
     texts = [row["text"] for row in rows_of(supplied("sf0.001"), "documents")]
     assert tuples(near_copy_classes(spark, supplied("sf0.001"))) == expected_classes(texts)
