@@ -48,14 +48,16 @@ def test_ranks_with_holes_overlapping_merges_and_tokens_that_no_merge_reaches(sp
     path = write_ranks(tmp_path / "ranks", [b"aa", *SINGLE_BYTES, b"ba", b"ab", b"aaa", b"aab", b" a", b"bbbb"])
     dice, encode, codec = random.Random(2), library_encoder(path, pattern), ByteBpe(path, pattern)
     texts = [None, "bbbb", *("".join(dice.choices("aab ", k=12)) for _ in range(300))]
-    encoded = with_clashing_columns(documents_of(spark, enumerate(texts)), "ids").withColumn("ids", codec.encode("text"))
+    documents = with_clashing_columns(documents_of(spark, enumerate(texts)), "ids")
+    encoded = documents.withColumn("ids", codec.encode("text"))
     expected = [(number, encode(text), (text or "").encode()) for number, text in enumerate(texts)]
     assert tuples(encoded.select("doc_id", "ids", codec.decode("ids"))) == expected
 
 
 def test_decoding_gives_bytes_and_refuses_unknown_ids(spark, tmp_path):
     codec = ByteBpe(write_ranks(tmp_path / "ranks", SINGLE_BYTES))
-    assert tuples(frame_of(spark, ids=[None, [], [2 * 0xC3]]).select(codec.decode("ids"))) == [(b"",), (b"",), (b"\xc3",)]
+    decoded = frame_of(spark, ids=[None, [], [2 * 0xC3]]).select(codec.decode("ids"))
+    assert tuples(decoded) == [(b"",), (b"",), (b"\xc3",)]
     with pytest.raises(PythonException, match="4 ids are not in the vocabulary"):
         frame_of(spark, ids=[[0, 1, -2, 512, None]]).select(codec.decode("ids")).collect()
 

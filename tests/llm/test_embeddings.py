@@ -55,7 +55,8 @@ def test_the_query_equals_brute_force(spark):
 
 def test_odd_vectors_null_and_repeated_ids_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
-    alone = [*((vector, 1) for vector in unusable * 2), *[([1.0, 2.0], None)] * 2, ([1.0, 2.0], 2), ([1.0, 2.0, 0.0], 1)]
+    apart = [([1.0, 2.0], None), ([1.0, 2.0], None), ([1.0, 2.0], 2), ([1.0, 2.0, 0.0], 1)]
+    alone = [*((vector, 1) for vector in unusable * 2), *apart]
     parallel = [(None, [1.0, 2.0]), (50, [1e300, 2e300]), (51, [1e-300, 2e-300]), (51, [1e-300, 2e-300])]
     rows = [*((vec_id, *row) for vec_id, row in enumerate(alone)), *((*row, 1) for row in parallel)]
     vectors = with_clashing_columns(vectors_of(spark, rows), "kept", "n_links", "sketch", "code")
