@@ -6,14 +6,16 @@ WITH kept AS (
         CASE
             WHEN education_sector = 'primary' THEN NULL
             WHEN kept.latitude IS NOT NULL THEN {origin: 'stored', latitude: kept.latitude, longitude: kept.longitude}
-            ELSE {origin: if(kept.sector IS NULL, 'new', 'retried'), latitude: point.latitude, longitude: point.longitude}
+            WHEN kept.sector IS NULL THEN {origin: 'new', latitude: point.latitude, longitude: point.longitude}
+            ELSE {origin: 'retried', latitude: point.latitude, longitude: point.longitude}
         END AS entry
     FROM refreshed_records AS record
     JOIN standard_forms AS form ON text = record.full_address
     LEFT JOIN address_points AS point
         ON point.postcode = record.postcode AND point.standard_address = form.standard_address
-    LEFT JOIN kept ON kept.sector = education_sector AND kept.full_address
-        = concat(record.full_address, ', ', record.postcode, ', ', naam_plaats_vest, ', ', provincie_vest, ', Netherlands')
+    LEFT JOIN kept ON kept.sector = education_sector AND kept.full_address = concat(
+        record.full_address, ', ', record.postcode, ', ', naam_plaats_vest, ', ', provincie_vest, ', Netherlands'
+    )
 )
 SELECT education_sector, full_address, postcode_cleaned, nr_administratie, code_functie, code_soort, naam_volledig,
     postcode AS postcode_vest, naam_plaats_vest, provincie_vest,

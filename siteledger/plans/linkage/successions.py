@@ -112,7 +112,7 @@ def _arrivals(versions: DataFrame) -> DataFrame:
 
 
 def _best_leads(leads: DataFrame) -> DataFrame:
-    """Each institution's likeliest lead. A family counts once, by its best clue, and there are at most four per clue."""
+    """Each institution's likeliest lead. A family counts once, by its best clue; a clue gives at most four."""
     order = [F.desc("odds"), "lead", "evidence"]
     in_order = Window.partitionBy("nr_administratie").orderBy(*order)
     all_odds = F.sum("odds").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

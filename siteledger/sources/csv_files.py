@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 ROWS_PER_FILE = 500_000
 
 # By default a NUL would escape the escape character, and be lost before a quote.
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "dateFormat": "yyyy-MM-dd"}
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {**_QUOTING, "header": True, "lineSep": "\n", "dateFormat": "yyyy-MM-dd"}
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

@@ -37,7 +37,7 @@ def test_a_report_on_locations_reads_only_its_columns_and_shuffles_the_records_o
 
 
 @pytest.mark.parametrize("name", ["geocode_outcomes", "match_exact", "facility_density_grid", "fill_missing_places"])
-def test_the_register_is_scanned_once_when_no_lookup_fits_a_broadcast(spark, awkward, as_on_a_cluster, monkeypatch, name):
+def test_the_register_is_scanned_once_without_broadcasts(spark, awkward, as_on_a_cluster, monkeypatch, name):
     scanned, read = spark.sparkContext.accumulator(0), DataFrameReader.parquet
 
     def count_rows(batches):

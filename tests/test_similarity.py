@@ -67,7 +67,7 @@ def test_the_filter_loses_no_pair_that_reaches_the_score(spark, pairs, min_score
 
 def test_scores_lie_within_their_bounds(spark, pairs):
     outlines = [outline(text, F.array_distinct(tokens(text))) for text in "ab"]
-    only_in = [F.bit_count(letter_bits(own).bitwiseAND(F.bitwise_not(letter_bits(other)))) for own, other in ("ab", "ba")]
+    only_in = [F.bit_count(letter_bits(x).bitwiseAND(F.bitwise_not(letter_bits(y)))) for x, y in ("ab", "ba")]
     bounds = least_score(*outlines), most_score(*outlines, *only_in), forms("a"), forms("b")
     a, b = zip(*pairs)
     for *pair, least, most, forms_a, forms_b in frame_of(spark, a=a, b=b).select("a", "b", *bounds).collect():

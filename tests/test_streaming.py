@@ -67,7 +67,7 @@ def test_a_batch_of_refusals_reads_only_the_days_that_it_touches(spark, tmp_path
     (tmp_path / "inbox").mkdir()
 
     def deliver_and_run(first_id: int, *moments: datetime, outcome: str = "quota"):
-        calls = [{"call_id": number, "called_at": at, "outcome": outcome} for number, at in enumerate(moments, first_id)]
+        calls = [{"call_id": call, "called_at": at, "outcome": outcome} for call, at in enumerate(moments, first_id)]
         pq.write_table(arrow_table("geocoder_calls", calls), tmp_path / f"inbox/{first_id}.parquet")
         return geocoder_calls.run_outage_stream(spark, f"{tmp_path}/inbox", f"{tmp_path}/out")
 
