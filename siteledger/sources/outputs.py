@@ -38,6 +38,10 @@ REPORT = schema_of(education_sector=TEXT, measure=TEXT, item=TEXT, figure=_FIGUR
 _JOB_ERRORS = (PySparkException, Py4JJavaError, InputError)
 
 
+class SectorsFailedError(RuntimeError):
+    """A job could not store all its sectors."""
+
+
 @dataclass(frozen=True)
 class JobResult:
     """What a job stored: its rows, its report, and the error of each sector that failed."""
@@ -49,7 +53,7 @@ class JobResult:
     def complete_rows(self) -> DataFrame:
         """The rows, provided that no sector failed."""
         if self.failures:
-            raise RuntimeError("; ".join(f"{sector}: {error}" for sector, error in self.failures.items()))
+            raise SectorsFailedError("; ".join(f"{sector}: {error}" for sector, error in self.failures.items()))
         return self.rows
 
 

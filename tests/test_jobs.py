@@ -15,6 +15,7 @@ from siteledger.plans.programs.cleaning import run_program_cleaning
 from siteledger.plans.register.audit import AUDITED_FIELDS, run_audit
 from siteledger.plans.register.cleaning import run_register_cleaning
 from siteledger.plans.register.validation import run_validation
+from siteledger.sources.extracts import MalformedExtractError
 from siteledger.sources.outputs import read_report
 from siteledger.sources.schemas import PROGRAM_FIELDS, REGISTER_FIELDS, MissingColumnsError
 from siteledger.sources.tables import table_path
@@ -126,6 +127,13 @@ def test_a_restart_resumes_at_the_first_unfinished_stage(spark, inputs, finished
     assert files_under(tmp_path / "geocodes") == geocodes
 
 
+def test_the_whole_chain_can_match_across_postcodes(spark, inputs, tmp_path):
+    folder = write_tables(tmp_path, register_records=[record(), record(postcode_vest=None, nr_huis_toev_vest="A")])
+    register, output = table_path(folder, "register_records"), f"{tmp_path}/out"
+    result = end_to_end.run_register_to_gis(spark, register, inputs["gazetteer"], output, sector_wide=True)
+    assert tuples(result.rows, "postcode_vest", "match_method") == [("", "fuzzy"), ("1000AB", "fuzzy")]
+
+
 def test_changed_inputs_or_a_rerun_stage_void_the_later_receipts(spark, tmp_path):
     source, ran = tmp_path / "source.txt", []
 
@@ -195,6 +203,15 @@ def test_missing_columns_stop_cleaning_but_the_audit_needs_only_some(spark, tmp_
     assert "province" not in {line[0] for line in lines}
 
 
+def test_a_malformed_extract_stops_cleaning_and_leaves_the_output_alone(spark, finished, tmp_path):
+    # Deliberately corrupted for this test.
+    (tmp_path / "register.csv").write_text(csv_text(REGISTER_FIELDS, RECORDS).replace("Molenlaan", "Molen, laan"))
+    before = files_under(finished / "register")
+    with pytest.raises(MalformedExtractError, match="register.csv has more fields than its header in record 3"):
+        run_register_cleaning(spark, f"{tmp_path}/register.csv", f"{finished}/register")
+    assert files_under(finished / "register") == before
+
+
 def test_programmes_go_from_windows_1252_to_utf_8(spark, tmp_path):
     programs = [{"onderwijssector": "VE", "onderwijstype": "VAVO", "opleidingscode": "007", "naam": "’t Café €"}]
     (tmp_path / "programs.csv").write_bytes(csv_text(PROGRAM_FIELDS, programs).replace("_", " ").encode("cp1252"))
