@@ -7,7 +7,7 @@ pieces closing, and brackets match without a sequential pass: a running total gi
 the gap just before it at the same depth. Then the gaps shrink by what they took, and the rest waits for the next round.
 
 Sequences are opened only when a lower bound shows that the waiting pieces cannot do without them. The number of
-rounds, about ten, depends on the capacity and hardly on the number of pieces. Only counts per length are collected.
+rounds, about ten, depends on the capacity and hardly on the number of pieces. Only counts are collected.
 """
 
 import math
@@ -15,16 +15,19 @@ from functools import reduce
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siteledger.llm.batches import offsets_of
+from siteledger.llm.ranges import constant_array, range_of
 from siteledger.llm.tokens import token_pieces
-from siteledger.operators.ordering import running_total
-from siteledger.session import materialize, materialize_sized
+from siteledger.session import materialize_sized, shuffle_partitions
 
 # At first sequences are opened only for long pieces, so that the short ones are kept to fill the gaps beside them.
 SPARING_ROUNDS = 2
 
+RANGES_PER_TASK = 8
+
 # The state of the packing has a row per waiting piece, per gap and per piece that the last round placed.
 _PIECE, _PLACED, _GAP = -1, 0, 1
 
@@ -44,7 +47,7 @@ def pack(pieces: DataFrame, capacity: int, key: tuple[str, ...] = ("doc_id", "pi
     stored = materialize_sized(
         pieces.select(
             F.monotonically_increasing_id().alias("id"),
-            F.xxhash64(*key).alias("rank"),
+            _rank(*key).alias("rank"),
             F.col("length").cast("long").alias("size"),
             F.struct("*").alias("row"),
         )
@@ -62,7 +65,7 @@ def pack(pieces: DataFrame, capacity: int, key: tuple[str, ...] = ("doc_id", "pi
         opened += fresh
         gaps[capacity] += fresh
 
-        after = materialize(_settle(_sweep(_with_seats(state, waiting, gaps)), capacity))
+        after = materialize_sized(_settle(_match(state, waiting, gaps), capacity))
         places.append(after.where(F.col("kind") == _PLACED).select("id", "place"))
         state = after.where(F.col("kind") != _PLACED).drop("place")
 
@@ -107,38 +110,83 @@ def _sequences_needed(waiting: np.ndarray, gaps: np.ndarray, by_volume: bool) ->
     return max(0, math.ceil(max(bounds)))
 
 
+def _rank(*key: str) -> Column:
+    """A number from 0 to 1 that decides between pieces, or gaps, of equal size."""
+    return F.xxhash64(*key) / 2.0**64 + 0.5
+
+
+def _long_to_short() -> list[Column | str]:
+    return [F.desc("size"), F.desc("kind"), "rank", "id"]
+
+
 def _empty_sequences(state: DataFrame, first: int, number: int, capacity: int) -> DataFrame:
-    columns = {"kind": F.lit(_GAP), "rank": F.col("id"), "size": F.lit(capacity)}
+    columns = {"kind": F.lit(_GAP), "rank": _rank("id"), "size": F.lit(capacity)}
     return state.sparkSession.range(first, first + number).withColumns(columns)
 
 
-def _with_seats(state: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> DataFrame:
-    """Close the gaps that no piece fits, and repeat the others once per `seat`.
+def _match(state: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> DataFrame:
+    """Close the gaps that no piece fits, and add `host`: the sequence whose gap a piece takes; for a gap, its own.
+
+    A gap that would hold several of the longest pieces offers as many `seats`, so short pieces need no round each.
+    """
+    sizes, (shortest, longest) = np.arange(len(gaps)), np.flatnonzero(waiting)[[0, -1]].tolist()
+    seats = np.clip(sizes // longest, 1, math.ceil(waiting.sum() / gaps[longest:].sum()))
+    gaps = np.where(sizes >= shortest, gaps, 0)
+    ranged = state.where(F.col("size") >= shortest).withColumns(
+        {
+            "seats": constant_array(seats, "int")[F.col("size").cast("int")],
+            "range": _range(waiting, gaps, RANGES_PER_TASK * shuffle_partitions(state)),
+        }
+    )
+    return _sweep(_with_depth(ranged).withColumn("band", _band(gaps, seats)))
+
+
+def _range(waiting: np.ndarray, gaps: np.ndarray, ranges: int) -> Column:
+    """A row's range of the sort order. The counts and the ranks give even ranges without a sample."""
+    offsets = offsets_of(np.column_stack([gaps, waiting])[::-1].ravel())
+    run = 2 * (len(gaps) - 1 - F.col("size").cast("int")) + (F.col("kind") == _PIECE).cast("int")
+    before, equals = (constant_array(numbers, "long")[run] for numbers in (offsets, np.diff(offsets)))
+    return F.floor((before + equals * F.col("rank")) / math.ceil(offsets[-1] / ranges)).cast("int")
+
+
+def _with_depth(ranged: DataFrame) -> DataFrame:
+    """Add `depth`: the seats up to and including a row's own, minus the pieces before it."""
+    step = F.col("kind") * F.col("seats")
+    totals = dict(ranged.groupBy("range").agg(F.sum(step)).collect())
+    carried = constant_array(offsets_of([totals.get(number, 0) for number in range(max(totals))]), "long")
+    so_far = Window.partitionBy("range").orderBy(*_long_to_short()).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.withColumn("depth", carried[F.col("range")] + F.sum(step).over(so_far) - F.least(step, F.lit(0)))
 
-    A gap that would hold several of the longest pieces offers as many seats, so short pieces need no round each.
+
+def _band(gaps: np.ndarray, seats: np.ndarray) -> Column:
+    """A key that a row shares with all at its depth, and at the depths of the same gap's other seats.
+
+    The gaps with several seats come before every piece, so their counts tell which depths each of them spans.
     """
-    shortest, longest = np.flatnonzero(waiting)[[0, -1]].tolist()
-    enough = math.ceil(waiting.sum() / gaps[longest:].sum())
-    seats = F.greatest(F.lit(1), F.least(F.floor(F.col("size") / longest), F.lit(enough)))
-    return state.where(F.col("size") >= shortest).withColumn("seat", F.explode(F.sequence(F.lit(1), seats)))
+    widths = np.unique(seats)[::-1]
+    ends = np.cumsum([width * gaps[seats == width].sum() for width in widths])
+    depth, part = F.col("depth"), range_of("depth", ends[:-1].tolist())
+    return depth + F.pmod(constant_array(ends, "long")[part] - depth, constant_array(widths, "long")[part])
 
 
-def _sweep(seated: DataFrame) -> DataFrame:
-    """Add `host`: the sequence whose gap a piece takes, if any; for a gap, its own.
+def _sweep(banded: DataFrame) -> DataFrame:
+    """Give each piece the seat just before it at the same depth.
 
     The rows of one size and kind pass through each depth at most once, so a window has at most two rows per size.
     """
-    order = [F.desc("size"), F.desc("kind"), "rank", "id", "seat"]
-    is_gap = F.col("kind") == _GAP
-    same_depth = Window.partitionBy(F.when(is_gap, F.col("depth")).otherwise(F.col("depth") + 1)).orderBy(*order)
-    host = F.when(is_gap, F.col("id")).otherwise(F.lag("id").over(same_depth))
-    return running_total(seated, [], order, "kind", "depth").withColumn("host", host).where(F.col("seat") == 1)
+    seat_before = F.lag("id").over(Window.partitionBy("band", "level").orderBy(*_long_to_short()))
+    return (
+        banded.repartition("band")
+        .withColumn("level", F.explode(F.sequence(F.col("depth") - F.col("seats") + 1, "depth")))
+        .withColumn("host", F.when(F.col("kind") == _GAP, F.col("id")).otherwise(seat_before))
+        .where(F.col("level") == F.col("depth"))
+    )
 
 
 def _settle(swept: DataFrame, capacity: int) -> DataFrame:
     """The state after a round: matched pieces get their `place`, and the gaps shrink by what they took."""
     is_gap, size = F.col("kind") == _GAP, F.col("size")
-    together = Window.partitionBy(F.coalesce("host", -1 - F.col("id"))).orderBy(F.desc("kind"), "rank", "id")
+    together = Window.partitionBy("band", "host").orderBy(F.desc("kind"), "rank", "id")
     room = F.sum(F.col("kind") * size)
     room_after_piece = room.over(together.rowsBetween(Window.unboundedPreceding, 0))
     room_left = room.over(together.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

@@ -16,7 +16,7 @@ def range_bounds(frame: DataFrame, column: str, ranges: int) -> list[int]:
     """At most `ranges` - 1 ascending ids that cut the rows into about equal ranges. A bound ends its range."""
     if ranges < 2:
         return []
-    shares = _literal_array([number / ranges for number in range(1, ranges)], "double")
+    shares = constant_array([number / ranges for number in range(1, ranges)], "double")
     bounds = frame.select(F.percentile_approx(column, shares, 20 * ranges)).first()[0]
     return sorted(set(bounds or ()))
 
@@ -25,7 +25,7 @@ def range_of(value: ColumnOrName, bounds: Sequence[int]) -> Column:
     """How many of the ascending `bounds` lie below the value, found by bisection. Null is in range 0."""
     if not bounds:
         return F.lit(0)
-    table = _literal_array(bounds, "long")
+    table = constant_array(bounds, "long")
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.try_element_at(table, passed + step) < as_column(value), passed + step).otherwise(passed)
@@ -33,6 +33,6 @@ def range_of(value: ColumnOrName, bounds: Sequence[int]) -> Column:
     return F.aggregate(F.lit([2**power for power in reversed(range(len(bounds).bit_length()))]), F.lit(0), advance)
 
 
-def _literal_array(numbers: Sequence[float], kind: str) -> Column:
+def constant_array(numbers: Sequence[float], kind: str) -> Column:
     """One constant, where `F.lit` would build an expression for every element."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")
