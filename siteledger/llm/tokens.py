@@ -5,6 +5,8 @@ block, and a trainer reads it with `numpy.frombuffer(ids, "<u4")`.
 """
 
 import os
+import re
+import string
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
@@ -23,6 +25,10 @@ ID_TYPE = np.dtype("<u4")
 
 _PROBE = "It's 12.50, isn't it?\n\nYes;  no:\tmaybe...\r\n  (Café) x!! The end.\nNext \n"
 
+# Latin letters that Unicode normalisation leaves as they are.
+_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
@@ -35,7 +41,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 def token_ids(text: ColumnOrName, tokenizer_path: str, end_id: int = 0, by_word: bool = True) -> Column:
     """The ids of the whole text, followed by `end_id`. A null or empty text has only that one.
 
-    `by_word` encodes each distinct word once, which is some eight times faster. It gives the same ids for tokenizers
+    `by_word` encodes each distinct word once, which is many times faster. It gives the same ids for tokenizers
     that split before white space and punctuation, and is refused for one that is seen not to.
     """
     encoder = _shared_encoder(tokenizer_path, end_id, by_word)
@@ -70,11 +76,18 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._cache = WordCache(self._encode_each) if by_word else None
+        self._cache = WordCache(self._encode_words) if by_word else None
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._stops = "".join(set(string.punctuation).difference("'", *added)).encode()
+        may_hide_token = any(_PLAIN_WORD.fullmatch(f"{token}a") for token in added)
+        self._spelling = None if may_hide_token else _spelling_of_plain_words(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by the end id, and the offsets of the texts."""
-        ids, offsets = self._cache.encode(*_split_words(texts)) if self._cache else self._encode_whole(texts)
+        if self._cache:
+            ids, offsets = self._cache.encode(*_split_words(texts, self._stops))
+        else:
+            ids, offsets = self._encode_whole(texts)
         return np.insert(ids.astype(ID_TYPE, copy=False), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def agrees_with_whole_texts(self) -> bool:
@@ -85,10 +98,35 @@ class _Encoder:
         each = [np.array(self._encode_each([text])[0], ID_TYPE) for text in texts.to_pylist()]
         return np.concatenate(each), offsets_of([len(ids) for ids in each])
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Preparing a word costs the tokenizer five times as much as splitting it, so plain words skip that."""
+        if not self._spelling:
+            return self._encode_each(words)
+        unusual = [word for word in words if not _PLAIN_WORD.fullmatch(word)]
+        encoded, split = dict(zip(unusual, self._encode_each(unusual))), self._tokenizer.model.tokenize
+        return [
+            encoded[word] if word in encoded else [token.id for token in split(word.translate(self._spelling))]
+            for word in words
+        ]
+
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _spelling_of_plain_words(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What the tokenizer's model is given for each character of a plain word, if it gets them letter by letter."""
+
+    def prepared(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    if not tokenizer.pre_tokenizer:
+        return None
+    spelling = {ord(character): "".join(prepared(character)) for character in f" {_LETTERS}"}
+    probes = (_LETTERS, f" {_LETTERS[::-1]}")
+    return spelling if all(prepared(word) == [word.translate(spelling)] for word in probes) else None
+
+
 def _shared_encoder(tokenizer_path: str, end_id: int, by_word: bool) -> Callable[[], _Encoder]:
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     if not _Encoder(definition, end_id, by_word).agrees_with_whole_texts():
@@ -102,27 +140,27 @@ def _worker_encoder(definition: str, end_id: int, by_word: bool) -> _Encoder:
     return _Encoder(definition, end_id, by_word)
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut the texts, losing no byte: between a visible character and white space, and between a letter and a stop."""
+def _split_words(texts: pa.Array, stops: bytes) -> tuple[pa.Array, np.ndarray]:
+    """Cut the texts, losing no byte: after a word, between a letter and one of the `stops`, and after a lone LF."""
     data, text_offsets = flat_bytes(texts)
     before, after = data[:-1], data[1:]
     ends_visible = (before > 0x20) & (before < 0x7F)
     # No two-byte character from U+00C0 on is white space.
     ends_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
-    ends_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    # From U+00C0 to U+00FF all are letters, but for the signs of multiplication and division.
+    is_letter[1:] |= (before == 0xC3) & (after | 0x20 != 0xB7)
 
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_visible & _is_among(after, b" \n") | ends_letter & _is_among(after, b".,!?")
+    is_cut[1:-1] = ends_visible & _is_among(after, b" \n") | is_letter[:-1] & _is_among(after, stops)
+    is_cut[1:-1] |= is_cut[:-2] & (before == 0x0A) & is_letter[1:]
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, text_offsets)
 
 
 def _is_among(data: np.ndarray, characters: bytes) -> np.ndarray:
-    found = np.zeros(len(data), bool)
-    for character in characters:
-        found |= data == character
-    return found
+    return np.frombuffer(data.tobytes().translate(bytes(byte in characters for byte in range(256))), bool)
 
 
 def _cut(ids: np.ndarray, offsets: np.ndarray, longest: int) -> pa.Array:

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MOST_CACHE_BYTES = 48 * 2**20
+# Every batch is compared with the whole cache, so keeping rare words costs more than it saves.
+MOST_CACHE_BYTES = 16 * 2**20
 
-_WORDS_PER_CALL = 5_000
+_WORDS_PER_CALL = 1_000
 _IDS = pa.list_(pa.uint32())
 
 
@@ -34,8 +35,9 @@ class WordCache:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[text_offsets]
 
     def _encoded(self, words: pa.Array) -> pa.Table:
-        portions = (words.slice(start, _WORDS_PER_CALL) for start in range(0, len(words), _WORDS_PER_CALL))
-        ids = [pa.array(self._encode_words(portion.to_pylist()), _IDS) for portion in portions]
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        portions = (texts[start : start + _WORDS_PER_CALL] for start in range(0, len(texts), _WORDS_PER_CALL))
+        ids = [pa.array(self._encode_words(portion), _IDS) for portion in portions]
         return pa.table({"word": words, "ids": pa.chunked_array(ids, _IDS).combine_chunks()})
 
     def _remember(self, new: pa.Table) -> None:
