@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siteledger.llm.batches import batch_function, flat_bytes, limit_arrow_batches, run_offsets
+from siteledger.llm.prefilter import split_by_keys
 from siteledger.llm.words import multipliers
 from siteledger.operators.components import lowest_connected, with_component
 from siteledger.operators.picks import top_per_key
@@ -59,9 +60,9 @@ class Ball(Protocol):
 
 def row_key(id_column: str, *content: str) -> Column:
     """Tells rows apart, even if their `id` is null or repeated, and orders them by id with nulls last."""
-    return F.struct(
-        F.isnull(id_column).alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(*content).alias("content")
-    )
+    # The cast gives the type that the key has once it is stored. Joining keys of two types would take a second shuffle.
+    key = F.struct(F.isnull(id_column), id_column, F.xxhash64(*content))
+    return key.cast("struct<unnamed: boolean, id: long, content: long>")
 
 
 def collapse_copies(sketches: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def bucket_members(nodes: DataFrame, bands: int, band_bytes: int) -> DataFrame:
     )
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     buckets = materialize_sized(buckets.where("size > 1"))
-    shared = join_back(entries, buckets, ["bucket"], "size", spread_by=["node"])
+    shared = join_back(split_by_keys(entries, buckets, "bucket")[0], buckets, ["bucket"], "size", spread_by=["node"])
     is_crowded = (F.max("size") > BLOCK_ROWS).alias("is_crowded")
     memberships = shared.groupBy("leader", "node").agg(F.collect_list("band").alias("led"), is_crowded)
     return materialize_sized(memberships.join(nodes.drop("digest", "scope"), "node"))
@@ -124,7 +125,8 @@ def deal_into_tiles(members: DataFrame, cliques: DataFrame | None) -> DataFrame:
         F.sum("size").alias("size"),
     )
     groups = materialize_sized(groups.where("core_blocks + other_blocks > 1"))
-    sized = join_back(members, groups, ["leader"], "size", "left", ["node"]).fillna({"core_blocks": 0, "other_blocks": 1})
+    sized = join_back(members, groups, ["leader"], "size", "left", ["node"])
+    sized = sized.fillna({"core_blocks": 0, "other_blocks": 1})
 
     in_core, cores, others = F.col("clique") == F.col("core"), F.col("core_blocks"), F.col("other_blocks")
     block = F.when(in_core, others + F.pmod(F.xxhash64("key"), cores)).otherwise(F.pmod(F.xxhash64("key"), others))
@@ -186,7 +188,7 @@ def tally_links(tile: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> pa.Record
 
 
 def link_classes(sketches: DataFrame, nodes: DataFrame, tallies: DataFrame, cliques: DataFrame | None) -> DataFrame:
-    """For every sketch: its `key`, its `n_links` to other rows, and the `first` key that links connect it with."""
+    """For every sketch: its `key` and `digest`, its `n_links`, and the `first` key that links connect it with."""
     tallies = materialize_sized(tallies if cliques is None else tallies.union(_tally_cliques(cliques)))
     degrees = tallies.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
@@ -201,7 +203,7 @@ def link_classes(sketches: DataFrame, nodes: DataFrame, tallies: DataFrame, cliq
     rows = sketches.select("key", "digest")
     compared = join_back(rows.dropna(subset="digest"), by_digest, ["digest"], "copies", "left", ["key"])
     return compared.unionByName(rows.where(F.isnull("digest")), allowMissingColumns=True).select(
-        "key", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("first", "key").alias("first")
+        "key", "digest", F.zeroifnull("n_links").alias("n_links"), F.coalesce("first", "key").alias("first")
     )
 
 

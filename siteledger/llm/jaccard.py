@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from siteledger.llm import buckets
 from siteledger.llm.batches import as_bytes, batch_function, flat_bytes, offsets_of, whole_text
+from siteledger.llm.prefilter import split_by_keys
 from siteledger.llm.words import multipliers, sequence_hashes, word_hashes
 from siteledger.session import materialize_sized
 
@@ -96,9 +97,11 @@ def jaccard_classes(documents: DataFrame, settings: JaccardSettings = JaccardSet
 
 def drop_near_copies(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """The `kept` document of each of the `jaccard_classes`, with all its columns, and only once if it is repeated."""
-    kept = _classes(documents, settings).where(F.col("key") == F.col("first")).select("key")
+    judged = materialize_sized(_classes(documents, settings).where("n_links > 0 OR digest IS NULL").drop("digest"))
     rows = documents.select(buckets.row_key("doc_id", "text").alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+    doubtful, unique = split_by_keys(rows, judged, "key")
+    kept = doubtful.dropDuplicates(["key"]).join(judged.where(F.col("key") != F.col("first")), "key", "left_anti")
+    return unique.union(kept).select("row.*")
 
 
 def shingle_set(text: bytes, settings: JaccardSettings) -> np.ndarray:
@@ -127,7 +130,8 @@ def _classes(documents: DataFrame, settings: JaccardSettings) -> DataFrame:
     nodes = buckets.collapse_copies(sketches)
 
     members = buckets.bucket_members(nodes, settings.bands, settings.values_per_band * _VALUE.itemsize)
-    candidates = texts.dropDuplicates(["key"]).join(members.select("key", "node").distinct(), "key")
+    wanted = materialize_sized(members.select("key", "node").distinct())
+    candidates = split_by_keys(texts, wanted, "key")[0].dropDuplicates(["key"]).join(wanted, "key")
     contents = materialize_sized(candidates.select("node", F.col("text").cast("binary").alias("content")))
     cliques = buckets.find_cliques(members, contents, _ShingleBall(settings))
 
