@@ -36,6 +36,7 @@ from siteledger.operators.picks import top_per_key
 from siteledger.operators.skew import join_back
 from siteledger.session import materialize_sized, shuffle_partitions
 
+# The most that a block holds. With few rows per task blocks are smaller, so that a crowd still occupies all tasks.
 BLOCK_ROWS = 512
 BLOCK_BYTES = 2**23
 
@@ -115,7 +116,8 @@ def deal_into_tiles(members: DataFrame, cliques: DataFrame | None) -> DataFrame:
         members = members.withColumn("clique", F.lit(None).cast("long"))
     else:
         members = materialize_sized(members.join(cliques.drop("copies"), "node", "left"))
-    share_of_block = F.least(F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_ROWS)), F.lit(1))
+    block_rows = min(BLOCK_ROWS, max(members.count() // (2 * shuffle_partitions(members)), BLOCK_ROWS // 16))
+    share_of_block = F.least(F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / block_rows)), F.lit(1))
     parts = members.groupBy("leader", "clique").agg(F.sum(share_of_block).alias("load"), F.count("*").alias("size"))
     clique_load = F.when(F.isnotnull("clique"), F.col("load"))
     groups = parts.groupBy("leader").agg(
