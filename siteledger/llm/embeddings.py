@@ -19,6 +19,9 @@ from siteledger.llm import buckets
 from siteledger.llm.batches import batch_function
 from siteledger.session import materialize_sized
 
+LEAST_BITS = 24
+SPARE_BITS = 4
+
 _SKETCH = pa.struct({"digest": pa.binary(), "code": pa.binary()})
 
 
@@ -29,7 +32,7 @@ def tables_needed(threshold: float, bits: int, miss_chance: float) -> int:
 
 
 def embedding_components(
-    vectors: DataFrame, threshold: float = 0.98, bits: int = 24, miss_chance: float = 1e-6, seed: int = 0
+    vectors: DataFrame, threshold: float = 0.98, bits: int | None = None, miss_chance: float = 1e-6, seed: int = 0
 ) -> DataFrame:
     """One row for each vector: `vec_id`, `n_links`, `component_id` and `kept`.
 
@@ -37,8 +40,9 @@ def embedding_components(
     a cosine of at least `threshold`. Equal vectors and repeated rows are linked too. A row links with nothing if its
     label is null, or its vector is null, empty, zero or has a null or non-finite component. A component is named
     after its lowest id, which is `kept`; null ids rank last. Other columns are ignored, and an empty table gives an
-    empty one. To keep chance meetings rare, `bits` should be no less than the binary logarithm of a label's rows.
+    empty one. By default the `bits` of a table grow with the logarithm of the rows, which keeps chance meetings rare.
     """
+    bits = bits or max(LEAST_BITS, vectors.count().bit_length() + SPARE_BITS)
     tables = tables_needed(threshold, bits, miss_chance)
     sketch = batch_function(partial(_sketch, tables=tables, bits=bits, seed=seed), "digest binary, code binary")
     sketched = vectors.select("vec_id", "label", "embedding", sketch("embedding").alias("sketch"))
