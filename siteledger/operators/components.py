@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.operators.skew import lookup_join
-from siteledger.session import materialize
+from siteledger.session import materialize_sized
 
 # Arrow batches that a task merges at a time, which bounds its memory.
 BATCHES_PER_MERGE = 100
@@ -32,7 +32,7 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     labels = parents.pop().toDF("_node", "_label")
     for level in reversed(parents):
         relabelled = lookup_join(level, labels.toDF("parent", "_label"), ["parent"], spread_by=["node"])
-        labels = materialize(relabelled.select("node", F.coalesce("_label", "parent")))
+        labels = materialize_sized(relabelled.select("node", F.coalesce("_label", "parent")))
     labelled = lookup_join(rows, labels.toDF(node, "_label"), [node])
     return labelled.select(*rows.columns, F.coalesce("_label", node).alias("component"))
 
@@ -46,7 +46,7 @@ def _contract(links: DataFrame) -> Iterator[DataFrame]:
         # Sorting makes a task's result the same when the task has to be run again.
         ordered = dealt.sortWithinPartitions("_owner", "a", "b").select("a", "b").toDF("node", "root")
         seen_by = Window.partitionBy("node").orderBy("root")
-        merged = materialize(
+        merged = materialize_sized(
             ordered.mapInArrow(_merge_locally, ordered.schema).withColumns(
                 {"parent": F.first("root").over(seen_by), "is_first": F.row_number().over(seen_by) == 1}
             )
