@@ -24,7 +24,7 @@ from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,7 +33,7 @@ from siteledger.llm.prefilter import split_by_keys
 from siteledger.llm.words import multipliers
 from siteledger.operators.components import lowest_connected, with_component
 from siteledger.operators.picks import top_per_key
-from siteledger.operators.skew import join_back
+from siteledger.operators.skew import join_back, lookup_join
 from siteledger.session import materialize_sized, shuffle_partitions
 
 # The most that a block holds. With few rows per task blocks are smaller, so that a crowd still occupies all tasks.
@@ -75,7 +75,10 @@ def collapse_copies(sketches: DataFrame) -> DataFrame:
 
 
 def bucket_members(nodes: DataFrame, bands: int, band_bytes: int) -> DataFrame:
-    """Each node once for each `leader` of its shared buckets, with the bands `led` by it and if any `is_crowded`."""
+    """Each node once for each `leader` of its shared buckets, with the bands `led` by it.
+
+    One row of each node `is_first`. A node's `crowd` is the lowest leader of its buckets that overfill a block, if any.
+    """
     band = F.substring("code", F.col("band") * band_bytes + 1, F.lit(band_bytes))
     entries = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))).select(
         "node", "band", F.xxhash64("band", "scope", band).alias("bucket")
@@ -83,28 +86,32 @@ def bucket_members(nodes: DataFrame, bands: int, band_bytes: int) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     buckets = materialize_sized(buckets.where("size > 1"))
     shared = join_back(split_by_keys(entries, buckets, "bucket")[0], buckets, ["bucket"], "size", spread_by=["node"])
-    is_crowded = (F.max("size") > BLOCK_ROWS).alias("is_crowded")
-    memberships = shared.groupBy("leader", "node").agg(F.collect_list("band").alias("led"), is_crowded)
-    return materialize_sized(memberships.join(nodes.drop("digest", "scope"), "node"))
-
-
-def find_cliques(members: DataFrame, contents: DataFrame, ball: Ball) -> DataFrame | None:
+    # A node has at most one row per band, so a single shuffle by node serves all that follows.
+    memberships = shared.repartition("node").groupBy("node", "leader")
+    memberships = memberships.agg(F.collect_list("band").alias("led"), F.max("size").alias("size"))
+    leader, of_node = F.col("leader"), Window.partitionBy("node")
+    roles = {
+        "is_first": leader == F.min(leader).over(of_node),
+        "crowd": F.min(F.when(F.col("size") > BLOCK_ROWS, leader)).over(of_node),
+    }
+    return materialize_sized(memberships.withColumns(roles).drop("size").join(nodes.drop("digest", "scope"), "node"))
+
+
+def find_cliques(contents: DataFrame, ball: Ball) -> DataFrame | None:
     """The `node`s that lie in the ball of their crowd, with their `copies` and `clique`; None if there is no crowd.
 
-    `contents` has each member `node` once, with its `content`.
+    `contents` is stored, and has each member `node` once, with its `copies`, `crowd` and `content`.
     """
-    crowded = members.where("is_crowded")
+    crowded = contents.dropna(subset="crowd")
     if crowded.isEmpty():
         return None
-    crowds = materialize_sized(crowded.groupBy("node", "copies").agg(F.min("leader").alias("clique")))
-    sample = top_per_key(crowds, ["clique"], [F.xxhash64("node")], CENTRE_SAMPLE, "place").join(contents, "node")
+    sample = top_per_key(crowded, ["crowd"], [F.xxhash64("node")], CENTRE_SAMPLE, "place")
     centre_of = batch_function(lambda lists: pa.array(map(ball.centre_of, lists.to_pylist()), pa.binary()), "binary")
-    centres = sample.groupBy("clique").agg(centre_of(F.collect_list("content")).alias("centre"))
-    centres = materialize_sized(centres.join(crowds.groupBy("clique").count(), "clique"))
+    centres = materialize_sized(sample.groupBy("crowd").agg(centre_of(F.collect_list("content")).alias("centre")))
 
     holds = batch_function(lambda pairs: pa.array([ball.holds(**pair) for pair in pairs.to_pylist()]), "boolean")
-    tried = join_back(crowds.join(contents, "node"), centres, ["clique"], "count", spread_by=["node"])
-    return materialize_sized(tried.where(holds(F.struct("centre", "content"))).select("node", "copies", "clique"))
+    inside = lookup_join(crowded, centres, ["crowd"], "inner", ["node"]).where(holds(F.struct("centre", "content")))
+    return materialize_sized(inside.select("node", "copies", F.col("crowd").alias("clique")))
 
 
 def deal_into_tiles(members: DataFrame, cliques: DataFrame | None) -> DataFrame:
@@ -137,7 +144,7 @@ def deal_into_tiles(members: DataFrame, cliques: DataFrame | None) -> DataFrame:
         sized.where(others > 0)
         .select(*members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("partner", "bytes", "is_crowded")
+        .drop("partner", "bytes", "is_first", "crowd")
     )
 
 

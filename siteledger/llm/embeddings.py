@@ -58,7 +58,8 @@ def embedding_components(
     )
     nodes = buckets.collapse_copies(sketches)
     members = buckets.bucket_members(nodes, tables, math.ceil(bits / 8))
-    cliques = buckets.find_cliques(members, nodes.select("node", F.col("embedding").alias("content")), _Cone(threshold))
+    contents = members.where("is_first").withColumnRenamed("embedding", "content")
+    cliques = buckets.find_cliques(contents, _Cone(threshold))
     tiles = buckets.deal_into_tiles(members, cliques).drop("key")
     tallies = buckets.map_tiles(tiles, partial(_verify, tables=tables, threshold=threshold), buckets.TALLY)
     return buckets.link_classes(sketches, nodes, tallies, cliques).select(

@@ -130,15 +130,17 @@ def _classes(documents: DataFrame, settings: JaccardSettings) -> DataFrame:
     nodes = buckets.collapse_copies(sketches)
 
     members = buckets.bucket_members(nodes, settings.bands, settings.values_per_band * _VALUE.itemsize)
-    wanted = materialize_sized(members.select("key", "node").distinct())
+    wanted = members.where("is_first").select("key", "node", "copies", "crowd")
     candidates = split_by_keys(texts, wanted, "key")[0].dropDuplicates(["key"]).join(wanted, "key")
-    contents = materialize_sized(candidates.select("node", F.col("text").cast("binary").alias("content")))
-    cliques = buckets.find_cliques(members, contents, _ShingleBall(settings))
+    content = F.col("text").cast("binary").alias("content")
+    contents = materialize_sized(candidates.select("node", "copies", "crowd", content))
+    cliques = buckets.find_cliques(contents, _ShingleBall(settings))
 
     tiles = buckets.deal_into_tiles(members, cliques)
     with_partners = tiles.select(*_CARRIED, F.lit(None).cast("array<int>").alias("partners")).schema
     survivors = materialize_sized(buckets.map_tiles(tiles, partial(_prune, settings=settings), with_partners))
-    tallies = buckets.map_tiles(survivors.join(contents, "node"), partial(_verify, settings=settings), buckets.TALLY)
+    with_texts = survivors.join(contents.select("node", "content"), "node")
+    tallies = buckets.map_tiles(with_texts, partial(_verify, settings=settings), buckets.TALLY)
     return buckets.link_classes(sketches, nodes, tallies, cliques)
 
 
