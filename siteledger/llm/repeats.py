@@ -11,6 +11,7 @@
 An anchor with more than `CROWD` occurrences, as in boilerplate, would need too many comparisons in one place. It is
 extended first, to each whole window that chose it, and those meet instead: there only the earliest document matters.
 Each task settles the surplus occurrences of a crowded anchor or window itself, so no key is hot in any shuffle.
+The rows of an id that is null or repeated very often are dealt over all addresses.
 
 Anchors are far too many to be a row each. They travel in parcels: rows with all that a batch has for one address.
 """
@@ -28,20 +29,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.llm.batches import as_bytes, binary_array, flat_bytes, grouped_by, limit_arrow_batches, run_offsets
+from siteledger.llm.prefilter import split_by_keys
 from siteledger.llm.words import multipliers, sequence_hashes, word_hashes
-from siteledger.session import shuffle_partitions
+from siteledger.session import materialize, materialize_sized, shuffle_partitions
 
 CROWD = 8
 
 # There is one address for this much text, which bounds what a task holds at a time.
 BYTES_PER_ADDRESS = 2**22
+_BYTES_BESIDE_TEXT = 32
 
 _PARCEL = "kind byte, address long, records binary"
 _ANCHORS, _SEEDS, _SURROUNDED_SEEDS, _WINDOWS, _MATCHES = range(5)
 
 # The address holds the other half of an anchor's hash. A chance collision only makes a seed that comes to nothing.
-_ANCHOR = np.dtype([("key", "<u4"), ("doc", "<i8"), ("position", "<i4")])
-_SEED = np.dtype([("doc", "<i8"), ("position", "<i4"), ("is_crowded", "?")])
+_ANCHOR = np.dtype([("key", "<u4"), ("owner", "<i8"), ("position", "<i4")])
+_SEED = np.dtype([("owner", "<i8"), ("position", "<i4"), ("is_crowded", "?")])
 _MATCH = np.dtype([("text", "<i4"), ("start", "<i4"), ("words", "<i4")])
 
 _REPEATS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -60,20 +63,12 @@ def remove_repeats(documents: DataFrame, least_words: int = 13, anchor_words: in
     if not 1 <= anchor_words <= least_words:
         raise ValueError("An anchor must have between one word and as many as the shortest repeat.")
     limit_arrow_batches(documents.sparkSession)
-    corpus_bytes = documents.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    addresses = _next_prime(max(shuffle_partitions(documents), corpus_bytes // BYTES_PER_ADDRESS))
+    texts, addresses = deal_to_addresses(documents.drop(*_ADDED))
     search = _Search(least_words, anchor_words, addresses, CROWD)
 
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    texts = documents.drop(*_ADDED).select(
-        F.pmod(doc, addresses).alias("address"),
-        doc.alias("doc"),
-        F.col("text").cast("binary"),
-        F.struct("*").dropFields("text").alias("row"),
-    )
     # Both steps that need the texts read the same shuffle of them.
     homes = texts.groupBy("address")
-    anchors = texts.select("doc", "text").mapInArrow(search.winnow, _PARCEL)
+    anchors = texts.select("owner", "text").mapInArrow(search.winnow, _PARCEL)
     seeds = anchors.groupBy("kind", "address").applyInArrow(lambda parcels: search.seed(parcels), _PARCEL)
     seeded = homes.cogroup(seeds.groupBy("address"))
     surrounded = seeded.applyInArrow(lambda own, parcels: search.surround(own, parcels), _PARCEL)
@@ -87,9 +82,34 @@ def remove_repeats(documents: DataFrame, least_words: int = 13, anchor_words: in
     return cut.select(*map(restored, documents.drop(*_ADDED).columns), *_ADDED)
 
 
+def deal_to_addresses(documents: DataFrame) -> tuple[DataFrame, int]:
+    """Each document's rank `doc`, `text`, other columns as `row`, `owner` and home `address`; and the addresses' count.
+
+    The owner is the number to which a row's seeds return. It is the id, unless the rows of that id would overfill an
+    address. Then each of them gets a number of its own, and is stored with it so that every reading sees the same.
+    """
+    rows = documents.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
+        F.col("text").cast("binary"),
+        F.struct("*").dropFields("text").alias("row"),
+    )
+    row_bytes = F.zeroifnull(F.octet_length("text")).cast("long") + _BYTES_BESIDE_TEXT
+    loads = rows.groupBy("doc").agg(F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes"))
+    is_hot = (F.col("rows") > 1) & (F.col("bytes") > BYTES_PER_ADDRESS)
+    corpus_bytes, hot_ids = loads.select(F.zeroifnull(F.sum("bytes")), F.count_if(is_hot)).first()
+    addresses = _next_prime(max(shuffle_partitions(documents), corpus_bytes // BYTES_PER_ADDRESS))
+
+    owned = rows.withColumn("owner", F.col("doc"))
+    if hot_ids:
+        hot, others = split_by_keys(owned, materialize_sized(loads.where(is_hot)), "doc")
+        numbered = hot.withColumn("owner", F.xxhash64("doc", F.monotonically_increasing_id()))
+        owned = others.unionByName(materialize(numbered))
+    return owned.withColumn("address", F.pmod("owner", addresses)), addresses
+
+
 @dataclass(frozen=True)
 class _Search:
-    """The steps that run in the workers. A document's home is its id modulo `addresses`."""
+    """The steps that run in the workers. A document's home is its owner modulo `addresses`."""
 
     least_words: int
     anchor_words: int
@@ -100,8 +120,8 @@ class _Search:
         for batch in batches:
             found = [self._anchors(word_hashes(text or b"")) for text in as_bytes(batch["text"])]
             hashes, positions = map(np.concatenate, zip(*found))
-            docs = np.repeat(batch["doc"].to_numpy(), [len(own) for own, _ in found])
-            anchors = _records(_ANCHOR, key=hashes.astype(np.uint32), doc=docs, position=positions)
+            owners = np.repeat(batch["owner"].to_numpy(), [len(own) for own, _ in found])
+            anchors = _records(_ANCHOR, key=hashes.astype(np.uint32), owner=owners, position=positions)
 
             is_surplus = _ranks(hashes, np.argsort(hashes, kind="stable")) > self.crowd
             yield _parcels(_ANCHORS, (hashes[~is_surplus] >> 32) % self.addresses, anchors[~is_surplus])
@@ -114,18 +134,21 @@ class _Search:
         anchors = anchors[np.argsort(anchors["key"])]
         offsets = run_offsets(anchors["key"])
         starts, sizes = offsets[:-1], np.diff(offsets)
-        is_shared = np.minimum.reduceat(anchors["doc"], starts) < np.maximum.reduceat(anchors["doc"], starts)
+        is_shared = np.minimum.reduceat(anchors["owner"], starts) < np.maximum.reduceat(anchors["owner"], starts)
         is_crowded = np.repeat(sizes > self.crowd, sizes)
         is_seed = np.repeat(is_shared, sizes) | is_crowded
         return pa.table(self._seeds_sent_home(anchors[is_seed], is_crowded[is_seed]))
 
     def surround(self, texts: pa.Table, parcels: pa.Table) -> pa.Table:
-        seeds_of = dict(grouped_by(_unpack(parcels, _SEED), "doc"))
-        found = [
-            self._surrounded(number, doc, word_hashes(text), seeds_of[doc])
-            for (doc, text), number in _text_numbers(texts).items()
-            if doc in seeds_of
-        ]
+        seeds_of = dict(grouped_by(_unpack(parcels, _SEED), "owner"))
+        documents = _documents(texts)
+        # Repeated rows have the same seeds, so one of their owners stands for all.
+        owners = dict(zip(documents, texts["owner"].to_pylist()))
+        found = []
+        for (doc, text), number in _numbered(documents).items():
+            if (owner := owners[doc, text]) in seeds_of:
+                place = {"doc": doc, "home": owner % self.addresses, "text": number}
+                found.append(self._surrounded(place, word_hashes(text), seeds_of[owner]))
         if not found:
             return parcels.slice(0, 0)
         seeds, windows, window_addresses = map(np.concatenate, zip(*found))
@@ -149,7 +172,7 @@ class _Search:
     @cached_property
     def _layouts(self) -> dict[int, np.dtype]:
         """An occurrence of an anchor or window, with as many words on each side as it needs to become a repeat."""
-        place = [("key", "<u8"), ("doc", "<i8"), ("text", "<i4"), ("position", "<i4")]
+        place = [("key", "<u8"), ("doc", "<i8"), ("home", "<i4"), ("text", "<i4"), ("position", "<i4")]
         reaches = {_SURROUNDED_SEEDS: self.least_words - self.anchor_words, _WINDOWS: 0}
         return {kind: np.dtype([*place, ("sides", "<u4", (2, reach))]) for kind, reach in reaches.items()}
 
@@ -166,7 +189,7 @@ class _Search:
         positions = choices[run_offsets(choices)[:-1]]
         return hashes[positions], positions
 
-    def _surrounded(self, number: int, doc: int, words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _surrounded(self, place: dict[str, int], words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, ...]:
         """A text's ordinary seeds with their sides; the windows of its crowded ones; and those windows' addresses."""
         hashes, choices = self._choices(words)
         positions = np.intersect1d(seeds["position"][~seeds["is_crowded"]], choices)
@@ -174,7 +197,7 @@ class _Search:
         # Zero stands for the edge of the text, which agrees with nothing.
         edged = np.pad((words >> 32).astype(np.uint32) | 1, 1)
         sides = edged.take(positions[:, None, None] + [-outwards, self.anchor_words + 1 + outwards], mode="clip")
-        place, layouts = {"doc": doc, "text": number}, self._layouts
+        layouts = self._layouts
         ordinary = _records(layouts[_SURROUNDED_SEEDS], key=hashes[positions], position=positions, sides=sides, **place)
 
         starts = np.flatnonzero(np.isin(choices, seeds["position"][seeds["is_crowded"]]))
@@ -182,8 +205,8 @@ class _Search:
         return ordinary, _records(layouts[_WINDOWS], key=keys, position=starts, **place), addresses % self.addresses
 
     def _seeds_sent_home(self, anchors: np.ndarray, is_crowded: np.ndarray | bool) -> pa.RecordBatch:
-        seeds = _records(_SEED, doc=anchors["doc"], position=anchors["position"], is_crowded=is_crowded)
-        return _parcels(_SEEDS, seeds["doc"] % self.addresses, seeds)
+        seeds = _records(_SEED, owner=anchors["owner"], position=anchors["position"], is_crowded=is_crowded)
+        return _parcels(_SEEDS, seeds["owner"] % self.addresses, seeds)
 
     def _matches_sent_home(self, occurrences: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
         """Which occurrences grow into a repeat, and those repeats."""
@@ -191,7 +214,7 @@ class _Search:
         repeats, (left, right) = occurrences[is_repeat], grown[is_repeat].T
         words = left + self.least_words - occurrences["sides"].shape[2] + right
         matches = _records(_MATCH, text=repeats["text"], start=repeats["position"] - left, words=words)
-        return is_repeat, _parcels(_MATCHES, repeats["doc"] % self.addresses, matches)
+        return is_repeat, _parcels(_MATCHES, repeats["home"], matches)
 
 
 def _extend_both_ways(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -214,7 +237,7 @@ def _extend_both_ways(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut(texts: pa.Table, parcels: pa.Table) -> pa.Table:
-    matches_of, numbers = dict(grouped_by(_unpack(parcels, _MATCH), "text")), _text_numbers(texts)
+    matches_of, numbers = dict(grouped_by(_unpack(parcels, _MATCH), "text")), _numbered(_documents(texts))
     rows = []
     for doc, text in zip(texts["doc"].to_pylist(), as_bytes(texts["text"])):
         words = len((text or b"").split())
@@ -243,10 +266,13 @@ def _without(text: bytes, repeats: list[tuple[int, int]]) -> bytes:
     return kept.rstrip() if edges[-2] == len(text) else kept
 
 
-def _text_numbers(texts: pa.Table) -> dict[tuple[int, bytes], int]:
+def _documents(texts: pa.Table) -> list[tuple[int, bytes]]:
+    return [(doc, text or b"") for doc, text in zip(texts["doc"].to_pylist(), as_bytes(texts["text"]))]
+
+
+def _numbered(documents: list[tuple[int, bytes]]) -> dict[tuple[int, bytes], int]:
     """A number for each distinct document at one address, whatever the order in which they arrive."""
-    distinct = {(doc, text or b"") for doc, text in zip(texts["doc"].to_pylist(), as_bytes(texts["text"]))}
-    return {document: number for number, document in enumerate(sorted(distinct))}
+    return {document: number for number, document in enumerate(sorted(set(documents)))}
 
 
 def _ranks(keys: np.ndarray, order: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import pytest
 
 from siteledger.llm import repeats
 from siteledger.llm.queries import repeated_passages
-from siteledger.llm.repeats import remove_repeats
+from siteledger.llm.repeats import deal_to_addresses, remove_repeats
 from siteledger.plans.sql import sql_of
 from tests.llm.brute_force import repeated_places, words_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, made_up_words, prose, with_clashing_columns, write_documents
@@ -77,6 +77,17 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert tuples(cut, *others.columns) == tuples(others)
 
 
+@pytest.mark.parametrize("hot_id", [None, 70])
+def test_an_id_that_holds_most_rows_is_dealt_over_the_addresses(spark, monkeypatch, hot_id):
+    monkeypatch.setattr(repeats, "BYTES_PER_ADDRESS", 10_000)
+    texts = patchwork(6)[:150]
+    rows = [(number if number % 2 else hot_id, text) for number, text in enumerate(texts)] + [(hot_id, texts[1])] * 150
+    documents = with_clashing_columns(documents_of(spark, rows), "owner", "rows", "bytes")
+    dealt, addresses = deal_to_addresses(documents)
+    assert max(held for _, held in tuples(dealt.groupBy("address").count())) < 2 * len(rows) / addresses < 100
+    assert_cut_as_brute_force(remove_repeats(documents), rows)
+
+
 def test_an_empty_table_and_an_anchor_that_is_too_long(spark):
     assert tuples(remove_repeats(documents_of(spark, []))) == []
     with pytest.raises(ValueError, match="anchor"):
