@@ -4,6 +4,7 @@
 so texts are read and tokenized only once.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +13,16 @@ from pyspark.sql import functions as F
 from siteledger.functions import ColumnOrName, as_column
 
 
-def range_bounds(frame: DataFrame, column: str, ranges: int) -> list[int]:
-    """At most `ranges` - 1 ascending ids that cut the rows into about equal ranges. A bound ends its range."""
+def range_bounds(frame: DataFrame, column: ColumnOrName, ranges: int) -> list[int]:
+    """At most `ranges` - 1 ascending ids that cut the rows into about equal ranges.
+
+    A bound ends its range. An id whose rows would fill several ranges is the bound of each of them.
+    """
     if ranges < 2:
         return []
     shares = constant_array([number / ranges for number in range(1, ranges)], "double")
     bounds = frame.select(F.percentile_approx(column, shares, 20 * ranges)).first()[0]
-    return sorted(set(bounds or ()))
+    return bounds or []
 
 
 def range_of(value: ColumnOrName, bounds: Sequence[int]) -> Column:
@@ -33,6 +37,15 @@ def range_of(value: ColumnOrName, bounds: Sequence[int]) -> Column:
     return F.aggregate(F.lit([2**power for power in reversed(range(len(bounds).bit_length()))]), F.lit(0), advance)
 
 
+def ranges_ended_by(value: ColumnOrName, bounds: Sequence[int]) -> Column:
+    """How many of the ascending `bounds` equal the value; none if it is null."""
+    if not bounds:
+        return F.lit(0)
+    place, times = range_of(value, bounds) + 1, Counter(bounds)
+    is_bound = F.try_element_at(constant_array(bounds, "long"), place) == as_column(value)
+    return F.when(is_bound, F.element_at(constant_array([times[bound] for bound in bounds], "int"), place)).otherwise(0)
+
+
 def constant_array(numbers: Sequence[float], kind: str) -> Column:
     """One constant, where `F.lit` would build an expression for every element."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")

@@ -11,7 +11,7 @@ import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +19,22 @@ import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from siteledger.llm.batches import BATCH_BYTES, batch_function
-from siteledger.llm.ranges import range_bounds, range_of
+from siteledger.llm.ranges import range_bounds, range_of, ranges_ended_by
 from siteledger.llm.seekable import SeekableReader, SeekableWriter
 from siteledger.llm.tokens import ID_TYPE
 from siteledger.operators.ordering import running_totals
+from siteledger.operators.skew import lookup_join
 from siteledger.session import materialize, shuffle_partitions
 from siteledger.sources import files
 
-_WRITTEN = pa.schema({"file": pa.string(), "last_id": pa.int64(), "documents": pa.int64(), "tokens": pa.int64()})
+# Where rows without an id stand in the order of the ids.
+_UNNAMED = -(2**63)
+
+_FILE_FIGURES = ("range", "part", "first_id", "last_id", "documents", "tokens")
+_WRITTEN = pa.schema({"file": pa.string(), **dict.fromkeys(_FILE_FIGURES, pa.int64())})
 _READ = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()})
 
 
@@ -37,11 +43,12 @@ def write_token_files(
 ) -> DataFrame:
     """Write the `ids` of each `doc_id` to a folder that holds no corpus yet, and return the manifest.
 
-    An id takes `id_bytes`, 2 or 4; one that does not fit is an error. A new file begins after `file_bytes`, but never
-    between rows of one id, which are all stored. Rows without an id come first, null `ids` are stored as none, and
-    other columns are ignored. An empty table gives an empty manifest.
+    An id takes `id_bytes`, 2 or 4; one that does not fit is an error. A new file begins after `file_bytes`. All rows
+    of a repeated id are stored, by several tasks if they are many. Rows without an id come first, null `ids` are stored
+    as none, and other columns are ignored. An empty table gives an empty manifest.
 
-    The manifest has each `file` with its `number`, `last_id`, `documents`, `tokens` and `start`, the tokens before it.
+    The manifest has each `file` with its `number`, `first_id`, `last_id`, `documents`, `tokens` and `start`, the tokens
+    before it.
     """
     spark = tokenized.sparkSession
     if id_bytes not in (2, 4):
@@ -51,14 +58,12 @@ def write_token_files(
 
     compress = batch_function(partial(_compress, id_bytes=id_bytes, level=level), "binary")
     frames = tokenized.select(F.col("doc_id").cast("long"), compress("ids").alias("frame"))
-    bounds = range_bounds(frames, "doc_id", shuffle_partitions(frames))
-    ordered = frames.repartitionById(len(bounds) + 1, range_of("doc_id", bounds)).sortWithinPartitions(*frames.columns)
     write = partial(_write_range, uri=files.full_uri(spark, folder), id_bytes=id_bytes, file_bytes=file_bytes)
-    written = materialize(ordered.mapInArrow(write, "file string, last_id long, documents long, tokens long"))
+    written = materialize(_in_ranges(frames).mapInArrow(write, from_arrow_schema(_WRITTEN)))
 
-    listed = running_totals(written, [], ["last_id"], {"number": F.lit(1), "start": "tokens"})
+    listed = running_totals(written, [], ["range", "part"], {"number": F.lit(1), "start": "tokens"})
     from_zero = {"number": F.col("number") - 1, "start": F.col("start") - F.col("tokens")}
-    listed.withColumns(from_zero).write.parquet(_manifest_path(folder))
+    listed.withColumns(from_zero).drop("range", "part").write.parquet(_manifest_path(folder))
     return spark.read.parquet(_manifest_path(folder))
 
 
@@ -73,22 +78,32 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     if wanted is None:
         requests = manifest.repartitionById(tasks, F.col("number").cast("int")).select("file", "start")
     else:
-        # The manifest has one short row per file, like the listing that Spark makes of any folder that it reads.
-        last_ids = [-(2**63) if row.last_id is None else row.last_id for row in manifest.orderBy("number").collect()]
-        requests = (
-            wanted.select(F.col("doc_id").cast("long"))
-            .dropna()
-            .distinct()
-            .withColumn("number", range_of("doc_id", last_ids))
-            .join(F.broadcast(manifest), "number")
-            .repartitionByRange(tasks, "doc_id")
-            .sortWithinPartitions("doc_id")
-            .select("file", "start", "doc_id")
-        )
+        located = _with_files(wanted.select(F.col("doc_id").cast("long")).dropna().distinct(), manifest)
+        ordered = located.repartitionByRange(tasks, "number", "doc_id").sortWithinPartitions("number", "doc_id")
+        requests = ordered.select("file", "start", "doc_id")
     read = partial(_read_requests, uri=files.full_uri(spark, folder))
     return requests.mapInArrow(read, "doc_id long, start long, ids binary")
 
 
+def _in_ranges(frames: DataFrame) -> DataFrame:
+    """The frames in order, with one `range` per task. An id that ends several ranges is dealt over all of them."""
+    place = F.coalesce("doc_id", F.lit(_UNNAMED))
+    bounds = range_bounds(frames, place, shuffle_partitions(frames))
+    salt = F.pmod(F.xxhash64("frame", F.spark_partition_id()), F.greatest(ranges_ended_by(place, bounds), F.lit(1)))
+    ranged = frames.withColumn("range", (range_of(place, bounds) + salt).cast("int"))
+    return ranged.repartitionById(len(bounds) + 1, "range").sortWithinPartitions(*frames.columns)
+
+
+def _with_files(wanted: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each `doc_id` with the manifest's row for every file whose ids span it."""
+    # One number per file is less than the listing that Spark makes of any folder that it reads.
+    last_ids = sorted(last_id for (last_id,) in manifest.select(F.coalesce("last_id", F.lit(_UNNAMED))).collect())
+    first = range_of("doc_id", last_ids)
+    numbered = wanted.withColumn("number", F.explode(F.sequence(first, first + ranges_ended_by("doc_id", last_ids))))
+    located = lookup_join(numbered.withColumn("number", F.col("number").cast("long")), manifest, ["number"], "inner")
+    return located.where(F.isnull("first_id") | (F.col("first_id") <= F.col("doc_id")))
+
+
 def _manifest_path(folder: str) -> str:
     return f"{folder}/manifest"
 
@@ -114,17 +129,19 @@ def _write_range(
 ) -> Iterator[pa.RecordBatch]:
     system, folder = _open_folder(uri)
     rows = (row for batch in batches for row in batch.to_pylist())
-    row = next(rows, None)
+    row, parts = next(rows, None), count()
     while row:
+        place = {"range": row["range"], "part": next(parts), "first_id": row["doc_id"]}
         name = f"tokens-{row['doc_id'] or 0:020}-{uuid.uuid4().hex}.zst"
         system.create_dir(folder)
         with system.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=2**20) as stream:
             writer = SeekableWriter(stream, id_bytes)
-            while row and (not writer.doc_ids or writer.size < file_bytes or row["doc_id"] == writer.doc_ids[-1]):
+            while row and (not writer.doc_ids or writer.size < file_bytes):
                 writer.add(row["doc_id"], row["frame"])
                 row = next(rows, None)
             writer.finish()
-        yield pa.record_batch([[name], writer.doc_ids[-1:], [len(writer.doc_ids)], [writer.tokens]], schema=_WRITTEN)
+        held = {"last_id": writer.doc_ids[-1], "documents": len(writer.doc_ids), "tokens": writer.tokens}
+        yield pa.RecordBatch.from_pylist([{"file": name, **place, **held}], _WRITTEN)
 
 
 def _read_requests(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from siteledger.llm.seekable import checksum
 from siteledger.llm.token_files import read_token_files, write_token_files
 from tests.llm.brute_force import packed_ids, whole_text_ids
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns, write_documents
-from tests.support import frame_of, tuples
+from tests.support import frame_of, settings, tuples
 
 DICE = random.Random(1)
 IDS = {doc_id: [DICE.randrange(2**16) for _ in range(DICE.randrange(60))] for doc_id in range(-40, 400, 4)}
@@ -83,6 +83,22 @@ def test_null_and_repeated_rows_and_clashing_columns(spark, tmp_path):
         write_token_files(rows, str(tmp_path / "narrow"), id_bytes=2)
 
 
+@pytest.mark.parametrize("hot_id", [None, 1_500])
+@pytest.mark.parametrize("file_bytes", [2**28, 2_000])
+def test_an_id_that_holds_most_rows_is_dealt_over_tasks_and_files(spark, as_on_a_cluster, tmp_path, hot_id, file_bytes):
+    doc_ids = [hot_id if number % 10 else number for number in range(3_000)]
+    rows = frame_of(spark, doc_id=doc_ids, ids=[packed_ids([number]) for number in range(3_000)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "10"}):
+        manifest = write_token_files(rows, str(tmp_path), file_bytes=file_bytes)
+    assert max(tuples(manifest, "documents")) < (700,)
+
+    stored = read_token_files(spark, str(tmp_path)).toArrow()
+    assert tuples(stored, "doc_id", "ids") == tuples(rows)
+    assert tuples(stored, "start", "doc_id") == [(start, doc_id) for start, (doc_id, _) in enumerate(tuples(rows))]
+    chosen = read_token_files(spark, str(tmp_path), frame_of(spark, doc_id=[0, 1_490, 1_500, 1_505, 1_510]))
+    assert tuples(chosen) == [row for row in tuples(stored) if row[0] in (0, 1_490, 1_500, 1_510)]
+
+
 @pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, prose(DICE, 50_000), *ODD_TEXTS]], ids=["empty", "odd"])
 def test_the_query_describes_what_it_reads_back(spark, tmp_path, texts):
     encoded = [whole_text_ids(text, FILE_VOCABULARY) for text in texts]
