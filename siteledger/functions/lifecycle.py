@@ -11,7 +11,7 @@ from siteledger.functions.dates import decade_label
 DAYS_PER_YEAR = 365.25
 
 
-def is_active(end: ColumnOrName, as_of: date) -> Column:
+def is_active(end: ColumnOrName, as_of: date | Column) -> Column:
     """Whether it has not ended by `as_of`. The start plays no role, so planned openings are active."""
     return F.coalesce(as_column(end) > as_of, F.lit(True))
 

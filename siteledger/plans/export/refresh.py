@@ -19,7 +19,7 @@ from siteledger.plans.geocoding.top_up import WANTED, geocode_store, open_geocod
 from siteledger.plans.locations.building import LOCATION_KEY
 from siteledger.plans.locations.refresh import location_change, merge_updates, start_location_store
 from siteledger.plans.locations.stored import with_updates_as_rows
-from siteledger.session import materialize_sized, run_together, scratch_folder
+from siteledger.session import materialize_sized, run_together, scratch_folder, scratch_scope
 from siteledger.sources.keyed_table import DELETED
 from siteledger.sources.outputs import SECTOR, JobResult, SectorOutput, count_lines
 from siteledger.sources.schemas import TEXT, schema_of
@@ -29,6 +29,7 @@ from siteledger.taxonomy import GEOCODED_SECTORS, SECTORS
 CHANGES = schema_of(location_change=TEXT, geocode_origin=TEXT)
 
 
+@scratch_scope()
 def run_map_refresh(
     spark: SparkSession,
     updates: str,

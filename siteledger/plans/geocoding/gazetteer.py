@@ -11,7 +11,7 @@ from siteledger.operators.picks import first_per_key
 from siteledger.plans.locations.building import load_locations, recency_order, store_locations
 from siteledger.plans.locations.stored import open_locations
 from siteledger.plans.register.cleaning import PLACE, has_place, with_place
-from siteledger.session import materialize, scratch_folder
+from siteledger.session import materialize, scratch_folder, scratch_scope
 from siteledger.sources.outputs import SECTOR, JobResult, SectorOutput, count_lines
 from siteledger.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
 from siteledger.sources.tables import read_table, read_table_at, table_path
@@ -97,6 +97,7 @@ def geocode_output(spark: SparkSession, folder: str) -> SectorOutput:
     return SectorOutput(spark, folder, GEOCODES)
 
 
+@scratch_scope()
 def publish_geocodes(
     spark: SparkSession, locations: str, geocoder: Geocoder, output: str, sectors: Sequence[str]
 ) -> JobResult:

@@ -23,7 +23,7 @@ from siteledger.plans.register.cleaning import (
     read_cleaned,
     with_type_codes,
 )
-from siteledger.session import scratch_folder
+from siteledger.session import scratch_folder, scratch_scope
 from siteledger.sources.outputs import SECTOR, JobResult, SectorOutput, count_lines, figure_lines
 from siteledger.sources.schemas import ADDRESS_PARTS, LONG, schema_of, texts
 from siteledger.sources.tables import read_table, read_type_codes, table_path, write_table
@@ -125,6 +125,7 @@ def publish_locations(records: DataFrame, output: str, sectors: Sequence[str] =
     )
 
 
+@scratch_scope()
 def run_location_building(
     spark: SparkSession,
     cleaned: str,

@@ -27,7 +27,7 @@ from siteledger.plans.register.updates import (
     starting_versions,
     stored_register,
 )
-from siteledger.session import materialize, materialize_sized, run_together, scratch_folder
+from siteledger.session import materialize, materialize_sized, run_together, scratch_folder, scratch_scope
 from siteledger.sources.keyed_table import DELETED, KeyedTable
 from siteledger.sources.outputs import SECTOR, JobResult
 from siteledger.sources.tables import read_register, read_table_at, read_type_codes, table_path, write_table
@@ -90,6 +90,7 @@ def location_change() -> Column:
     return F.when(~F.col(DELETED), present).when(~is_new, "removed")
 
 
+@scratch_scope()
 def run_location_refresh(
     spark: SparkSession,
     register: str,
@@ -124,6 +125,7 @@ def updated_records(records: DataFrame, updates: DataFrame) -> DataFrame:
     return versions.withColumn("source_row", F.coalesce("source_row", added_row))
 
 
+@scratch_scope()
 def run_sector_rebuild(
     spark: SparkSession,
     register: str,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siteledger.defaults import AS_OF
 from siteledger.functions.dates import parse_date
 from siteledger.functions.lifecycle import is_active
-from siteledger.session import scratch_folder
+from siteledger.session import scratch_folder, scratch_scope
 from siteledger.sources.outputs import JobResult, Output, count_lines
 from siteledger.sources.schemas import BOOLEAN, DATE, LONG, PROGRAM_DATES, TEXT, schema_of
 from siteledger.sources.tables import read_programs, read_table, table_path
@@ -63,6 +63,7 @@ def latest_entries(cleaned: DataFrame) -> DataFrame:
     return latest.select("opleidingscode", *fields, "entries")
 
 
+@scratch_scope()
 def run_program_cleaning(spark: SparkSession, programs: str, output: str, as_of: date = AS_OF) -> JobResult:
     """Clean a raw programme catalogue (Parquet or Windows-1252 CSV) and store it, with CSV files in UTF-8."""
     cleaned = with_program_fields(read_programs(spark, programs), as_of)

@@ -14,7 +14,7 @@ from siteledger.functions.lifecycle import is_active
 from siteledger.functions.text import is_blank, or_empty
 from siteledger.operators.columns import with_computed_once
 from siteledger.operators.skew import spread_over_cores
-from siteledger.session import scratch_folder
+from siteledger.session import scratch_folder, scratch_scope
 from siteledger.sources.csv_files import read_csv, write_csv
 from siteledger.sources.extracts import is_csv, read_stage_file
 from siteledger.sources.outputs import JobResult, Output, count_lines
@@ -82,7 +82,7 @@ def has_place() -> Column:
 
 
 def clean_records(
-    records: DataFrame, type_codes: DataFrame, as_of: date = AS_OF, identity: Sequence[str] = ("source_row",)
+    records: DataFrame, type_codes: DataFrame, as_of: date | Column = AS_OF, identity: Sequence[str] = ("source_row",)
 ) -> DataFrame:
     """The `identity` columns and the `CLEAN_FIELDS` of each raw record, in a batch or in a stream.
 
@@ -123,6 +123,7 @@ def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
     return cleaned_output(spark, path).read()
 
 
+@scratch_scope()
 def run_register_cleaning(
     spark: SparkSession, register: str, output: str, as_of: date = AS_OF, type_codes: str | None = None
 ) -> JobResult:

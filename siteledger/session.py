@@ -5,13 +5,18 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from siteledger.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -38,6 +43,8 @@ STREAM_SETTINGS = {
 _MACHINE_TEMPORARY = re.compile("file:/+(tmp|var/tmp|dev/shm)(/|$)")
 _ONE_MACHINE = re.compile(r"local|spark://(localhost|127\.0\.0\.1):")
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Without `master`, spark-submit decides where it runs."""
@@ -59,13 +66,15 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
-    if _MACHINE_TEMPORARY.match(named or "") and not _ONE_MACHINE.match(context.master):
-        raise RuntimeError(f"{CHECKPOINT_SETTING} is {named}, which each machine has for itself.")
     if named and urlparse(named).path.rstrip("/") not in (in_use or ""):
         context.setCheckpointDir(named)
     elif not in_use:
         context.setCheckpointDir(named or _temporary_folder(context.master))
-    return context.getCheckpointDir()
+    # Spark has qualified this path, so a plain one on a local default file system now shows its scheme.
+    folder = context.getCheckpointDir()
+    if _MACHINE_TEMPORARY.match(folder) and not _ONE_MACHINE.match(context.master):
+        raise RuntimeError(f"{CHECKPOINT_SETTING} is {named or folder}, which each machine has for itself.")
+    return folder
 
 
 def _temporary_folder(master: str) -> str:
@@ -76,13 +85,30 @@ def _temporary_folder(master: str) -> str:
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders and materialized frames of a block, or of a decorated job, when it ends or fails.
+
+    Whatever is used afterwards must have been written elsewhere. Scopes nest, and each frees only what it made.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. It lasts as long as the innermost `scratch_scope`, or else for good."""
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    if scope := _SCOPE.get():
+        scope.callback(files.remove, spark, folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it survives the loss of any executor."""
+    # Spark frees a checkpoint only after garbage collection, so a scope writes a table that it can free itself.
+    if _SCOPE.get():
+        return materialize_sized(frame)
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
@@ -90,7 +116,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 def materialize_together(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent frames at the same time."""
     shared_folder(frames[0].sparkSession)
-    return run_together(frames[0].sparkSession, *(frame.checkpoint for frame in frames))
+    return run_together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
 def materialize_sized(frame: DataFrame) -> DataFrame:
@@ -108,5 +134,5 @@ def shuffle_partitions(frame: DataFrame) -> int:
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -3,24 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from siteledger.sources import files
+from siteledger.sources.staging import staged
+
 # A file with line breaks inside quotes is read back by one task, so written files are kept small.
 ROWS_PER_FILE = 500_000
 
+# Parts are joined by a single stream, so a larger table stays a folder of parts.
+MOST_BYTES_IN_ONE_FILE = 2**31
+
+# A header is looked for in this much of a file.
+HEADER_BYTES = 2**16
+
 # By default a NUL would escape the escape character, and be lost before a quote.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _DIALECT = {**_QUOTING, "header": True, "lineSep": "\n", "dateFormat": "yyyy-MM-dd"}
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Overwrite a folder with UTF-8 CSV files with header. Spaces survive; empty text is written as null."""
-    frame.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
-        path,
-        mode="overwrite",
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        **_DIALECT,
-    )
+    """Replace a folder by UTF-8 CSV files with header, or leave it as it is if the write fails.
+
+    Spaces survive; empty text is written as null.
+    """
+    with staged(frame.sparkSession, path) as draft:
+        _write_parts(frame, draft)
+
+
+def write_csv_file(frame: DataFrame, path: str) -> None:
+    """Like `write_csv`, for tools that open a single file. All tasks write parts, which are then joined in order."""
+    spark = frame.sparkSession
+    with staged(spark, path) as draft:
+        folder = f"{draft}-parts"
+        _write_parts(frame, folder)
+        if files.total_bytes(spark, folder) > MOST_BYTES_IN_ONE_FILE:
+            files.move(spark, folder, draft)
+        else:
+            first, *others = (f"{folder}/{name}" for name in files.names_in(spark, folder))
+            header_bytes = files.read_start(spark, first, HEADER_BYTES).index(b"\n") + 1
+            files.concatenate(spark, [(first, 0), *((part, header_bytes) for part in others)], draft)
+
+
+def _write_parts(frame: DataFrame, folder: str) -> None:
+    writer = frame.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.csv(folder, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:

@@ -1,7 +1,14 @@
-"""Small look-ups on whatever file system a path names, through the session's Hadoop configuration."""
+"""Small look-ups and moves on whatever file system a path names, through the session's Hadoop configuration."""
 
+import re
+from collections.abc import Iterable
+from contextlib import closing
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+_WILDCARD = re.compile(r"[*?\[\]{}]")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -14,6 +21,31 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """A `full_uri` as Python workers reach it: on a local or mounted disk, HDFS, S3, GCS or Azure."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
+def parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The folder that holds `path`, and its name there."""
+    system, location = _locate(spark, path)
+    qualified = system.makeQualified(location)
+    return qualified.getParent().toString(), qualified.getName()
+
+
+def common_folder(spark: SparkSession, path: str) -> str:
+    """The URI of the folder under which all files of a folder, a glob pattern or a single file's path lie."""
+    fixed = _WILDCARD.split(path, maxsplit=1)[0]
+    if fixed != path or is_file(spark, path):
+        fixed, _ = parent_and_name(spark, f"{fixed}_")
+    return full_uri(spark, fixed).rstrip("/")
+
+
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches only this path, even if it has brackets or braces."""
+    return _WILDCARD.sub(r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = _locate(spark, path)
@@ -38,6 +70,13 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without those that Spark treats as hidden."""
+    system, location = _locate(spark, folder)
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def listed_paths(scan: DataFrame) -> DataFrame:
     """The `path` of every file that a scan lists, also of the empty ones that it skips. The list stays in the JVM."""
     spark = scan.sparkSession
@@ -76,6 +115,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first `size` bytes of a file, decompressed if its extension asks for that."""
+    system, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
+    codec, stream = codecs.getCodec(location), system.open(location)
+    with closing(codec.createInputStream(stream) if codec else stream) as content:
+        return bytes(content.readNBytes(size))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -84,3 +132,29 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def concatenate(spark: SparkSession, pieces: Iterable[tuple[str, int]], path: str) -> None:
+    """Write a new file from other files, each from some offset on."""
+    system, location = _locate(spark, path)
+    # Beside a local file Hadoop would keep a checksum, and refuse to read the file once another program had edited it.
+    target = system.getRawFileSystem() if system.getScheme() == "file" else system
+    with closing(target.create(location, False)) as joined:
+        for piece, offset in pieces:
+            with closing(system.open(_locate(spark, piece)[1])) as stream:
+                stream.seek(offset)
+                stream.transferTo(joined)
+
+
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder a path that is not in use, on the same file system."""
+    (system, source), (_, target) = _locate(spark, path), _locate(spark, to)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"{path} cannot be moved to {to}")
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a working folder that this run has made under a random name."""
+    system, location = _locate(spark, own_folder)
+    system.delete(location, True)

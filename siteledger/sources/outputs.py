@@ -6,6 +6,7 @@
 
 Outputs that are kept per sector have `table/sector=<name>/` and `csv/<name>/`, and one sector can be
 replaced without touching the files of the others. A sector counts once `table/_<name>` lists its columns.
+Each part is replaced only after its new version has been written to the end.
 """
 
 import logging
@@ -25,7 +26,7 @@ from siteledger.session import run_together
 from siteledger.sources import files
 from siteledger.sources.csv_files import read_csv, write_csv
 from siteledger.sources.schemas import TEXT, InputError, UnknownLayoutError, require_columns, schema_of
-from siteledger.sources.tables import empty_table, write_table
+from siteledger.sources.tables import empty_table, publish_table, write_table
 from siteledger.taxonomy import SECTORS
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,8 @@ SECTOR = "education_sector"
 _FIGURE = DecimalType(20, 1)
 REPORT = schema_of(education_sector=TEXT, measure=TEXT, item=TEXT, figure=_FIGURE)
 
-_JOB_ERRORS = (PySparkException, Py4JJavaError, InputError)
+# What can go wrong for one sector, and must not stop the others.
+JOB_ERRORS = (PySparkException, Py4JJavaError, InputError, OSError)
 
 
 class SectorsFailedError(RuntimeError):
@@ -96,11 +98,11 @@ class Output:
     schema: StructType
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Overwrite the table and return it as stored."""
-        return write_table(rows.select(*self.schema.names), f"{self.folder}/table")
+        """Replace the table and return it as stored."""
+        return publish_table(rows.select(*self.schema.names), f"{self.folder}/table")
 
     def publish(self, rows: DataFrame, report: Callable[[DataFrame], DataFrame]) -> JobResult:
-        """Overwrite the table, then derive the CSV files and the report from it."""
+        """Replace the table, then derive the CSV files and the report from it."""
         stored = self.store(rows)
         _, lines = run_together(
             self.spark,
@@ -185,7 +187,7 @@ class SectorOutput:
         All sectors are built in one plan. If that fails they are built one by one, so that a failing sector
         keeps its previous output and does not stop the others.
         """
-        counts, failures = self._store_what_builds(sectors, build)
+        counts, failures = self.store_what_builds(sectors, build)
         for sector, count in counts.items():
             if not count:
                 log.warning("Sector %s has no rows for %s", sector, self.folder)
@@ -194,7 +196,7 @@ class SectorOutput:
             try:
                 if counts[sector] or files.exists(self.spark, self.csv_path(sector)):
                     write_csv(as_csv(sector, self.read([sector])), self.csv_path(sector))
-            except _JOB_ERRORS as error:
+            except JOB_ERRORS as error:
                 failures[sector] = str(error)
 
         stored = self.read(list(counts)) if counts else empty_table(self.spark, self.schema)
@@ -207,22 +209,23 @@ class SectorOutput:
             log.error("Sector %s failed for %s: %s", sector, self.folder, error)
         return JobResult(stored, lines, failures)
 
-    def _receipt_path(self, sector: str) -> str:
-        return f"{self.folder}/table/_{sector}"
-
-    def _store_what_builds(
+    def store_what_builds(
         self, sectors: Sequence[str], build: Callable[[Sequence[str]], DataFrame]
     ) -> tuple[dict[str, int], dict[str, str]]:
+        """Store `build(sectors)`, or else sector by sector. Returns the rows per stored sector, and each error."""
         try:
             return self.store(build(sectors), sectors) if sectors else {}, {}
         except UnknownLayoutError:
             raise
-        except _JOB_ERRORS as error:
+        except JOB_ERRORS as error:
             if len(sectors) == 1:
                 return {}, {sectors[0]: str(error)}
         counts, failures = {}, {}
         for sector in sectors:
-            stored, failed = self._store_what_builds([sector], build)
+            stored, failed = self.store_what_builds([sector], build)
             counts |= stored
             failures |= failed
         return counts, failures
+
+    def _receipt_path(self, sector: str) -> str:
+        return f"{self.folder}/table/_{sector}"

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from siteledger.sources.csv_records import UTF_8, WINDOWS_1252
 from siteledger.sources.extracts import is_csv, read_extract
 from siteledger.sources.schemas import PROGRAM_FIELDS, REGISTER_FIELDS, TABLES, require_columns
+from siteledger.sources.staging import staged
 from siteledger.taxonomy import TYPE_CODE_COLUMNS, TYPE_CODES
 
 
@@ -60,3 +61,10 @@ def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Overwrite a Parquet table and return it as stored."""
     frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def publish_table(frame: DataFrame, path: str) -> DataFrame:
+    """Like `write_table`, for a table that others rely on: if the write fails, the earlier one stays."""
+    with staged(frame.sparkSession, path) as draft:
+        frame.write.parquet(draft)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

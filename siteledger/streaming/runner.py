@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from siteledger.session import STREAM_SETTINGS, set_defaults
+from siteledger.session import STREAM_SETTINGS, scratch_scope, set_defaults
 from siteledger.sources import files
 from siteledger.sources.schemas import TABLES
 from siteledger.sources.tables import empty_table, write_table
@@ -49,11 +49,14 @@ def file_source(spark: SparkSession, pace: Pace) -> DataStreamReader:
 def run_stream(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], output: str, pace: Pace, mode: str = "append"
 ) -> None:
-    """Pass each batch of `rows` to `handle`, keeping the progress and the state in `checkpoint` under `output`."""
+    """Pass each batch of `rows` to `handle`, keeping the progress and the state in `checkpoint` under `output`.
+
+    A batch's scratch data is freed when the batch ends.
+    """
     set_defaults(rows.sparkSession, STREAM_SETTINGS)
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    writer.foreachBatch(handle).start().awaitTermination()
+    writer.foreachBatch(scratch_scope()(handle)).start().awaitTermination()
 
 
 def files_of_batch(spark: SparkSession, output: str, batch_id: int) -> DataFrame:

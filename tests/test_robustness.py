@@ -57,7 +57,8 @@ def test_the_register_is_scanned_once_without_broadcasts(spark, awkward, as_on_a
 def fake_session(master: str, named: str | None):
     context = SimpleNamespace(master=master, folder=None)
     context.getCheckpointDir = lambda: context.folder
-    context.setCheckpointDir = lambda folder: setattr(context, "folder", f"{folder}/application")
+    scheme = "" if ":" in (named or "") else "file:"
+    context.setCheckpointDir = lambda folder: setattr(context, "folder", f"{scheme}{folder}/application")
     return SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: named})
 
 
@@ -71,5 +72,6 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_only_a_single_machine_may_share_its_temporary_folder():
     assert shared_folder(fake_session("local-cluster[2,1,1024]", "file:///tmp/scratch"))
     assert shared_folder(fake_session("yarn", "file:///mnt/shared"))
-    with pytest.raises(RuntimeError, match="each machine"):
-        shared_folder(fake_session("yarn", "file:/tmp/scratch"))
+    for named in ("file:/tmp/scratch", "/tmp/scratch"):
+        with pytest.raises(RuntimeError, match="each machine"):
+            shared_folder(fake_session("yarn", named))
