@@ -1,6 +1,5 @@
 """Check and load delivered CSV files of register or programme records."""
 
-import logging
 from datetime import date
 from functools import partial, reduce
 
@@ -10,17 +9,12 @@ from pyspark.sql import functions as F
 from siteledger.defaults import AS_OF
 from siteledger.operators.skew import join_back
 from siteledger.plans.programs.cleaning import CLEAN_PROGRAMS, with_program_fields
-from siteledger.plans.register.cleaning import clean_records
-from siteledger.session import materialize_sized, run_together
+from siteledger.plans.register.cleaning import CLEAN_REGISTER, clean_records
+from siteledger.session import materialize_sized, run_together, scratch_scope
 from siteledger.sources.deliveries import LAYOUTS, archived_deliveries, read_deliveries
-from siteledger.sources.extracts import FAULTS_SHOWN, describe_fault
-from siteledger.sources.keyed_table import DELETED, KeyedTable
+from siteledger.sources.extract_store import RECORD, ExtractStore
 from siteledger.sources.outputs import SECTOR
-from siteledger.sources.tables import read_table, read_type_codes, write_table
-
-log = logging.getLogger(__name__)
-
-RECORD = ["file_id", "record_no"]
+from siteledger.sources.tables import publish_table, read_table, read_type_codes
 
 # What the overview of a load shows of a cleaned record of each dataset.
 OVERVIEW = ("identifier", "full_name", SECTOR, "start_date", "end_date", "is_active")
@@ -30,47 +24,47 @@ _SHOWN = {
 }
 
 
+@scratch_scope()
 def run_delivery_load(spark: SparkSession, inbox: str, dataset: str, output: str) -> DataFrame:
     """Load a folder of register or programs deliveries into `records`, and what is rejected into `quarantine`.
 
-    Columns are found by each file's own header. Returns the stored records, with their place in their file.
+    Columns are found by each file's header. Returns the stored records, each with its file's name and its place there.
     """
     parsed = read_deliveries(spark, inbox, LAYOUTS[dataset])
     records, _ = run_together(
         spark,
-        lambda: write_table(parsed.accepted_records(), f"{output}/records"),
-        lambda: write_table(parsed.rejections(), f"{output}/quarantine"),
+        lambda: publish_table(parsed.accepted_records(), f"{output}/records"),
+        lambda: publish_table(parsed.rejections(), f"{output}/quarantine"),
     )
     return records
 
 
+def cleaned_extracts(spark: SparkSession, output: str, dataset: str) -> ExtractStore:
+    """The store that `run_extract_load` keeps for a dataset."""
+    return ExtractStore(spark, output, (CLEAN_REGISTER if dataset == "register" else CLEAN_PROGRAMS)[1:])
+
+
+@scratch_scope()
 def run_extract_load(
     spark: SparkSession, inbox: str, dataset: str, output: str, as_of: date = AS_OF, type_codes: str | None = None
 ) -> DataFrame:
     """Load and clean each register or programs extract in a folder, wholly or not at all.
 
-    The cleaned records of a sound extract replace those that `records` had for it. A malformed one changes nothing
-    there, and is listed in `faults` with the reason and the position. Returns an overview of this load: a row for
-    each cleaned record and one for each malformed extract.
+    The cleaned records of a sound extract replace those that the store in `output` has under the same file name. A
+    malformed one changes no record, and is listed in `faults` with the reason and the position. `ledger` lists every
+    delivery so far. Returns an overview of this load: a row for each cleaned record and for each malformed extract.
     """
+
+    def clean(records: DataFrame) -> DataFrame:
+        if dataset == "register":
+            return clean_records(records, read_type_codes(spark, type_codes), as_of, RECORD.names)
+        return with_program_fields(records, as_of)
+
     parsed = read_deliveries(spark, inbox, LAYOUTS[dataset])
-    faults = write_table(parsed.faults(), f"{output}/faults")
-    for fault in faults.take(FAULTS_SHOWN):
-        log.warning("Not loaded: %s; %s/faults lists all", describe_fault(fault, parsed.layout.encoding), output)
-
-    sound = parsed.without(faults)
-    if dataset == "register":
-        cleaned = clean_records(sound.accepted_records(), read_type_codes(spark, type_codes), as_of, RECORD)
-    else:
-        cleaned = with_program_fields(sound.accepted_records(), as_of).select(*RECORD, *CLEAN_PROGRAMS.names[1:])
-    table = KeyedTable(spark, f"{output}/records", cleaned.schema, RECORD)
-    gone = table.read().join(sound.files, "file_id").where("record_no > records").select(*RECORD)
-    changes = cleaned.unionByName(gone.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
-    loaded = table.merge(changes.fillna({DELETED: False}))
-
-    overview = loaded.select(*RECORD, *_SHOWN[dataset], F.lit("cleaned")).toDF(*RECORD, *OVERVIEW, "reason")
+    loaded, faults = cleaned_extracts(spark, output, dataset).load(parsed, clean)
+    overview = loaded.select(*RECORD.names, *_SHOWN[dataset], F.lit("cleaned")).toDF(*RECORD.names, *OVERVIEW, "reason")
     return overview.unionByName(faults, allowMissingColumns=True).select(
-        *RECORD, F.lit(dataset).alias("dataset"), F.col("reason").alias("outcome"), "byte_offset", *OVERVIEW
+        *RECORD.names, F.lit(dataset).alias("dataset"), F.col("reason").alias("outcome"), "byte_offset", *OVERVIEW
     )
 
 

@@ -1,11 +1,12 @@
-"""Split CSV files of any size into numbered records, in parallel and without leaving the JVM.
+"""Split CSV files of any size into numbered records, in one parallel scan that shuffles next to nothing.
 
 Spark's CSV source gives a file with quoted line breaks to one task, applies one header to all files, replaces
 undecodable bytes and drops surplus fields. So the files are scanned as plain lines, which any number of tasks can do.
 
-Whether a line feed ends a record depends on all the quotes before it. Each *block* of consecutive lines is therefore
-read in two ways: as if it began outside quotes, and as if it began inside. A pass over the few summaries of the blocks
-then shows which reading is true. The files are scanned once, so it does not matter how Spark splits them.
+Whether a line feed ends a record depends on all the quotes before it. Each task therefore reads its *split* of a file
+in two ways: as if it began outside quotes, and as if it began inside. One summary per split then shows which reading
+is true. Only those summaries, the headers and the records that span lines are shuffled. The lines are stored as they
+were read, so the records that a job loads are the very ones that it judged, even if a file is replaced meanwhile.
 
 Only LF and CRLF end a record. A quote opens a field only as its first character; elsewhere it is ordinary text.
 """
@@ -17,18 +18,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from siteledger.functions import ColumnOrName, as_column
+from siteledger.operators.skew import estimated_bytes
 from siteledger.session import materialize_sized
+from siteledger.sources.quote_states import READINGS, place_in_split
 
 UTF_8 = "utf-8"
 WINDOWS_1252 = "cp1252"
 
-# A block has at most two to this power lines.
-BLOCK_BITS = 14
+# The summaries are broadcast up to this size, which is some millions of splits. Beyond it the lines are shuffled.
+MOST_SUMMARY_BYTES = 2**26
 
-_BLOCK = ["block", "split", "file"]
-
-# The two readings of a block, and whether each supposes that it begins inside quotes.
-_READINGS = {"outside": False, "inside": True}
+_SPLIT = ["split", "file"]
 
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
@@ -42,14 +42,16 @@ _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 
 class SplitFiles(NamedTuple):
-    """The `files` that have any line, and their `records` after the header.
+    """The `files` that have any line, their `records` after the header, and the `hashes` of their contents.
 
-    A file has its `header` fields, its number of `records`, the `byte_offset` of its first undecodable byte if there is
-    one, and whether its last quote `is_unclosed`. A record has its `file`, `record_no`, `fields` and their `width`.
+    A file has its `header` fields, its number of `records`, the fields in the `widest` of those, the `byte_offset` of
+    its first undecodable byte if there is one, and whether its last quote `is_unclosed`. A record has its `file`,
+    `record_no`, `fields` and their `width`. A `content_hash` does not depend on how Spark splits the `file`.
     """
 
     files: DataFrame
     records: DataFrame
+    hashes: DataFrame
 
 
 def scanned_lines(scan: DataFrame) -> DataFrame:
@@ -76,135 +78,119 @@ def file_key(uri: ColumnOrName) -> Column:
 
 def split_records(lines: DataFrame, encoding: str) -> SplitFiles:
     """Decode `scanned_lines`, still in the order of the scan, and join them into records. Empty lines are skipped."""
-    lines = materialize_sized(_read_both_ways(_decoded(lines, encoding)))
-    blocks = materialize_sized(_true_readings(lines))
+    lines = materialize_sized(read_both_ways(lines, encoding))
+    splits = materialize_sized(_true_readings(lines))
+    starts = splits.select(*_SPLIT, "begins_inside", "lines_before", "ended_before", "ended_in_file")
+    lines = lines.join(F.broadcast(starts) if estimated_bytes(starts) <= MOST_SUMMARY_BYTES else starts, _SPLIT)
 
-    reading = F.when(F.col("begins_inside"), F.col("inside")).otherwise(F.col("outside"))
     placed = (
-        lines.join(blocks.select(*_BLOCK, "begins_inside", "ended_before", "ended_in_file"), _BLOCK)
-        .withColumn("record_no", F.col("ended_before") + reading["ended_before"])
-        .withColumn("is_part", reading["begins_inside"] | reading["ends_inside"])
-        .where((F.col("is_part") | ~F.col("is_blank")) & (F.col("record_no") < F.col("ended_in_file")))
+        lines.withColumn("record_no", F.col("ended_before") + _as_read("ended_before"))
+        .withColumn("is_part", _as_read("begins_inside") | _as_read("ends_inside"))
+        .where((F.col("is_part") | _as_read("ends_record")) & (F.col("record_no") < F.col("ended_in_file")))
     )
-    # Only the headers and the few records of several lines are shuffled again.
     is_joined = F.col("is_part") | (F.col("record_no") == 0)
     parts = F.sort_array(F.collect_list(F.struct("split", "position", "text")))
     joined = placed.where(is_joined).groupBy("file", "record_no").agg(F.array_join(parts["text"], "\n").alias("text"))
     joined = materialize_sized(joined.withColumn("width", _width("text")))
 
     records = placed.where(~is_joined).select(*joined.columns).union(joined.where("record_no > 0"))
+    line_hash = F.xxhash64("file_size", F.col("lines_before") + F.col("position"), "text")
     return SplitFiles(
-        _described_files(blocks, joined.where("record_no = 0"), encoding),
+        _described_files(splits, joined, encoding),
         records.select("file", "record_no", "width", _fields("text").alias("fields")),
+        lines.groupBy("file").agg(F.format_string("%016x", F.bit_xor(line_hash)).alias("content_hash")),
     )
 
 
-def _decoded(lines: DataFrame, encoding: str) -> DataFrame:
-    """Give each line its `position`, `block`, `bytes` and `text`, and the offset at which it is `undecodable`."""
-    line, position = F.col("line"), F.monotonically_increasing_id()
+def read_both_ways(lines: DataFrame, encoding: str) -> DataFrame:
+    """Each of `scanned_lines` with its `text`, `width`, `bytes` and `place_in_split`, and where it is `undecodable`."""
+    line, text = F.col("line"), F.col("text")
     if encoding == UTF_8:
-        text = F.make_valid_utf8(line)
+        decoded = F.make_valid_utf8(line)
         marked = F.make_valid_utf8(F.replace(line, F.lit(_REPLACEMENT), F.lit("???")))
         undecodable = F.when(~F.is_valid_utf8(line), F.octet_length(F.substring_index(marked, _REPLACEMENT, 1)))
     elif encoding == WINDOWS_1252:
         latin = F.decode(line.cast("binary"), _LATIN_1)
-        text = F.translate(latin, _WINDOWS_BYTES.decode(_LATIN_1), _WINDOWS_BYTES.decode(WINDOWS_1252, "replace"))
+        decoded = F.translate(latin, _WINDOWS_BYTES.decode(_LATIN_1), _WINDOWS_BYTES.decode(WINDOWS_1252, "replace"))
         undecodable = F.nullifzero(F.regexp_instr(latin, F.lit(_NOT_IN_WINDOWS_1252))) - 1
     else:
         raise ValueError(f"The encoding must be {UTF_8} or {WINDOWS_1252}.")
-    return lines.withColumn("position", position).select(
-        F.shiftright("position", BLOCK_BITS).alias("block"),
-        *("split", "file", "file_size", "position"),
-        (F.octet_length(line) + 1).alias("bytes"),
-        line.isin("", "\r").alias("is_blank"),
-        text.alias("text"),
-        undecodable.alias("undecodable"),
-    )
-
-
-def _read_both_ways(lines: DataFrame) -> DataFrame:
-    """Add a struct for each of the `_READINGS`, and turn `undecodable` into an offset within the block."""
-    text, in_order = F.col("text"), Window.partitionBy(*_BLOCK).orderBy("position")
     opens = text.contains('"') & ~text.rlike(_CLOSED_FIELDS)
     stays = ~text.contains('"') | ~F.concat(F.lit('"'), text).rlike(_CLOSED_FIELDS)
-    quoted = _with_quote_states(lines.withColumns({"opens": opens, "stays": stays, "width": _width(text)}), in_order)
+    place = place_in_split(F.xxhash64(*_SPLIT), opens, stays, text.isin("", "\r"), F.col("bytes"))
+    return (
+        lines.withColumns({"text": decoded, "undecodable": undecodable, "bytes": F.octet_length(line) + 1})
+        .withColumns({"width": _width(text), "place": place})
+        .select(*_SPLIT, "file_size", "text", "width", "bytes", "undecodable", "place.*")
+    )
 
-    def reading(name: str) -> Column:
-        ends_record = ~F.col(name) & ~F.col("is_blank")
-        return F.struct(
-            F.lag(name, default=_READINGS[name]).over(in_order).alias("begins_inside"),
-            F.col(name).alias("ends_inside"),
-            ends_record.alias("ends_record"),
-            _sum_before(ends_record.cast("int"), in_order).alias("ended_before"),
-        )
 
-    undecodable = _sum_before(F.col("bytes"), in_order) + F.col("undecodable")
-    return quoted.withColumns({"undecodable": undecodable, **{name: reading(name) for name in _READINGS}})
+def _as_read(name: str) -> Column:
+    """A field of the reading that is true for the split."""
+    return F.when(F.col("begins_inside"), F.col(f"inside.{name}")).otherwise(F.col(f"outside.{name}"))
 
 
 def _true_readings(lines: DataFrame) -> DataFrame:
-    """For each block: whether it begins and ends inside quotes, and how many records end before it and in its file."""
-    summaries = lines.groupBy(*_BLOCK, "file_size").agg(
-        F.max_by("outside.ends_inside", "position").alias("opens"),
-        F.max_by("inside.ends_inside", "position").alias("stays"),
-        *(F.count_if(f"{name}.ends_record").alias(f"ended_{name}") for name in _READINGS),
+    """For each split: whether it begins and ends inside quotes, and how many records end before it and in its file."""
+
+    def summary(reading: str) -> Column:
+        line = F.col(reading)
+        return F.struct(
+            F.max_by(line["ends_inside"], "position").alias("ends_inside"),
+            F.count_if(line["ends_record"]).alias("ended"),
+            F.max(F.when(line["ends_record"] & ~line["begins_inside"], F.col("width"))).alias("width"),
+        ).alias(reading)
+
+    summaries = lines.groupBy(*_SPLIT, "file_size").agg(
+        *map(summary, READINGS),
+        F.count("*").alias("lines"),
         F.sum("bytes").alias("bytes"),
-        F.min("undecodable").alias("undecodable"),
+        F.min(F.col("bytes_before") + F.col("undecodable")).alias("undecodable"),
     )
-    in_file = Window.partitionBy("file")
-    in_order = in_file.orderBy("split", "block")
-    ended = F.when(F.col("begins_inside"), F.col("ended_inside")).otherwise(F.col("ended_outside"))
+    in_order = Window.partitionBy("file").orderBy("split")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A split whose readings end alike settles the state. After it, each split that swaps the state flips it.
+    opens, stays, is_flipped = F.col("outside.ends_inside"), F.col("inside.ends_inside"), F.col("is_flipped")
+    settled = F.last(F.when(opens == stays, opens != is_flipped), ignorenulls=True).over(so_far)
     return (
-        _with_quote_states(summaries, in_order)
-        .withColumn("begins_inside", F.lag("outside", default=False).over(in_order))
+        summaries.withColumn("is_flipped", F.count_if(opens & ~stays).over(so_far) % 2 == 1)
+        .withColumn("ends_inside", F.coalesce(settled, F.lit(False)) != is_flipped)
+        .withColumn("begins_inside", F.lag("ends_inside", default=False).over(in_order))
         .select(
-            *(*_BLOCK, "file_size", "bytes", "begins_inside"),
-            F.col("outside").alias("ends_inside"),
-            _sum_before(ended, in_order).alias("ended_before"),
-            F.sum(ended).over(in_file).alias("ended_in_file"),
-            (_sum_before(F.col("bytes"), in_order) + F.col("undecodable")).alias("undecodable"),
+            *(*_SPLIT, "file_size", "bytes", "begins_inside", "ends_inside"),
+            _as_read("width").alias("width"),
+            _sum_before(F.col("lines"), so_far).alias("lines_before"),
+            _sum_before(_as_read("ended"), so_far).alias("ended_before"),
+            F.sum(_as_read("ended")).over(whole_file).alias("ended_in_file"),
+            (_sum_before(F.col("bytes"), so_far) + F.col("undecodable")).alias("undecodable"),
         )
     )
 
 
-def _with_quote_states(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add, under the name of each of the `_READINGS` of the window, whether a row ends inside quotes.
-
-    A row ends inside if it begins outside and `opens`, or begins inside and `stays`. Where both agree, the past does
-    not matter. So the state is that after the last such row, flipped by each later row that opens but does not stay.
-    """
-    opens, stays, is_flipped = F.col("opens"), F.col("stays"), F.col("_is_flipped")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    states = {name: F.coalesce("_settled", F.lit(at_first)) != is_flipped for name, at_first in _READINGS.items()}
-    return (
-        rows.withColumn("_is_flipped", F.count_if(opens & ~stays).over(so_far) % 2 == 1)
-        .withColumn("_settled", F.last(F.when(opens == stays, opens != is_flipped), ignorenulls=True).over(so_far))
-        .withColumns(states)
-        .drop("opens", "stays", "_is_flipped", "_settled")
-    )
+def _sum_before(amount: Column, so_far: WindowSpec) -> Column:
+    return F.sum(amount).over(so_far) - amount
 
 
-def _sum_before(amount: Column, in_order: WindowSpec) -> Column:
-    return F.sum(amount).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - amount
-
-
-def _described_files(blocks: DataFrame, headers: DataFrame, encoding: str) -> DataFrame:
-    totals = blocks.groupBy("file", "file_size", "ended_in_file").agg(
-        F.sum("bytes").alias("bytes"),
-        F.min("undecodable").alias("undecodable"),
-        F.max_by("ends_inside", F.struct("split", "block")).alias("is_unclosed"),
+def _described_files(splits: DataFrame, joined: DataFrame, encoding: str) -> DataFrame:
+    totals = (
+        splits.unionByName(joined, allowMissingColumns=True)
+        .groupBy("file")
+        .agg(
+            F.max(F.when(F.col("record_no") == 0, F.col("text"))).alias("text"),
+            F.greatest(F.max("ended_in_file") - 1, F.lit(0)).alias("records"),
+            F.zeroifnull(F.max("width")).alias("widest"),
+            (F.max("file_size") - F.sum("bytes")).alias("skipped"),
+            F.min("undecodable").alias("undecodable"),
+            F.max_by("ends_inside", "split").alias("is_unclosed"),
+        )
     )
     # A skipped byte-order mark shows as bytes that no line has. The last line may have been counted a line feed.
-    has_mark, text = (F.col("file_size") - F.col("bytes")).isin(2, 3), F.col("text")
+    has_mark, text = F.col("skipped").isin(2, 3), F.col("text")
     if encoding != UTF_8:
         text = F.when(has_mark, F.concat(F.lit(codecs.BOM_UTF8.decode(encoding)), text)).otherwise(text)
-    return totals.join(headers, "file", "left").select(
-        "file",
-        _fields(text).alias("header"),
-        F.greatest(F.col("ended_in_file") - 1, F.lit(0)).alias("records"),
-        (F.col("undecodable") + F.when(has_mark, len(codecs.BOM_UTF8)).otherwise(0)).alias("byte_offset"),
-        "is_unclosed",
-    )
+    byte_offset = (F.col("undecodable") + F.when(has_mark, len(codecs.BOM_UTF8)).otherwise(0)).alias("byte_offset")
+    return totals.select("file", _fields(text).alias("header"), "records", "widest", byte_offset, "is_unclosed")
 
 
 def _width(record: ColumnOrName) -> Column:

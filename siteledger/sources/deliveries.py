@@ -1,7 +1,10 @@
-"""Delivered CSV files, each with its own column order and its own faults: a verdict per file, and records by name."""
+"""Delivered CSV files, each with its own column order and its own faults: a verdict per file, and records by name.
+
+A file is known by its whole `file_name`: its path below the folder that it was delivered to.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +20,13 @@ from siteledger.sources.csv_records import (
     scanned_lines,
     split_records,
 )
-from siteledger.sources.files import listed_paths
+from siteledger.sources.files import common_folder, listed_paths
 from siteledger.sources.schemas import LONG, PROGRAM_FIELDS, REGISTER_FIELDS, TEXT, schema_of
 
 # Field values that stand for a missing value in raw files.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
 
-# A delivery's number ends its file name, as in register_20250113_42.csv.
-FILE_NUMBER = r"(?:^|[^0-9])((?:(?<=_)-)?[0-9]+)\.[^./]+$"
-
-REJECTIONS = schema_of(file_id=LONG, file_name=TEXT, record_no=LONG, reason=TEXT, fields=ArrayType(TEXT))
+REJECTIONS = schema_of(file_name=TEXT, record_no=LONG, reason=TEXT, fields=ArrayType(TEXT))
 
 
 @dataclass(frozen=True)
@@ -50,15 +50,16 @@ LAYOUTS = {
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Parsed `files` and their `records`, both as in `SplitFiles`.
+    """Parsed `files`, their `records` and their `hashes`, all as in `SplitFiles`.
 
-    A file also has its `file_id`, its `file_name`, the columns that are `missing`, and as `file_status` the first that
-    applies of empty, undecodable, missing_columns, unclosed_quote and ok.
+    A file also has its `file_name`, the columns that are `missing`, and as `file_status` the first that applies of
+    empty, undecodable, missing_columns, unclosed_quote and ok. It `is_sound` if it is ok and has no over-long record.
     """
 
     layout: Layout
     files: DataFrame
     records: DataFrame
+    hashes: DataFrame
 
     def readable_records(self, *of_file: str | Column) -> DataFrame:
         """The records of the files that are ok, with some columns `of_file` and their `surplus` of fields."""
@@ -67,7 +68,7 @@ class Deliveries:
         joined = join_back(self.records, readable, ["file"], "records", spread_by=["record_no"])
         return joined.withColumn("surplus", F.col("width") - F.col("_header_width"))
 
-    def accepted_records(self, columns: Sequence[str] | None = None, of_file: str = "file_id") -> DataFrame:
+    def accepted_records(self, columns: Sequence[str] | None = None, of_file: str = "file_name") -> DataFrame:
         """All but the over-long records: `of_file`, `record_no`, and the layout's or other `columns` as text."""
         columns = self.layout.columns if columns is None else columns
         places = F.array(*(F.nullifzero(F.array_position("header", name)).cast("int") for name in columns))
@@ -82,39 +83,39 @@ class Deliveries:
     def rejections(self) -> DataFrame:
         """The `REJECTIONS`: files (`record_no` 0) with any missing columns, and over-long records with their fields."""
         missing = F.when(F.col("file_status") == "missing_columns", F.sort_array("missing"))
-        unreadable = self._unreadable().select("file_id", "file_name", F.lit(0).cast(LONG), "file_status", missing)
-        too_long = self._too_long().select("file_id", "file_name", "record_no", F.lit("too_many_fields"), "fields")
+        unreadable = self._unreadable().select("file_name", F.lit(0).cast(LONG), "file_status", missing)
+        too_long = self._too_long().select("file_name", "record_no", F.lit("too_many_fields"), "fields")
         return unreadable.union(too_long).toDF(*REJECTIONS.names)
 
     def faults(self) -> DataFrame:
         """Each malformed file's first fault: the `reason`, and the `record_no`, `byte_offset` or what is `missing`."""
-        names = ("file", "file_id", "file_name")
+        names = ("file", "file_name")
         unreadable = self._unreadable().select(*names, F.col("file_status").alias("reason"), "byte_offset", "missing")
         too_long = self._too_long().groupBy(*names).agg(F.min("record_no").alias("record_no"))
         faults = unreadable.unionByName(too_long.withColumn("reason", F.lit("long_record")), allowMissingColumns=True)
         return faults.fillna({"record_no": 0})
 
-    def without(self, others: DataFrame) -> "Deliveries":
-        """These deliveries, but for each `file` among `others`."""
-        return replace(self, files=materialize_sized(self.files.join(others, "file", "left_anti")))
+    def only(self, some_files: DataFrame) -> "Deliveries":
+        """The deliveries of some of the `files`, which may have gained columns."""
+        return Deliveries(self.layout, some_files, self.records, self.hashes)
 
     def _unreadable(self) -> DataFrame:
         return self.files.where(F.col("file_status") != "ok")
 
     def _too_long(self) -> DataFrame:
-        return self.readable_records("file_id", "file_name").where("surplus > 0")
+        return self.only(self.files.where(~F.col("is_sound"))).readable_records("file_name").where("surplus > 0")
 
 
 def read_deliveries(spark: SparkSession, path: str, layout: Layout) -> Deliveries:
     """Parse one file, or all in a folder or that match a pattern."""
     listing = spark.read.format("binaryFile").load(path)
     with_bytes = listing.select(file_key("_metadata.file_path").alias("file"), F.lit(True).alias("has_bytes"))
-    listed = named_files(listed_paths(listing)).join(with_bytes, "file", "left")
+    listed = named_files(listed_paths(listing), path).join(with_bytes, "file", "left")
     return parse_deliveries(listed, scanned_lines(spark.read.text(path, lineSep="\n")), layout)
 
 
 def archived_deliveries(archive: DataFrame, dataset: str) -> Deliveries:
-    """Parse the files of one dataset in a table of `csv_files`."""
+    """Parse the files of one dataset in a table of `csv_files`. They also keep their `file_id`."""
     own = archive.where(F.col("dataset") == dataset).withColumn("file", F.col("file_id").cast(TEXT))
     has_bytes = F.octet_length("file_bytes") > 0
     listed = own.select("file", "file_id", "file_name", has_bytes.alias("has_bytes"))
@@ -122,11 +123,11 @@ def archived_deliveries(archive: DataFrame, dataset: str) -> Deliveries:
     return parse_deliveries(listed, lines, LAYOUTS[dataset])
 
 
-def named_files(paths: DataFrame) -> DataFrame:
-    """The `file`, `file_name` and `file_id` of each `path`. A name without a number gives its hash as the id."""
-    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
-    file_id = F.coalesce(F.regexp_extract(name, FILE_NUMBER, 1).try_cast(LONG), F.xxhash64(name))
-    return paths.select(file_key("path").alias("file"), file_id.alias("file_id"), name.alias("file_name"))
+def named_files(paths: DataFrame, inbox: str) -> DataFrame:
+    """The `file` and `file_name` of each `path` that was found in an inbox: a file, a folder or a glob pattern."""
+    file, folder = file_key("path"), file_key(F.lit(common_folder(paths.sparkSession, inbox)))
+    below = F.array_join(F.slice(F.split(file, "/"), F.size(F.split(folder, "/")) + 1, F.length(file)), "/")
+    return paths.select(file.alias("file"), F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name"))
 
 
 def parse_deliveries(listed: DataFrame, lines: DataFrame, layout: Layout) -> Deliveries:
@@ -148,6 +149,7 @@ def parse_deliveries(listed: DataFrame, lines: DataFrame, layout: Layout) -> Del
         .withColumn("header", F.coalesce(F.transform("header", column_name), F.array()))
         .withColumn("missing", F.array_except(F.lit(list(layout.columns)).cast(ArrayType(TEXT)), "header"))
         .withColumn("file_status", status)
+        .withColumn("is_sound", (F.col("file_status") == "ok") & (F.zeroifnull("widest") <= F.size("header")))
         .fillna({"records": 0})
     )
-    return Deliveries(layout, materialize_sized(judged), split.records)
+    return Deliveries(layout, materialize_sized(judged), split.records, split.hashes)

@@ -1,7 +1,7 @@
 """CSV files that are read wholly or not at all: raw extracts, and tables that another program wrote."""
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import replace
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +9,14 @@ from pyspark.sql.types import DataType
 
 from siteledger.functions.dates import parse_iso_date
 from siteledger.operators.ordering import running_total
-from siteledger.session import materialize_sized, run_together
+from siteledger.session import materialize_sized
 from siteledger.sources import files
 from siteledger.sources.csv_records import UTF_8
 from siteledger.sources.deliveries import NULL_TOKENS, Layout, read_deliveries
 from siteledger.sources.schemas import DATE, TEXT, InputError, MissingColumnsError
 
 FAULTS_SHOWN = 10
+CSV_ENDINGS = (".csv", ".csv.gz")
 
 
 class MalformedExtractError(InputError):
@@ -24,7 +25,7 @@ class MalformedExtractError(InputError):
 
 def is_csv(spark: SparkSession, path: str) -> bool:
     """Whether the path names CSV files, or a folder that has some."""
-    return path.lower().endswith((".csv", ".csv.gz")) or files.any_match(spark, f"{path}/*.{{csv,csv.gz}}")
+    return path.lower().endswith(CSV_ENDINGS) or files.any_match(spark, f"{path}/*.{{csv,csv.gz}}")
 
 
 def read_extract(
@@ -36,28 +37,26 @@ def read_extract(
 ) -> DataFrame:
     """Read an extract as text columns named by its header, with each record's place as `source_row`.
 
-    `path` is one file, or several that count in name order. The first gives the columns, which each finds by its own
-    header. A file that is empty or undecodable, lacks a `needed` column, leaves a quote open or has a record with too
-    many fields raises an error that says where.
+    `path` is one file, or several that count in name order. Each is read by its own header, and has nulls in the
+    columns that only others have. A file that is empty or undecodable, lacks a `needed` column, leaves a quote open or
+    has a record with too many fields raises an error that says where.
     """
     parsed = read_deliveries(spark, path, Layout(encoding, needed, spaces_in_header=True, null_tokens=null_tokens))
-    faults, (header, file_count) = run_together(
-        spark,
-        lambda: parsed.faults().orderBy("file").take(FAULTS_SHOWN),
-        parsed.files.agg(F.min_by("header", "file"), F.count("*")).first,
-    )
-    if faults:
+    layouts = parsed.files.groupBy("header").agg(F.min("file"), F.count("*"), F.bool_and("is_sound")).collect()
+    if not all(is_sound for *_, is_sound in layouts):
+        faults = parsed.faults().orderBy("file").take(FAULTS_SHOWN)
         error = MissingColumnsError if faults[0].reason == "missing_columns" else MalformedExtractError
         raise error("; ".join(describe_fault(fault, encoding) for fault in faults))
-    if not header:
+    names = dict.fromkeys(name for header, *_ in sorted(layouts, key=itemgetter(1)) for name in header)
+    if not names:
         raise MalformedExtractError(f"{path} has no header")
 
     placed = parsed.files.withColumn("_before", F.lit(0))
-    if file_count > 1:
+    if sum(file_count for _, _, file_count, _ in layouts) > 1:
         through = running_total(parsed.files, [], ["file"], "records", "_through")
         placed = materialize_sized(through.withColumn("_before", F.col("_through") - F.col("records")))
-    columns = [name for name in dict.fromkeys(header) if name not in ("", "source_row", "record_no")]
-    records = replace(parsed, files=placed).accepted_records(columns, "_before")
+    columns = [name for name in names if name not in ("", "source_row", "record_no")]
+    records = parsed.only(placed).accepted_records(columns, "_before")
     return records.select((F.col("_before") + F.col("record_no")).alias("source_row"), "*").drop("_before", "record_no")
 
 
@@ -69,6 +68,7 @@ def describe_fault(fault: Row, encoding: str) -> str:
         "missing_columns": f"lacks the columns {', '.join(fault.missing or ())}",
         "unclosed_quote": "ends inside a quoted field",
         "long_record": f"has more fields than its header in record {fault.record_no}",
+        "undated": "has no day in its name",
     }
     return f"{fault.file} {descriptions[fault.reason]}"
 

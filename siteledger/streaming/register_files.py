@@ -4,23 +4,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siteledger.defaults import AS_OF
 from siteledger.plans.register.cleaning import CLEAN_FIELDS, clean_records
 from siteledger.session import run_together
 from siteledger.sources.csv_records import scanned_lines
 from siteledger.sources.deliveries import LAYOUTS, REJECTIONS, named_files, parse_deliveries
+from siteledger.sources.extract_store import RECORD
 from siteledger.sources.keyed_table import KeyedTable
-from siteledger.sources.schemas import LONG, schema_of
+from siteledger.sources.schemas import schema_of
 from siteledger.sources.tables import read_type_codes
 from siteledger.streaming.runner import AppendTable, Pace, file_source, files_of_batch, run_stream
 
-DELIVERED_RECORDS = schema_of(file_id=LONG, record_no=LONG, **CLEAN_FIELDS)
+DELIVERED_RECORDS = StructType([*RECORD, *schema_of(**CLEAN_FIELDS)])
 
 
 def quarantine_of(spark: SparkSession, output: str) -> KeyedTable:
     """The rejected files and over-long records of `run_register_file_stream`."""
-    return KeyedTable(spark, f"{output}/quarantine", REJECTIONS, ["file_name", "record_no"])
+    return KeyedTable(spark, f"{output}/quarantine", REJECTIONS, RECORD.names)
 
 
 def run_register_file_stream(
@@ -33,15 +35,16 @@ def run_register_file_stream(
 ) -> DataFrame:
     """Watch a folder of register deliveries, and append their cleaned records to `records` under `output`.
 
-    What cannot be loaded goes to `quarantine` and does not stop the stream. Returns the stored records.
+    Each record carries the whole name of its file. What cannot be loaded goes to `quarantine` and does not stop the
+    stream. Returns the stored records.
     """
     codes = read_type_codes(spark, type_codes)
     records, quarantine = AppendTable(spark, f"{output}/records", DELIVERED_RECORDS), quarantine_of(spark, output)
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        arrived = named_files(files_of_batch(spark, output, batch_id)).withColumn("has_bytes", F.lit(False))
+        arrived = named_files(files_of_batch(spark, output, batch_id), inbox).withColumn("has_bytes", F.lit(False))
         parsed = parse_deliveries(arrived, lines, LAYOUTS["register"])
-        cleaned = clean_records(parsed.accepted_records(), codes, as_of, ["file_id", "record_no"])
+        cleaned = clean_records(parsed.accepted_records(), codes, as_of, RECORD.names)
         run_together(spark, lambda: records.append(cleaned, batch_id), lambda: quarantine.merge(parsed.rejections()))
 
     run_stream(scanned_lines(file_source(spark, pace).text(inbox, lineSep="\n")), load, output, pace)

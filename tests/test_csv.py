@@ -8,13 +8,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from siteledger.plans.register.loading import check_csv_deliveries, run_delivery_load, run_extract_load
-from siteledger.sources import csv_records
+from siteledger.plans.register.loading import check_csv_deliveries, cleaned_extracts, run_delivery_load, run_extract_load
 from siteledger.sources.csv_files import read_csv, write_csv
-from siteledger.sources.csv_records import UTF_8, WINDOWS_1252
+from siteledger.sources.csv_records import UTF_8, WINDOWS_1252, read_both_ways, scanned_lines
 from siteledger.sources.extracts import MalformedExtractError, read_extract
-from siteledger.sources.keyed_table import KeyedTable
-from siteledger.sources.schemas import DATE, LONG, PROGRAM_FIELDS, REGISTER_FIELDS, TEXT, schema_of
+from siteledger.sources.schemas import DATE, PROGRAM_FIELDS, REGISTER_FIELDS, schema_of
 from tests.support import (
     BYTE_ORDER_MARK,
     assert_same_rows,
@@ -56,37 +54,41 @@ PROGRAM_FILES = {
 }
 
 
+def sent(number: int) -> str:
+    return f"sent 20250113_{number}.csv"
+
+
 def landed(tmp_path, files: dict[int, bytes]) -> str:
     (tmp_path / "in box").mkdir()
     for number, content in files.items():
-        (tmp_path / "in box" / f"sent 20250113_{number}.csv").write_bytes(content)
+        (tmp_path / "in box" / sent(number)).write_bytes(content)
     return str(tmp_path / "in box")
 
 
-@pytest.mark.parametrize("block_bits", [14, 0])
-def test_register_deliveries_are_read_by_header_or_quarantined(spark, tmp_path, monkeypatch, block_bits):
-    monkeypatch.setattr(csv_records, "BLOCK_BITS", block_bits)
-    records = run_delivery_load(spark, landed(tmp_path, REGISTER_FILES), "register", f"{tmp_path}/out")
-    assert records.columns == ["file_id", "record_no", *REGISTER_FIELDS]
+@pytest.mark.parametrize("lines_per_batch", ["10000", "1"])
+def test_register_deliveries_are_read_by_header_or_quarantined(spark, tmp_path, lines_per_batch):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": lines_per_batch}):
+        records = run_delivery_load(spark, landed(tmp_path, REGISTER_FILES), "register", f"{tmp_path}/out")
+    assert records.columns == ["file_name", "record_no", *REGISTER_FIELDS]
     assert tuples(records, *records.columns[:6]) == [
-        (1, 1, "007", "U", "BAS", 'De "Beuk", a\\b\r\n学校'),
-        (1, 2, " A ", None, None, "N/a"),
-        (1, 3, "B", "D", None, None),
-        (1, 5, "D", "U", "VOS", "y"),
-        (2, 1, "E", None, None, None),
+        (sent(1), 1, "007", "U", "BAS", 'De "Beuk", a\\b\r\n学校'),
+        (sent(1), 2, " A ", None, None, "N/a"),
+        (sent(1), 3, "B", "D", None, None),
+        (sent(1), 5, "D", "U", "VOS", "y"),
+        (sent(2), 1, "E", None, None, None),
     ]
-    assert tuples(spark.read.parquet(f"{tmp_path}/out/quarantine"), "file_id", "record_no", "reason") == [
-        (1, 4, "too_many_fields"),
-        (3, 0, "empty"),
-        (5, 0, "undecodable"),
-        (6, 0, "missing_columns"),
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/quarantine"), "file_name", "record_no", "reason") == [
+        (sent(1), 4, "too_many_fields"),
+        (sent(3), 0, "empty"),
+        (sent(5), 0, "undecodable"),
+        (sent(6), 0, "missing_columns"),
     ]
 
 
 def test_programme_deliveries_keep_special_characters_and_long_fields(spark, tmp_path):
     records = run_delivery_load(spark, landed(tmp_path, PROGRAM_FILES), "programs", f"{tmp_path}/out")
-    expected = [(8, "0042", "’t Café €", "lang " * 40_000)]
-    assert tuples(records, "file_id", "opleidingscode", "naam", "omschrijving") == expected
+    expected = [(sent(8), "0042", "’t Café €", "lang " * 40_000)]
+    assert tuples(records, "file_name", "opleidingscode", "naam", "omschrijving") == expected
 
 
 def test_deliveries_are_checked(spark, tmp_path):
@@ -166,7 +168,13 @@ def test_many_tasks_split_a_file_with_line_breaks_stray_quotes_and_bare_returns(
 def test_each_file_of_an_extract_is_read_by_its_own_header_also_if_it_is_compressed(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"x,y\n1,2\n")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"z,Y,X\n0,4,3\n"))
-    assert tuples(read_extract(spark, str(tmp_path))) == [(1, "1", "2"), (2, "3", "4")]
+    assert tuples(read_extract(spark, str(tmp_path))) == [(1, "1", "2", None), (2, "3", "4", "0")]
+
+
+def test_the_scan_neither_shuffles_nor_sorts_the_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n\n1\n")
+    plan = plan_of(read_both_ways(scanned_lines(spark.read.text(str(tmp_path), lineSep="\n")), UTF_8))
+    assert "Exchange" not in plan and "Sort" not in plan and plan.count("ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize("encoding", [UTF_8, WINDOWS_1252])
@@ -198,14 +206,13 @@ def test_an_extract_is_loaded_wholly_or_leaves_its_earlier_records(spark, tmp_pa
     load("first", {1: extract("A", "B"), 2: extract("C")})
     overview = load("second", {1: extract("D"), 2: extract("E") + b"," * 20, 3: b"ab\xc3", 4: b"\xef\xbb\xbf"})
     assert tuples(overview.drop("dataset", "full_name", "end_date", "is_active")) == [
-        (1, 1, "cleaned", None, "D", "secondary", date(1995, 8, 1)),
-        (2, 2, "long_record", None, None, None, None),
-        (3, 0, "undecodable", 2, None, None, None),
-        (4, 0, "missing_columns", None, None, None, None),
+        (sent(1), 1, "cleaned", None, "D", "secondary", date(1995, 8, 1)),
+        (sent(2), 2, "long_record", None, None, None, None),
+        (sent(3), 0, "undecodable", 2, None, None, None),
+        (sent(4), 0, "missing_columns", None, None, None, None),
     ]
-    shown = schema_of(file_id=LONG, record_no=LONG, nr_administratie=TEXT)
-    stored = KeyedTable(spark, f"{tmp_path}/out/records", shown, shown.names[:2]).read()
-    assert tuples(stored) == [(1, 1, "D"), (2, 1, "C")]
+    stored = cleaned_extracts(spark, f"{tmp_path}/out", "register").read()
+    assert tuples(stored, "file_name", "record_no", "nr_administratie") == [(sent(1), 1, "D"), (sent(2), 1, "C")]
 
 
 def test_written_text_survives_and_a_second_write_replaces_the_first(spark, tmp_path):

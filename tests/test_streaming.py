@@ -88,13 +88,17 @@ def test_hours_are_utc_in_any_session_and_state_lives_on_disk(spark, awkward):
     assert_same_rows(hours, duckdb_result(awkward, "stream_geocoder_health"))
 
 
+def monthly(month: int) -> str:
+    return f"register_2025-{month:02d}-01.csv"
+
+
 def test_each_register_file_is_loaded_once(spark, tmp_path, monkeypatch):
     (tmp_path / "inbox").mkdir()
     sound = csv_text(REGISTER_FIELDS, [record(), record(code_soort="ILOC")]).encode()
 
     def deliver_and_run(files: dict[int, bytes]):
         for number, content in files.items():
-            (tmp_path / f"inbox/register_{number}.csv").write_bytes(content)
+            (tmp_path / "inbox" / monthly(number)).write_bytes(content)
         return run_register_file_stream(spark, f"{tmp_path}/inbox", f"{tmp_path}/out")
 
     # Files 2, 3 and 5 are deliberately corrupt.
@@ -103,10 +107,10 @@ def test_each_register_file_is_loaded_once(spark, tmp_path, monkeypatch):
         deliver_and_run({3: sound + b"," * 20})
     records = deliver_and_run({4: sound, 5: b""})
 
-    expected = [(file, *line) for file in (1, 3, 4) for line in ((1, "secondary"), (2, "higher"))]
-    assert tuples(records, "file_id", "record_no", "education_sector") == expected
-    assert tuples(quarantine_of(spark, f"{tmp_path}/out").read(), "file_id", "record_no", "reason") == [
-        (2, 0, "undecodable"),
-        (3, 3, "too_many_fields"),
-        (5, 0, "empty"),
+    expected = [(monthly(file), *line) for file in (1, 3, 4) for line in ((1, "secondary"), (2, "higher"))]
+    assert tuples(records, "file_name", "record_no", "education_sector") == expected
+    assert tuples(quarantine_of(spark, f"{tmp_path}/out").read(), "file_name", "record_no", "reason") == [
+        (monthly(2), 0, "undecodable"),
+        (monthly(3), 3, "too_many_fields"),
+        (monthly(5), 0, "empty"),
     ]
