@@ -1,0 +1,49 @@
+"""Join keys that two texts share if few insertions and deletions turn one into the other.
+
+The alphabet is dealt into groups. An edit touches one group, so if the letters of the touched groups are struck from
+both texts, what is left is equal. A text therefore gets one key for each choice of as many groups as it may have edits.
+Unlike a piece of the text, such a key draws on all of it, so that a common ending such as 'straat' makes no key common.
+"""
+
+from functools import cache
+from itertools import combinations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from siteledger.functions import ColumnOrName
+from siteledger.functions.subsequence import code_points
+
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def thinned_hashes(text: ColumnOrName, edits: ColumnOrName, groups: int) -> Column:
+    """The keys of a text for up to `groups` `edits`. More groups give more keys, which fewer texts share by chance."""
+
+    def hashes(texts: pd.Series, allowed: pd.Series) -> pd.Series:
+        # Texts of like length form one matrix, so that a single long text does not widen all the others.
+        shapes = pd.DataFrame({"edits": allowed, "scale": np.frexp(texts.str.len())[1]})
+        keys = [None] * len(texts)
+        for (struck, _), rows in shapes.groupby(list(shapes.columns)).indices.items():
+            for row, own in zip(rows, _hash_all(code_points(texts.to_numpy()[rows]), _kept_groups(groups, struck))):
+                keys[row] = own
+        return pd.Series(keys, dtype=object)
+
+    return F.pandas_udf(hashes, "array<long>")(text, edits)
+
+
+@cache
+def _kept_groups(groups: int, struck: int) -> np.ndarray:
+    """For each group, and each choice of groups to strike, whether the group stays."""
+    return np.array([[group not in choice for choice in combinations(range(groups), struck)] for group in range(groups)])
+
+
+def _hash_all(points: np.ndarray, is_kept: np.ndarray) -> np.ndarray:
+    groups, choices = is_kept.shape
+    hashes = np.tile(np.arange(1, choices + 1, dtype=np.uint64), (points.shape[1], 1))
+    for letters in points:
+        stays = is_kept[letters % groups] & (letters > ord(" "))[:, None]
+        hashes = np.where(stays, hashes * _MULTIPLIER + letters[:, None], hashes)
+    return hashes.view(np.int64)

@@ -3,11 +3,10 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from siteledger.functions.text import tokens
 from siteledger.operators.similarity import with_similarity
-from siteledger.operators.similarity_bounds import forms, least_score, letter_bits, may_reach, most_score, outline
+from siteledger.operators.similarity_bounds import may_reach
+from siteledger.operators.similarity_search import best_pairs
 from siteledger.plans.matching.evaluation import address_similarity, match_threshold_curve
 from tests import brute_force
 from tests.support import assert_same_rows, frame_of, misspell, rows_of, supplied, tuples
@@ -65,14 +64,14 @@ def test_the_filter_loses_no_pair_that_reaches_the_score(spark, pairs, min_score
     assert max(brute_force.similarity(*pair) for pair in skipped) < min_score
 
 
-def test_scores_lie_within_their_bounds(spark, pairs):
-    outlines = [outline(text, F.array_distinct(tokens(text))) for text in "ab"]
-    only_in = [F.bit_count(letter_bits(x).bitwiseAND(F.bitwise_not(letter_bits(y)))) for x, y in ("ab", "ba")]
-    bounds = least_score(*outlines), most_score(*outlines, *only_in), forms("a"), forms("b")
-    a, b = zip(*pairs)
-    for *pair, least, most, forms_a, forms_b in frame_of(spark, a=a, b=b).select("a", "b", *bounds).collect():
-        is_contained = any(needle and needle in haystack for needle in forms_a for haystack in forms_b)
-        assert least <= brute_force.similarity(*pair) <= (100 if is_contained else most), pair
+@pytest.mark.parametrize("min_score", [0, 58, 75, 85, 90, 95])
+def test_the_leads_lose_no_pair_that_reaches_the_score(spark, pairs, min_score):
+    (a, b), blocks = zip(*pairs), range(len(pairs))
+    probes = frame_of(spark, pair=blocks, probe_text=a)
+    entries = frame_of(spark, pair=blocks, candidate_text=b, lookup_row=blocks)
+    scores = [(number, brute_force.similarity(*pair)) for number, pair in enumerate(pairs)]
+    found = tuples(best_pairs(probes, entries, ["pair"], min_score), "pair", "score")
+    assert found == [(number, score) for number, score in scores if score >= min_score]
 
 
 def scored_pairs(folder: str) -> list[tuple[dict, int]]:
