@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from siteledger.sources.journal import Journal
 from siteledger.sources.schemas import DOUBLE, INT, TEXT, schema_of
 
 log = logging.getLogger(__name__)
@@ -48,19 +50,25 @@ class RetryPolicy:
 
 
 def resolve_addresses(
-    requests: DataFrame, resolver: Resolver, policy: RetryPolicy, max_in_flight: int
+    requests: DataFrame, resolver: Resolver, policy: RetryPolicy, max_in_flight: int, journal: Journal | None = None
 ) -> DataFrame:
     """One `RESOLVED` row per request, which has a `full_address` and whatever else the resolver needs.
 
-    Each task makes one call at a time, so at most `max_in_flight` are under way. The calls are repeated
-    whenever the result is computed: store it before using it.
+    Each task makes one call at a time, so at most `max_in_flight` are under way. A task that is run again takes what
+    it can from the `journal`. Without one, the calls are repeated whenever the result is computed.
     """
     schema = to_arrow_schema(RESOLVED)
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = [_ask(request, resolver, policy) for request in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(results, schema)
+        known = {row["full_address"]: row for row in journal.rows_of_task()} if journal else {}
+        with journal.writer() if journal else nullcontext(lambda row: None) as write_down:
+            for batch in batches:
+                results = []
+                for request in batch.to_pylist():
+                    if not (result := known.get(request["full_address"])):
+                        write_down(result := _ask(request, resolver, policy))
+                    results.append(result)
+                yield pa.RecordBatch.from_pylist(results, schema)
 
     return requests.repartition(max_in_flight, "full_address").mapInArrow(resolve, RESOLVED)
 

@@ -1,30 +1,39 @@
 """Geocode through a service that charges per call: ask for each address once, and keep every answer."""
 
+import logging
 import math
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.operators.picks import top_per_key
+from siteledger.operators.picks import first_per_key, top_per_key
 from siteledger.operators.retries import RESOLVED, Reply, Resolver, RetryPolicy, resolve_addresses
 from siteledger.plans.geocoding.gazetteer import Geocoder, publish_geocodes
-from siteledger.session import materialize, scratch_folder
+from siteledger.session import materialize, scratch_folder, scratch_scope
 from siteledger.sources import files
 from siteledger.sources.hosted_geocoder import HostedGeocoder, key_from_environment
+from siteledger.sources.journal import Journal, read_journal
 from siteledger.sources.keyed_table import KeyedTable
 from siteledger.sources.outputs import JobResult
 from siteledger.sources.tables import read_table
 from siteledger.taxonomy import GEOCODED_SECTORS
 
+log = logging.getLogger(__name__)
+
 MAX_IN_FLIGHT = 8
 CALLS_PER_SECOND = 40.0
 
-# Answers are stored in portions of this size, which is the most that a stop can cost.
+# Answers are stored in portions of this size, and journalled this often in between.
 ADDRESSES_PER_COMMIT = 100_000
+JOURNAL_SECONDS = 10.0
+
+_JOURNALS = "journals"
 
 
+@scratch_scope()
 def resolve_into_store(
     requests: DataFrame,
     store: str,
@@ -33,20 +42,39 @@ def resolve_into_store(
     max_in_flight: int = MAX_IN_FLIGHT,
     addresses_per_commit: int = ADDRESSES_PER_COMMIT,
     ask_again: Sequence[str] = (),
+    journal_seconds: float = JOURNAL_SECONDS,
 ) -> DataFrame:
     """Resolve those `requests`, one per `full_address`, that `store` has no answer for, and return the store.
 
-    Stored answers whose last outcome is in `ask_again` do not count. Spark repeats the calls of a task whose
-    executor is lost, so an address is asked for at least once rather than exactly once.
+    Stored answers whose last outcome is in `ask_again` do not count. Tasks also keep a journal of their answers, so
+    a lost executor or a stopped job repeats only the calls of its last `journal_seconds`.
     """
-    answers = KeyedTable(requests.sparkSession, store, RESOLVED, ["full_address"])
+    spark = requests.sparkSession
+    answers = KeyedTable(spark, store, RESOLVED, ["full_address"])
+    _take_in_journals(answers)
     settled = answers.read().where(~F.col("last_outcome").isin(*ask_again))
     pending = materialize(requests.join(settled, "full_address", "left_anti"))
     for portion in _portions(pending, addresses_per_commit):
-        answers.merge(resolve_addresses(portion, resolver, policy, max_in_flight))
+        folder = f"{store}/{_JOURNALS}/{uuid.uuid4().hex}"
+        journal = Journal(files.full_uri(spark, folder), journal_seconds)
+        if not journal.is_reachable():
+            log.warning("Tasks cannot keep a journal in %s, so a stop repeats the calls of a whole portion", store)
+            journal = None
+        answers.merge(resolve_addresses(portion, resolver, policy, max_in_flight, journal))
+        files.remove(spark, folder)
     return answers.read()
 
 
+def _take_in_journals(answers: KeyedTable) -> None:
+    """Store the answers that a stopped run had only journalled. A mark keeps them from replacing newer ones later."""
+    spark, journals = answers.spark, f"{answers.path}/{_JOURNALS}"
+    for name in files.names_in(spark, journals) if files.exists(spark, journals) else ():
+        if not files.exists(spark, mark := f"{journals}/{name}/_TAKEN_IN"):
+            if (rows := read_journal(spark, f"{journals}/{name}", RESOLVED)) is not None:
+                answers.merge(first_per_key(rows, ["full_address"], [F.col("last_outcome") != "ok", *RESOLVED.names]))
+            files.write_text(spark, mark, "")
+
+
 def _portions(pending: DataFrame, size: int) -> Iterator[DataFrame]:
     """Deal stored requests into folders of about `size`, so that each portion reads only its own."""
     spark, portions = pending.sparkSession, math.ceil(pending.count() / size)

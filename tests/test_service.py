@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 from urllib.error import HTTPError, URLError
 
 import pytest
@@ -13,6 +14,7 @@ from siteledger.plans.geocoding.service import resolve_into_store, run_hosted_ge
 from siteledger.plans.locations.building import store_locations
 from siteledger.sources import hosted_geocoder
 from siteledger.sources.hosted_geocoder import KEY_VARIABLE, HostedGeocoder
+from siteledger.sources.journal import Journal
 from tests.support import csv_rows, frame_of, record, tuples, write_tables
 
 NO_WAITING = RetryPolicy(wait=lambda seconds: None)
@@ -147,3 +149,35 @@ def test_hosted_geocoding_needs_a_key(spark, tmp_path, monkeypatch):
     monkeypatch.delenv(KEY_VARIABLE, raising=False)
     with pytest.raises(ValueError, match=KEY_VARIABLE):
         run_hosted_geocoding(spark, str(tmp_path), "https://geocoder.invalid/json", str(tmp_path))
+
+
+@pytest.mark.parametrize("is_killed", [False, True])
+def test_a_stop_within_a_portion_repeats_no_journalled_call(spark, tmp_path, is_killed):
+    note, asked = note_taker(tmp_path / "asked")
+    addresses, calls = [f"ok {number}" for number in range(20)], tmp_path / "asked"
+
+    def spent_after_twelve(request, attempt):
+        return Reply("quota") if len(calls.read_text().splitlines()) == 12 else scripted(note)(request, attempt)
+
+    def stop(seconds):
+        if is_killed:
+            os._exit(1)
+        raise InterruptedError
+
+    def run(resolver):
+        requests, seconds = frame_of(spark, full_address=addresses), 0 if is_killed else 3_600
+        return resolve_into_store(requests, f"{tmp_path}/store", resolver, RetryPolicy(wait=stop), 1, journal_seconds=seconds)
+
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        run(spent_after_twelve)
+    paid = asked()
+    assert tuples(run(scripted(note)), "full_address", "latitude") == [(address, 52.0) for address in sorted(addresses)]
+    assert len(paid) == 12 and sorted(paid + asked()) == sorted(addresses)
+
+
+def test_a_task_that_is_run_again_takes_its_answers_from_the_journal(spark, tmp_path):
+    note, asked = note_taker(tmp_path / "asked")
+    requests, journal = frame_of(spark, full_address=["ok 1", "ok 2", "denied"]), Journal((tmp_path / "j").as_uri(), 5)
+    resolved = resolve_addresses(requests, scripted(note), NO_WAITING, 2, journal)
+    assert tuples(resolved) == tuples(resolved) and asked() == ["denied", "ok 1", "ok 2"]
+    assert journal.is_reachable() and not Journal("unheard-of://host/folder", 5).is_reachable()
