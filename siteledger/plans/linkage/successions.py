@@ -1,9 +1,10 @@
 """Work out which closed institutions live on under another number, so that mergers are not counted as closures.
 
 A successor takes over something of the closed institution: its building, its name, or the last word of its name. It
-may open with that *clue*, or be an existing institution that moves in or is renamed. For each clue, the institutions
-that came by it nearest to the closure are *leads*. No lead is ruled out, but its odds fall with the days in between and
-with the number of rivals that ever had the clue. So a shared office or a common name proves next to nothing.
+may open with that *clue*, or be an existing institution that moves in or is renamed. Every institution that came by a
+clue and outlived the closure is a *lead*. Its odds fall with the days in between and with the number of rivals that ever
+had the clue, so a shared office or a common name proves next to nothing. The likeliest leads are thus among the nearest
+ones of each clue, before and after the closure, and only those need to be looked up.
 """
 
 from datetime import date
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from siteledger.defaults import AS_OF
 from siteledger.functions.dates import parse_date
 from siteledger.functions.text import fold
-from siteledger.operators.ordering import neighbours_in_order
-from siteledger.operators.picks import first_per_key
+from siteledger.operators.picks import first_per_key, top_per_key
 from siteledger.operators.skew import join_back
+from siteledger.operators.stabbing import covering_periods
 from siteledger.plans.linkage.institutions import parent_number
 from siteledger.plans.register.cleaning import PLACE, has_place, with_clean_fields, with_place, with_type_codes
 from siteledger.session import materialize_sized
@@ -36,6 +37,9 @@ CLUES = {
 # A gap of about a summer holiday halves the odds.
 HALVING_DAYS = 30
 
+# So many of the likeliest leads compete for a closure. The number of rivals stands for all the others.
+CONTENDERS = 4
+
 
 def described_versions(records: DataFrame, type_codes: DataFrame) -> DataFrame:
     """The dates and the traits of each record of a known type. An institution and its branches are one `family`."""
@@ -59,24 +63,29 @@ def successions(
     as_of: date = AS_OF,
     least_confidence: float = 0.5,
     halving_days: float = HALVING_DAYS,
+    contenders: int = CONTENDERS,
 ) -> DataFrame:
     """Each institution whose latest version had closed by `as_of`, with its best `lead` if it has any.
 
-    `evidence`, `gap_days` and `rivals` give the grounds for the lead. Its `confidence` is its share of the odds of all
-    leads and of a real closure. From `least_confidence` on it is the `successor`, and the `fate` is 'succeeded' for a
-    newcomer and 'absorbed' for an existing institution, instead of 'closed'.
+    `evidence`, `gap_days` and `rivals` give the grounds for the lead. Its `confidence` is its share of the odds of a real
+    closure and of the likeliest `contenders`. From `least_confidence` on it is the `successor`, and the `fate` is
+    'succeeded' for a newcomer and 'absorbed' for an existing institution, instead of 'closed'.
     """
     versions = materialize_sized(described_versions(records, type_codes))
     latest = first_per_key(versions, ["nr_administratie"], [F.desc_nulls_last("began"), F.desc("source_row")])
     closings = materialize_sized(latest.where(F.col("dt_uit_bedrijf") <= as_of))
     sought = _with_clues(closings).select("nr_administratie", "family", "clue", F.col("dt_uit_bedrijf").alias("day"))
-    # Of the two nearest arrivals on either side, at most one is the closed institution's own.
-    met = neighbours_in_order(sought, _arrivals(versions), ["clue"], "day", ["nr_administratie"], count=2)
-
-    lead, gap = F.col("neighbour"), F.datediff("neighbour.day", "day")
-    lives_on = F.coalesce(lead["dt_uit_bedrijf"] > F.col("day"), F.lit(True))
+    sought = sought.withColumn("is_later", F.explode(F.lit([False, True])))
+    # An arrival is a lead only while it lives on. At most one per clue is of the closed institution's own family.
+    day, end, is_later = F.col("day"), F.col("dt_uit_bedrijf"), F.col("is_later")
+    arrivals = materialize_sized(_arrivals(versions)).withColumn("is_later", F.explode(F.lit([False, True])))
+    usable = {"since": F.when(~is_later, day), "until": F.when(is_later, F.least(day, end)).otherwise(end)}
+    nearest = [F.when(is_later, F.unix_date(day)).otherwise(-F.unix_date(day)), "nr_administratie"]
+    met = covering_periods(sought, arrivals.withColumns(usable), ["clue", "is_later"], nearest, contenders + 1)
+
+    lead, gap = F.col("period"), F.datediff("period.day", "day")
     odds = lead["odds"] / lead["rivals"] / (1 + (gap / halving_days) ** 2)
-    leads = met.where((lead["family"] != F.col("family")) & lives_on).select(
+    leads = met.where(lead["family"] != F.col("family")).select(
         "nr_administratie",
         lead["nr_administratie"].alias("lead"),
         *(lead[name].alias(name) for name in ("family", "is_newcomer", "evidence", "rivals")),
@@ -111,13 +120,14 @@ def _arrivals(versions: DataFrame) -> DataFrame:
     return join_back(arrivals, materialize_sized(holders), ["clue"], "rivals", spread_by=["family"])
 
 
-def _best_leads(leads: DataFrame) -> DataFrame:
-    """Each institution's likeliest lead. A family counts once, by its best clue; a clue gives at most four."""
+def _best_leads(leads: DataFrame, contenders: int) -> DataFrame:
+    """Each institution's likeliest lead, with its `confidence`. A family counts once, by its best clue."""
     order = [F.desc("odds"), "lead", "evidence"]
-    in_order = Window.partitionBy("nr_administratie").orderBy(*order)
-    all_odds = F.sum("odds").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     families = first_per_key(leads, ["nr_administratie", "family"], order)
-    return first_per_key(families.withColumn("confidence", F.col("odds") / (1 + all_odds)), ["nr_administratie"], order)
+    ranked = top_per_key(families, ["nr_administratie"], order, contenders, "rank")
+    in_order = Window.partitionBy("nr_administratie").orderBy("rank")
+    all_odds = F.sum("odds").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return ranked.withColumn("confidence", F.col("odds") / (1 + all_odds)).where("rank = 1")
 
 
 def _with_clues(versions: DataFrame) -> DataFrame:
