@@ -3,24 +3,27 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siteledger.plans.export.end_to_end import run_register_to_gis
-from siteledger.plans.export.gis import run_direct_export, run_export
+from siteledger.plans.export.gis import SEARCHES, run_direct_export, run_export
 from siteledger.plans.export.refresh import run_map_refresh
+from siteledger.plans.export.republish import run_map_republishing
 from siteledger.plans.export.stage_files import run_remaining_stages
 from siteledger.plans.geocoding.estimates import run_coordinate_estimation
 from siteledger.plans.geocoding.gazetteer import Geocoder, run_geocoding, stored_gazetteer_geocoder
 from siteledger.plans.geocoding.service import hosted_service_geocoder, run_hosted_geocoding
 from siteledger.plans.geocoding.top_up import run_geocode_top_up
+from siteledger.plans.history.extract_series import run_extract_series
 from siteledger.plans.learning.address_match import run_address_match_training
 from siteledger.plans.learning.closures import run_closure_training
 from siteledger.plans.learning.sectors import run_name_sector_training, run_program_sector_training
 from siteledger.plans.locations.building import run_location_building
 from siteledger.plans.locations.refresh import run_location_refresh, run_sector_rebuild
+from siteledger.plans.matching.true_best import run_true_best_matching
 from siteledger.plans.programs.cleaning import run_program_cleaning
 from siteledger.plans.register.audit import run_audit
 from siteledger.plans.register.cleaning import run_register_cleaning
@@ -29,7 +32,7 @@ from siteledger.plans.register.updates import run_register_upsert
 from siteledger.plans.register.validation import run_validation
 from siteledger.plans.spatial.areas import run_density_grid
 from siteledger.queries import QUERIES
-from siteledger.session import build_session, scratch_folder
+from siteledger.session import build_session, scratch_folder, scratch_scope
 from siteledger.sources.csv_files import write_csv
 from siteledger.sources.deliveries import LAYOUTS
 from siteledger.sources.hosted_geocoder import MissingKeyError
@@ -51,7 +54,7 @@ log = logging.getLogger(__name__)
 REPORT_LINES_SHOWN = 5_000
 ROWS_SHOWN = 20
 
-_CHOICES = {"sector": SECTORS, "dataset": tuple(LAYOUTS), "name": tuple(QUERIES)}
+_CHOICES = {"sector": SECTORS, "dataset": tuple(LAYOUTS), "name": tuple(QUERIES), "search": tuple(SEARCHES)}
 _CONVERTERS = {date: date.fromisoformat, int: int, float: float}
 
 
@@ -69,12 +72,15 @@ JOBS: dict[str, Callable[..., JobResult | DataFrame]] = {
     "register-to-gis": run_register_to_gis,
     "continue-to-gis": run_remaining_stages,
     "refresh-gis": run_map_refresh,
+    "republish-gis": run_map_republishing,
+    "history-layers": run_extract_series,
     "clean-register": run_register_cleaning,
     "clean-programs": run_program_cleaning,
     "build-locations": run_location_building,
     "geocode": run_geocoding,
     "geocode-hosted": run_hosted_geocoding,
     "estimate-coordinates": run_coordinate_estimation,
+    "match-true-best": run_true_best_matching,
     "export": run_export,
     "export-direct": run_direct_export,
     "audit": run_audit,
@@ -115,12 +121,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+@scratch_scope()
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and print its report or result. The exit status is 1 if any part of it failed."""
     options = vars(build_parser().parse_args(arguments))
     job, rows_shown = JOBS[options.pop("command")], options.pop("show")
     if "every" in options:
         options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))
+    if "sector_of" in options:
+        options["sector_of"] = dict(pair.rpartition("=")[::2] for pair in options["sector_of"])
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("py4j").setLevel(logging.WARNING)
 
@@ -157,6 +166,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--answers", help="folder that keeps the hosted service's answers between runs")
     elif parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
+    elif parameter.annotation == Mapping[str, str] | None:
+        command.add_argument(flag, nargs="+", default=(), metavar="FILE=SECTOR")
     elif parameter.annotation == Sequence[str]:
         command.add_argument(flag, nargs="+", choices=parameter.default, default=parameter.default, help="default: all")
     else:

@@ -67,7 +67,7 @@ def run_register_to_gis(
     as_of: date = AS_OF,
     threshold: int = MATCH_THRESHOLD,
     type_codes: str | None = None,
-    sector_wide: bool = False,
+    search: str = "postcode",
 ) -> JobResult:
     """Clean, build locations, geocode and export, resuming at the first stage that is not finished.
 
@@ -86,8 +86,8 @@ def run_register_to_gis(
         Stage(geocodes, lambda: run_geocoding(spark, locations, gazetteer, geocodes), inputs=[gazetteer]),
         Stage(
             export,
-            lambda: run_export(spark, locations, export, geocodes, SECTORS, as_of, threshold, type_codes, sector_wide),
-            settings=[threshold, sector_wide],
+            lambda: run_export(spark, locations, export, geocodes, SECTORS, as_of, threshold, type_codes, search),
+            settings=[threshold, search],
         ),
     ]
     run_unfinished(spark, stages)

@@ -8,7 +8,7 @@ from siteledger.plans.learning import address_match, closures, sectors
 from siteledger.plans.linkage import institutions, spellings, successions
 from siteledger.plans.locations import building, refresh, trends
 from siteledger.plans.locations import reports as location_reports
-from siteledger.plans.matching import cascade, evaluation, lookup, sector_wide
+from siteledger.plans.matching import cascade, evaluation, lookup, sector_wide, true_best
 from siteledger.plans.programs import cleaning as program_cleaning
 from siteledger.plans.programs import reports as program_reports
 from siteledger.plans.register import audit, cleaning, lifecycles, loading, places, profile, updates, validation
@@ -52,6 +52,7 @@ QUERIES = {
         cascade.match_cascade,
         cascade.match_review_candidates,
         sector_wide.match_sector_wide,
+        true_best.match_true_best,
         profile.code_frequencies,
         profile.unknown_codes,
         profile.sector_activity,

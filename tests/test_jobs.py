@@ -130,7 +130,7 @@ def test_a_restart_resumes_at_the_first_unfinished_stage(spark, inputs, finished
 def test_the_whole_chain_can_match_across_postcodes(spark, inputs, tmp_path):
     folder = write_tables(tmp_path, register_records=[record(), record(postcode_vest=None, nr_huis_toev_vest="A")])
     register, output = table_path(folder, "register_records"), f"{tmp_path}/out"
-    result = end_to_end.run_register_to_gis(spark, register, inputs["gazetteer"], output, sector_wide=True)
+    result = end_to_end.run_register_to_gis(spark, register, inputs["gazetteer"], output, search="sector-wide")
     assert tuples(result.rows, "postcode_vest", "match_method") == [("", "fuzzy"), ("1000AB", "fuzzy")]
 
 
