@@ -2,13 +2,14 @@
 
 The value is read as a chain of segments: listed words, dates, repeats, keyboard walks, and spans that must be tried
 by brute force. Dynamic programming finds the cheapest such reading (after Wheeler, "zxcvbn: low-budget password
-strength estimation", 2016). The work grows linearly with the length of the value.
+strength estimation", 2016). The work grows little faster than the length of the value.
 """
 
 import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain, groupby, pairwise
 from math import inf, log2
 from typing import NamedTuple
@@ -34,7 +35,6 @@ KEY_STEPS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 
 # Every segment after the first costs the choice of its kind.
 JOIN_BITS = log2(5)
-LONGEST_REPEATED_UNIT = 32
 YEARS = 200
 
 _FOLD = str.maketrans({**dict(zip(string.ascii_uppercase, string.ascii_lowercase)), **LOOKALIKES})
@@ -59,8 +59,6 @@ _DATE_FORMS = [
         (f"{_DAY_AND_MONTH}[-/.]?{_YEAR}|{_YEAR}[-/.]?{_DAY_AND_MONTH}", 366 * YEARS),
     ]
 ]
-# The shortest repeated unit at a place may lie inside a longer one ("aab" in "aabaab"), so both are sought.
-_REPEATS = [re.compile(f"(.{{1,{LONGEST_REPEATED_UNIT}}}{lazily})\\1+", re.DOTALL) for lazily in ("?", "")]
 
 
 class Segment(NamedTuple):
@@ -79,6 +77,7 @@ class GuessCost:
         folded = dict.fromkeys(word.translate(_FOLD) for word in words)
         self._ranks = {word: rank for rank, word in enumerate(folded, start=1)}
         self._prefixes = {word[:length] for word in folded for length in range(1, len(word) + 1)}
+        self._unit_bits = lru_cache(maxsize=2**12)(self.bits)
 
     def bits(self, value: str) -> float:
         """The cost of the cheapest reading; 0 for the empty value."""
@@ -122,8 +121,46 @@ class GuessCost:
                 end += 1
 
     def _repeats(self, value: str) -> Iterator[Segment]:
-        for start, end, unit in sorted({(*run.span(), run[1]) for form in _REPEATS for run in form.finditer(value)}):
-            yield Segment(start, end, "repeat", self.bits(unit) + log2((end - start) // len(unit)))
+        for start, end, period in maximal_repeats(value):
+            times, spare = divmod(end - start, period)
+            for first in sorted({start, start + spare}):
+                unit_bits = self._unit_bits(value[first : first + period])
+                yield Segment(first, first + times * period, "repeat", unit_bits + log2(times))
+
+
+def maximal_repeats(value: str) -> Iterator[tuple[int, int, int]]:
+    """The start, end and shortest period of each longest stretch in which a unit of any length stands twice or more.
+
+    Such a stretch has a multiple of its period at which the value agrees with itself one period on. Only those places
+    are tried, and the agreement is followed both ways from there.
+    """
+    backwards, found, longest = value[::-1], set(), (0, 0, 1)
+    for period in range(1, len(value) // 2 + 1):
+        at = 0
+        while at + period < len(value):
+            start, end, unit = longest
+            if period % unit or not start <= at < end - period:
+                start = end = at
+                if value[at] == value[at + period]:
+                    start = at - _agreement(backwards, len(value) - at - period, period)
+                    end = at + period + _agreement(value, at, period)
+            if end - start >= 2 * period and (start, end) not in found:
+                found.add((start, end))
+                longest = max(longest, (start, end, period), key=lambda repeat: repeat[1] - repeat[0])
+                yield start, end, period
+            at = max(at + period, end // period * period)
+
+
+def _agreement(value: str, start: int, shift: int) -> int:
+    """For how many characters the value from `start` on equals the value `shift` further on, found by doubling."""
+    length, step = 0, 1
+    while step:
+        at = start + length
+        if at + shift + step <= len(value) and value.startswith(value[at : at + step], at + shift):
+            length, step = length + step, step * 2
+        else:
+            step //= 2
+    return length
 
 
 def brute_force_bits(value: str) -> float:

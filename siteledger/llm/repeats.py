@@ -10,14 +10,14 @@
 
 An anchor with more than `CROWD` occurrences, as in boilerplate, would need too many comparisons in one place. It is
 extended first, to each whole window that chose it, and those meet instead: there only the earliest document matters.
-Each task settles the surplus occurrences of a crowded anchor or window itself, so no key is hot in any shuffle.
+Each batch settles the surplus occurrences of a crowded anchor or window itself, and sends only a few to its address.
 The rows of an id that is null or repeated very often are dealt over all addresses.
 
 Anchors are far too many to be a row each. They travel in parcels: rows with all that a batch has for one address.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import count
@@ -51,7 +51,9 @@ _REPEATS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _ADDED = {"n_words": "long", "n_removed": "long", "repeats": "array<struct<start: long, end: long>>"}
 
 
-def remove_repeats(documents: DataFrame, least_words: int = 13, anchor_words: int = 7) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, least_words: int = 13, anchor_words: int = 7, before_cut: Callable[[bytes], bytes] = bytes
+) -> DataFrame:
     """Cut from `text` each run of `least_words` or more words that a document with a lower `doc_id` also has.
 
     Adds `n_words` (before the cut), `n_removed`, and `repeats`: the maximal runs of removed words, numbered from 0 with
@@ -59,6 +61,9 @@ def remove_repeats(documents: DataFrame, least_words: int = 13, anchor_words: in
     white space. A repeat within one document stays, and so does one between rows of the same id, repeated rows
     included. Null ids rank last. A null text stays null and has no words. Other columns are kept, but for those of the
     three names. An empty table gives an empty one.
+
+    `before_cut` gets each text that is about to lose words, while it is still whole. It may rewrite words, but must
+    keep their number.
     """
     if not 1 <= anchor_words <= least_words:
         raise ValueError("An anchor must have between one word and as many as the shortest repeat.")
@@ -74,7 +79,8 @@ def remove_repeats(documents: DataFrame, least_words: int = 13, anchor_words: in
     surrounded = seeded.applyInArrow(lambda own, parcels: search.surround(own, parcels), _PARCEL)
     matches = surrounded.groupBy("kind", "address").applyInArrow(lambda parcels: search.extend(parcels), _PARCEL)
     result = texts.select("row", "text", *(F.lit(None).cast(kind).alias(name) for name, kind in _ADDED.items()))
-    cut = homes.cogroup(matches.groupBy("address")).applyInArrow(_cut, result.schema)
+    matched = homes.cogroup(matches.groupBy("address"))
+    cut = matched.applyInArrow(lambda own, parcels: _cut(own, parcels, before_cut), result.schema)
 
     def restored(name: str) -> Column:
         return (F.col("text").cast("string") if name == "text" else F.col("row")[name]).alias(name)
@@ -236,14 +242,14 @@ def _extend_both_ways(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return is_repeat, grown
 
 
-def _cut(texts: pa.Table, parcels: pa.Table) -> pa.Table:
+def _cut(texts: pa.Table, parcels: pa.Table, before_cut: Callable[[bytes], bytes]) -> pa.Table:
     matches_of, numbers = dict(grouped_by(_unpack(parcels, _MATCH), "text")), _numbered(_documents(texts))
     rows = []
     for doc, text in zip(texts["doc"].to_pylist(), as_bytes(texts["text"])):
         words = len((text or b"").split())
         matches = matches_of.get(numbers[doc, text or b""])
         repeats = [] if matches is None else _maximal_repeats(matches, words)
-        kept = _without(text, repeats) if repeats else text
+        kept = _without(before_cut(text), repeats) if repeats else text
         rows.append((kept, words, sum(end - start for start, end in repeats), repeats))
     layout = pa.schema({"text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64(), "repeats": _REPEATS})
     return pa.table(list(zip(*rows)), schema=layout).add_column(0, "row", texts["row"])

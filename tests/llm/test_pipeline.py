@@ -1,4 +1,4 @@
-"""The pipeline on a corpus with planted cases. The junk and the credential are made up for the test."""
+"""The pipeline on a corpus with planted cases. The junk and the credentials are made up for the test."""
 
 import random
 
@@ -14,12 +14,14 @@ from tests.support import files_under, parquet_rows, tuples
 DICE = random.Random(1)
 CLEAN = [prose(DICE, 200) for _ in range(80)]
 OWN_PARTS = [prose(DICE, 150) for _ in range(4)]
+LEAD_IN, LETTERS = f"{prose(DICE, 18)} password:", [(prose(DICE, 120), prose(DICE, 60)) for _ in range(3)]
 PLANTED = {
     "copy": CLEAN[0],
     "near copy": reworded(CLEAN[1], DICE, 2),
     "quotation": f"{OWN_PARTS[0]} {' '.join(CLEAN[2].split()[50:110])} {OWN_PARTS[1]}",
     "anthology": f"{CLEAN[3]} {CLEAN[4]}",
     "leak": f"{OWN_PARTS[2]} password=x7#Kq9!mZ {OWN_PARTS[3]}",
+    **{f"letter {n}": f"{start} {LEAD_IN} v{n}#Kq9!mZ{n}x&Tr4^b {end}" for n, (start, end) in enumerate(LETTERS)},
     "long": prose(DICE, 3_000),
     "null": None,
     "empty": "",
@@ -52,9 +54,12 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest_alone(finished):
 
     del expected["anthology"]
     expected["quotation"] = f"{OWN_PARTS[0]} {OWN_PARTS[1]}"
+    # These lose the lead-in, and with it the word that shows what follows to be a password.
+    expected |= {f"letter {n}": " [SECRET] ".join(LETTERS[n]) for n in (1, 2)}
     assert texts_after(finished, "substring_dedup") == expected
 
     expected["leak"] = f"{OWN_PARTS[2]} password=[SECRET] {OWN_PARTS[3]}"
+    expected["letter 0"] = f" {LEAD_IN} [SECRET] ".join(LETTERS[0])
     assert texts_after(finished, "secret_scan") == expected
 
 
