@@ -5,6 +5,7 @@
 Each stage's rows are written as Parquet and read again by the next, so a run that was stopped goes on after the last
 stage that it finished. All stages but the last return the columns that they were given. Repeated rows end at the
 second stage, null texts and those without words at the first, and an empty table passes through all of them.
+Texts of any length are taken whole, and further columns pass through whatever their names.
 """
 
 import argparse
@@ -18,7 +19,7 @@ from siteledger.llm.packing import pack_documents
 from siteledger.llm.quality import drop_low_quality
 from siteledger.llm.queries import PACKING_VOCABULARY, SEQUENCE_LENGTH
 from siteledger.llm.repeats import remove_repeats
-from siteledger.llm.secrets import redact_secrets
+from siteledger.llm.secrets import redact_secrets, word_masker
 from siteledger.llm.tables import read_documents
 from siteledger.llm.tokens import vocabulary_path
 from siteledger.session import build_session, scratch_folder
@@ -36,8 +37,13 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has, and drop the documents that lose all their words."""
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    """Cut the passages that an earlier document has, and drop the documents that lose all their words.
+
+    A cut can take away the words that show a value to be a password, and the next stage would then let it through. So
+    a document that loses words has its secrets masked here, while it is still whole.
+    """
+    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    cut = remove_repeats(rows, before_cut=word_masker())
     left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     return _recounted(left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*"))
 
