@@ -1,16 +1,22 @@
 """The weakly supervised classifier, against labels that it never sees. The junk is made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import pairwise
 from statistics import mean
 
 import numpy as np
 import pytest
+import xxhash
 
 from siteledger.llm.heuristics import BAD, GOOD, HEURISTICS, Profile
 from siteledger.llm.label_model import fit_label_model
-from siteledger.llm.quality import QualityModel, drop_low_quality, train_quality_model, with_quality
+from siteledger.llm.quality import FEATURE_BITS, QualityModel, drop_low_quality, train_quality_model, with_quality
 from siteledger.llm.queries import quality_scores
 from siteledger.llm.tables import read_documents
+from siteledger.llm.words import multipliers
 from tests.llm.corpus import ODD_TEXTS, documents_of, made_up_words, prose, with_clashing_columns
 from tests.support import rows_of, supplied, tuples
 
@@ -98,3 +104,43 @@ def test_a_saved_model_scores_alike(spark, model, tmp_path):
     loaded = QualityModel.load(spark, f"{tmp_path}/model.json")
     assert np.array_equal(loaded.weights, model.weights)
     assert np.array_equal(loaded.label_model.accuracies, model.label_model.accuracies)
+
+
+def test_expectation_maximisation_on_counted_patterns_equals_that_on_each_document():
+    dice = random.Random(5)
+    truths = dice.choices([1, -1], [7, 3], k=200)
+    votes = [tuple(truth * dice.choices([1, 0, -1], [right, 3, 1])[0] for right in (9, 5, 3, 2)) for truth in truths]
+    good = [1 / (1 + 4.0 ** -sum(row)) for row in votes]
+    for _ in range(500):
+        sizes, seen = Counter({1: 10, -1: 10}), Counter()
+        for row, chance in zip(votes, good):
+            for label, weight in ((1, chance), (-1, 1 - chance)):
+                sizes[label] += weight
+                seen.update({(label, voter, vote): weight for voter, vote in enumerate(row)})
+
+        def likelihood(row: tuple[int, ...], label: int) -> float:
+            counts = (seen[label, voter, vote] + (4 if vote == label else 1) for voter, vote in enumerate(row) if vote)
+            return sizes[label] * math.prod(count / sizes[label] for count in counts)
+
+        good = [likelihood(row, 1) / (likelihood(row, 1) + likelihood(row, -1)) for row in votes]
+    model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
+    assert model.posterior(np.array(votes)) == pytest.approx(good, abs=1e-6)
+
+
+def test_scores_equal_a_plain_sum_over_counted_features(spark):
+    weights, salts = np.random.default_rng(1).normal(0, 0.5, 2**FEATURE_BITS), multipliers(4, "feature families")
+
+    def plain_score(text: str) -> float:
+        words = text.lower().split()
+        shapes = re.sub("[0-9]+", "0", re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", text))).split()
+        times = Counter(pairwise(words))
+        repetitions = [power for pair in pairwise(words) for power in range(2, times[pair].bit_length() + 1) or [1]]
+        hashed = ([xxhash.xxh3_64_intdigest(word.encode()) for word in family] for family in (words, shapes))
+        families = zip([*hashed, repetitions, [1] * (len(words) + 20)], salts.tolist())
+        counts = Counter(item * salt % 2**64 >> 64 - FEATURE_BITS for family, salt in families for item in family)
+        total = sum(weights[feature] * math.sqrt(count / (len(words) + 20)) for feature, count in counts.items())
+        return 1 / (1 + math.exp(-total))
+
+    texts = [" ".join(WORDS), "Once", "No 1, no 22. " * 9, JUNK["shouting"], JUNK["symbols"]]
+    scored = with_quality(documents_of(spark, enumerate(texts)), QualityModel(weights, None))
+    assert [score for _, score in tuples(scored, "doc_id", "quality_score")] == pytest.approx(list(map(plain_score, texts)))
