@@ -4,7 +4,10 @@
 | ----------- | ------------------------------------------------------------------------------ |
 | Filter      | `quality`, with `heuristics` and `label_model`                                 |
 | Deduplicate | `jaccard` and `embeddings`, with `buckets`; `repeats`; `fingerprints`          |
+| Normalise   | `spellings`, with `edit_scan`                                                  |
 | Redact      | `secrets`, with `guess_cost`                                                   |
+| Format      | `chat`, with `chat_grammar`                                                    |
+| Mine pairs  | `hard_negatives`, with `vector_blocks` and `hilbert`                           |
 | Tokenize    | `tokens`, `byte_bpe`                                                           |
 | Lay out     | `packing`, `sharding`, `token_files` with `seekable`                           |
 

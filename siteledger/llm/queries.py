@@ -4,15 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.llm.byte_bpe import ByteBpe
+from siteledger.llm.chat import format_conversations
 from siteledger.llm.embeddings import embedding_components
 from siteledger.llm.fingerprints import fingerprint
+from siteledger.llm.hard_negatives import mine_hard_negatives
 from siteledger.llm.jaccard import jaccard_classes
 from siteledger.llm.packing import pack
 from siteledger.llm.quality import with_quality
 from siteledger.llm.repeats import remove_repeats
 from siteledger.llm.secrets import FORMS, KINDS, secret_spans
 from siteledger.llm.sharding import assign_shards, text_group, text_size
-from siteledger.llm.tables import read_documents, read_embeddings
+from siteledger.llm.spellings import count_words, each_word, group_spellings
+from siteledger.llm.tables import read_conversations, read_documents, read_embeddings
 from siteledger.llm.token_files import read_token_files, write_token_files
 from siteledger.llm.tokens import token_count, token_ids, token_pieces, vocabulary_path
 from siteledger.session import scratch_folder
@@ -20,6 +23,10 @@ from siteledger.session import scratch_folder
 SEQUENCE_LENGTH = 2048
 SHARDS = 8
 
+# Shorter words are too often one edit from another real word.
+LEAST_WORD_LENGTH = 7
+LEAST_WORD_COUNT = 2
+
 # Vocabulary files in the folder that TOKENIZER_DIR names.
 PACKING_VOCABULARY = "word_bpe_49k.json"
 FILE_VOCABULARY = "byte_bpe_50k.json"
@@ -110,3 +117,19 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's component of near duplicates within its label, and the number of its links."""
     return embedding_components(read_embeddings(spark, data_dir))
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Positives and hard negatives among all embeddings, for the anchors whose id `anchor_every` divides."""
+    return mine_hard_negatives(read_embeddings(spark, data_dir), F.col("vec_id") % anchor_every == 0)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each longer word of the documents, with the much more frequent word of which it may be a misspelling."""
+    words = each_word(read_documents(spark, data_dir), LEAST_WORD_LENGTH)
+    return group_spellings(count_words(words, LEAST_WORD_LENGTH, LEAST_WORD_COUNT))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one training text, with the spans of the assistant's turns as its loss mask."""
+    return format_conversations(read_conversations(spark, data_dir))

@@ -13,3 +13,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `embeddings`: `vec_id`, `embedding` and `label`."""
     return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `conversations`: a row per `conv_id` and `turn`, with its `role` and `text`."""
+    return spark.read.parquet(table_path(data_dir, "conversations"))

@@ -1,12 +1,15 @@
 """Slow, plain versions of the corpus operators. They compare every pair, and hash nothing."""
 
+import hashlib
+import math
 import re
 import struct
 from bisect import bisect_left, insort
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from functools import cache
 from itertools import combinations
+from operator import mul
 
 from tokenizers import Tokenizer
 
@@ -72,3 +75,57 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> int:
         place = bisect_left(gaps, length)
         insort(gaps, (gaps.pop(place) if place < len(gaps) else capacity) - length)
     return len(gaps)
+
+
+def hard_negatives(rows: list[tuple], anchor_every: int) -> list[tuple]:
+    """The triples for rows of id, vector and label, by scoring every row in whole numbers of any size."""
+    usable = [
+        (vec_id, [math.floor(256 * x) for x in vector], label)
+        for vec_id, vector, label in rows
+        if None not in (vec_id, vector, label) and None not in vector and sum((256 * x) ** 2 for x in vector) < 2**62
+    ]
+    triples = []
+    for anchor, own, own_label in (row for row in usable if row[0] % anchor_every == 0):
+        others = (row for row in usable if row[0] != anchor and len(row[1]) == len(own))
+        ranked = sorted((-sum(map(mul, own, vector)), vec_id, label == own_label) for vec_id, vector, label in others)
+        for positive, best in [(vec_id, -loss) for loss, vec_id, is_alike in ranked if is_alike][:5]:
+            hard = [(vec_id, -loss) for loss, vec_id, is_alike in ranked if not is_alike and 4 * best <= -5 * loss <= 5 * best]
+            triples += [(anchor, positive, rank, vec_id, best, score) for rank, (vec_id, score) in enumerate(hard[:5], 1)]
+    return triples
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return [run.encode().lower().decode() for run in re.findall("[A-Za-zÀ-ÿ]+", text or "")]
+
+
+def spelling_groups(counts: dict[str, int]) -> list[tuple]:
+    """Each word with its form, root, count, near words and the form's count, by trying every deletion and replacement."""
+    alphabet, near = set("".join(counts)), {word: set() for word in counts}
+    for word in counts:
+        edited = {word[:at] + letter + word[at + 1 :] for at in range(len(word)) for letter in ("", *alphabet)}
+        for other in (edited & counts.keys()) - {word}:
+            near[word].add(other)
+            near[other].add(word)
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= 10 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
+
+
+def chat_digests(rows: list[tuple]) -> list[tuple]:
+    """The digests of rows of conversation, turn, role and text in the default template, from the rows themselves."""
+    conversations, digests = defaultdict(list), []
+    for conv_id, turn, role, text in rows:
+        conversations[conv_id].append((turn is None, turn, role or "", text or ""))
+    for conv_id, placed in conversations.items():
+        turns = [(role, text) for *_, role, text in sorted(placed)]
+        listed = "".join(f"{role}\n{text}\n" for role, text in turns)
+        trained = "".join(text for role, text in turns if role == "assistant")
+        escapes = len(re.findall(r"\\|### |</turn>", listed)) + sum(role.count(": ") for role, _ in turns)
+        length = sum(len(f"### {role}: {text}</turn>\n") for role, text in turns) + escapes
+        of_turns, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (listed, trained))
+        digests.append((conv_id, len(turns), of_turns, len(trained), of_loss, length))
+    return digests
