@@ -121,7 +121,6 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-@scratch_scope()
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and print its report or result. The exit status is 1 if any part of it failed."""
     options = vars(build_parser().parse_args(arguments))
@@ -133,14 +132,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("py4j").setLevel(logging.WARNING)
 
+    spark = build_session()
     try:
-        spark = build_session()
-        if "answers" in options:
-            options["geocoder"] = _geocoder(spark, *map(options.pop, ("gazetteer", "url", "answers")))
-        result = job(spark, **options)
+        with scratch_scope():
+            if "answers" in options:
+                options["geocoder"] = _geocoder(spark, *map(options.pop, ("gazetteer", "url", "answers")))
+            return _show(job(spark, **options), rows_shown)
     except (InputError, MissingKeyError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
+
+
+def _show(result: JobResult | DataFrame, rows_shown: int) -> int:
     if isinstance(result, DataFrame):
         result.orderBy(*result.columns).show(rows_shown, truncate=60)
         return 0

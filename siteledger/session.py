@@ -7,8 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar, copy_context
+from contextlib import contextmanager
 from functools import partial
 from urllib.parse import urlparse
 
@@ -43,7 +42,8 @@ STREAM_SETTINGS = {
 _MACHINE_TEMPORARY = re.compile("file:/+(tmp|var/tmp|dev/shm)(/|$)")
 _ONE_MACHINE = re.compile(r"local|spark://(localhost|127\.0\.0\.1):")
 
-_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+# The property that names a thread's `scratch_scope`. The threads of `run_together` inherit it.
+_SCOPE = "siteledger.scratchScope"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -91,23 +91,28 @@ def scratch_scope() -> Iterator[None]:
 
     Whatever is used afterwards must have been written elsewhere. Scopes nest, and each frees only what it made.
     """
-    with ExitStack() as scope:
-        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+    spark, name = SparkSession.active(), f"scope-{uuid.uuid4().hex}"
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, name)
+    try:
         yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        if shared := context.getCheckpointDir():
+            files.remove(spark, f"{shared}/{name}")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. It lasts as long as the innermost `scratch_scope`, or else for good."""
-    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    if scope := _SCOPE.get():
-        scope.callback(files.remove, spark, folder)
-    return folder
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    return "/".join(filter(None, [shared_folder(spark), scope, f"{label}-{uuid.uuid4().hex}"]))
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it survives the loss of any executor."""
     # Spark frees a checkpoint only after garbage collection, so a scope writes a table that it can free itself.
-    if _SCOPE.get():
+    if frame.sparkSession.sparkContext.getLocalProperty(_SCOPE):
         return materialize_sized(frame)
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
@@ -134,5 +139,5 @@ def shuffle_partitions(frame: DataFrame) -> int:
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

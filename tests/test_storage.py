@@ -21,10 +21,10 @@ from tests.support import csv_rows, csv_text, files_under, record, tuples
 SINKS = [write_csv, write_csv_file, publish_table]
 
 
-def scratch_tables(spark) -> set[str]:
-    """What the library has made in the shared folder. Spark's own checkpoints come and go with garbage collection."""
-    names = (path.name for path in Path(urlparse(shared_folder(spark)).path).iterdir())
-    return {name for name in names if not name.startswith("rdd-")}
+def scratch_tables(spark) -> set[Path]:
+    """The materialized tables in the shared folder, within a scope or not."""
+    shared = Path(urlparse(shared_folder(spark)).path)
+    return {*shared.glob("lookup-*"), *shared.glob("scope-*/*")}
 
 
 @pytest.mark.parametrize("write", SINKS)
