@@ -13,10 +13,10 @@ from itertools import count, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.operators.skew import lookup_join
+from siteledger.operators.skew import join_back, lookup_join
 from siteledger.session import materialize_sized
 
 # Arrow batches that a task merges at a time, which bounds its memory.
@@ -45,14 +45,12 @@ def _contract(links: DataFrame) -> Iterator[DataFrame]:
         dealt = links.withColumn("_owner", owner).repartition("_owner").hint("rebalance", "_owner")
         # Sorting makes a task's result the same when the task has to be run again.
         ordered = dealt.sortWithinPartitions("_owner", "a", "b").select("a", "b").toDF("node", "root")
-        seen_by = Window.partitionBy("node").orderBy("root")
-        merged = materialize_sized(
-            ordered.mapInArrow(_merge_locally, ordered.schema).withColumns(
-                {"parent": F.first("root").over(seen_by), "is_first": F.row_number().over(seen_by) == 1}
-            )
-        )
-        yield merged.where("is_first").select("node", "parent")
-        links = merged.where(F.col("root") != F.col("parent")).select("root", "parent").toDF("a", "b")
+        merged = materialize_sized(ordered.mapInArrow(_merge_locally, ordered.schema))
+        parents = merged.groupBy("node").agg(F.min("root").alias("parent"), F.count("*").alias("seen"))
+        parents = materialize_sized(parents)
+        yield parents.drop("seen")
+        shared = join_back(merged, parents.where("seen > 1"), ["node"], "seen")
+        links = shared.where(F.col("root") != F.col("parent")).select("root", "parent").toDF("a", "b")
         if links.isEmpty():
             return
 
