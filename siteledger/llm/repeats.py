@@ -14,13 +14,15 @@ Each batch settles the surplus occurrences of a crowded anchor or window itself,
 The rows of an id that is null or repeated very often are dealt over all addresses.
 
 Anchors are far too many to be a row each. They travel in parcels: rows with all that a batch has for one address.
+With very many addresses a parcel would hold a single record. Then the records first go to one of a few thousand hubs,
+which settles the surplus of many batches at once and makes full parcels for its own addresses.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,9 @@ CROWD = 8
 BYTES_PER_ADDRESS = 2**22
 _BYTES_BESIDE_TEXT = 32
 
+# With more addresses than this, parcels go by way of hubs.
+MOST_DIRECT_ADDRESSES = 2**14
+
 _PARCEL = "kind byte, address long, records binary"
 _ANCHORS, _SEEDS, _SURROUNDED_SEEDS, _WINDOWS, _MATCHES = range(5)
 
@@ -69,17 +74,20 @@ def remove_repeats(
         raise ValueError("An anchor must have between one word and as many as the shortest repeat.")
     limit_arrow_batches(documents.sparkSession)
     texts, addresses = deal_to_addresses(documents.drop(*_ADDED))
-    search = _Search(least_words, anchor_words, addresses, CROWD)
+    hubs = _next_prime(math.isqrt(addresses)) if addresses > MOST_DIRECT_ADDRESSES else 0
+    search = _Search(least_words, anchor_words, addresses, hubs, CROWD)
 
     # Both steps that need the texts read the same shuffle of them.
     homes = texts.groupBy("address")
     anchors = texts.select("owner", "text").mapInArrow(search.winnow, _PARCEL)
-    seeds = anchors.groupBy("kind", "address").applyInArrow(lambda parcels: search.seed(parcels), _PARCEL)
-    seeded = homes.cogroup(seeds.groupBy("address"))
+    anchored = search.delivered(anchors).groupBy("kind", "address")
+    seeds = anchored.applyInArrow(lambda parcels: search.seed(parcels), _PARCEL)
+    seeded = homes.cogroup(search.delivered(seeds).groupBy("address"))
     surrounded = seeded.applyInArrow(lambda own, parcels: search.surround(own, parcels), _PARCEL)
-    matches = surrounded.groupBy("kind", "address").applyInArrow(lambda parcels: search.extend(parcels), _PARCEL)
+    met = search.delivered(surrounded).groupBy("kind", "address")
+    matches = met.applyInArrow(lambda parcels: search.extend(parcels), _PARCEL)
     result = texts.select("row", "text", *(F.lit(None).cast(kind).alias(name) for name, kind in _ADDED.items()))
-    matched = homes.cogroup(matches.groupBy("address"))
+    matched = homes.cogroup(search.delivered(matches).groupBy("address"))
     cut = matched.applyInArrow(lambda own, parcels: _cut(own, parcels, before_cut), result.schema)
 
     def restored(name: str) -> Column:
@@ -120,22 +128,35 @@ class _Search:
     least_words: int
     anchor_words: int
     addresses: int
+    hubs: int
     crowd: int
 
+    def delivered(self, parcels: DataFrame) -> DataFrame:
+        """Parcels that a step has sent, under their final addresses."""
+        if not self.hubs:
+            return parcels
+        at_hubs = parcels.hint("rebalance", "kind", "address").sortWithinPartitions("kind", "address")
+        return at_hubs.mapInArrow(self.forward, _PARCEL)
+
+    def forward(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        directly = replace(self, hubs=0)
+        for batch in batches:
+            for start, end in pairwise(run_offsets(batch["kind"].to_numpy())):
+                kind = batch["kind"][start].as_py()
+                letters = _unpack(batch[start:end], _addressed(self._layouts[kind]))
+                yield from directly._settled_and_sent(kind, letters["address"], letters["record"])
+
     def winnow(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [self._anchors(word_hashes(text or b"")) for text in as_bytes(batch["text"])]
             hashes, positions = map(np.concatenate, zip(*found))
             owners = np.repeat(batch["owner"].to_numpy(), [len(own) for own, _ in found])
             anchors = _records(_ANCHOR, key=hashes.astype(np.uint32), owner=owners, position=positions)
-
-            is_surplus = _ranks(hashes, np.argsort(hashes, kind="stable")) > self.crowd
-            yield _parcels(_ANCHORS, (hashes[~is_surplus] >> 32) % self.addresses, anchors[~is_surplus])
-            yield self._seeds_sent_home(anchors[is_surplus], True)
+            yield from self._settled_and_sent(_ANCHORS, (hashes >> 32) % self.addresses, anchors)
 
     def seed(self, parcels: pa.Table) -> pa.Table:
         if parcels["kind"][0].as_py() == _SEEDS:
-            return parcels
+            return self._passed_on(parcels)
         anchors = _unpack(parcels, _ANCHOR)
         anchors = anchors[np.argsort(anchors["key"])]
         offsets = run_offsets(anchors["key"])
@@ -158,15 +179,13 @@ class _Search:
         if not found:
             return parcels.slice(0, 0)
         seeds, windows, window_addresses = map(np.concatenate, zip(*found))
-        is_settled, settled = self._matches_sent_home(windows)
-        unsettled = _parcels(_WINDOWS, window_addresses[~is_settled], windows[~is_settled])
-        ordinary = _parcels(_SURROUNDED_SEEDS, seeds["key"] % self.addresses, seeds)
-        return pa.Table.from_batches([ordinary, unsettled, settled])
+        ordinary = self._sent(_SURROUNDED_SEEDS, seeds["key"] % self.addresses, seeds)
+        return pa.Table.from_batches([ordinary, *self._settled_and_sent(_WINDOWS, window_addresses, windows)])
 
     def extend(self, parcels: pa.Table) -> pa.Table:
         kind = parcels["kind"][0].as_py()
         if kind == _MATCHES:
-            return parcels
+            return self._passed_on(parcels)
         _, matches = self._matches_sent_home(_unpack(parcels, self._layouts[kind]))
         return pa.table(matches)
 
@@ -177,10 +196,11 @@ class _Search:
 
     @cached_property
     def _layouts(self) -> dict[int, np.dtype]:
-        """An occurrence of an anchor or window, with as many words on each side as it needs to become a repeat."""
+        """The records of each kind. An occurrence has as many words on each side as it needs to become a repeat."""
         place = [("key", "<u8"), ("doc", "<i8"), ("home", "<i4"), ("text", "<i4"), ("position", "<i4")]
         reaches = {_SURROUNDED_SEEDS: self.least_words - self.anchor_words, _WINDOWS: 0}
-        return {kind: np.dtype([*place, ("sides", "<u4", (2, reach))]) for kind, reach in reaches.items()}
+        occurrences = {kind: np.dtype([*place, ("sides", "<u4", (2, reach))]) for kind, reach in reaches.items()}
+        return {_ANCHORS: _ANCHOR, _SEEDS: _SEED, _MATCHES: _MATCH, **occurrences}
 
     def _choices(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hash of the anchor at every position, and the position that each window chooses."""
@@ -210,9 +230,32 @@ class _Search:
         keys, addresses = (sequence_hashes(words, self._weights[use])[starts] for use in ("windows", "addresses"))
         return ordinary, _records(layouts[_WINDOWS], key=keys, position=starts, **place), addresses % self.addresses
 
+    def _settled_and_sent(self, kind: int, addresses: np.ndarray, records: np.ndarray) -> list[pa.RecordBatch]:
+        """Parcels for some records, in which the surplus anchors or windows are replaced by their outcome."""
+        if kind == _ANCHORS:
+            keys = addresses.astype(np.uint64) << 32 | records["key"]
+            is_settled = _ranks(keys, np.argsort(keys, kind="stable")) > self.crowd
+            outcome = self._seeds_sent_home(records[is_settled], True)
+        elif kind == _WINDOWS:
+            is_settled, outcome = self._matches_sent_home(records)
+        else:
+            return [self._sent(kind, addresses, records)]
+        return [self._sent(kind, addresses[~is_settled], records[~is_settled]), outcome]
+
+    def _sent(self, kind: int, addresses: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+        if not self.hubs:
+            return _parcels(kind, addresses, records)
+        letters = _records(_addressed(records.dtype), address=addresses, record=records)
+        return _parcels(kind, addresses % self.hubs, letters)
+
+    def _passed_on(self, parcels: pa.Table) -> pa.Table:
+        kind, address = parcels["kind"][0].as_py(), parcels["address"][0].as_py()
+        records = _unpack(parcels, self._layouts[kind])
+        return pa.table(self._sent(kind, np.full(len(records), address), records))
+
     def _seeds_sent_home(self, anchors: np.ndarray, is_crowded: np.ndarray | bool) -> pa.RecordBatch:
         seeds = _records(_SEED, owner=anchors["owner"], position=anchors["position"], is_crowded=is_crowded)
-        return _parcels(_SEEDS, seeds["owner"] % self.addresses, seeds)
+        return self._sent(_SEEDS, seeds["owner"] % self.addresses, seeds)
 
     def _matches_sent_home(self, occurrences: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
         """Which occurrences grow into a repeat, and those repeats."""
@@ -220,7 +263,7 @@ class _Search:
         repeats, (left, right) = occurrences[is_repeat], grown[is_repeat].T
         words = left + self.least_words - occurrences["sides"].shape[2] + right
         matches = _records(_MATCH, text=repeats["text"], start=repeats["position"] - left, words=words)
-        return is_repeat, _parcels(_MATCHES, repeats["home"], matches)
+        return is_repeat, self._sent(_MATCHES, repeats["home"], matches)
 
 
 def _extend_both_ways(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -296,6 +339,10 @@ def _records(layout: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     return records
 
 
+def _addressed(layout: np.dtype) -> np.dtype:
+    return np.dtype([("address", "<i4"), ("record", layout)])
+
+
 def _parcels(kind: int, addresses: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(addresses, kind="stable")
     offsets = run_offsets(addresses[order])

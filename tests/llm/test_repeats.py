@@ -3,6 +3,7 @@
 import random
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from siteledger.llm import repeats
@@ -100,3 +101,22 @@ def test_the_query_equals_its_statement(spark, tmp_path):
             database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
             expected = database.sql(sql_of("repeated_passages")).to_arrow_table()
         assert_same_rows(repeated_passages(spark, folder), expected)
+
+
+def test_parcels_that_go_by_way_of_hubs_give_the_same_cuts(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BYTES_PER_ADDRESS", 10_000)
+    monkeypatch.setattr(repeats, "MOST_DIRECT_ADDRESSES", 4)
+    rows = list(enumerate(patchwork(7)))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
+        assert_cut_as_brute_force(remove_repeats(documents_of(spark, rows)), rows)
+
+
+def test_with_a_million_addresses_a_batch_still_makes_few_parcels_at_either_step():
+    dice, hubs = random.Random(3), 101
+    search = repeats._Search(13, 7, addresses=1_000_003, hubs=hubs, crowd=8)
+    texts = pa.record_batch({"owner": range(20), "text": [prose(dice, 10_000).encode() for _ in range(20)]})
+    posted = pa.concat_batches(list(search.winnow([texts])))
+    at_one_hub = pa.concat_batches([posted[:1]] * 5)
+    forwarded = pa.concat_batches(list(search.forward([at_one_hub])))
+    assert len(posted) == hubs and {address % hubs for address in forwarded["address"].to_pylist()} == {0}
+    assert len(forwarded) == len(forwarded["address"].unique())
