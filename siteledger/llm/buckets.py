@@ -47,6 +47,7 @@ TILE = ["leader", "low", "high"]
 TALLY = "node long, root long, links long"
 
 _BAND_WEIGHTS = multipliers(256, "bands")
+_BANDS_AT_A_TIME = 128
 
 
 class Ball(Protocol):
@@ -179,10 +180,14 @@ def candidate_pairs(tile: pa.RecordBatch, bands: int) -> tuple[np.ndarray, np.nd
 
     block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    agree = buckets[left, None] == buckets[right]
+    first_band = np.full((len(left), len(right)), -1)
+    for start in reversed(range(0, bands, _BANDS_AT_A_TIME)):
+        some = buckets[:, start : start + _BANDS_AT_A_TIME]
+        agree = some[left, None] == some[right]
+        first_band = np.where(agree.any(axis=2), start + agree.argmax(axis=2), first_band)
     clique = tile["clique"].fill_null(-1).to_numpy()
     is_undecided = (clique[left, None] != clique[right]) | (clique[right] < 0)
-    is_ours = is_undecided & agree.any(axis=2) & is_led[left[:, None], agree.argmax(axis=2)]
+    is_ours = is_undecided & (first_band >= 0) & is_led[left[:, None], first_band]
     a, b = np.nonzero(np.triu(is_ours, 1) if low == high else is_ours)
     return left[a], right[b]
 

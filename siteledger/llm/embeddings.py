@@ -6,13 +6,14 @@ meet in a table (see `buckets`) are verified by their exact cosine, and the link
 """
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from siteledger.llm import buckets
@@ -22,6 +23,13 @@ from siteledger.session import materialize_sized
 LEAST_BITS = 24
 SPARE_BITS = 4
 
+# Hyperplanes are added until a vector meets only so many unrelated ones by chance, or it would take more tables.
+MOST_TABLES = 2_000
+CHANCE_MEETINGS = 32
+
+# That is estimated from about so many vectors. They decide how much work is done, and never which links count.
+PLANNING_SAMPLE = 1_000
+
 _SKETCH = pa.struct({"digest": pa.binary(), "code": pa.binary()})
 
 
@@ -31,6 +39,27 @@ def tables_needed(threshold: float, bits: int, miss_chance: float) -> int:
     return math.ceil(math.log(miss_chance) / math.log(apart)) if apart else 1
 
 
+def planned_bits(vectors: DataFrame, threshold: float, miss_chance: float) -> int:
+    """The hyperplanes per table that keep chance meetings rare.
+
+    Vectors that share a direction, as many embeddings do, agree on far more than half of all hyperplanes. So the angles
+    within a sample's labels say how many are needed. Pairs within twice the linking angle do not count as unrelated.
+    """
+    rows, unrelated = vectors.count(), (min(2 * math.acos(threshold), math.pi / 2), math.pi)
+    is_sampled = F.pmod(F.xxhash64("vec_id", "embedding"), max(rows, 1)) < PLANNING_SAMPLE
+    sample = vectors.where(is_sampled).select("label", "embedding").take(2 * PLANNING_SAMPLE)
+    pairs, edges = np.histogram(_angles_within_scopes(sample), 1_000, unrelated)
+
+    def chance_meetings(bits: int) -> float:
+        apart = (1 - (1 - edges[1:] / math.pi) ** bits) ** tables_needed(threshold, bits, miss_chance)
+        return pairs @ (1 - apart) * rows / max(len(sample), 1) ** 2
+
+    bits = max(LEAST_BITS, rows.bit_length() + SPARE_BITS)
+    while chance_meetings(bits) > CHANCE_MEETINGS and tables_needed(threshold, bits + 1, miss_chance) <= MOST_TABLES:
+        bits += 1
+    return bits
+
+
 def embedding_components(
     vectors: DataFrame, threshold: float = 0.98, bits: int | None = None, miss_chance: float = 1e-6, seed: int = 0
 ) -> DataFrame:
@@ -40,9 +69,9 @@ def embedding_components(
     a cosine of at least `threshold`. Equal vectors and repeated rows are linked too. A row links with nothing if its
     label is null, or its vector is null, empty, zero or has a null or non-finite component. A component is named
     after its lowest id, which is `kept`; null ids rank last. Other columns are ignored, and an empty table gives an
-    empty one. By default the `bits` of a table grow with the logarithm of the rows, which keeps chance meetings rare.
+    empty one. By default a table has the `planned_bits`; whatever their number, the `miss_chance` holds.
     """
-    bits = bits or max(LEAST_BITS, vectors.count().bit_length() + SPARE_BITS)
+    bits = bits or planned_bits(vectors, threshold, miss_chance)
     tables = tables_needed(threshold, bits, miss_chance)
     sketch = batch_function(partial(_sketch, tables=tables, bits=bits, seed=seed), "digest binary, code binary")
     sketched = vectors.select("vec_id", "label", "embedding", sketch("embedding").alias("sketch"))
@@ -70,6 +99,19 @@ def embedding_components(
     )
 
 
+def _angles_within_scopes(sample: list[Row]) -> np.ndarray:
+    """The angle from each sampled vector to each of its label and length."""
+    scopes, cosines = defaultdict(list), [np.zeros(0)]
+    for label, vector in sample:
+        if label is not None and vector:
+            scopes[label, len(vector)].append(vector)
+    for matrix in (np.array(scope, np.float64) for scope in scopes.values()):
+        if len(usable := matrix[_is_usable(matrix)]):
+            directions = _directions(usable)
+            cosines.append((directions @ directions.T).ravel())
+    return np.arccos(np.concatenate(cosines).clip(-1, 1))
+
+
 @dataclass(frozen=True)
 class _Cone:
     """The angle between two vectors is a distance. A centre is the sum of some directions."""
@@ -84,11 +126,15 @@ class _Cone:
         return bool(_directions([content])[0] @ axis > least_cosine * np.linalg.norm(axis))
 
 
-def _directions(vectors: list[list[float]]) -> np.ndarray:
+def _directions(vectors: list[list[float]] | np.ndarray) -> np.ndarray:
     matrix = _rescaled(np.array(vectors))
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _is_usable(matrix: np.ndarray) -> np.ndarray:
+    return np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
+
+
 def _as_matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length in double precision. Null components are NaN, and -0.0 is 0.0."""
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1) + 0.0
@@ -105,7 +151,7 @@ def _sketch(vectors: pa.Array, tables: int, bits: int, seed: int) -> pa.Array:
     for length in set(lengths.tolist()) - {0}:
         rows = np.flatnonzero(lengths == length)
         matrix = _as_matrix(vectors.take(rows))
-        is_usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
+        is_usable = _is_usable(matrix)
         rows, matrix = rows[is_usable], matrix[is_usable]
         hyperplanes = np.random.default_rng([seed, length]).standard_normal((tables, length, bits))
         scaled = _rescaled(matrix)

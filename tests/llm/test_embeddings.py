@@ -4,10 +4,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from siteledger.llm import buckets
-from siteledger.llm.embeddings import embedding_components, tables_needed
+from siteledger.llm.embeddings import CHANCE_MEETINGS, embedding_components, planned_bits, tables_needed
 from siteledger.llm.queries import vector_components
+from siteledger.llm.words import multipliers
 from tests.llm.brute_force import linked_classes
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows_of, supplied, tuples
@@ -48,9 +50,38 @@ def test_crowded_buckets_are_tiled_without_losing_or_repeating_a_link(spark, as_
     assert tuples(found) == expected_components(clouds(), 0.97)
 
 
-def test_the_query_equals_brute_force(spark):
+def test_the_query_equals_brute_force_with_planted_near_copies(spark, tmp_path):
     rows = [(row["vec_id"], row["embedding"], row["label"]) for row in rows_of(supplied("sf0.001"), "embeddings")]
-    assert tuples(vector_components(spark, supplied("sf0.001"))) == expected_components(rows)
+    noise = np.random.default_rng(2).normal(0, 0.025, (100, len(rows[0][1])))
+    rows += [(len(rows) + vec_id, (vector + own).tolist(), label) for (vec_id, vector, label), own in zip(rows, noise)]
+    vectors_of(spark, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = expected_components(rows)
+    assert 20 < sum(not kept for *_, kept in expected) < 80
+    assert tuples(vector_components(spark, str(tmp_path))) == expected
+
+
+def leaning(count: int) -> np.ndarray:
+    """Vectors that share a direction, with cosines of about 0.8."""
+    return np.random.default_rng(count).normal(2, 1, (count, 64))
+
+
+@pytest.mark.parametrize("count", [4_000, 16_000])
+def test_vectors_that_share_a_direction_meet_no_more_others_as_they_multiply(spark, count):
+    vectors = leaning(count)
+    bits = planned_bits(vectors_of(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]), 0.98, 1e-6)
+    dice, meetings = np.random.default_rng(0), 0
+    for _ in range(tables_needed(0.98, bits, 1e-6)):
+        sides = vectors.astype(np.float32) @ dice.standard_normal((64, bits), np.float32) > 0
+        _, sizes = np.unique(np.packbits(sides, axis=1) @ multipliers(math.ceil(bits / 8), "test"), return_counts=True)
+        meetings += sizes @ (sizes - 1)
+    assert meetings / count < 3 * CHANCE_MEETINGS
+
+
+def test_links_among_vectors_that_share_a_direction_equal_brute_force(spark):
+    vectors = leaning(300)
+    nearby = vectors[:60] + np.random.default_rng(1).normal(0, 0.45, (60, 64))
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(np.vstack([vectors, nearby]).tolist())]
+    assert tuples(embedding_components(vectors_of(spark, rows), bits=48)) == expected_components(rows)
 
 
 def test_odd_vectors_null_and_repeated_ids_and_clashing_columns(spark):
