@@ -121,6 +121,8 @@ def _digest_parts(conv_id: int | None, parts: Iterator[dict], template: ChatTemp
         trained = "".join(template.unescape(text[span["start"] : span["end"]]) for span in part["loss_spans"])
         of_turns.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
         of_loss.update(trained.encode())
-        n_turns, loss_chars, formatted_chars = n_turns + len(turns), loss_chars + len(trained), formatted_chars + len(text)
+        n_turns += len(turns)
+        loss_chars += len(trained)
+        formatted_chars += len(text)
     figures = conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
     return dict(zip(_DIGESTS.names, figures))

@@ -15,7 +15,7 @@ _TOO_FAR = 2
 
 
 class NearPairs(NamedTuple):
-    """The places of both words of each pair, the length of their common prefix, and the matrix rows that it all took."""
+    """The places of both words of each pair, the length of their common prefix, and the matrix rows that it took."""
 
     earlier: np.ndarray
     later: np.ndarray

@@ -43,9 +43,8 @@ def mine_hard_negatives(
     """
     if min(positives, negatives) < 1 or not 0 <= least_percent <= most_percent < 200:
         raise ValueError("Ask for at least one row of each kind, within rising percentages below 200.")
-    usable = vectors.select(
-        F.col("vec_id").cast("long"), "label", quantized("embedding", scale).alias("vector"), is_anchor.alias("is_anchor")
-    )
+    vector = quantized("embedding", scale).alias("vector")
+    usable = vectors.select(F.col("vec_id").cast("long"), "label", vector, is_anchor.alias("is_anchor"))
     rows = materialize_sized(usable.withColumn("row", F.monotonically_increasing_id()))
     rows = rows.dropna(subset=["vec_id", "label", "vector"])
     blocks, anchors = write_blocks(rows), rows.where("is_anchor").withColumnRenamed("row", "anchor")

@@ -91,7 +91,7 @@ def near_words(words: DataFrame, shortest: int) -> DataFrame:
 
 
 def bounded_lists(words: DataFrame, shortest: int) -> DataFrame:
-    """Each word once for each `list` that it is in, with the shorter `length` there and the zone's `start` and `width`."""
+    """Each word once for each `list` that it is in, with its shorter `length` and the zone's `start` and `width`."""
     sized = words.withColumn("length", F.explode(F.array(F.length("word") - 1, F.length("word"))))
     whole = sized.where(F.col("length") >= shortest).withColumns({"start": F.lit(0), "width": F.col("length")})
     entries = _halved(whole)

@@ -36,6 +36,7 @@ BLOCK_ROWS = 512
 # About the most components on a shelf, and in a batch of anchors.
 SHELF_VALUES = 2**26
 BATCH_VALUES = 2**20
+_MOST_TASKS_PER_SHELF = 64
 
 # The curve runs through so many of the first dimensions, on a grid of two to this power. That decides only the order.
 CURVE_DIMENSIONS = 64
@@ -66,12 +67,15 @@ class VectorBlocks:
         """
         values = anchors.agg(F.zeroifnull(F.sum(F.size("vector")))).first()[0]
         batches = values // BATCH_VALUES + 1
-        asked = anchors.withColumns({"batch": F.pmod(F.hash("anchor"), batches), "length": F.size("vector")})
+        tasks = self.shelves * min(batches, _MOST_TASKS_PER_SHELF)
+        # The anchors are few, but not once they are copied for each shelf. So all tasks share the copying.
+        asked = anchors.select("anchor", "vec_id", "label", "vector", "windows").repartition(self.shelves, "anchor")
+        asked = asked.withColumns({"batch": F.pmod(F.xxhash64("anchor"), batches), "length": F.size("vector")})
         asked = asked.withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(self.shelves - 1))))
-        zones = self.zone_maps.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+        zones = self.zone_maps.withColumn("batch", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(batches - 1))))
         zones = zones.withColumn("length", F.size("lows"))
 
-        tile, tasks, uri = ["shelf", "batch", "length"], self.shelves * min(batches, 4), self.uri
+        tile, uri = ["shelf", "batch", "length"], self.uri
         asked, zones = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asked, zones))
         found = asked.cogroup(zones).applyInArrow(
             lambda some_anchors, zone_maps: _search_shelf(some_anchors, zone_maps, uri, count, same_label),

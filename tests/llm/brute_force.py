@@ -88,9 +88,10 @@ def hard_negatives(rows: list[tuple], anchor_every: int) -> list[tuple]:
     for anchor, own, own_label in (row for row in usable if row[0] % anchor_every == 0):
         others = (row for row in usable if row[0] != anchor and len(row[1]) == len(own))
         ranked = sorted((-sum(map(mul, own, vector)), vec_id, label == own_label) for vec_id, vector, label in others)
-        for positive, best in [(vec_id, -loss) for loss, vec_id, is_alike in ranked if is_alike][:5]:
-            hard = [(vec_id, -loss) for loss, vec_id, is_alike in ranked if not is_alike and 4 * best <= -5 * loss <= 5 * best]
-            triples += [(anchor, positive, rank, vec_id, best, score) for rank, (vec_id, score) in enumerate(hard[:5], 1)]
+        alike, unlike = ([(row, -loss) for loss, row, same in ranked if same == wanted] for wanted in (True, False))
+        for positive, best in alike[:5]:
+            hard = [(row, score) for row, score in unlike if 80 * best <= 100 * score <= 100 * best]
+            triples += [(anchor, positive, rank, row, best, score) for rank, (row, score) in enumerate(hard[:5], 1)]
     return triples
 
 
@@ -99,7 +100,7 @@ def letter_runs(text: str | None) -> list[str]:
 
 
 def spelling_groups(counts: dict[str, int]) -> list[tuple]:
-    """Each word with its form, root, count, near words and the form's count, by trying every deletion and replacement."""
+    """Each word with its form, root, count, near words and the form's count, by trying every edit."""
     alphabet, near = set("".join(counts)), {word: set() for word in counts}
     for word in counts:
         edited = {word[:at] + letter + word[at + 1 :] for at in range(len(word)) for letter in ("", *alphabet)}

@@ -18,7 +18,7 @@ from tests.support import assert_same_rows, rows_of, supplied, tuples
 
 TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
 TEMPLATES = [ChatTemplate(), ChatTemplate("<|start|>", "\n", "<|end|>", "", "^"), ChatTemplate("ab", "bb", "aa", "a")]
-PIECES = ["### ", "#", ": ", ":", " ", "</turn>", "</", "turn>", "\n", "\\", "^", "a", "b", "<|start|>", "<|end|>", "🏫"]
+PIECES = ["### ", ": ", "</turn>", "</", "turn>", "<|start|>", "<|end|>", *"#: \n\\^ab🏫"]
 FIELDS = st.lists(st.sampled_from(PIECES), max_size=12).map("".join)
 
 
@@ -49,7 +49,7 @@ def test_a_forged_turn_and_a_long_run_of_escapes_stay_text():
         assert ChatTemplate().parse(ChatTemplate().render([Turn("user", said)]).text) == [("user", said)]
 
 
-@pytest.mark.parametrize("text", ["hi", "### user: hi", "### user</turn>\n", "### a: ### b</turn>\n", "### a: b</turn>"])
+@pytest.mark.parametrize("text", ["hi", "### a: hi", "### a</turn>\n", "### a: ### b</turn>\n", "### a: b</turn>"])
 def test_a_text_outside_the_grammar_is_refused(text):
     with pytest.raises(ChatSyntaxError):
         ChatTemplate().parse(text)

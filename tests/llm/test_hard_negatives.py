@@ -65,7 +65,7 @@ def test_the_zone_maps_spare_a_window_most_blocks(spark, monkeypatch):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    sound = [(0, [1.0, 0.0], "a"), (1, [1.0, 0.1], "a"), (2, [0.9, 0.0], "b"), (3, [0.9, 0.5], "b"), (4, [-1.0, 0], "a")]
+    sound = [(0, [1, 0], "a"), (1, [1, 0.1], "a"), (2, [0.9, 0], "b"), (3, [0.9, 0.5], "b"), (4, [-1, 0], "a")]
     unusable = [[1.0, None], [1.0, float("nan")], [float("inf"), 0.0], [1e30, 0.0], None]
     rows = [
         *sound,

@@ -28,7 +28,8 @@ def test_each_row_gets_the_next_whatever_order_they_arrive_in(spark, table, part
     expected = in_order((doc_id, own, ascending[place - 1][2]) for place, (doc_id, _, own) in enumerate(ascending))
     with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
         documents = with_clashing_columns(documents_of(spark, rows[::-1]), "next", "range", "place", "fingerprint")
-        assert tuples(with_next_document(documents).select("doc_id", "text", F.col("next.text").alias("after"))) == expected
+        paired = with_next_document(documents).withColumn("next", F.col("next.text"))
+        assert tuples(paired, "doc_id", "text", "next") == expected
 
 
 def test_only_equal_texts_are_wholly_alike(spark):

@@ -143,4 +143,5 @@ def test_scores_equal_a_plain_sum_over_counted_features(spark):
 
     texts = [" ".join(WORDS), "Once", "No 1, no 22. " * 9, JUNK["shouting"], JUNK["symbols"]]
     scored = with_quality(documents_of(spark, enumerate(texts)), QualityModel(weights, None))
-    assert [score for _, score in tuples(scored, "doc_id", "quality_score")] == pytest.approx(list(map(plain_score, texts)))
+    scores = [score for _, score in tuples(scored, "doc_id", "quality_score")]
+    assert scores == pytest.approx([plain_score(text) for text in texts])

@@ -20,16 +20,18 @@ from tests.support import assert_same_rows, frame_of, rows_of, supplied
 
 
 def vocabulary_of(spark, rows):
-    return frame_of(spark, word=pa.array([row[0] for row in rows], pa.string()), n=pa.array([n for _, n in rows], "int64"))
+    words, counts = [word for word, _ in rows], [n for _, n in rows]
+    return frame_of(spark, word=pa.array(words, pa.string()), n=pa.array(counts, pa.int64()))
 
 
 def test_the_scan_finds_the_pairs_that_whole_edit_matrices_find():
     dice = random.Random(1)
-    lists = [sorted({"".join(dice.choices("a\0é𐐨", k=k + dice.randrange(2))) for _ in range(150)}) for k in range(1, 7)]
+    lists = [sorted({"".join(dice.choices("a\0é𐐨", k=k + n % 2)) for n in range(150)}) for k in range(1, 7)]
     words, owners = [word for own in lists for word in own], [number for number, own in enumerate(lists) for _ in own]
     found = scan_sorted_lists(words, np.diff(owners, prepend=-1) > 0)
     pairs = (pair for pair in itertools.combinations(range(len(words)), 2) if owners[pair[0]] == owners[pair[1]])
-    assert sorted(zip(found.earlier, found.later)) == [(a, b) for a, b in pairs if edit_distance(words[a], words[b]) == 1]
+    expected = [(a, b) for a, b in pairs if edit_distance(words[a], words[b]) == 1]
+    assert sorted(zip(found.earlier, found.later)) == expected
 
 
 def test_shared_rows_and_skipped_ranges_bound_a_scan_by_the_alphabet_and_not_by_the_list():
