@@ -2,9 +2,9 @@
 
 A successor takes over something of the closed institution: its building, its name, or the last word of its name. It
 may open with that *clue*, or be an existing institution that moves in or is renamed. Every institution that came by a
-clue and outlived the closure is a *lead*. Its odds fall with the days in between and with the number of rivals that ever
-had the clue, so a shared office or a common name proves next to nothing. The likeliest leads are thus among the nearest
-ones of each clue, before and after the closure, and only those need to be looked up.
+clue and outlived the closure is a *lead*. Its odds fall with the days in between and with the number of rivals that
+ever had the clue, so a shared office or a common name proves next to nothing. The likeliest leads are thus among the
+nearest ones of each clue, before and after the closure, and only those need to be looked up.
 """
 
 from datetime import date
@@ -67,8 +67,8 @@ def successions(
 ) -> DataFrame:
     """Each institution whose latest version had closed by `as_of`, with its best `lead` if it has any.
 
-    `evidence`, `gap_days` and `rivals` give the grounds for the lead. Its `confidence` is its share of the odds of a real
-    closure and of the likeliest `contenders`. From `least_confidence` on it is the `successor`, and the `fate` is
+    `evidence`, `gap_days` and `rivals` give the grounds for the lead. Its `confidence` is its share of the odds of a
+    real closure and of the likeliest `contenders`. From `least_confidence` on it is the `successor`, and the `fate` is
     'succeeded' for a newcomer and 'absorbed' for an existing institution, instead of 'closed'.
     """
     versions = materialize_sized(described_versions(records, type_codes))
@@ -94,7 +94,7 @@ def successions(
     )
     is_sure = F.col("confidence") >= least_confidence
     fate = F.when(is_sure & F.col("is_newcomer"), "succeeded").when(is_sure, "absorbed").otherwise("closed")
-    return closings.join(_best_leads(leads), "nr_administratie", "left").select(
+    return closings.join(_best_leads(leads, contenders), "nr_administratie", "left").select(
         "nr_administratie",
         SECTOR,
         F.col("dt_uit_bedrijf").alias("closed_on"),

@@ -71,11 +71,12 @@ class Deliveries:
     def accepted_records(self, columns: Sequence[str] | None = None, of_file: str = "file_name") -> DataFrame:
         """All but the over-long records: `of_file`, `record_no`, and the layout's or other `columns` as text."""
         columns = self.layout.columns if columns is None else columns
-        places = F.array(*(F.nullifzero(F.array_position("header", name)).cast("int") for name in columns))
+        places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
+        null_tokens = F.lit(list(self.layout.null_tokens))
 
         def value(number: int) -> Column:
-            field = F.try_element_at("fields", F.col("_places")[number])
-            return F.when(~field.isin(*self.layout.null_tokens), field).alias(columns[number])
+            field = F.get("fields", F.col("_places")[number])
+            return F.when(~F.array_contains(null_tokens, field), field).alias(columns[number])
 
         accepted = self.readable_records(of_file, places.alias("_places")).where("surplus <= 0")
         return accepted.select(of_file, "record_no", *map(value, range(len(columns))))

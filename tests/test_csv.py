@@ -8,7 +8,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from siteledger.plans.register.loading import check_csv_deliveries, cleaned_extracts, run_delivery_load, run_extract_load
+from siteledger.plans.register.loading import (
+    check_csv_deliveries,
+    cleaned_extracts,
+    run_delivery_load,
+    run_extract_load,
+)
 from siteledger.sources.csv_files import read_csv, write_csv
 from siteledger.sources.csv_records import UTF_8, WINDOWS_1252, read_both_ways, scanned_lines
 from siteledger.sources.extracts import MalformedExtractError, read_extract

@@ -19,7 +19,8 @@ JANUARY, FEBRUARY = "register_2025-01-01.csv", "register_2025-02-01.csv"
 def deliver(folder: Path, extracts: dict[str, list[dict] | bytes]) -> str:
     for name, content in extracts.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content if isinstance(content, bytes) else csv_text(REGISTER_FIELDS, content).encode())
+        encoded = content if isinstance(content, bytes) else csv_text(REGISTER_FIELDS, content).encode()
+        (folder / name).write_bytes(encoded)
     return str(folder)
 
 
@@ -70,7 +71,7 @@ def test_layers_show_each_unbroken_run_whatever_the_order_of_loading(spark, tmp_
         return number and date(number, 12, 31)
 
     closing = record(nr_administratie="C", code_soort="BAS", dt_uit_bedrijf="31-07-2014", naam_volledig=None)
-    blank = record(nr_administratie="U", code_soort="UNIV", naam_straat_vest=None, nr_huis_vest=None, postcode_vest="NA")
+    blank = record(nr_administratie="U", code_soort="UNIV", naam_straat_vest="", nr_huis_vest="", postcode_vest="NA")
     renamed = record(naam_volledig="Nieuw\nLyceum")
     later = {year(2014): [renamed, closing], year(2015): [], year(2016): [renamed, blank], year(2013): schools("Z")}
     earlier = {year(2012): [record(), *schools("T"), closing], year(2013): [closing, record()]}

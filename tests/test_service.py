@@ -166,7 +166,8 @@ def test_a_stop_within_a_portion_repeats_no_journalled_call(spark, tmp_path, is_
 
     def run(resolver):
         requests, seconds = frame_of(spark, full_address=addresses), 0 if is_killed else 3_600
-        return resolve_into_store(requests, f"{tmp_path}/store", resolver, RetryPolicy(wait=stop), 1, journal_seconds=seconds)
+        policy = RetryPolicy(wait=stop)
+        return resolve_into_store(requests, f"{tmp_path}/store", resolver, policy, 1, journal_seconds=seconds)
 
     with pytest.raises((PySparkException, Py4JJavaError)):
         run(spent_after_twelve)
