@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from siteledger.functions import ColumnOrName
 from siteledger.session import materialize
 from siteledger.sources.outputs import JobResult, figure_lines, write_report
+from siteledger.sources.staging import staged
 from siteledger.sources.tables import write_table
 
 
@@ -39,7 +40,8 @@ def with_probability(rows: DataFrame, label: str, name: str, output: str, penalt
     if examples.isEmpty():
         return rows.withColumn(name, F.lit(0.5))
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=penalty, maxIter=30, tol=1e-4)
-    regression.fit(examples).write().overwrite().save(f"{output}/model")
+    with staged(rows.sparkSession, f"{output}/model") as draft:
+        regression.fit(examples).save(draft)
     scored = LogisticRegressionModel.load(f"{output}/model").transform(rows)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 

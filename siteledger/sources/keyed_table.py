@@ -16,6 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from siteledger.operators.picks import first_per_key
 from siteledger.sources import files
 from siteledger.sources.schemas import BOOLEAN, UnknownLayoutError
+from siteledger.sources.staging import staged
 from siteledger.sources.tables import empty_table
 
 DELETED = "deleted"
@@ -93,5 +94,6 @@ class KeyedTable:
         numbers = [int(folder.rpartition("/")[2].partition("-")[0]) for folder in self._current_folders()]
         folder = f"{self.path}/{max(numbers, default=0) + 1:010d}-{kind}"
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
-        rows.select(*self.schema.names, deleted).write.parquet(folder, mode="overwrite")
+        with staged(self.spark, folder) as draft:
+            rows.select(*self.schema.names, deleted).write.parquet(draft)
         return folder

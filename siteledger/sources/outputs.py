@@ -5,7 +5,8 @@
     report/   the summary figures of the last run, as CSV
 
 Outputs that are kept per sector have `table/sector=<name>/` and `csv/<name>/`, and one sector can be
-replaced without touching the files of the others. A sector counts once `table/_<name>` lists its columns.
+replaced without touching the files of the others. A sector counts once its receipt, `table/_<name>`, lists its columns.
+One without rows has no folder, and its receipt says so; a folder that was lost is thus never taken for an empty sector.
 Each part is replaced only after its new version has been written to the end.
 """
 
@@ -26,7 +27,8 @@ from siteledger.session import run_together
 from siteledger.sources import files
 from siteledger.sources.csv_files import read_csv, write_csv
 from siteledger.sources.schemas import TEXT, InputError, UnknownLayoutError, require_columns, schema_of
-from siteledger.sources.tables import empty_table, publish_table, write_table
+from siteledger.sources.staging import staged
+from siteledger.sources.tables import empty_table, write_table
 from siteledger.taxonomy import SECTORS
 
 log = logging.getLogger(__name__)
@@ -39,6 +41,8 @@ REPORT = schema_of(education_sector=TEXT, measure=TEXT, item=TEXT, figure=_FIGUR
 # What can go wrong for one sector, and must not stop the others.
 JOB_ERRORS = (PySparkException, Py4JJavaError, InputError, OSError)
 
+_NO_ROWS = "(no-rows)"
+
 
 class SectorsFailedError(RuntimeError):
     """A job could not store all its sectors."""
@@ -99,7 +103,7 @@ class Output:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Replace the table and return it as stored."""
-        return publish_table(rows.select(*self.schema.names), f"{self.folder}/table")
+        return write_table(rows.select(*self.schema.names), f"{self.folder}/table")
 
     def publish(self, rows: DataFrame, report: Callable[[DataFrame], DataFrame]) -> JobResult:
         """Replace the table, then derive the CSV files and the report from it."""
@@ -143,37 +147,32 @@ class SectorOutput:
         """The sectors that were stored to the end with these columns, or else those that have CSV files."""
         if not files.exists(self.spark, f"{self.folder}/table"):
             return [sector for sector in SECTORS if files.any_match(self.spark, f"{self.csv_path(sector)}/*.csv")]
-        listed = {sector: files.read_text(self.spark, self._receipt_path(sector)) or "" for sector in SECTORS}
-        return [sector for sector, columns in listed.items() if set(self.schema.names) <= set(columns.split())]
+        return list(filter(self._is_in_table, SECTORS))
 
     def read(self, sectors: Sequence[str]) -> DataFrame:
         """The rows of those `sectors` that are stored, from the CSV files if the folder has no table."""
         if not (stored := self.stored_sectors()):
             raise UnknownLayoutError(f"{self.folder} holds no finished table of {', '.join(self.schema.names)}")
-        has_table = files.exists(self.spark, f"{self.folder}/table")
-        paths = map(self.table_path if has_table else self.csv_path, filter(stored.__contains__, sectors))
-        paths = [path for path in paths if files.exists(self.spark, path)]
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        if has_table:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        return read_csv(self.spark, paths, self.schema)
+        wanted = [sector for sector in sectors if sector in stored]
+        if wanted and not files.exists(self.spark, f"{self.folder}/table"):
+            return read_csv(self.spark, list(map(self.csv_path, wanted)), self.schema)
+        return self._scan(wanted)
 
     def store(self, rows: DataFrame, sectors: Sequence[str]) -> dict[str, int]:
         """Replace the table's `sectors` in one pass, also those without rows. Returns the rows per sector."""
         counted = Observation()
-        (
-            rows.where(F.col(SECTOR).isin(*sectors))
-            .select(*self.schema.names, F.col(SECTOR).alias("sector"))
-            .observe(counted, *(F.count_if(F.col(SECTOR) == sector).alias(sector) for sector in sectors))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(f"{self.folder}/table", mode="overwrite", partitionBy="sector")
-        )
-        for sector, count in counted.get.items():
-            if not count and files.exists(self.spark, self.table_path(sector)):
-                write_table(empty_table(self.spark, self.schema), self.table_path(sector))
-            files.write_text(self.spark, self._receipt_path(sector), " ".join(self.schema.names))
-        return counted.get
+        with staged(self.spark, f"{self.folder}/table", [f"sector={sector}" for sector in sectors]) as draft:
+            (
+                rows.where(F.col(SECTOR).isin(*sectors))
+                .select(*self.schema.names, F.col(SECTOR).alias("sector"))
+                .observe(counted, *(F.count_if(F.col(SECTOR) == sector).alias(sector) for sector in sectors))
+                .write.parquet(draft, partitionBy="sector")
+            )
+        counts = counted.get
+        for sector, count in counts.items():
+            receipt = self.schema.names if count else [*self.schema.names, _NO_ROWS]
+            files.write_text(self.spark, self._receipt_path(sector), " ".join(receipt))
+        return counts
 
     def publish(
         self,
@@ -195,11 +194,11 @@ class SectorOutput:
         def write_sector(sector: str) -> None:
             try:
                 if counts[sector] or files.exists(self.spark, self.csv_path(sector)):
-                    write_csv(as_csv(sector, self.read([sector])), self.csv_path(sector))
+                    write_csv(as_csv(sector, self._scan([sector])), self.csv_path(sector))
             except JOB_ERRORS as error:
                 failures[sector] = str(error)
 
-        stored = self.read(list(counts)) if counts else empty_table(self.spark, self.schema)
+        stored = self._scan(list(counts))
         lines, *_ = run_together(
             self.spark,
             lambda: write_report(self.folder, *report(stored)),
@@ -227,5 +226,14 @@ class SectorOutput:
             failures |= failed
         return counts, failures
 
+    def _is_in_table(self, sector: str) -> bool:
+        receipt = set((files.read_text(self.spark, self._receipt_path(sector)) or "").split())
+        has_columns = receipt.issuperset(self.schema.names)
+        return has_columns and (_NO_ROWS in receipt or files.exists(self.spark, self.table_path(sector)))
+
+    def _scan(self, sectors: Sequence[str]) -> DataFrame:
+        paths = [path for path in map(self.table_path, sectors) if files.exists(self.spark, path)]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
+
     def _receipt_path(self, sector: str) -> str:
         return f"{self.folder}/table/_{sector}"

@@ -6,8 +6,8 @@ under `_replaced/<name>/` in the same folder, from where it can be restored or l
 """
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -16,27 +16,33 @@ from siteledger.sources import files
 
 REPLACED = "_replaced"
 
+_THE_WHOLE = ("",)
+
 
 @contextmanager
-def staged(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give the block a path in a new draft folder. Unless the block fails, what it wrote there replaces `path`."""
+def staged(spark: SparkSession, path: str, parts: Sequence[str] = _THE_WHOLE) -> Iterator[str]:
+    """Give the block a path in a new draft folder. Unless the block fails, what it wrote there replaces `path`.
+
+    With `parts`, just the subfolders of those names are replaced, all or none. One that the block did not write is
+    withdrawn.
+    """
     parent, name = files.parent_and_name(spark, path)
     version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
     drafts = f"{parent}/_draft-{version}"
+    draft, aside = f"{drafts}/new", f"{parent}/{REPLACED}/{name}/{version}"
     try:
-        yield f"{drafts}/new"
-        _swap(spark, f"{drafts}/new", path, f"{parent}/{REPLACED}/{name}/{version}")
+        yield draft
+        swap = (path, aside), (draft, path)
+        _move_all(spark, ((f"{source}/{part}", f"{target}/{part}") for part in parts for source, target in swap))
     finally:
         files.remove(spark, drafts)
 
 
-def _swap(spark: SparkSession, draft: str, path: str, aside: str) -> None:
-    is_published = files.exists(spark, path)
-    if is_published:
-        files.move(spark, path, aside)
-    try:
-        files.move(spark, draft, path)
-    except BaseException:
-        if is_published:
-            files.move(spark, aside, path)
-        raise
+def _move_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
+    """Move each source that exists to its target. If a move fails, those before it are undone."""
+    with ExitStack() as undo:
+        for source, target in moves:
+            if files.exists(spark, source):
+                files.move(spark, source, target)
+                undo.callback(files.move, spark, target, source)
+        undo.pop_all()

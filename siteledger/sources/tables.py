@@ -58,13 +58,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Overwrite a Parquet table and return it as stored."""
-    frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def publish_table(frame: DataFrame, path: str) -> DataFrame:
-    """Like `write_table`, for a table that others rely on: if the write fails, the earlier one stays."""
+    """Replace a Parquet table and return it as stored. If the write fails, the earlier table stays."""
     with staged(frame.sparkSession, path) as draft:
-        frame.write.parquet(draft)
+        frame.write.parquet(draft, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -1,7 +1,7 @@
 """Sources, sinks and the trigger that all streaming jobs share.
 
 After a stop, Spark repeats the last batch with the same number and the same rows. Every sink here gives the
-same result when that happens: it overwrites the batch's own folder, or upserts by key.
+same result when that happens: it replaces the batch's own folder, or upserts by key.
 """
 
 from collections.abc import Callable

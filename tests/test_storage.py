@@ -12,13 +12,15 @@ from siteledger.plans.register.cleaning import run_register_cleaning
 from siteledger.session import materialize, materialize_sized, run_together, scratch_scope, shared_folder
 from siteledger.sources import csv_files, files
 from siteledger.sources.csv_files import write_csv, write_csv_file
-from siteledger.sources.schemas import REGISTER_FIELDS
+from siteledger.sources.outputs import SectorOutput
+from siteledger.sources.schemas import LONG, REGISTER_FIELDS, TEXT, schema_of
 from siteledger.sources.staging import REPLACED
-from siteledger.sources.tables import publish_table
+from siteledger.sources.tables import write_table
 from siteledger.streaming.runner import Pace, file_source, run_stream
-from tests.support import csv_rows, csv_text, files_under, record, tuples
+from siteledger.taxonomy import SECTORS
+from tests.support import csv_rows, csv_text, files_under, frame_of, parquet_rows, record, tuples
 
-SINKS = [write_csv, write_csv_file, publish_table]
+SINKS = [write_csv, write_csv_file, write_table]
 
 
 def scratch_tables(spark) -> set[Path]:
@@ -27,6 +29,18 @@ def scratch_tables(spark) -> set[Path]:
     return {*shared.glob("lookup-*"), *shared.glob("scope-*/*")}
 
 
+def sector_rows(spark, **versions: int):
+    return frame_of(spark, education_sector=list(versions), version=list(versions.values()))
+
+
+@pytest.fixture
+def three_sectors(spark, tmp_path) -> SectorOutput:
+    """An output in which each sector but vocational has a row of version 1."""
+    output = SectorOutput(spark, str(tmp_path), schema_of(education_sector=TEXT, version=LONG))
+    output.store(sector_rows(spark, primary=1, secondary=1, higher=1), SECTORS)
+    return output
+
+
 @pytest.mark.parametrize("write", SINKS)
 def test_a_write_that_fails_midway_leaves_the_earlier_files_and_nothing_else(spark, tmp_path, write):
     write(spark.range(3), f"{tmp_path}/out")
@@ -52,6 +66,33 @@ def test_the_earlier_version_is_put_back_if_the_new_one_cannot_take_its_place(sp
     assert (tmp_path / "map.csv").read_text() == "id\n0\n"
 
 
+def test_only_the_named_sectors_are_replaced_or_withdrawn_and_their_rows_are_kept(spark, tmp_path, three_sectors):
+    primary = files_under(tmp_path / "table/sector=primary")
+    assert three_sectors.store(sector_rows(spark, higher=2), ["secondary", "higher"]) == {"secondary": 0, "higher": 1}
+    assert tuples(three_sectors.read(SECTORS)) == [("higher", 2), ("primary", 1)]
+    assert three_sectors.stored_sectors() == list(SECTORS) and files_under(tmp_path / "table/sector=primary") == primary
+    assert [row["education_sector"] for row in parquet_rows(tmp_path / REPLACED)] == ["higher", "secondary"]
+
+
+def test_sectors_are_replaced_all_or_none(spark, tmp_path, three_sectors, monkeypatch):
+    published, move = files_under(tmp_path), files.move
+
+    def refusing_the_last(spark, path, to):
+        if "_draft" in path and path.endswith("higher"):
+            raise OSError
+        move(spark, path, to)
+
+    monkeypatch.setattr(files, "move", refusing_the_last)
+    with pytest.raises(OSError):
+        three_sectors.store(sector_rows(spark, primary=2, vocational=2, higher=2), SECTORS)
+    assert files_under(tmp_path) == published
+
+
+def test_a_sector_whose_replacement_was_cut_short_is_not_taken_for_an_empty_one(tmp_path, three_sectors):
+    (tmp_path / "table/sector=higher").rename(tmp_path / REPLACED)
+    assert three_sectors.stored_sectors() == ["primary", "secondary", "vocational"]
+
+
 def test_one_file_has_all_parts_in_order_under_one_header_and_its_forerunner_is_kept(spark, tmp_path):
     write_csv_file(spark.range(0), f"{tmp_path}/map.csv")
     write_csv_file(spark.range(0, 50, 1, 12), f"{tmp_path}/map.csv")
