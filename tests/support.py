@@ -144,11 +144,16 @@ def side_by_side(spark: SparkSession, runs: Iterable[tuple[Callable, str]]) -> C
 @cache
 def duckdb_result(data_dir: str, name: str) -> pa.Table:
     """What the SQL statement of this name returns for a data folder."""
+    return sql_result(data_dir, sql_of(name))
+
+
+def sql_result(data_dir: str, statement: str, tables: Iterable[str] = TABLES) -> pa.Table:
+    """What a statement over these tables of a data folder returns."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in tables:
             path = Path(data_dir, f"{table}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return database.sql(sql_of(name)).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def as_table(rows: DataFrame | pa.Table) -> pa.Table:
