@@ -27,7 +27,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from siteledger.llm.batches import as_bytes, binary_array, flat_bytes, grouped_by, limit_arrow_batches, run_offsets
@@ -44,7 +44,7 @@ _BYTES_BESIDE_TEXT = 32
 # With more addresses than this, parcels go by way of hubs.
 MOST_DIRECT_ADDRESSES = 2**14
 
-_PARCEL = "kind byte, address long, records binary"
+_PARCEL = "kind byte, address int, records binary"
 _ANCHORS, _SEEDS, _SURROUNDED_SEEDS, _WINDOWS, _MATCHES = range(5)
 
 # The address holds the other half of an anchor's hash. A chance collision only makes a seed that comes to nothing.
@@ -78,16 +78,16 @@ def remove_repeats(
     search = _Search(least_words, anchor_words, addresses, hubs, CROWD)
 
     # Both steps that need the texts read the same shuffle of them.
-    homes = texts.groupBy("address")
+    homes = by_address(texts)
     anchors = texts.select("owner", "text").mapInArrow(search.winnow, _PARCEL)
-    anchored = search.delivered(anchors).groupBy("kind", "address")
+    anchored = by_address(search.delivered(anchors), "kind")
     seeds = anchored.applyInArrow(lambda parcels: search.seed(parcels), _PARCEL)
-    seeded = homes.cogroup(search.delivered(seeds).groupBy("address"))
+    seeded = homes.cogroup(by_address(search.delivered(seeds)))
     surrounded = seeded.applyInArrow(lambda own, parcels: search.surround(own, parcels), _PARCEL)
-    met = search.delivered(surrounded).groupBy("kind", "address")
+    met = by_address(search.delivered(surrounded), "kind")
     matches = met.applyInArrow(lambda parcels: search.extend(parcels), _PARCEL)
     result = texts.select("row", "text", *(F.lit(None).cast(kind).alias(name) for name, kind in _ADDED.items()))
-    matched = homes.cogroup(search.delivered(matches).groupBy("address"))
+    matched = homes.cogroup(by_address(search.delivered(matches)))
     cut = matched.applyInArrow(lambda own, parcels: _cut(own, parcels, before_cut), result.schema)
 
     def restored(name: str) -> Column:
@@ -118,7 +118,15 @@ def deal_to_addresses(documents: DataFrame) -> tuple[DataFrame, int]:
         hot, others = split_by_keys(owned, materialize_sized(loads.where(is_hot)), "doc")
         numbered = hot.withColumn("owner", F.xxhash64("doc", F.monotonically_increasing_id()))
         owned = others.unionByName(materialize(numbered))
-    return owned.withColumn("address", F.pmod("owner", addresses)), addresses
+    return owned.withColumn("address", F.pmod("owner", addresses).cast("int")), addresses
+
+
+def by_address(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by `address` and further keys. The addresses are dealt to the tasks in turn.
+
+    Hashing them would leave a third of the tasks idle, and give others five, when there is about one for each.
+    """
+    return rows.repartitionById(shuffle_partitions(rows), "address").groupBy("address", *keys)
 
 
 @dataclass(frozen=True)
@@ -346,7 +354,7 @@ def _addressed(layout: np.dtype) -> np.dtype:
 def _parcels(kind: int, addresses: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(addresses, kind="stable")
     offsets = run_offsets(addresses[order])
-    distinct = addresses[order[offsets[:-1]]].astype(np.int64)
+    distinct = addresses[order[offsets[:-1]]].astype(np.int32)
     kinds = np.full(len(distinct), kind, np.int8)
     return pa.record_batch({"kind": kinds, "address": distinct, "records": binary_array(records[order], offsets)})
 

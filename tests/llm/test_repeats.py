@@ -9,10 +9,11 @@ import pytest
 from siteledger.llm import repeats
 from siteledger.llm.queries import repeated_passages
 from siteledger.llm.repeats import deal_to_addresses, remove_repeats
+from siteledger.llm.tables import read_documents
 from siteledger.plans.sql import sql_of
 from tests.llm.brute_force import repeated_places, words_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, made_up_words, prose, with_clashing_columns, write_documents
-from tests.support import assert_same_rows, dicts, in_order, settings, supplied, tuples
+from tests.support import assert_same_rows, dicts, in_order, plan_of, settings, supplied, tuples
 
 
 def patchwork(seed: int) -> list[str | None]:
@@ -120,3 +121,10 @@ def test_with_a_million_addresses_a_batch_still_makes_few_parcels_at_either_step
     forwarded = pa.concat_batches(list(search.forward([at_one_hub])))
     assert len(posted) == hubs and {address % hubs for address in forwarded["address"].to_pylist()} == {0}
     assert len(forwarded) == len(forwarded["address"].unique())
+
+
+def test_addresses_are_dealt_in_turn_and_the_texts_are_shuffled_once(spark, tmp_path):
+    cut = remove_repeats(read_documents(spark, write_documents(tmp_path, patchwork(4))))
+    cut.collect()
+    final_plan = plan_of(cut).partition("Initial Plan")[0]
+    assert "hashpartitioning" not in final_plan and final_plan.count("ReusedExchange") == 1
