@@ -7,7 +7,7 @@ from itertools import accumulate, combinations
 
 import pytest
 
-from siteledger.operators import skew
+from siteledger.operators import gram_join, skew
 from siteledger.operators.components import with_component
 from siteledger.operators.edit_join import near_text_links
 from siteledger.operators.gram_join import similar_text_pairs
@@ -120,3 +120,14 @@ def test_similar_texts_of_any_length_are_all_found(spark, dice, as_on_a_cluster,
     ]
     towns, names = zip(*sorted(texts) * 2)
     assert_same_rows(similar_text_pairs(frame_of(spark, town=towns, name=names), "town", "name", threshold), expected)
+
+
+def test_a_crowded_town_is_searched_in_tiles_and_no_signature_is_shuffled(spark, dice, monkeypatch):
+    # Made-up names, deliberately misspelt.
+    stems = ["school " + "".join(dice.choices("abcdef", k=dice.choice([3, 12, 80]))) for _ in range(30)]
+    names = sorted({misspell(stem, dice, dice.randrange(3)) for stem in stems for _ in range(8)})
+    alike = ((a, b, brute_force.gram_similarity(a, b)) for a, b in combinations(names, 2))
+    monkeypatch.setattr(gram_join, "SIGNATURES_PER_BLOCK", 100, raising=False)
+    found = similar_text_pairs(frame_of(spark, town=["x"] * len(names), name=names), "town", "name", 0.8)
+    assert "hashpartitioning(signature" not in plan_of(found)
+    assert_same_rows(found, [("x", *pair) for pair in alike if pair[2] >= 0.8])
