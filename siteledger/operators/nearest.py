@@ -1,8 +1,8 @@
 """The exact nearest site for each point, however far away, without pairing all points with all sites.
 
 The area is cut into cells, and a cell is cut again for as long as it is crowded. A point goes to the one cell
-that holds it. A site goes to every cell in which it could be the nearest: all those in which the site closest
-to the cell's centre does not beat it everywhere. Each cell is then searched on its own, in one task.
+that holds it. A site goes to every cell in which it could be the nearest: all those in which the site
+closest to the cell's centre does not beat it everywhere. Each cell is then searched on its own, in one task.
 """
 
 import math
@@ -83,19 +83,32 @@ def _cut(rows: DataFrame, bounds: Bounds, cells_per_side: int) -> DataFrame:
     )
 
     sites = rows.where(F.isnotnull("_site")).withColumn("_at", _unit_vector(F.col("latitude"), F.col("longitude")))
-    for axis in _CELL:
-        first = F.col(axis) * _CUTS_PER_SIDE
-        sites = sites.withColumn(axis, F.explode(F.sequence(first, first + _CUTS_PER_SIDE - 1)))
     centre = _unit_vector((F.col("_row") + 0.5) * height + bounds.south, (F.col("_column") + 0.5) * width + bounds.west)
-    sites = sites.withColumn("_centre", centre).withColumn("_square", _square_distance("_at", "_centre"))
-    closest = materialize_sized(sites.groupBy(*_CELL, "_group").agg(F.min(F.struct("_square", "_at")).alias("_best")))
+    finer = materialize_sized(_finer_cells(sites, centre))
+    candidates = lookup_join(sites, finer, [*_CELL, "_group"], "inner", spread_by=["latitude", "longitude"])
+    candidates = candidates.drop(*_CELL).select("*", F.inline("_finer"))
 
     # A site is kept if the plane halfway between it and the best site passes through the ball around the cell.
-    radius = math.radians(math.hypot(height, width * bounds.longest_parallel)) / 2
-    lead = F.col("_square") - F.col("_best._square")
-    may_win = lead <= F.sqrt(_square_distance("_at", "_best._at")) * (2 * radius) + 1e-15
-    candidates = lookup_join(sites, closest, [*_CELL, "_group"], "inner", spread_by=["latitude", "longitude"])
-    return candidates.where(may_win).select(*points.columns).union(points)
+    radius, square = math.radians(math.hypot(height, width * bounds.longest_parallel)) / 2, F.col("_square")
+    lead = square - _square_distance("_best", "_centre")
+    may_win = lead <= F.sqrt(_square_distance("_at", "_best")) * (2 * radius) + 1e-15
+    kept = candidates.withColumn("_square", _square_distance("_at", "_centre")).where(may_win)
+    return kept.select(*points.columns).union(points)
+
+
+def _finer_cells(sites: DataFrame, centre: Column) -> DataFrame:
+    """For each cell and group, the `_finer` cells, each with its `_centre` and the `_best` site, closest to that."""
+    outer = ["_outer_row", "_outer_column", "_group"]
+    sites = sites.withColumns(dict(zip(outer, map(F.col, _CELL))))
+    for axis in _CELL:
+        sites = sites.withColumn("_step", F.explode(F.lit(list(range(_CUTS_PER_SIDE)))))
+        sites = sites.withColumn(axis, F.col(axis) * _CUTS_PER_SIDE + F.col("_step"))
+    sites = sites.withColumn("_centre", centre).withColumn("_square", _square_distance("_at", "_centre"))
+    # Plain numbers are aggregated as they stream by. For a struct, each task would first sort all copies of its sites.
+    best = _unit_vector(F.min_by("latitude", "_square"), F.min_by("longitude", "_square")).alias("_best")
+    closest = sites.groupBy(*outer, *_CELL).agg(best)
+    finer = F.collect_list(F.struct(*_CELL, centre.alias("_centre"), "_best"))
+    return closest.groupBy(*outer).agg(finer).toDF(*_CELL, "_group", "_finer")
 
 
 def _unit_vector(latitude: Column, longitude: Column) -> Column:

@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 
 from siteledger.functions.geo import COUNTRY_BOUNDS
+from siteledger.operators import nearest as nearest_search
 from siteledger.operators.nearest import nearest_sites
 from siteledger.operators.proximity import with_cluster, with_open_sites_nearby
 from siteledger.plans.spatial.areas import planning_regions, regions_of
 from tests.brute_force import components, metres
-from tests.support import assert_same_rows, dicts, duckdb_result, frame_of, supplied, tuples
+from tests.support import assert_same_rows, dicts, duckdb_result, frame_of, plan_of, supplied, tuples
 
 
 def scattered(count: int, seed: int) -> list[tuple[float, float]]:
@@ -123,3 +124,11 @@ def test_sectors_with_few_or_lopsided_points_get_no_empty_region(spark):
     }
     sectors, points = zip(*((sector, point) for sector, each in by_sector.items() for point in each))
     assert_settled_regions(dicts(regions_of(located(spark, points, education_sector=sectors))), dict(enumerate(points)))
+
+
+def test_no_task_sorts_the_copies_of_its_sites_to_cut_a_cell(spark, monkeypatch):
+    plans, store = [], nearest_search.materialize_sized
+    monkeypatch.setattr(nearest_search, "materialize_sized", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    sites = located(spark, scattered(50, seed=7), kind=["a"] * 50)
+    assert set(tuples(nearest_sites(sites, sites, "kind", "source_row", COUNTRY_BOUNDS), "distance_m")) == {(0.0,)}
+    assert plans and not any("Sort" in plan for plan in plans)
