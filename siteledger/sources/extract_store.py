@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from siteledger.operators.picks import first_per_key
 from siteledger.operators.skew import join_back
-from siteledger.session import materialize_sized, run_together
+from siteledger.session import COMPACT, materialize_sized, run_together
 from siteledger.sources import files
 from siteledger.sources.deliveries import Deliveries
 from siteledger.sources.extracts import FAULTS_SHOWN, describe_fault
@@ -88,7 +88,7 @@ class ExtractStore:
 
         records, load = parsed.only(arrived.where("is_sound")).accepted_records(), F.lit(number).cast(LONG)
         records = (prepare(records) if prepare else records).withColumn("load", load)
-        written = write_table(records.select(*self._stored_schema().names), self._load_path(number))
+        written = write_table(records.select(*self._stored_schema().names), self._load_path(number), **COMPACT)
         entries = arrived.join(faults.select("file", "reason"), "file", "left")
         self._ledger().merge(entries.withColumns({"outcome": F.coalesce("reason", F.lit(STORED)), "load": load}))
         return Load(written.drop("load"), faults)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from siteledger.plans.register.cleaning import run_register_cleaning
 from siteledger.session import materialize, materialize_sized, run_together, scratch_scope, shared_folder
 from siteledger.sources import csv_files, files
-from siteledger.sources.csv_files import write_csv, write_csv_file
+from siteledger.sources.csv_files import write_csv, write_csv_file, write_csv_files
 from siteledger.sources.outputs import SectorOutput
 from siteledger.sources.schemas import LONG, REGISTER_FIELDS, TEXT, schema_of
 from siteledger.sources.staging import REPLACED
@@ -138,3 +138,11 @@ def test_scratch_use_stays_flat_over_twenty_batches(spark, tmp_path):
 
     run_stream(file_source(spark, pace).text(f"{tmp_path}/inbox"), store, f"{tmp_path}/out", pace)
     assert in_use == [1] * 20 and scratch_tables(spark) == before
+
+
+def test_files_that_share_rows_are_written_in_order_in_one_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 2)
+    rows = frame_of(spark, line=[4, 2, 1, 3], name=list("dbac"), file=[[0, 2], [0], [2, 0], []])
+    paths = [tmp_path / f"{number}.csv" for number in range(3)]
+    write_csv_files(rows, "file", "line", list(map(str, paths)))
+    assert [path.read_text() for path in paths] == ["name\na\nb\nd\n", "name\n", "name\na\nd\n"]
