@@ -20,7 +20,7 @@ from siteledger.operators.skew import join_back
 from siteledger.operators.stabbing import covering_periods
 from siteledger.plans.linkage.institutions import parent_number
 from siteledger.plans.register.cleaning import PLACE, has_place, with_clean_fields, with_place, with_type_codes
-from siteledger.session import materialize_sized
+from siteledger.session import materialize_sized, run_together
 from siteledger.sources.outputs import SECTOR
 from siteledger.sources.tables import read_table
 
@@ -74,11 +74,11 @@ def successions(
     versions = materialize_sized(described_versions(records, type_codes))
     latest = first_per_key(versions, ["nr_administratie"], [F.desc_nulls_last("began"), F.desc("source_row")])
     closings = materialize_sized(latest.where(F.col("dt_uit_bedrijf") <= as_of))
-    sought = _with_clues(closings).select("nr_administratie", "family", "clue", F.col("dt_uit_bedrijf").alias("day"))
+    sought, arrivals = _sought_and_arrived(versions, closings)
     sought = sought.withColumn("is_later", F.explode(F.lit([False, True])))
     # An arrival is a lead only while it lives on. At most one per clue is of the closed institution's own family.
     day, end, is_later = F.col("day"), F.col("dt_uit_bedrijf"), F.col("is_later")
-    arrivals = materialize_sized(_arrivals(versions)).withColumn("is_later", F.explode(F.lit([False, True])))
+    arrivals = arrivals.withColumn("is_later", F.explode(F.lit([False, True])))
     usable = {"since": F.when(~is_later, day), "until": F.when(is_later, F.least(day, end)).otherwise(end)}
     nearest = [F.when(is_later, F.unix_date(day)).otherwise(-F.unix_date(day)), "nr_administratie"]
     met = covering_periods(sought, arrivals.withColumns(usable), ["clue", "is_later"], nearest, contenders + 1)
@@ -104,20 +104,47 @@ def successions(
     )
 
 
-def _arrivals(versions: DataFrame) -> DataFrame:
-    """The `day` on which each family first had each clue: when it opened, or when a later version began."""
-    firsts = versions.groupBy("nr_administratie").agg(F.min("began").alias("first_began"), F.count("*").alias("lines"))
-    dated = join_back(versions, materialize_sized(firsts), ["nr_administratie"], "lines", spread_by=["source_row"])
+def _sought_and_arrived(versions: DataFrame, closings: DataFrame) -> list[DataFrame]:
+    """The clues of the closings and the `_arrivals` with their `rivals`, both with a number in place of each `clue`."""
+    arrivals = materialize_sized(_arrivals(versions, _telling_kinds(versions, closings)))
+    holders = arrivals.groupBy("clue").agg(F.greatest(F.count("*") - 1, F.lit(1)).alias("rivals"))
+    holders = materialize_sized(holders.withColumn("number", F.monotonically_increasing_id()))
+    sought = _with_clues(closings).select("nr_administratie", "family", "clue", F.col("dt_uit_bedrijf").alias("day"))
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        joined = join_back(rows, holders, ["clue"], "rivals", spread_by=["family"])
+        return materialize_sized(joined.drop("clue").withColumnRenamed("number", "clue"))
+
+    return run_together(versions.sparkSession, lambda: numbered(sought).drop("rivals"), lambda: numbered(arrivals))
+
+
+def _telling_kinds(versions: DataFrame, closings: DataFrame) -> DataFrame:
+    """For each family, the bits of the `kinds` of clue in which it shares one with another family and with a closing.
+
+    No other clue can give a lead, and most are such. Only hashes are compared here; a collision just keeps a kind.
+    """
+    mark = F.xxhash64("clue").alias("mark")
+    held = materialize_sized(_with_clues(versions).select("family", "kind", mark).distinct())
+    shared = held.groupBy("mark").count().where("count > 1")
+    telling = materialize_sized(shared.join(_with_clues(closings).select(mark), "mark", "left_semi"))
+    kept = join_back(held, telling, ["mark"], "count", "left_semi", spread_by=["family"])
+    return kept.groupBy("family").agg(F.bit_or("kind").alias("kinds"))
+
+
+def _arrivals(versions: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The `day` on which each family first had each clue of its `kinds`: when it opened, or a later version began."""
+    firsts = versions.groupBy("nr_administratie", "family")
+    firsts = firsts.agg(F.min("began").alias("first_began"), F.count("*").alias("lines"))
+    firsts = materialize_sized(firsts.join(kinds, "family").drop("family"))
+    dated = join_back(versions, firsts, ["nr_administratie"], "lines", spread_by=["source_row"])
     is_first = F.col("began").eqNullSafe(F.col("first_began"))
     day = F.when(is_first, F.coalesce("dt_in_bedrijf", "began")).otherwise(F.col("began"))
     is_newcomer = is_first & (F.col("nr_administratie") == F.col("family"))
     held = _with_clues(dated.withColumns({"day": day, "is_newcomer": is_newcomer}).dropna(subset=["day"]))
     kept = ("clue", "evidence", "odds", "family", "nr_administratie", "day", "is_newcomer", "dt_uit_bedrijf")
     order = ["day", "nr_administratie", F.desc("source_row")]
-    arrivals = materialize_sized(first_per_key(held, ["clue", "family"], order).select(*kept))
-
-    holders = arrivals.groupBy("clue").agg(F.greatest(F.count("*") - 1, F.lit(1)).alias("rivals"))
-    return join_back(arrivals, materialize_sized(holders), ["clue"], "rivals", spread_by=["family"])
+    telling = held.where(F.col("kind").bitwiseAND(F.col("kinds")) != 0)
+    return first_per_key(telling, ["clue", "family"], order).select(*kept)
 
 
 def _best_leads(leads: DataFrame, contenders: int) -> DataFrame:
@@ -131,11 +158,15 @@ def _best_leads(leads: DataFrame, contenders: int) -> DataFrame:
 
 
 def _with_clues(versions: DataFrame) -> DataFrame:
-    """One row per version and `clue` whose traits are all known, with the clue's name as `evidence` and its `odds`."""
+    """One row per version and `clue` whose traits are all known, with the clue's name as `evidence` and its `odds`.
+
+    Its `kind` is a bit that stands for that name.
+    """
 
     def described(evidence: str, traits: tuple[str, ...], odds: float) -> Column:
+        kind = F.lit(1 << list(CLUES).index(evidence)).alias("kind")
         clue = F.concat(*(F.concat(trait, F.lit("\n")) for trait in traits), F.lit(evidence))
-        return F.struct(clue.alias("clue"), F.lit(evidence).alias("evidence"), F.lit(odds).alias("odds"))
+        return F.struct(clue.alias("clue"), F.lit(evidence).alias("evidence"), F.lit(odds).alias("odds"), kind)
 
     clues = F.array(*(described(evidence, *rule) for evidence, rule in CLUES.items()))
     return versions.select("*", F.inline(clues)).dropna(subset=["clue"])
