@@ -1,7 +1,7 @@
 """The exact nearest site for each point, however far away, without pairing all points with all sites.
 
 The area is cut into cells, and a cell is cut again for as long as it is crowded. A point goes to the one cell
-that holds it. A site goes to every cell in which it could be the nearest: all those in which the site
+that holds it. A site goes to every cell in which it could be the nearest: all those in reach in which the site
 closest to the cell's centre does not beat it everywhere. Each cell is then searched on its own, in one task.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions import sphere
-from siteledger.functions.geo import Bounds
+from siteledger.functions.geo import EARTH_RADIUS_M, Bounds
 from siteledger.operators.skew import lookup_join
 from siteledger.session import materialize, materialize_sized, shuffle_partitions
 
@@ -45,7 +45,7 @@ def nearest_sites(
     point = ["latitude", "longitude"]
     distinct_sites = sites.groupBy(*point, group).agg(F.min(site_id)).toDF(*point, "_group", "_site")
     rows = materialize(distinct_sites.unionByName(points.select(*point).distinct(), allowMissingColumns=True))
-    cells = reduce(DataFrame.unionByName, _uncrowded_cells(rows, bounds, rows_per_cell))
+    cells = reduce(DataFrame.unionByName, _uncrowded_cells(rows, bounds, within_m, rows_per_cell))
 
     def search(cell: pa.Table) -> pa.Table:
         return _search_cell(cell, within_m)
@@ -56,11 +56,11 @@ def nearest_sites(
     return found.toDF(*point, group, site_id, "distance_m")
 
 
-def _uncrowded_cells(rows: DataFrame, bounds: Bounds, rows_per_cell: int) -> Iterator[DataFrame]:
+def _uncrowded_cells(rows: DataFrame, bounds: Bounds, within_m: float, rows_per_cell: int) -> Iterator[DataFrame]:
     """Yield, level by level, the points and the candidate sites of the cells that need no further cutting."""
     rows = rows.withColumns(dict.fromkeys(_CELL, F.lit(0).cast("long")))
     for level in range(1, _FINEST_LEVEL + 1):
-        rows = materialize(_cut(rows, bounds, _CUTS_PER_SIDE**level).withColumn("_level", F.lit(level)))
+        rows = materialize(_cut(rows, bounds, _CUTS_PER_SIDE**level, within_m).withColumn("_level", F.lit(level)))
         sizes = rows.groupBy(*_CELL).agg(F.count("*").alias("rows"), F.count("_site").alias("sites"))
         crowded = sizes.where((F.col("rows") > rows_per_cell) & (F.col("rows") > F.col("sites"))).select(*_CELL)
         if level == _FINEST_LEVEL or crowded.isEmpty():
@@ -71,7 +71,7 @@ def _uncrowded_cells(rows: DataFrame, bounds: Bounds, rows_per_cell: int) -> Ite
         rows = lookup_join(rows, crowded, _CELL, "left_semi")
 
 
-def _cut(rows: DataFrame, bounds: Bounds, cells_per_side: int) -> DataFrame:
+def _cut(rows: DataFrame, bounds: Bounds, cells_per_side: int, within_m: float) -> DataFrame:
     """Move points and sites from their cells to the next finer ones."""
     height, width = (bounds.north - bounds.south) / cells_per_side, (bounds.east - bounds.west) / cells_per_side
     last = F.lit(cells_per_side - 1)
@@ -92,7 +92,8 @@ def _cut(rows: DataFrame, bounds: Bounds, cells_per_side: int) -> DataFrame:
     radius, square = math.radians(math.hypot(height, width * bounds.longest_parallel)) / 2, F.col("_square")
     lead = square - _square_distance("_best", "_centre")
     may_win = lead <= F.sqrt(_square_distance("_at", "_best")) * (2 * radius) + 1e-15
-    kept = candidates.withColumn("_square", _square_distance("_at", "_centre")).where(may_win)
+    is_in_reach = F.sqrt(square) <= radius + (within_m + sphere.SLACK_M) / EARTH_RADIUS_M
+    kept = candidates.withColumn("_square", _square_distance("_at", "_centre")).where(may_win & is_in_reach)
     return kept.select(*points.columns).union(points)
 
 

@@ -132,3 +132,11 @@ def test_no_task_sorts_the_copies_of_its_sites_to_cut_a_cell(spark, monkeypatch)
     sites = located(spark, scattered(50, seed=7), kind=["a"] * 50)
     assert set(tuples(nearest_sites(sites, sites, "kind", "source_row", COUNTRY_BOUNDS), "distance_m")) == {(0.0,)}
     assert plans and not any("Sort" in plan for plan in plans)
+
+
+def test_clustering_copies_a_site_only_to_the_cells_within_its_reach(spark, monkeypatch):
+    dice, stored, store = random.Random(8), [], nearest_search.materialize
+    points = [(dice.uniform(50.7, 53.6), dice.uniform(3.3, 7.3)) for _ in range(400)]
+    monkeypatch.setattr(nearest_search, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    with_cluster(located(spark, points), 50, COUNTRY_BOUNDS)
+    assert len(points) <= stored[-1].dropna(subset="_site").count() < 2 * len(points)
