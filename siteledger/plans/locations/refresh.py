@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.defaults import AS_OF
+from siteledger.operators.sieve import possibly_among, without_keys
 from siteledger.operators.skew import lookup_join
 from siteledger.plans.locations.building import (
     LOCATION_KEY,
@@ -45,12 +46,14 @@ def changed_locations(versions: DataFrame, changes: DataFrame, type_codes: DataF
     """The new state of each location that `changes` touch, with `deleted` where no record is left.
 
     A change touches the address that its record had and the one it gets. Only the records at those addresses
-    are ranked again, so the next best takes over from one that moved or was deleted.
+    are ranked again, so the next best takes over from one that moved or was deleted. Few others are even shuffled.
     """
-    replaced = versions.join(changes, list(VERSION), "left_semi")
-    moving = replaced.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
+    replaced = possibly_among(versions, changes, VERSION).join(changes, list(VERSION), "left_semi")
+    upserts = changes.where(~F.col(DELETED)).drop(DELETED)
+    moving = replaced.unionByName(upserts)
     touched = materialize_sized(_located(moving, type_codes, as_of).select(*LOCATION_KEY).distinct())
-    records = _located(apply_changes(versions, changes), type_codes, as_of)
+    current = upserts.unionByName(without_keys(versions, changes, VERSION))
+    records = possibly_among(_located(current, type_codes, as_of), touched, LOCATION_KEY)
     chosen = latest_per_location(lookup_join(records, touched, LOCATION_KEY, "left_semi", _ORIGIN), _ORIGIN)
     return touched.join(chosen, list(LOCATION_KEY), "left").withColumn(DELETED, F.isnull("nr_administratie"))
 

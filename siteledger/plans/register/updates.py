@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from siteledger.functions.dates import parse_date
 from siteledger.operators.columns import with_computed_once
 from siteledger.operators.picks import first_per_key
-from siteledger.session import run_together, scratch_folder
+from siteledger.operators.sieve import sift
+from siteledger.session import materialize_sized, run_together, scratch_folder, scratch_scope
 from siteledger.sources.keyed_table import DELETED, KeyedTable
 from siteledger.sources.schemas import DATE, LONG, REGISTER_FIELDS, TEXT, TIMESTAMP, schema_of, texts
 from siteledger.sources.tables import read_register, read_table_at, table_path, write_table
@@ -48,8 +49,20 @@ def record_versions(records: DataFrame) -> DataFrame:
 
 def starting_versions(records: DataFrame) -> DataFrame:
     """The stored register before any update."""
+    return _untouched(record_versions(records))
+
+
+def _untouched(versions: DataFrame) -> DataFrame:
     untouched = {"update_id": F.lit(None).cast(LONG), "issued_at": F.lit(None).cast(TIMESTAMP)}
-    return record_versions(records).withColumns(untouched).select(*STORED_REGISTER.names)
+    return versions.withColumns(untouched).select(*STORED_REGISTER.names)
+
+
+def _versions_to_store(records: DataFrame) -> DataFrame:
+    """The `starting_versions`, with only the lines of repeated versions shuffled whole. `records` are read thrice."""
+    lines = _with_version(records).dropna(subset=VERSION)
+    repeated = materialize_sized(lines.groupBy(*VERSION).count().where("count > 1"))
+    doubtful, single = sift(lines, repeated, VERSION)
+    return _untouched(single.unionByName(first_per_key(doubtful, VERSION, [F.desc("source_row")])))
 
 
 def deciding_updates(updates: DataFrame) -> DataFrame:
@@ -93,7 +106,8 @@ def open_register(records: DataFrame, store: str) -> KeyedTable:
     register = stored_register(records.sparkSession, store)
     if not register.exists():
         write_table(_without_version(records), f"{store}/quarantine/records")
-        register.replace(starting_versions(records))
+        with scratch_scope():
+            register.replace(_versions_to_store(records))
     return register
 
 

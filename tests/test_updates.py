@@ -4,12 +4,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from siteledger.defaults import AS_OF
+from siteledger.operators import sieve
 from siteledger.plans.geocoding.gazetteer import gazetteer_geocoder, in_geocoded_sectors
 from siteledger.plans.geocoding.top_up import open_geocode_store, top_up
+from siteledger.plans.locations import refresh
 from siteledger.plans.locations.building import load_location_records, load_locations, publish_locations
 from siteledger.plans.locations.refresh import run_location_refresh, run_sector_rebuild
 from siteledger.plans.locations.stored import open_locations
-from siteledger.plans.register.updates import run_register_upsert
+from siteledger.plans.register.updates import deciding_updates, run_register_upsert, starting_versions
 from siteledger.sources import keyed_table
 from siteledger.sources.keyed_table import KeyedTable
 from siteledger.sources.schemas import LONG, TEXT, schema_of
@@ -169,3 +172,21 @@ def test_a_second_top_up_asks_only_for_what_is_still_missing(spark, tmp_path):
         _, latitudes, origins = zip(*tuples(store.read(), "full_address", "latitude", "origin"))
         assert (latitudes, origins) == ((51.0, 52.0, 52.0, None), ("stored", "retried", "new", "new"))
     assert asked == ["234", "4"]
+
+
+def test_records_at_untouched_addresses_never_reach_the_join(spark, tmp_path, monkeypatch):
+    records = [record(nr_administratie=f"A{house}", nr_huis_vest=str(house)) for house in range(1, 200)]
+    folder = write_tables(tmp_path, register_records=records, register_updates=[update(nr_huis_vest="2")])
+    names, joined, join = ("register_records", "register_updates", "type_codes"), [], refresh.lookup_join
+    lines, updates, codes = (read_table(spark, folder, name) for name in names)
+    monkeypatch.setattr(refresh, "lookup_join", lambda rows, *rest: joined.append(rows.count()) or join(rows, *rest))
+    changed = refresh.changed_locations(starting_versions(lines), deciding_updates(updates), codes, AS_OF)
+    assert tuples(changed, "full_address", "nr_administratie") == [("Kerkstraat 1 ", None), ("Kerkstraat 2 ", "A2")]
+    assert joined == [2]
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_even_an_overfull_sieve_drops_exactly_the_rows_of_its_keys(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    rows, keys = frame_of(spark, key=[None, *range(60)] * 2), frame_of(spark, key=[None, *range(0, 60, 2)])
+    assert_same_rows(sieve.without_keys(rows, keys, ["key"]), [(key,) for key in [None, *range(1, 60, 2)] * 2])
