@@ -3,9 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from siteledger.operators.similarity import with_similarity
-from siteledger.operators.similarity_bounds import may_reach
+from siteledger.operators.similarity import is_sliding, with_similarity
+from siteledger.operators.similarity_bounds import letter_set, letters_may_reach, may_reach
 from siteledger.operators.similarity_search import best_pairs
 from siteledger.plans.matching.evaluation import address_similarity, match_threshold_curve
 from tests import brute_force
@@ -64,6 +65,19 @@ def test_the_filter_loses_no_pair_that_reaches_the_score(spark, pairs, min_score
     assert max(brute_force.similarity(*pair) for pair in skipped) < min_score
 
 
+@pytest.mark.parametrize("min_score", [60, 85, 90, 100])
+def test_the_letters_rule_out_no_pair_that_reaches_the_score(spark, pairs, min_score):
+    # Made-up words with many different letters, against copies with a word more and some deliberate typos.
+    dice = random.Random(5)
+    words = ["".join(dice.sample("abcdefghijklmnopqrstuvwxyz0123456789", dice.randint(1, 9))) for _ in range(1_500)]
+    varied = [(f"{x} {y}", f"{y} {misspell(x, dice, len(z) % 3)} {z}") for x, y, z in zip(words, words[1:], words[2:])]
+    (a, b), sizes = zip(*pairs, *varied, ("abcdef", "uvwxyz")), (F.length("a"), F.length("b"))
+    may_score = is_sliding(*sizes) | letters_may_reach((letter_set("a"), letter_set("b")), sizes, min_score)
+    skipped = tuples(frame_of(spark, a=a, b=b).where(~may_score))
+    assert skipped
+    assert max(brute_force.similarity(*pair) for pair in skipped) < min_score
+
+
 @pytest.mark.parametrize("min_score", [0, 58, 75, 85, 90, 95])
 def test_the_leads_lose_no_pair_that_reaches_the_score(spark, pairs, min_score):
     (a, b), blocks = zip(*pairs), range(len(pairs))
