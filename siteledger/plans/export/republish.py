@@ -51,24 +51,30 @@ def compare_maps(earlier: DataFrame, new: DataFrame) -> DataFrame:
     Null equals null. Of a location that a map lists twice, the first row counts.
     """
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        keyed = rows.select(F.struct(*MAP_KEY).alias("key"), F.struct(*_COMPARED).alias(name), "source_row")
-        return first_per_key(keyed, ["key"], ["source_row"]).drop("source_row")
-
-    before, after = F.col("before"), F.col("after")
-    names = (F.when(~F.equal_null(before[name], after[name]), name) for name in sorted(_COMPARED))
-    differing = F.when(F.isnotnull(before) & F.isnotnull(after), F.nullif(F.concat_ws(",", *names), F.lit("")))
+    # A struct lets null keys meet, and its hash in front makes it quick to sort. The other columns stay flat, as the
+    # code that Spark generates for wide structs is too long for the JVM to compile.
+    keys = {"key_hash": F.xxhash64(*MAP_KEY), "key": F.struct(*MAP_KEY)}
+
+    def side(rows: DataFrame, when: str) -> DataFrame:
+        firsts = first_per_key(rows.withColumns(keys), list(keys), ["source_row"])
+        values = (F.col(name).alias(f"{when}_{name}") for name in _COMPARED)
+        return firsts.select(*keys, F.lit(True).alias(when), *values)
+
+    was_there, is_there = F.isnotnull("before"), F.isnotnull("after")
+    names = (F.when(~F.equal_null(f"before_{name}", f"after_{name}"), name) for name in sorted(_COMPARED))
+    differing = F.when(was_there & is_there, F.nullif(F.concat_ws(",", *names), F.lit("")))
     change = (
-        F.when(F.isnull(before), "added")
-        .when(F.isnull(after), "removed")
+        F.when(~was_there, "added")
+        .when(~is_there, "removed")
         .when(F.isnotnull("changed_columns"), "changed")
         .otherwise("unchanged")
     )
+    shown = {name: F.when(is_there, F.col(f"after_{name}")).otherwise(F.col(f"before_{name}")) for name in _COMPARED}
     return (
         side(earlier, "before")
-        .join(side(new, "after"), "key", "full")
-        .withColumns({"changed_columns": differing, "shown": F.coalesce(after, before)})
-        .select("key.*", change.alias("map_change"), "changed_columns", "shown.*")
+        .join(side(new, "after"), list(keys), "full")
+        .withColumns({"changed_columns": differing, **shown})
+        .select("key.*", change.alias("map_change"), "changed_columns", *shown)
     )
 
 
