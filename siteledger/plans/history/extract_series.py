@@ -5,6 +5,7 @@ unbroken run of extracts in which a location stayed the same, with the dates tha
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from siteledger.plans.register.cleaning import clean_records
 from siteledger.session import materialize_sized, scratch_scope
 from siteledger.sources.csv_files import write_csv
 from siteledger.sources.deliveries import LAYOUTS, read_deliveries
-from siteledger.sources.extract_store import RECORD, ExtractStore
+from siteledger.sources.extract_store import ExtractStore
 from siteledger.sources.outputs import SECTOR, JobResult, SectorOutput, count_lines
 from siteledger.sources.schemas import DATE, DOUBLE, REGISTER_FIELDS, TEXT, schema_of, texts
 from siteledger.sources.tables import read_table_at, read_type_codes
@@ -29,6 +30,9 @@ DAY_IN_NAME = r"(?<![0-9])[0-9]{4}(-?)[0-9]{2}\1[0-9]{2}(?![0-9])"
 # A run ends when one of these changes.
 TRACKED = ("nr_administratie", "naam_volledig", "code_soort", "temporal_status")
 
+# A record's place among all stored ones. While records are sorted, a number stands for the name of their extract.
+_PLACE_IN_SERIES = ("extract_no", "record_no")
+
 LAYERS = schema_of(
     **texts(LOCATION_KEY),
     valid_from=DATE,
@@ -72,9 +76,9 @@ def load_series(spark: SparkSession, extracts: str, store: str) -> DataFrame:
 
 def locations_per_day(records: DataFrame, type_codes: DataFrame) -> DataFrame:
     """The locations of each `day` of raw records, judged on that day. Extracts of one day count in name order."""
-    cleaned = clean_records(records, type_codes, F.col("day"), [*RECORD.names, "day", "next_day"])
+    cleaned = clean_records(records, type_codes, F.col("day"), [*_PLACE_IN_SERIES, "day", "next_day"])
     keys = [*LOCATION_KEY[::-1], "day"]
-    return first_per_key(location_records(cleaned, type_codes), keys, recency_order(RECORD.names))
+    return first_per_key(location_records(cleaned, type_codes), keys, recency_order(_PLACE_IN_SERIES))
 
 
 def unbroken_runs(locations: DataFrame) -> DataFrame:
@@ -82,34 +86,40 @@ def unbroken_runs(locations: DataFrame) -> DataFrame:
 
     A location has one row a day by now, so even an address with a third of all records fills no window.
     """
-    in_order, state = Window.partitionBy(*LOCATION_KEY).orderBy("day"), F.struct(*TRACKED)
-    goes_on = (F.lead("day").over(in_order) == F.col("next_day")) & (F.lead(state).over(in_order) == state)
-    end = F.when(~F.col("goes_on"), F.struct("next_day"))
-    backwards = Window.partitionBy(*LOCATION_KEY).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
+    # All steps use this one window, so a task sorts its rows once. Columns are compared one by one, because a struct
+    # of them would be shuffled and sorted as a second copy.
+    in_order = Window.partitionBy(*LOCATION_KEY[::-1]).orderBy("day")
+    unchanged = (F.equal_null(name, F.lag(name).over(in_order)) for name in TRACKED)
+    goes_on = reduce(Column.__and__, unchanged, F.equal_null("day", F.lag("next_day").over(in_order)))
+    # Among the first and last rows of runs, a first row is followed by its own last one.
+    end = F.when(F.col("is_last"), F.col("next_day")).otherwise(F.lead("next_day").over(in_order))
     return (
-        locations.withColumn("goes_on", F.coalesce(goes_on, F.lit(False)))
-        .withColumn("is_first", ~F.lag("goes_on", default=False).over(in_order))
-        .withColumn("valid_to", F.last(end, ignorenulls=True).over(backwards)["next_day"])
+        locations.withColumn("is_first", ~goes_on)
+        .withColumn("is_last", F.lead("is_first", default=True).over(in_order))
+        .where(F.col("is_first") | F.col("is_last"))
+        .withColumn("valid_to", end)
         .where("is_first")
-        .drop("goes_on", "is_first")
+        .drop("is_first", "is_last")
     )
 
 
 def history_layers(series: ExtractStore, type_codes: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The `LAYERS` of all stored extracts. Primary locations are not geocoded."""
-    records = lookup_join(series.read(), _calendar(series), ["file_name"], "inner", spread_by=["record_no"])
+    calendar = _calendar(series)
+    records = lookup_join(series.read(), calendar, ["file_name"], "inner", spread_by=["record_no"])
     located = with_gazetteer_point(unbroken_runs(locations_per_day(records, type_codes)), address_points(gazetteer))
     point = {name: F.when(F.col(SECTOR).isin(*GEOCODED_SECTORS), F.col(name)) for name in ("latitude", "longitude")}
-    named = located.withColumns(point).withColumnsRenamed({"day": "valid_from", "file_name": "first_extract"})
-    return named.select(*LAYERS.names)
+    named = located.withColumns(point).join(calendar.select("extract_no", "file_name"), "extract_no")
+    return named.withColumnsRenamed({"day": "valid_from", "file_name": "first_extract"}).select(*LAYERS.names)
 
 
 def _calendar(series: ExtractStore) -> DataFrame:
-    """Each extract's `day`, and the `next_day` that has an extract, even one without records."""
+    """Each extract's `extract_no` in name order, its `day`, and the `next_day` that has one, even without records."""
     extracts = listed_extracts(series).select("file_name", "day")
-    # The calendar bounds this window, whatever the number of records.
+    # The list of extracts bounds these windows, whatever the number of records.
     days = extracts.select("day").distinct().withColumn("next_day", F.lead("day").over(Window.orderBy("day")))
-    return materialize_sized(extracts.join(days, "day"))
+    numbered = extracts.withColumn("extract_no", F.row_number().over(Window.orderBy("file_name")))
+    return materialize_sized(numbered.join(days, "day"))
 
 
 @scratch_scope()

@@ -53,7 +53,8 @@ def changed_locations(versions: DataFrame, changes: DataFrame, type_codes: DataF
     moving = replaced.unionByName(upserts)
     touched = materialize_sized(_located(moving, type_codes, as_of).select(*LOCATION_KEY).distinct())
     current = upserts.unionByName(without_keys(versions, changes, VERSION))
-    records = possibly_among(_located(current, type_codes, as_of), touched, LOCATION_KEY)
+    # The join may count its keys first, which must not read and clean the whole register again.
+    records = materialize_sized(possibly_among(_located(current, type_codes, as_of), touched, LOCATION_KEY))
     chosen = latest_per_location(lookup_join(records, touched, LOCATION_KEY, "left_semi", _ORIGIN), _ORIGIN)
     return touched.join(chosen, list(LOCATION_KEY), "left").withColumn(DELETED, F.isnull("nr_administratie"))
 
@@ -77,15 +78,18 @@ def merge_updates(updates: DataFrame, store: str, type_codes: DataFrame, as_of:
     first_rows = locations.read_with_deleted().select(*LOCATION_KEY, "first_row")
     locations.merge(changed.join(first_rows, list(LOCATION_KEY), "left"))
     # The register comes last: until it has the changes, a rerun finds them pending and repeats the above.
-    removed = locations.read_with_deleted().where(location_change() == "removed")
-    run_together(
-        spark,
-        lambda: versions.merge(changes),
-        lambda: write_table(removed.select(*LOCATION_KEY, "first_row"), f"{store}/removed"),
-    )
+    removed = removed_locations(locations)
+    run_together(spark, lambda: versions.merge(changes), lambda: write_table(removed, f"{store}/removed"))
     return locations
 
 
+def removed_locations(locations: KeyedTable) -> DataFrame:
+    """The key and `first_row` of the stored locations whose `location_change` is removed."""
+    # Filtering on the plain column lets Parquet skip all parts of the table in which nothing is deleted.
+    deleted = locations.read_with_deleted().where(F.col(DELETED))
+    return deleted.where(location_change() == "removed").select(*LOCATION_KEY, "first_row")
+
+
 def location_change() -> Column:
     """How a stored location, read with `deleted`, compares with the first state: kept, added, replaced or removed."""
     is_new, is_same = F.isnull("first_row"), F.col("first_row") == F.col("source_row")

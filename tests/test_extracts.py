@@ -1,17 +1,34 @@
 """Extracts are kept under their whole names, and a series of them becomes map layers. All files are made up."""
 
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from siteledger import cli
-from siteledger.plans.history.extract_series import LAYERS, load_series, run_extract_series, series_store
+from siteledger.plans.history.extract_series import (
+    LAYERS,
+    history_layers,
+    load_series,
+    run_extract_series,
+    series_store,
+)
 from siteledger.plans.register.loading import cleaned_extracts, run_extract_load
 from siteledger.sources.keyed_table import KeyedTable
 from siteledger.sources.schemas import REGISTER_FIELDS
-from siteledger.sources.tables import table_path
-from tests.support import csv_rows, csv_text, figures_of, parquet_rows, record, settings, tuples, write_tables
+from siteledger.sources.tables import read_table, read_type_codes, table_path
+from tests.support import (
+    csv_rows,
+    csv_text,
+    figures_of,
+    parquet_rows,
+    plan_of,
+    record,
+    settings,
+    tuples,
+    write_tables,
+)
 
 JANUARY, FEBRUARY = "register_2025-01-01.csv", "register_2025-02-01.csv"
 
@@ -100,3 +117,26 @@ def test_layers_show_each_unbroken_run_whatever_the_order_of_loading(spark, tmp_
     assert [figures_of(result)[None, "rejected_extracts", reason] for reason in ("undated", "undecodable")] == [1, 1]
     listed = [(row["file_name"], row["day"], int(row["records"])) for row in csv_rows(tmp_path / "store/extracts")]
     assert listed == [(year(n), str(end_of(n)), records) for n, records in zip(range(2012, 2017), (3, 2, 2, 0, 2))]
+
+
+def test_runs_are_found_in_one_sort_of_narrow_rows(spark, tmp_path):
+    def month(number: int, region: str = "north") -> str:
+        return f"{region}_2025-0{number}-01.csv"
+
+    unnamed = record(nr_administratie=None, naam_volledig=None)
+    extracts = {month(number): [unnamed, unnamed] for number in (1, 2, 3, 5)}
+    # Of two extracts of one day, the first by name wins a tie, even with a later record.
+    extracts |= {month(4): [record(code_soort="?"), *schools("N")], month(4, "south"): schools("S")}
+    load_series(spark, deliver(tmp_path / "inbox", extracts), f"{tmp_path}/store")
+    gazetteer = read_table(spark, write_tables(tmp_path / "tables"), "gazetteer")
+    layers = history_layers(series_store(spark, f"{tmp_path}/store"), read_type_codes(spark), gazetteer)
+
+    assert tuples(layers, "first_extract", "valid_to", "nr_administratie") == [
+        (month(1), date(2025, 4, 1), None),
+        (month(4), date(2025, 5, 1), "N"),
+        (month(5), None, None),
+    ]
+    plan = plan_of(layers.select("*"), "formatted")
+    sorts = re.findall(r"\) Sort\nInput .*?: (.*)\nArguments: .*\bday#", plan)
+    # Two sorts choose each day's locations, before and after their shuffle. The third finds the runs.
+    assert len(sorts) == 3 and not any(re.search(r"file_name|_w\d", columns) for columns in sorts)

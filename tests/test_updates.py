@@ -26,6 +26,7 @@ from tests.support import (
     files_under,
     frame_of,
     parquet_rows,
+    plan_of,
     record,
     rows_of,
     tuples,
@@ -185,6 +186,25 @@ def test_records_at_untouched_addresses_never_reach_the_join(spark, tmp_path, mo
     assert joined == [2]
 
 
+def test_a_merge_rereads_neither_the_register_nor_the_standing_locations(spark, tmp_path, monkeypatch):
+    blank = record(nr_administratie="B", naam_straat_vest=None, nr_huis_vest=None, postcode_vest=None)
+    records = [record(), record(), blank, record(nr_administratie=None, nr_huis_vest="9")]
+    moved = update(nr_huis_vest="2")
+    updates = [moved, moved, update("delete", nr_administratie="B"), update(nr_administratie=None)]
+    folder, store = write_tables(tmp_path, register_records=records, register_updates=updates), f"{tmp_path}/store"
+    names, counted, join = ("register_records", "register_updates", "type_codes"), [], refresh.lookup_join
+    lines, arrived, codes = (read_table(spark, folder, name) for name in names)
+    monkeypatch.setattr(refresh, "lookup_join", lambda rows, *rest: counted.append(rows) or join(rows, *rest))
+    refresh.start_location_store(lines, store, codes)
+    locations = refresh.merge_updates(arrived, store, codes)
+
+    assert tuples(locations.read(), "full_address", "nr_administratie") == [("Kerkstraat 2 ", "A1")]
+    assert not any(f"{store}/register" in file for file in counted[0].inputFiles())
+    removed = refresh.removed_locations(locations)
+    assert "EqualTo(deleted,true)" in plan_of(removed, "formatted")
+    assert tuples(removed, "full_address", "postcode_cleaned") == [("  ", ""), ("Kerkstraat 1 ", "1000ab")]
+
+
 @pytest.mark.parametrize("words", [1, 2**20])
 def test_even_an_overfull_sieve_drops_exactly_the_rows_of_its_keys(spark, monkeypatch, words):
     monkeypatch.setattr(sieve, "WORDS", words)
