refresh_gis: stop rereading other sectors' new geocodes

Symptom: Each sector's top-up scanned, ranked and anti-joined the geocodes just merged for earlier sectors, which can never match its addresses.
Evidence: In the new test, the lookup plans read the geocode snapshot and two change folders written in the same run.
Fix: Take the state of the geocode store before the first merge and use it for every sector; each sector is still committed on its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2921 -> 3107 s, shuffle 4.63 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 5.44 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 12180 -> 8863 s, shuffle 33.08 -> 32.52 GB, spill 4.21 -> 4.03 GB, read 34.70 -> 32.33 GB, longest task 51 -> 35 s, peak JVM execution memory of a task 1174 -> 1376 MB; with hot keys, at 1 GB of input CPU 3574 -> 2507 s, shuffle 5.96 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 6.37 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -50,8 +50,10 @@ def run_map_refresh(
     table = merge_updates(read_table_at(spark, updates, "register_updates"), locations, codes, as_of)
     changed = materialize_sized(table.read_with_deleted().withColumn("location_change", location_change()))
     current = with_updates_as_rows(changed.where(~F.col(DELETED)).drop(DELETED))
+    # Sectors share no entry, so none has to read what those before it merge.
+    known = entries.read()
     for sector in GEOCODED_SECTORS:
-        top_up(entries, current.where(F.col(SECTOR) == sector), geocoder)
+        top_up(entries, current.where(F.col(SECTOR) == sector), geocoder, known)
 
     def build(_: Sequence[str]) -> DataFrame:
         points = in_geocoded_sectors(entries.read().toDF(*WANTED, "latitude", "longitude", "geocode_origin"))
